@@ -6,6 +6,7 @@ The predicates are never null, so a predicate and its negation divide any table
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SECONDS_PER_DAY = 24 * 60 * 60
 _PLAIN_DECIMAL = r"\A *[0-9]{1,9}(\.[0-9]+)? *\z"
 
 # A CSV field is wholly quoted, with inner quotes doubled, or holds neither quotes nor commas.
@@ -33,6 +34,11 @@ def is_plain_decimal(name: str) -> Column:
     return F.isnotnull(name) & F.col(name).rlike(_PLAIN_DECIMAL)
 
 
+def utc_day(name: str) -> Column:
+    """Days since 1970 from seconds since 1970, whatever the session's time zone."""
+    return F.expr(f"int(`{name}` div {_SECONDS_PER_DAY})")
+
+
 def split_or_empty(text: Column, separator: str) -> Column:
     """Split at every separator, ignoring those at the very end. Nothing left gives no entries."""
     trimmed = F.rtrim(text, F.lit(separator))

@@ -10,6 +10,7 @@ from math import ceil
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee.functions.vectors import sums
 from matinee.operators.joins import skew_join
 from matinee.sources.scratch import materialize
 
@@ -59,6 +60,5 @@ class Panels:
         return panels.join(vectors, [key, "panel"], "left").withColumn("vector", vector)
 
     def _sum(self, rows: DataFrame, key: str, term: str) -> DataFrame:
-        """One plain sum per slot, so that tasks pre-aggregate in generated code."""
-        sums = ", ".join(f"sum({term.format(slot=slot)})" for slot in range(self.width))
-        return rows.groupBy(key, "panel").agg(F.expr(f"array({sums}) AS vector"))
+        vector = sums(term.format(slot=slot) for slot in range(self.width))
+        return rows.groupBy(key, "panel").agg(vector.alias("vector"))

@@ -136,23 +136,26 @@ def plot_scores(index: PlotIndex, weights: DataFrame, profile: DataFrame) -> Dat
 
 def plot_lists(index: PlotIndex, tastes: Tastes, catalog: DataFrame, n: int = 2) -> DataFrame:
     """For each user and seed, the ``n`` unseen films with the best plot score, 0 included."""
-    order = best_first("score", "catalog_id")
     scored = plot_scores(index, materialize(term_weights(index, tastes)), tastes.profile)
-    best = materialize(top_n(scored, _REQUEST, order, n))
-    complete = best.where((F.col("rank") == n) & (rounded("score") > 0))
+    best = materialize(top_n(scored, _REQUEST, best_first("score", "catalog_id"), n))
+    return fill_up(best, tastes, catalog, n)
+
+
+def fill_up(lists: DataFrame, tastes: Tastes, catalog: DataFrame, n: int) -> DataFrame:
+    """Complete lists that have fewer than ``n`` matches with unseen films, by id and at score 0."""
+    complete = lists.where((F.col("rank") == n) & (rounded("score") > 0))
     short = tastes.seeds.join(complete, _REQUEST, "left_anti")
     if not short.isEmpty():
-        padding = first_unseen_by_id(short, tastes.profile, catalog, n)
-        padded = best.unionByName(padding.withColumn("score", F.lit(0.0)))
+        padding = _first_unseen_by_id(short, tastes.profile, catalog, n)
+        padded = lists.unionByName(padding.withColumn("score", F.lit(0.0)))
         distinct = padded.groupBy(*_REQUEST, "catalog_id").agg(F.max("score").alias("score"))
-        best = top_n(distinct, _REQUEST, order, n)
-    return best.select(*_REQUEST, "rank", "catalog_id", "score")
+        lists = top_n(distinct, _REQUEST, best_first("score", "catalog_id"), n)
+    return lists.select(*_REQUEST, "rank", "catalog_id", "score")
 
 
-def first_unseen_by_id(
+def _first_unseen_by_id(
     requests: DataFrame, profile: DataFrame, catalog: DataFrame, n: int
 ) -> DataFrame:
-    """For each request, its user's ``n`` unseen films with the smallest ids."""
     films = catalog.select(F.lit("by id").alias("chart"), "catalog_id")
 
     def charts(_keys: DataFrame, depth: int) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.data import FilmData
-from matinee.operators import plot, plot_text
+from matinee.operators import plot, plot_search, plot_text
+from matinee.operators.profiles import seed_films
 from matinee.recommend import Recommender, Settings
 from matinee.sources.sinks import open_output
 
@@ -44,3 +45,19 @@ def recommend_plot_textbook(spark: SparkSession, folder: str) -> DataFrame:
     """The plot lists with counted terms, real division and the whole dictionary."""
     settings = Settings(plot_scoring=plot.TEXTBOOK)
     return Recommender.from_tables(spark, folder, "catalog", "lemmas", settings=settings).plot()
+
+
+def approx_similar_films_by_plot(spark: SparkSession, folder: str) -> DataFrame:
+    """The 'similar plot' table: for every film, two films at or near the top by plot score."""
+    data = FilmData.from_tables(spark, folder).stored("catalog", "lemmas")
+    index = plot.PlotIndex.build(data.catalog, data.catalog, data.lemmas, data.stop_words)
+    return plot_search.similar_plots(index, data.catalog)
+
+
+def approx_plot_all_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Plot lists for the whole user base that come close to the exact ones."""
+    data = FilmData.from_tables(spark, folder).stored("catalog", "lemmas")
+    tastes = data.tastes()
+    seeds = seed_films(tastes.seeds, data.catalog)
+    index = plot.PlotIndex.build(seeds, data.catalog, data.lemmas, data.stop_words)
+    return plot_search.shared_plot_lists(index, tastes, data.catalog).drop("score")
