@@ -1,5 +1,9 @@
 """Film recommendations on Spark: by content, by plot, from similar users and from public votes."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from matinee.data import FilmData
 from matinee.operators.plot import PlotScoring
 from matinee.recommend import Recommender, Settings
@@ -7,3 +11,6 @@ from matinee.session import build_session
 from matinee.sources.store import TableStore
 
 __all__ = ["FilmData", "PlotScoring", "Recommender", "Settings", "TableStore", "build_session"]
+
+# The few Python helpers that run in tasks travel with them, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,10 +7,10 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.operators.cleaning import CLEANERS, load_targets
+from matinee.operators.cleaning import CLEANERS
 from matinee.operators.profiles import Tastes, user_profile
 from matinee.sources.scratch import materialize_all
-from matinee.sources.tables import read_table
+from matinee.sources.tables import read_for_cleaning
 
 
 def _table(name: str, doc: str) -> property:
@@ -51,7 +51,7 @@ class FilmData:
     @classmethod
     def from_tables(cls, spark: SparkSession, folder: str) -> FilmData:
         """From a folder of raw Parquet tables."""
-        return cls.from_raw(lambda name: read_table(spark, folder, name))
+        return cls.from_raw(lambda name: read_for_cleaning(spark, folder, name))
 
     def replacing(self, **tables: DataFrame) -> FilmData:
         """The same data with some tables exchanged."""
@@ -69,8 +69,3 @@ class FilmData:
     def tastes(self) -> Tastes:
         """Every user's profile and seeds, computed now."""
         return Tastes.from_ratings(self.ratings, self.links, self.catalog)
-
-
-def read_targets(spark: SparkSession, folder: str) -> DataFrame:
-    """The users to recommend for, from a folder of raw Parquet tables."""
-    return load_targets(read_table(spark, folder, "target_users"))

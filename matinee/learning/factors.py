@@ -129,9 +129,8 @@ def factor_lists(
         chart = top_n(best, ["archetype"], [F.desc("appeal"), "item_id"], depth, "place")
         return chart.selectExpr("string(archetype) AS archetype", "place", "item_id")
 
-    requests = factors.users.select(
-        "user_id", nearest_archetype("vector").cast("string").alias("archetype")
-    )
+    archetype = nearest_archetype("vector").cast("string").alias("archetype")
+    requests = materialize(factors.users.select("user_id", archetype))
     offers = first_unseen(requests, "archetype", charts, ratings, n * _RESCORED_PER_PLACE, entry="item_id")
     scored = factors.beside(offers).withColumn("score", dot("user_vector", "item_vector", range(width)))
     best = top_n(scored, ["user_id"], [F.desc("score"), "item_id"], n)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions import fields
 from matinee.functions.text import without_year
+from matinee.operators.ranking import top_n
 from matinee.sources.tables import TEXT_COLUMNS, VOTE_COUNTS
 
 # A plot must be longer than this many characters to say anything about its film.
@@ -75,14 +76,10 @@ def clean_ratings(raw: DataFrame) -> DataFrame:
     return cast_column(typed, "rating", "double")
 
 
-def latest_ratings(cleaned: DataFrame, *also: Column) -> DataFrame:
-    """Each user's current rating of each item: the latest, null being oldest, then the highest.
-
-    ``also`` are further aggregates over all ratings of the pair.
-    """
-    pairs = cleaned.groupBy("user_id", "item_id")
-    latest = pairs.agg(F.max(F.struct("ts", "rating")).alias("kept"), *also)
-    return latest.select("user_id", "item_id", "kept.rating", "kept.ts", *latest.columns[3:])
+def latest_ratings(cleaned: DataFrame) -> DataFrame:
+    """Each user's current rating of each item: the latest, null being oldest, then the highest."""
+    newest_first = [F.desc_nulls_last("ts"), F.desc("rating")]
+    return top_n(cleaned, ["user_id", "item_id"], newest_first, 1).drop("rank")
 
 
 def load_ratings(raw: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.scores import NOISE, RANK_DECIMALS, best_first
-from matinee.operators.joins import skew_join
+from matinee.operators.joins import skew_join, spread
 from matinee.operators.panels import PANEL_SIZE, Panels
 from matinee.operators.profiles import own_ratings
 from matinee.operators.ranking import top_n
@@ -71,24 +71,22 @@ def item_neighbors(
     """
     own = materialize(own_ratings(ratings, targets))
     panels = Panels(own.selectExpr("user_id AS target_id").distinct(), panel_size)
-    own_vectors = unit_vectors(rating_vectors(own, similarity))
-    by_item = panels.pack(own_vectors.withColumnRenamed("user_id", "target_id"), "item_id", "weight")
-
-    vectors = rating_vectors(ratings, similarity)
-    dots = panels.multiply(vectors, materialize(by_item), "item_id", "user_id")
-    means = user_stats(ratings).selectExpr("user_id", "mean_rating AS peer_mean")
-    peers = panels.fill(means.join(user_norms(vectors), "user_id"), dots, "user_id")
+    own_vectors = unit_vectors(own, similarity).withColumnRenamed("user_id", "target_id")
+    by_item = materialize(panels.pack(own_vectors, "item_id", "weight"))
+    dots = panels.multiply(rating_vectors(ratings, similarity), by_item, "item_id", "user_id")
+    peers = panels.fill(user_norms(ratings, similarity), dots, "user_id")
 
     noise = NOISE if similarity == "pearson" else 0.0
     contenders = (
         skew_join(ratings, peers, "user_id")
-        .withColumnRenamed("user_id", "peer_id")
+        .withColumnsRenamed({"user_id": "peer_id", "mean_rating": "peer_mean"})
         .select(*_RATER_COLUMNS, "norm", "vector")
         .hint("rebalance", F.col("item_id"), F.col("panel"))
         .sortWithinPartitions("item_id", "panel", "peer_id")
         .mapInArrow(partial(_nearest_raters, k=k, noise=noise), _NEIGHBOR_SCHEMA)
     )
-    return _keep_nearest(with_mean(unrated(panels.name_targets(contenders), own), own, "target"), k)
+    candidates = with_mean(unrated(panels.name_targets(contenders), own), own, "target")
+    return _keep_nearest(spread(candidates, "item_id", "target_id"), k)
 
 
 def attach_similarity(rated: DataFrame, sims: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from matinee.session import shuffle_partitions
 _TILES_PER_TASK = 4
 
 
-def film_attributes(catalog: DataFrame) -> DataFrame:
+def film_attributes(catalog: DataFrame, *keep: str) -> DataFrame:
     """The part of the catalog that the score compares, with both lists as sets of occurrences."""
     return catalog.select(
         "catalog_id",
@@ -24,6 +24,7 @@ def film_attributes(catalog: DataFrame) -> DataFrame:
         occurrences("genres").alias("genres"),
         "director",
         occurrences("actors").alias("actors"),
+        *keep,
     )
 
 

@@ -53,10 +53,9 @@ class ContentIndex:
     ):
         self._members_are_seeds = members_are_seeds
         self._head_traits = head_traits
-        films = _with_traits(queries, is_query=True, is_seed=not members_are_seeds).unionByName(
-            _with_traits(members, is_query=False, is_seed=members_are_seeds)
-        )
-        self._films = materialize(_sort_traits(films, max_rare_films))
+        asking = _with_traits(queries, is_query=True, is_seed=not members_are_seeds)
+        holding = _with_traits(members, is_query=False, is_seed=members_are_seeds)
+        self._films = materialize(_sort_traits(asking, holding, max_rare_films))
         self._has_tails, self._has_far_years = self._films.select(
             F.max(F.size("common")) > head_traits,
             F.max("release_year") - F.min("release_year") > _LARGEST_TELLING_GAP,
@@ -178,43 +177,38 @@ class ContentIndex:
 
 
 def _with_traits(catalog: DataFrame, is_query: bool, is_seed: bool) -> DataFrame:
-    """One row per film and trait. A trait starts with g, a or d; only seeds keep their list sizes."""
-    films = film_attributes(catalog)
-    if "tie_break" in catalog.columns:
-        films = films.join(catalog.select("catalog_id", "tie_break"), "catalog_id")
-    else:
-        films = films.withColumn("tie_break", F.lit(""))
-    return films.selectExpr(
-        f"{is_query} AS is_query",
+    """Each film with its ``traits``, which start with g, a or d. Only seeds keep their list sizes."""
+    if "tie_break" not in catalog.columns:
+        catalog = catalog.withColumn("tie_break", F.lit(""))
+    return film_attributes(catalog, "tie_break").selectExpr(
         "catalog_id",
+        f"{is_query} AS is_query",
         "tie_break",
         "release_year",
         f"IF({is_seed}, size(genres), NULL) AS n_genres",
         f"IF({is_seed}, size(actors), NULL) AS n_actors",
-        """explode(concat(transform(genres, genre -> concat('g', genre)),
-                          transform(actors, actor -> concat('a', actor)),
-                          array(concat('d', director)))) AS trait""",
+        """concat(transform(genres, genre -> concat('g', genre)),
+                  transform(actors, actor -> concat('a', actor)),
+                  array(concat('d', director))) AS traits""",
     )
 
 
-def _sort_traits(traits: DataFrame, max_rare_films: int) -> DataFrame:
-    """One row per film with its ``common`` traits, commonest first, and its ``rare`` ones.
-
-    Traits that no query shares with a member are left out.
-    """
-    shared = (
-        traits.groupBy("trait")
-        .agg(F.expr("count_if(NOT is_query) AS n_members"), F.expr("any(is_query) AS is_asked"))
-        .where("is_asked AND n_members > 0")
+def _sort_traits(queries: DataFrame, members: DataFrame, max_rare_films: int) -> DataFrame:
+    """All films with their traits divided into ``common`` ones, commonest first, and ``rare`` ones."""
+    holders = members.select(F.explode("traits").alias("trait")).groupBy("trait").count()
+    common_traits = materialize(holders.where(F.col("count") > max_rare_films))
+    films = queries.unionByName(members)
+    key = ["catalog_id", "is_query"]
+    common = (
+        skew_join(films.select(*key, F.explode("traits").alias("trait")), common_traits, "trait")
+        .groupBy(key)
+        .agg(F.expr("sort_array(collect_list(struct(count, trait)), false).trait AS common"))
     )
-    common = f"collect_list(IF(n_members > {max_rare_films}, struct(n_members, trait), NULL))"
     return (
-        skew_join(traits, shared, "trait", "left")
-        .groupBy("catalog_id", "is_query", "tie_break", "release_year", *_SEED_SIZES)
-        .agg(
-            F.expr(f"sort_array({common}, false).trait AS common"),
-            F.expr(f"collect_list(IF(n_members <= {max_rare_films}, trait, NULL)) AS rare"),
-        )
+        films.join(common, key, "left")
+        .withColumn("common", F.coalesce("common", F.array()))
+        .withColumn("rare", F.array_except("traits", "common"))
+        .drop("traits")
     )
 
 

@@ -1,9 +1,13 @@
 """Item-based collaborative filtering: exact cosine similarity between the items' rating vectors.
 
+Each item first gets a *bar*, a similarity that ``n`` other items are known to reach, so that only
+pairs which can clear it are ever ranked.
+
 A user with ``m`` ratings adds to ``m * m`` pairs of items. That is affordable up to a bound, and the
 pairs of users within it are simply listed. *Busy* users beyond it still count in full, but their
-pairs are never listed. Instead each item gets a *bar*, a similarity that ``n`` other items are
-known to reach, and only pairs whose upper bound clears the bar are worked out.
+pairs are not listed. An item's *reach* is the length of the busy users' part of its unit vector; by
+the Cauchy-Schwarz inequality they add at most the product of two reaches to a similarity, and what
+they really add is worked out only where that could matter.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,13 +30,20 @@ def similar_items(ratings: DataFrame, n: int = 10, max_basket: int = MAX_BASKET)
     norms = ratings.groupBy("item_id").agg(F.expr("sqrt(sum(rating * rating)) AS norm"))
     busy = ratings.groupBy("user_id").count().where(F.col("count") > max_basket)
     norms, busy = materialize_all(norms.where("norm > 0"), busy)
-    entries = skew_join(ratings, norms, "item_id").selectExpr(
-        "user_id", "item_id", "rating / norm AS weight"
-    )
-    pairs = _basket_pairs(skew_join(entries, busy, "user_id", "left_anti"))
-    if not busy.isEmpty():
-        busy_entries = skew_join(entries, busy, "user_id", "left_semi")
-        pairs = _add_busy_users(*materialize_all(pairs, busy_entries), n)
+    scaled = skew_join(ratings, norms, "item_id")
+    entries = materialize(scaled.selectExpr("user_id", "item_id", "rating / norm AS weight"))
+    items = norms.select("item_id").join(_bars(entries, n), "item_id", "left")
+
+    if busy.isEmpty():
+        items = materialize(items.withColumn("reach", F.lit(0.0)).fillna(0.0))
+        pairs = _basket_pairs(entries, items)
+    else:
+        busy_entries = materialize(skew_join(entries, busy, "user_id", "left_semi"))
+        items = materialize(items.join(_reaches(busy_entries), "item_id", "left").fillna(0.0))
+        listed = _basket_pairs(skew_join(entries, busy, "user_id", "left_anti"), items)
+        candidates = materialize(_add_up(listed, _within_reach(busy_entries, items, n)))
+        pairs = _add_up(candidates, _shared_entries(candidates, busy_entries, items))
+
     best = top_n(pairs.where("sim > 0"), ["item_id"], best_first("sim", "other_item_id"), n)
     return best.select("item_id", "rank", "other_item_id", "overlap", "sim")
 
@@ -48,73 +59,59 @@ def similar_item_lists(ratings: DataFrame, similar: DataFrame, n: int = 3) -> Da
     return best.select("user_id", "rank", "item_id", "n_sources", "score")
 
 
-def _basket_pairs(entries: DataFrame) -> DataFrame:
-    """``overlap`` and ``sim`` in both directions, over users whose baskets are of bounded size."""
-    baskets = spread(entries, "user_id").groupBy("user_id")
+def _bars(entries: DataFrame, n: int) -> DataFrame:
+    """Just under what an item reaches with the ``n`` heaviest other items of its best rater."""
+    heaviest = top_n(entries.drop("item_id"), ["user_id"], [F.desc("weight")], n + 1)
+    floors = heaviest.where(F.col("rank") == n + 1).selectExpr("user_id", "weight AS floor")
+    bar = F.expr("max(weight * floor)") - 2 * NOISE
+    return skew_join(entries, floors, "user_id").groupBy("item_id").agg(bar.alias("bar"))
+
+
+def _basket_pairs(entries: DataFrame, items: DataFrame) -> DataFrame:
+    """``overlap`` and ``sim`` over users with bounded baskets, for pairs that may clear the bar."""
+    entry = "struct(item_id, weight, bar, reach)"
+    needed = "max({}.bar - one.reach * other.reach)"
     return (
-        baskets.agg(F.expr("sort_array(collect_list(struct(item_id, weight))) AS basket"))
+        spread(skew_join(entries, items, "item_id"), "user_id")
+        .groupBy("user_id")
+        .agg(F.expr(f"sort_array(collect_list({entry})) AS basket"))
         .selectExpr("basket", "posexplode(basket) AS (pos, one)")
         .selectExpr("one", "explode(slice(basket, 1, pos)) AS other")
-        .groupBy(F.expr("one.item_id AS first"), F.expr("other.item_id AS second"))
-        .agg(F.count("*").alias("overlap"), F.expr("sum(one.weight * other.weight) AS sim"))
+        .groupBy(F.expr("one.item_id AS a"), F.expr("other.item_id AS b"))
+        .agg(
+            F.count("*").alias("overlap"),
+            F.expr("sum(one.weight * other.weight) AS sim"),
+            F.expr(needed.format("one")).alias("a_needs"),
+            F.expr(needed.format("other")).alias("b_needs"),
+        )
+        .where("sim >= least(a_needs, b_needs)")
         .selectExpr(
-            "stack(2, first, second, second, first) AS (item_id, other_item_id)", "overlap", "sim"
+            "stack(2, a, b, a_needs, b, a, b_needs) AS (item_id, other_item_id, needs)",
+            "overlap",
+            "sim",
         )
+        .where("sim >= needs")
     )
 
 
-def _add_busy_users(pairs: DataFrame, entries: DataFrame, n: int) -> DataFrame:
-    """The pairs that can be among the best ``n``, with what the busy users' ``entries`` add.
-
-    An item's *reach* is the length of the busy users' part of its unit vector. By the
-    Cauchy-Schwarz inequality they add at most the product of two reaches to a similarity.
-    """
-    items = materialize(_reaches(entries).join(_bars(pairs, entries, n), "item_id", "full"))
-    items = items.fillna(0.0)
-    others = items.selectExpr("item_id AS other_item_id", "reach AS other_reach")
-    listed = skew_join(skew_join(pairs, items, "item_id", "left"), others, "other_item_id", "left")
-    promising = listed.where("sim + coalesce(reach * other_reach, 0) >= coalesce(bar, 0)")
-    candidates = materialize(
-        _add_up(promising, _within_reach(entries, items, n).withColumns(_nothing_shared()))
-    )
-    theirs = entries.toDF("user_id", "other_item_id", "other_weight")
-    shared = skew_join(candidates.select(_PAIR), entries, "item_id").join(
-        theirs, ["user_id", "other_item_id"]
-    )
-    return _add_up(candidates, shared.selectExpr("*", "1L AS overlap", "weight * other_weight AS sim"))
-
-
 def _reaches(entries: DataFrame) -> DataFrame:
-    """Each item's reach, and a 128-bit ``fingerprint`` of the busy users' part of its vector."""
+    """Each item's busy raters: their number, their reach and a 128-bit digest of their weights."""
     halves = [f"bit_xor(xxhash64({seed}, user_id, weight))" for seed in (1, 2)]
     return entries.groupBy("item_id").agg(
+        F.count("*").alias("n_busy"),
         F.expr("sqrt(sum(weight * weight)) AS reach"),
-        F.expr(f"struct({', '.join(halves)}) AS fingerprint"),
-    )
-
-
-def _bars(pairs: DataFrame, entries: DataFrame, n: int) -> DataFrame:
-    """Just under each item's ``n``-th best partial similarity; an item with fewer has no bar."""
-    favorites = top_n(entries, ["user_id"], [F.desc("weight"), "item_id"], n + 1)
-    theirs = favorites.selectExpr("user_id", "item_id AS other_item_id", "weight AS other_weight")
-    sampled = (
-        skew_join(entries, theirs, "user_id")
-        .where("item_id <> other_item_id")
-        .selectExpr(*_PAIR, "1L AS overlap", "weight * other_weight AS sim")
+        F.expr(f"struct({', '.join(halves)}) AS digest"),
     )
-    known = _add_up(top_n(pairs, ["item_id"], [F.desc("sim"), "other_item_id"], n), sampled)
-    last = top_n(known, ["item_id"], [F.desc("sim")], n).where(F.col("rank") == n)
-    return last.select("item_id", (F.col("sim") - 2 * NOISE).alias("bar"))
 
 
 def _within_reach(entries: DataFrame, items: DataFrame, n: int) -> DataFrame:
-    """The pairs with a busy user in common that these users alone might lift over the bar.
+    """The pairs, as yet unscored, that their common busy users alone might lift over the bar.
 
     Reaches are graded into levels, which turns the inequality into an equi-join. Items that the
     busy users cannot tell apart tie, so only the first few of them by id are needed.
     """
     rated = entries.where("weight > 0").select("user_id", "item_id")
-    distinct = top_n(items.where("reach > 0"), ["fingerprint"], ["item_id"], n + 1)
+    distinct = top_n(items.where("reach > 0"), ["digest"], ["item_id"], n + 1)
     offered = skew_join(rated, distinct, "item_id").select(
         "user_id",
         _level(F.col("reach")).alias("level"),
@@ -123,8 +120,25 @@ def _within_reach(entries: DataFrame, items: DataFrame, n: int) -> DataFrame:
     )
     levels = F.sequence(F.lit(0), _level(F.expr("try_divide(bar, reach)")))
     asking = skew_join(rated, items, "item_id").withColumn("level", F.explode(levels))
-    met = skew_join(spread(asking, "item_id", "user_id"), offered, ["user_id", "level"])
-    return met.where("item_id <> other_item_id AND reach * other_reach >= bar").select(_PAIR)
+    met = skew_join(asking, offered, ["user_id", "level"])
+    possible = met.where("item_id <> other_item_id AND reach * other_reach >= bar")
+    return possible.selectExpr(*_PAIR, "0L AS overlap", "0d AS sim")
+
+
+def _shared_entries(pairs: DataFrame, entries: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per pair and busy user who rated both, found from the item with fewer of them."""
+    counts = items.where("n_busy > 0").select("item_id", "n_busy")
+    counted = skew_join(pairs.select(_PAIR), counts, "item_id")
+    ends = skew_join(counted, counts.toDF("other_item_id", "other_n_busy"), "other_item_id").selectExpr(
+        *_PAIR,
+        "IF(n_busy <= other_n_busy, item_id, other_item_id) AS rarer",
+        "IF(n_busy <= other_n_busy, other_item_id, item_id) AS commoner",
+    )
+    return (
+        skew_join(ends, entries.toDF("user_id", "rarer", "weight"), "rarer")
+        .join(entries.toDF("user_id", "commoner", "other_weight"), ["user_id", "commoner"])
+        .selectExpr(*_PAIR, "1L AS overlap", "weight * other_weight AS sim")
+    )
 
 
 def _level(reach: Column) -> Column:
@@ -133,10 +147,6 @@ def _level(reach: Column) -> Column:
     return F.greatest(level, F.lit(0))
 
 
-def _nothing_shared() -> dict[str, Column]:
-    return {"overlap": F.lit(0).cast("long"), "sim": F.lit(0.0)}
-
-
 def _add_up(first: DataFrame, second: DataFrame) -> DataFrame:
     parts = first.select(*_PAIR, "overlap", "sim").union(second.select(*_PAIR, "overlap", "sim"))
     return parts.groupBy(_PAIR).agg(F.sum("overlap").alias("overlap"), F.sum("sim").alias("sim"))

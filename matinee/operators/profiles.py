@@ -39,7 +39,7 @@ def of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def own_ratings(ratings: DataFrame, targets: DataFrame) -> DataFrame:
-    """The ratings given by the targets. A short list is applied before ratings are cleaned."""
+    """The ratings, raw or clean, given by the distinct targets."""
     return of_users(ratings, targets.selectExpr("target_id AS user_id"))
 
 

@@ -14,6 +14,7 @@ from matinee.functions.scores import denoised
 from matinee.operators.joins import skew_join
 from matinee.operators.profiles import own_ratings
 from matinee.options import check_choice
+from matinee.sources.scratch import materialize
 
 Similarity = Literal["cosine", "pearson"]
 SIMILARITIES = ("cosine", "pearson")
@@ -24,15 +25,18 @@ def user_stats(ratings: DataFrame, *also: Column) -> DataFrame:
     # Equal ratings get exactly their value as mean, so that their deviations are exactly 0.
     mean = "IF(min(rating) = max(rating), min(rating), avg(rating))"
     return ratings.groupBy("user_id").agg(
-        F.count("*").alias("n_ratings"), F.expr(mean).alias("mean_rating"), _norm("rating"), *also
+        F.count("*").alias("n_ratings"),
+        F.expr(mean).alias("mean_rating"),
+        F.expr("sqrt(sum(rating * rating)) AS norm"),
+        *also,
     )
 
 
 def center_ratings(ratings: DataFrame) -> DataFrame:
     """Add ``deviation``: the rating less its user's mean."""
     means = user_stats(ratings).select("user_id", "mean_rating")
-    deviation = denoised(F.expr("rating - mean_rating"))
-    return skew_join(ratings, means, "user_id").withColumn("deviation", deviation).drop("mean_rating")
+    centered = skew_join(ratings, means, "user_id").withColumn("deviation", _deviation())
+    return centered.drop("mean_rating")
 
 
 def rating_vectors(ratings: DataFrame, similarity: Similarity) -> DataFrame:
@@ -43,15 +47,20 @@ def rating_vectors(ratings: DataFrame, similarity: Similarity) -> DataFrame:
     return ratings.selectExpr("user_id", "item_id", "rating AS weight")
 
 
-def user_norms(vectors: DataFrame) -> DataFrame:
-    """The ``norm`` of each user's vector."""
-    return vectors.groupBy("user_id").agg(_norm("weight"))
+def user_norms(ratings: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each user's ``mean_rating`` and the ``norm`` of their vector, in one pass over the ratings."""
+    check_choice("similarity", similarity, SIMILARITIES)
+    centered = "IF(min(rating) = max(rating), 0, sqrt(var_pop(rating) * count(*))) AS centered_norm"
+    norm = "centered_norm AS norm" if similarity == "pearson" else "norm"
+    return user_stats(ratings, F.expr(centered)).selectExpr("user_id", "mean_rating", norm)
 
 
-def unit_vectors(vectors: DataFrame) -> DataFrame:
-    """The vectors scaled to length 1, without their zero entries."""
-    scaled = skew_join(vectors.where("weight <> 0"), user_norms(vectors).where("norm > 0"), "user_id")
-    return scaled.selectExpr("user_id", "item_id", "weight / norm AS weight")
+def unit_vectors(ratings: DataFrame, similarity: Similarity) -> DataFrame:
+    """``rating_vectors`` scaled to length 1, without their zero entries."""
+    value = _deviation() if similarity == "pearson" else F.col("rating")
+    weight = F.try_divide(value, F.col("norm")).alias("weight")
+    scaled = skew_join(ratings, user_norms(ratings, similarity), "user_id")
+    return scaled.select("user_id", "item_id", weight).where("weight <> 0")
 
 
 def user_dot_products(own: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -70,10 +79,10 @@ def similarities_between(own: DataFrame, ratings: DataFrame, similarity: Similar
 
     Only pairs that share an item get a row. ``sim`` is null if one of the vectors is zero.
     """
-    ours, theirs = rating_vectors(own, similarity), rating_vectors(ratings, similarity)
-    pairs = user_dot_products(ours, theirs)
-    pairs = skew_join(pairs, user_norms(ours).toDF("target_id", "target_norm"), "target_id")
-    pairs = pairs.join(user_norms(theirs).toDF("peer_id", "peer_norm"), "peer_id")
+    target_norms = user_norms(own, similarity).selectExpr("user_id AS target_id", "norm AS target_norm")
+    peer_norms = user_norms(ratings, similarity).selectExpr("user_id AS peer_id", "norm AS peer_norm")
+    pairs = user_dot_products(rating_vectors(own, similarity), rating_vectors(ratings, similarity))
+    pairs = skew_join(pairs, target_norms, "target_id").join(peer_norms, "peer_id")
     sim = F.expr("try_divide(dot, target_norm * peer_norm)")
     sim = denoised(sim) if similarity == "pearson" else sim
     return pairs.select("target_id", "peer_id", "overlap", "dot", sim.alias("sim"))
@@ -81,8 +90,8 @@ def similarities_between(own: DataFrame, ratings: DataFrame, similarity: Similar
 
 def target_similarities(ratings: DataFrame, targets: DataFrame, similarity: Similarity) -> DataFrame:
     """``sim`` of each target with every user who rated an item in common, other targets too."""
-    return similarities_between(own_ratings(ratings, targets), ratings, similarity)
+    return similarities_between(materialize(own_ratings(ratings, targets)), ratings, similarity)
 
 
-def _norm(name: str) -> Column:
-    return F.expr(f"sqrt(sum({name} * {name})) AS norm")
+def _deviation() -> Column:
+    return denoised(F.expr("rating - mean_rating"))

@@ -8,6 +8,7 @@ from matinee.operators.joins import skew_join, spread
 from matinee.operators.profiles import Tastes, by_genre, with_film
 from matinee.operators.ranking import rank_all, top_n
 from matinee.operators.serving import first_unseen
+from matinee.sources.scratch import materialize
 
 # A film needs more votes than this for its mean to be trusted.
 MIN_VOTES = 50
@@ -37,7 +38,7 @@ def top_rated_lists(tastes: Tastes, catalog: DataFrame, films: DataFrame, n: int
     Users with the same mix of genres share one chart, merged from the heads of those genres.
     """
     genres = F.array_distinct(F.flatten(F.collect_list("genres")))
-    requests = (
+    requests = materialize(
         with_film(tastes.seeds, catalog, "genres", on="seed_id")
         .groupBy("user_id")
         .agg(F.to_json(F.sort_array(genres)).alias("mix"))

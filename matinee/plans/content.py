@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee.data import FilmData
 from matinee.operators import content, content_lists, profiles
 from matinee.operators.feed import parse_feed, winning_updates
-from matinee.recommend import Recommender
+from matinee.plans.inputs import open_without_peers
 from matinee.sources.scratch import materialize_all
 from matinee.sources.sinks import open_output
 from matinee.sources.tables import read_table
@@ -13,7 +13,7 @@ from matinee.sources.tables import read_table
 
 def content_pair_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each target's favorites compared with every film they have not seen, part by part."""
-    recommender = Recommender.from_tables(spark, folder, "catalog")
+    recommender = open_without_peers(spark, folder, "catalog")
     pairs = content.seed_pairs(recommender.tastes, recommender.data.catalog)
     return content.content_scores(content.content_features(pairs)).selectExpr(
         "user_id AS target_id",
@@ -31,7 +31,7 @@ def content_pair_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def recommend_content(spark: SparkSession, folder: str) -> DataFrame:
     """For each of a target's two favorites, the three unseen films with the closest attributes."""
-    return Recommender.from_tables(spark, folder, "catalog").content()
+    return open_without_peers(spark, folder, "catalog").content()
 
 
 def recommend_content_all_users(

@@ -5,11 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.data import FilmData, read_targets
+from matinee.data import FilmData
 from matinee.operators import evaluation
 from matinee.operators.content_lists import content_lists
 from matinee.operators.profiles import of_users
 from matinee.operators.top_rated import top_rated_lists, well_voted
+from matinee.plans.inputs import read_targets
 from matinee.session import concurrently
 
 

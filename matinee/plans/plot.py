@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee.data import FilmData
 from matinee.operators import plot, plot_search, plot_text
 from matinee.operators.profiles import seed_films
-from matinee.recommend import Recommender, Settings
+from matinee.plans.inputs import open_without_peers
+from matinee.recommend import Settings
 from matinee.sources.sinks import open_output
 
 
@@ -31,20 +32,20 @@ def plot_term_index(spark: SparkSession, folder: str, output: str | None = None)
 
 def seed_term_weights(spark: SparkSession, folder: str) -> DataFrame:
     """How rare each term of a target's favorite plots is among the films they have not seen."""
-    recommender = Recommender.from_tables(spark, folder, "catalog", "lemmas")
+    recommender = open_without_peers(spark, folder, "catalog", "lemmas")
     weights = plot.term_weights(recommender.plot_index(), recommender.tastes)
     return weights.selectExpr("user_id AS target_id", "seed_id", "term", "df", "n_docs", "idf")
 
 
 def recommend_plot(spark: SparkSession, folder: str) -> DataFrame:
     """For each of a target's two favorites, the two unseen films with the most similar plot."""
-    return Recommender.from_tables(spark, folder, "catalog", "lemmas").plot()
+    return open_without_peers(spark, folder, "catalog", "lemmas").plot()
 
 
 def recommend_plot_textbook(spark: SparkSession, folder: str) -> DataFrame:
     """The plot lists with counted terms, real division and the whole dictionary."""
     settings = Settings(plot_scoring=plot.TEXTBOOK)
-    return Recommender.from_tables(spark, folder, "catalog", "lemmas", settings=settings).plot()
+    return open_without_peers(spark, folder, "catalog", "lemmas", settings=settings).plot()
 
 
 def approx_similar_films_by_plot(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators import presentation
-from matinee.recommend import Recommender
+from matinee.plans.inputs import open_recommender, open_without_peers
 from matinee.session import concurrently
 from matinee.sources.scratch import materialize, new_folder
 from matinee.sources.sinks import export
@@ -12,7 +12,7 @@ from matinee.sources.sinks import export
 
 def recommendation_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write each target's report as text to the new folder ``output``, and return the film lines."""
-    recommender = Recommender.from_tables(spark, folder, "ratings", "catalog", "votes", "lemmas")
+    recommender = open_recommender(spark, folder, "ratings", "catalog", "votes", "lemmas")
     lines = materialize(presentation.report_lines(recommender.all(), recommender.data.catalog))
     reports = presentation.render_reports(lines).select("report")
     export(reports, output or new_folder(spark, "reports"), "text")
@@ -21,14 +21,14 @@ def recommendation_report(spark: SparkSession, folder: str, output: str | None =
 
 def blend_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Each target's four lists merged into one in which no film comes twice."""
-    recommender = Recommender.from_tables(spark, folder, "ratings", "catalog", "votes", "lemmas")
+    recommender = open_recommender(spark, folder, "ratings", "catalog", "votes", "lemmas")
     data, lists = recommender.data, recommender.all()
     return presentation.blend(materialize(lists), recommender.tastes.profile, data.links, data.catalog)
 
 
 def explain_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Each content and plot score, split into shared genres, people and plot words."""
-    recommender = Recommender.from_tables(spark, folder, "catalog", "lemmas")
+    recommender = open_without_peers(spark, folder, "catalog", "lemmas")
 
     def explain_content() -> DataFrame:
         reasons = presentation.content_reasons(recommender.content(), recommender.data.catalog)

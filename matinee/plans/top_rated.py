@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matinee.data import FilmData
 from matinee.operators import top_rated
 from matinee.operators.audits import vote_agreement
-from matinee.recommend import Recommender
+from matinee.plans.inputs import open_without_peers
 from matinee.sources.sinks import open_output
 
 
@@ -26,7 +26,7 @@ def genre_charts(spark: SparkSession, folder: str) -> DataFrame:
 
 def recommend_top_rated(spark: SparkSession, folder: str) -> DataFrame:
     """Each target's three best-voted unseen films in the genres of their two favorites."""
-    return Recommender.from_tables(spark, folder, "catalog", "votes").top_rated()
+    return open_without_peers(spark, folder, "catalog", "votes").top_rated()
 
 
 def recommend_top_rated_all_users(

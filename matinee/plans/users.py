@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.data import FilmData, read_targets
+from matinee.data import FilmData
 from matinee.operators import audits, profiles, similarity
 from matinee.operators.graph import rating_components
+from matinee.plans.inputs import open_without_peers, read_targets
 
 
 def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,11 +35,9 @@ def split_target_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def target_overview(spark: SparkSession, folder: str) -> DataFrame:
     """For each target, how many films are seen and unseen, and whether they are a cold start."""
-    data = FilmData.from_tables(spark, folder)
-    targets = read_targets(spark, folder)
-    own = profiles.own_ratings(data.ratings, targets)
-    profile = profiles.user_profile(own, data.links, data.catalog)
-    return audits.target_overview(targets, own, profile, data.catalog.count())
+    recommender = open_without_peers(spark, folder)
+    own = recommender.data
+    return audits.target_overview(recommender.targets, own.ratings, own.profile(), own.catalog.count())
 
 
 def user_rating_stats(spark: SparkSession, folder: str) -> DataFrame:

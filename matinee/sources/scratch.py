@@ -1,7 +1,8 @@
 """Intermediate tables, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
 A written table cuts the lineage and outlives any executor. It also has a known size, so Spark
-broadcasts it when it is small and shuffles it when it is not; no job needs a broadcast hint.
+broadcasts it when it is small and shuffles it when it is not; no job needs a broadcast hint. The
+files are plain by default, which makes that size an honest measure of the memory a table needs.
 """
 
 import tempfile
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee.session import concurrently
 from matinee.sources.filesystem import SharedPath
 
+COMPRESSION_SETTING = "spark.matinee.scratch.compression"
+
 _folders_in_scope: ContextVar[list[str] | None] = ContextVar("folders_in_scope", default=None)
 
 
@@ -31,7 +34,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and return them as a table that is cheap to read again."""
     spark = rows.sparkSession
     path = new_folder(spark, "table")
-    rows.write.parquet(path)
+    compression = spark.conf.get(COMPRESSION_SETTING, "none")
+    rows.write.option("parquet.enable.dictionary", False).parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -34,20 +34,24 @@ SCHEMAS = {
 
 # The inputs that are costly to clean, and the columns by which cleaning groups them.
 _CLEANING_KEYS = {"ratings": ("user_id", "movie_id"), "film_catalog": ("imdb_title_id",)}
-_SMALLEST_SHARE_BYTES = 256 * 1024
-_SPLIT_BYTES = 16 * 1024 * 1024
+_SMALL_INPUT_BYTES = 16 * 1024 * 1024
+_SMALLEST_TASK_BYTES = 256 * 1024
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The raw input ``name`` from ``<folder>/<name>.parquet``."""
-    path = f"{folder}/{name}.parquet"
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return _use_idle_cores(rows, path, _CLEANING_KEYS[name]) if name in _CLEANING_KEYS else rows
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def _use_idle_cores(rows: DataFrame, path: str, keys: tuple[str, ...]) -> DataFrame:
-    """Do the shuffle of cleaning first if the input is too small to give every core a split."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = SharedPath(rows.sparkSession, path).size()
-    tasks = min(cores, size // _SMALLEST_SHARE_BYTES)
-    return rows.repartition(tasks, *keys) if tasks > 1 and size < 2 * _SPLIT_BYTES else rows
+def read_for_cleaning(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Like ``read_table``, but a small input is shuffled first, so that all cores clean it.
+
+    A large input has enough splits of its own, and is better reduced before it is shuffled.
+    """
+    rows = read_table(spark, folder, name)
+    if name not in _CLEANING_KEYS:
+        return rows
+    size = SharedPath(spark, f"{folder}/{name}.parquet").size()
+    tasks = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_TASK_BYTES)
+    is_small = tasks > 1 and size < _SMALL_INPUT_BYTES
+    return rows.repartition(tasks, *_CLEANING_KEYS[name]) if is_small else rows
