@@ -22,9 +22,9 @@ def dot(first: str, second: str, slots: Iterable[int]) -> Column:
     return F.expr(" + ".join(f"{first}[{slot}] * {second}[{slot}]" for slot in slots))
 
 
-def hashed_vector(key: str, width: int) -> Column:
-    """Numbers between -1/2 and 1/2 that look random, but are the same whenever a task is retried."""
-    slots = (f"xxhash64({key}, {slot}) / pow(2, 64)" for slot in range(width))
+def hashed_vector(key: str, width: int, low: float) -> Column:
+    """Numbers from ``low`` to ``low + 1`` that look random, but stay the same if a task is retried."""
+    slots = (f"xxhash64({key}, {slot}) / pow(2, 64) + {low + 0.5}d" for slot in range(width))
     return F.expr(f"array({', '.join(slots)})")
 
 

@@ -26,7 +26,7 @@ def taste_clusters(
     """
     genres = materialize(rank_all(by_genre(catalog).select("genre").distinct(), [], ["genre"], "slot"))
     users = materialize(_genre_shares(profile, catalog, genres))
-    points = users.groupBy("taste").agg(F.count("*").alias("n_users"))
+    points = users.groupBy("taste", "shares").agg(F.count("*").alias("n_users"))
     points = materialize(spread(points, "taste").sortWithinPartitions("taste"))
     if points.count() > k:
         points = materialize(_k_means(points, genres.count(), k, seed))
@@ -37,27 +37,27 @@ def taste_clusters(
 
 
 def _genre_shares(profile: DataFrame, catalog: DataFrame, genres: DataFrame) -> DataFrame:
-    """Each user's ``taste``: the shares by genre slot, as JSON that is equal for equal shares.
+    """Each user's ``shares`` by genre slot, and ``taste``, a key that is equal for equal shares.
 
     Every film also counts in slot 0, which so holds the user's number of films.
     """
     slots = skew_join(by_genre(catalog), genres, "genre").select("catalog_id", "slot")
-    slots = slots.union(catalog.selectExpr("catalog_id", "0L"))
-    shares = "transform_values(map_from_entries(counts), (slot, n) -> n / counts[0].count)"
+    slots = materialize(slots.union(catalog.selectExpr("catalog_id", "0L")))
+    shares = "transform(counts, entry -> (entry.slot, entry.count / counts[0].count)) AS shares"
     return (
         skew_join(profile, slots, "catalog_id")
         .groupBy("user_id", "slot")
         .count()
         .groupBy("user_id")
         .agg(F.expr("sort_array(collect_list(struct(slot, count))) AS counts"))
-        .selectExpr("user_id", "counts[0].count AS n_seen", f"to_json({shares}) AS taste")
+        .selectExpr("user_id", "counts[0].count AS n_seen", shares)
+        .withColumn("taste", F.col("shares").cast("string"))
     )
 
 
 def _k_means(points: DataFrame, n_genres: int, k: int, seed: int) -> DataFrame:
-    dense = F.expr(f"transform(sequence(1, {n_genres}), slot -> coalesce(shares[string(slot)], 0d))")
-    vectors = points.withColumn("shares", F.from_json("taste", "map<string, double>"))
-    vectors = materialize(vectors.select("taste", "n_users", dense.alias("features")))
+    dense = f"transform(sequence(1L, {n_genres}), slot -> coalesce(map_from_entries(shares)[slot], 0))"
+    vectors = materialize(points.select("taste", "n_users", F.expr(dense).alias("features")))
     vectors = vectors.withColumn("features", array_to_vector("features"))
     k_means = KMeans(
         k=k,

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.learning.factors import gram_matrix
+from matinee.learning.matrices import gram_matrix
 from matinee.operators.content import content_features, content_scores, with_attributes
 from matinee.operators.joins import skew_join
 from matinee.operators.profiles import Tastes

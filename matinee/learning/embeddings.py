@@ -1,8 +1,8 @@
 """Word and plot vectors by latent semantic analysis, and films that lie close among them.
 
 Words that occur in the same kind of plot get similar vectors, so two plots can be close without
-sharing a word. The vectors span the leading singular directions of the TF-IDF matrix, which subspace
-iteration finds with nothing but joins and sums (Halko, Martinsson and Tropp, 2011).
+sharing a word. The vectors span the leading singular directions of the film-by-term matrix, which
+subspace iteration finds with nothing but joins and sums (Halko, Martinsson and Tropp, 2011).
 """
 
 from typing import NamedTuple
@@ -13,11 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.scores import best_first
-from matinee.functions.vectors import dot, from_matrix, hashed_vector, sums, to_matrix
-from matinee.learning.factors import gram_matrix
-from matinee.operators.joins import skew_join, spread
-from matinee.operators.plot import term_index
-from matinee.operators.plot_text import remove_stop_words
+from matinee.functions.vectors import dot, from_matrix, to_matrix
+from matinee.learning.matrices import gram_matrix, map_vectors, multiply, starting_vectors
+from matinee.operators.joins import spread
 from matinee.operators.ranking import rank_all, top_n
 from matinee.sources.scratch import materialize
 
@@ -33,26 +31,17 @@ class Embedding(NamedTuple):
     width: int
 
 
-def fit_embedding(
-    catalog: DataFrame, lemmas: DataFrame, stop_words: DataFrame, width: int = 32, iterations: int = 4
-) -> Embedding:
-    """Learn from all plots. Stop words and terms of a single film relate nothing, and are left out."""
-    weights = remove_stop_words(term_index(catalog, lemmas), stop_words, "term")
-    weights = weights.where("df > 1 AND weight > 0")
-    length = F.expr("sqrt(sum(weight * weight) OVER (PARTITION BY catalog_id))")
-    matrix = materialize(weights.select("catalog_id", "term", (F.col("weight") / length).alias("weight")))
-
-    def multiply(vectors: DataFrame, sink: str) -> DataFrame:
-        total = sums(f"weight * vector[{slot}]" for slot in range(width)).alias("vector")
-        return materialize(skew_join(matrix, vectors, vectors.columns[0]).groupBy(sink).agg(total))
-
-    words = matrix.select("term").distinct().withColumn("vector", hashed_vector("term", width))
+def fit_embedding(matrix: DataFrame, width: int = 32, iterations: int = 5) -> Embedding:
+    """Learn the vectors from a ``plot_matrix``."""
+    words = starting_vectors(matrix, "term", width)
     for _ in range(iterations):
-        words = _orthonormal(multiply(multiply(words, "catalog_id"), "term"), width)
+        plots = multiply(matrix, words, "catalog_id", width)
+        words = _orthonormal(materialize(multiply(matrix, plots, "term", width)), width)
 
-    plots = multiply(words, "catalog_id").withColumn("norm", F.sqrt(dot("vector", "vector", range(width))))
-    unit = plots.where("norm > 0").selectExpr("catalog_id", "transform(vector, x -> x / norm) AS vector")
-    return Embedding(words, unit, width)
+    plots = multiply(matrix, words, "catalog_id", width)
+    plots = plots.where(dot("vector", "vector", range(width)) > 0)
+    unit = map_vectors(plots, width, lambda rows: rows / np.linalg.norm(rows, axis=1)[:, None])
+    return Embedding(words, materialize(unit), width)
 
 
 def nearest_plots(
@@ -109,9 +98,4 @@ def _orthonormal(vectors: DataFrame, width: int) -> DataFrame:
     variances, directions = np.linalg.eigh(gram_matrix(vectors, width))
     informative = variances > _NEGLIGIBLE_VARIANCE * variances.max()
     change = directions * informative / np.sqrt(np.where(informative, variances, 1.0))
-
-    @F.arrow_udf("array<double>")
-    def changed(column: pa.Array) -> pa.Array:
-        return from_matrix(to_matrix(column, width) @ change)
-
-    return vectors.withColumn("vector", changed("vector"))
+    return map_vectors(vectors, width, lambda rows: rows @ change)

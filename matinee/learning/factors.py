@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.vectors import dot, from_matrix, hashed_vector, sums, to_matrix
+from matinee.functions.vectors import dot, from_matrix, sums, to_matrix
 from matinee.learning.biases import global_mean
+from matinee.learning.matrices import gram_matrix, starting_vectors
 from matinee.operators.joins import skew_join
 from matinee.operators.ranking import top_n
 from matinee.operators.serving import first_unseen
@@ -64,7 +65,8 @@ def fit_rating_model(
     inputs = ["1d", *(f"vector[{slot}]" for slot in range(1, rank + 1))]
     label = f"rating - {mean!r}d - vector[0]"
     ridge = np.diag([bias_penalty, *[penalty] * rank])
-    items = _start(ratings, rank).withColumn("vector", F.array_prepend("vector", 0.0))
+    items = starting_vectors(ratings, "item_id", rank)
+    items = items.withColumn("vector", F.array_prepend("vector", 0.0))
     for _ in range(iterations):
         users = _least_squares(ratings, items, "user_id", inputs, label, ridge)
         items = _least_squares(ratings, users, "item_id", inputs, label, ridge)
@@ -90,7 +92,7 @@ def fit_interest_model(
         shared = (gram_matrix(known, rank) + penalty * np.eye(rank)) / confidence
         return _least_squares(ratings, known, key, inputs, label, shared)
 
-    items = _start(ratings, rank).withColumn("vector", F.transform("vector", lambda x: x + 0.5))
+    items = materialize(starting_vectors(ratings, "item_id", rank, low=0.0))
     for _ in range(iterations):
         users = fit("user_id", items)
         items = fit("item_id", users)
@@ -137,20 +139,6 @@ def factor_lists(
     return best.select("user_id", "rank", "item_id", "score")
 
 
-def gram_matrix(vectors: DataFrame, width: int) -> np.ndarray:
-    """The sum of the outer products of all vectors: ``width`` by ``width``, however many they are."""
-    slots = vectors.select("vector", F.posexplode("vector").alias("slot", "value"))
-    products = sums(f"value * vector[{slot}]" for slot in range(width))
-    gram = np.zeros((width, width))
-    for slot, row in slots.groupBy("slot").agg(products).collect():
-        gram[slot] = row
-    return gram
-
-
-def _start(ratings: DataFrame, width: int) -> DataFrame:
-    return ratings.select("item_id").distinct().withColumn("vector", hashed_vector("item_id", width))
-
-
 def _least_squares(
     ratings: DataFrame,
     known: DataFrame,

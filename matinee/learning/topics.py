@@ -1,71 +1,74 @@
-"""The themes that run through the plots, by latent Dirichlet allocation."""
+"""The themes that run through the plots, by non-negative matrix factorization.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+Films and terms take turns at being fitted as mixes of topics (Cichocki and Phan, 2009). Both stay
+tables, so the vocabulary has no bound. On texts as short as plots this also finds much clearer
+themes than latent Dirichlet allocation.
+"""
+
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import spread
-from matinee.operators.plot_text import lemmatize, remove_stop_words, tokenize
+from matinee.functions.scores import best_first
+from matinee.learning.matrices import gram_matrix, map_vectors, multiply, starting_vectors
+from matinee.operators.ranking import top_n
 from matinee.sources.scratch import materialize
 
-N_TOPICS = 12
-
-# The model is a matrix of topics by terms that every task holds, so its vocabulary has a bound.
-MAX_VOCABULARY = 1 << 18
+N_TOPICS = 20
 
 _TERMS_PER_LABEL = 8
-_PLOTS_PER_ITERATION = 1_000_000
+_SWEEPS = 20
 
 
 def topic_mixes(
-    catalog: DataFrame,
-    lemmas: DataFrame,
-    stop_words: DataFrame,
-    n_topics: int = N_TOPICS,
-    iterations: int = 20,
-    seed: int = 1,
+    matrix: DataFrame, catalog: DataFrame, n_topics: int = N_TOPICS, iterations: int = 10
 ) -> DataFrame:
-    """One row per film and ``topic_id``, with its ``weight`` and the topic's ``top_terms``.
+    """One row per film and ``topic_id`` in it, with its ``weight`` and the topic's ``top_terms``.
 
-    A film's weights add up to 1. A plot that shares no term with another gets an even mix.
+    ``matrix`` is a ``plot_matrix``. A film's weights are positive and add up to 1. A plot that fits
+    no topic gets an even mix of all.
     """
-    terms = lemmatize(tokenize(catalog).where("token <> ''"), lemmas)
-    plots = remove_stop_words(terms, stop_words, "token").groupBy("catalog_id")
-    bags = (
-        catalog.select("catalog_id")
-        .join(plots.agg(F.collect_list("term").alias("terms")), "catalog_id", "left")
-        .withColumn("terms", F.coalesce("terms", F.array()))
+
+    def fit(key: str, known: DataFrame) -> DataFrame:
+        solve = partial(_non_negative_fit, gram=gram_matrix(known, n_topics))
+        return materialize(map_vectors(multiply(matrix, known, key, n_topics), n_topics, solve))
+
+    terms = starting_vectors(matrix, "term", n_topics, low=0.0)
+    films = fit("catalog_id", terms)
+    for _ in range(iterations - 1):
+        terms = fit("term", films)
+        films = fit("catalog_id", terms)
+
+    total = F.expr("aggregate(vector, 0d, (total, x) -> total + x)")
+    strengths = F.when(total > 0, F.col("vector")).otherwise(F.array_repeat(F.lit(1.0), n_topics))
+    mixes = (
+        catalog.join(films, "catalog_id", "left")
+        .select("catalog_id", strengths.alias("vector"))
+        .select("catalog_id", total.alias("total"), F.posexplode("vector").alias("topic_id", "part"))
+        .where("part > 0")
+        .join(_labels(terms), "topic_id", "left")
     )
-    bags = materialize(spread(bags, "catalog_id").sortWithinPartitions("catalog_id"))
-    vocabulary = _vocabulary(bags)
-    if vocabulary:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-        counted = counter.transform(bags)
-        lda = LDA(
-            k=n_topics,
-            maxIter=iterations,
-            seed=seed,
-            subsamplingRate=min(1.0, _PLOTS_PER_ITERATION / bags.count()),
-            learningOffset=1.0,
-            optimizeDocConcentration=False,
-        )
-        model = lda.fit(counted)
-        topics = sorted(model.describeTopics(_TERMS_PER_LABEL).collect())
-        labels = [[vocabulary[index] for index in topic.termIndices] for topic in topics]
-        mixes = model.transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
-    else:
-        labels = [[] for _ in range(n_topics)]
-        mixes = bags.withColumn("mix", F.lit([0.0] * n_topics))
-
-    mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.lit([1 / n_topics] * n_topics))
-    rows = mixes.select("catalog_id", F.posexplode(mix).alias("topic_id", "weight"))
-    return rows.withColumn("top_terms", F.lit(labels).cast("array<array<string>>")[F.col("topic_id")])
-
-
-def _vocabulary(bags: DataFrame) -> list[str]:
-    """The terms that several plots share, commonest first and in a repeatable order."""
-    holders = bags.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    commonest = holders.where("count > 1").orderBy(F.desc("count"), "term").take(MAX_VOCABULARY)
-    return [row.term for row in commonest]
+    return mixes.selectExpr(
+        "catalog_id", "topic_id", "part / total AS weight", "nvl(top_terms, array()) AS top_terms"
+    )
+
+
+def _labels(terms: DataFrame) -> DataFrame:
+    parts = terms.select("term", F.posexplode("vector").alias("topic_id", "part")).where("part > 0")
+    leading = top_n(parts, ["topic_id"], best_first("part", "term"), _TERMS_PER_LABEL)
+    in_order = F.expr("sort_array(collect_list(struct(rank, term))).term AS top_terms")
+    return materialize(leading.groupBy("topic_id").agg(in_order))
+
+
+def _non_negative_fit(products: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """Least squares without negative parts, by coordinate descent, on topics scaled to length 1."""
+    lengths = np.sqrt(np.diag(gram))
+    lengths[lengths == 0] = 1.0
+    cosines, wanted = gram / np.outer(lengths, lengths), products / lengths
+    parts = np.zeros_like(wanted)
+    for _ in range(_SWEEPS):
+        for topic, overlaps in enumerate(cosines):
+            parts[:, topic] = np.maximum(parts[:, topic] + wanted[:, topic] - parts @ overlaps, 0)
+    return parts

@@ -19,16 +19,17 @@ _WALK_DECIMALS = 12
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for a table of edges between text ids; the smallest node names each.
 
-    Every pass merges each node into its neighbor with the smallest hash. The hash changes from pass
-    to pass, so even a long chain shrinks by a constant share each time (randomized contraction;
-    Bögeholz, Brand and Todor, 2020).
+    Every pass merges each node into its best-connected neighbor, which collapses a hub at once.
+    Among like neighbors a hash decides. It changes from pass to pass, so even a long chain shrinks
+    by a constant share each time (randomized contraction; Bögeholz, Brand and Todor, 2020).
     """
     edges = materialize(edges.toDF("a", "b"))
     merges = []
     while not merges or not edges.isEmpty():
         around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbor)")
-        lowest = f"min(struct(xxhash64({len(merges)}, neighbor), neighbor)).neighbor AS root"
-        merge = materialize(around.groupBy("node").agg(F.expr(lowest)))
+        degrees = around.groupBy("neighbor").agg(F.floor(F.log2(F.count("*"))).alias("size"))
+        best = f"max(struct(size, xxhash64({len(merges)}, neighbor), neighbor)).neighbor AS root"
+        merge = materialize(skew_join(around, degrees, "neighbor").groupBy("node").agg(F.expr(best)))
         merges.append(merge)
         moved = skew_join(skew_join(edges, merge.toDF("a", "x"), "a"), merge.toDF("b", "y"), "b")
         remaining = moved.where("x <> y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
@@ -49,8 +50,7 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     Users are first folded into the most popular item they rated, and each item is linked to those
     anchors of its raters. Only this far smaller graph of items has to be searched.
     """
-    popularity = ratings.groupBy("item_id").agg(F.count("*").alias("n_raters"))
-    popularity = materialize(popularity)
+    popularity = materialize(ratings.groupBy("item_id").agg(F.count("*").alias("n_raters")))
     anchors = materialize(
         skew_join(ratings, popularity, "item_id")
         .groupBy("user_id")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.scores import best_first, rounded
-from matinee.operators.joins import skew_join
+from matinee.operators.joins import skew_join, spread
 from matinee.operators.plot_text import LemmaScope, lemmatize, seed_terms, term_counts, tokenize
 from matinee.operators.profiles import Tastes, unseen
 from matinee.operators.ranking import top_n
@@ -89,8 +89,8 @@ class PlotIndex(NamedTuple):
         else:
             plots = tokenize(catalog).withColumnRenamed("token", "form")
         postings = (
-            skew_join(plots, forms, "form")
-            .groupBy("feature", "catalog_id", "n_tokens")
+            spread(skew_join(plots, materialize(forms), "form"), "catalog_id")
+            .groupBy("catalog_id", "feature", "n_tokens")
             .agg(F.count("*").alias("term_count"))
             .select("feature", "catalog_id", scoring.term_frequency().alias("tf"))
         )
@@ -127,16 +127,17 @@ def term_weights(index: PlotIndex, tastes: Tastes) -> DataFrame:
     )
 
 
-def plot_scores(index: PlotIndex, weights: DataFrame, profile: DataFrame) -> DataFrame:
+def plot_scores(index: PlotIndex, tastes: Tastes) -> DataFrame:
     """The positive scores of unseen films, per user and seed."""
-    matches = skew_join(index.postings, weights.where("idf > 0"), "feature")
+    weights = materialize(term_weights(index, tastes).where("idf > 0"))
+    matches = skew_join(index.postings, weights, "feature")
     scored = matches.groupBy(*_REQUEST, "catalog_id").agg(F.expr("sum(tf * idf) AS score"))
-    return unseen(scored, profile)
+    return unseen(scored, tastes.profile)
 
 
 def plot_lists(index: PlotIndex, tastes: Tastes, catalog: DataFrame, n: int = 2) -> DataFrame:
     """For each user and seed, the ``n`` unseen films with the best plot score, 0 included."""
-    scored = plot_scores(index, materialize(term_weights(index, tastes)), tastes.profile)
+    scored = plot_scores(index, tastes)
     best = materialize(top_n(scored, _REQUEST, best_first("score", "catalog_id"), n))
     return fill_up(best, tastes, catalog, n)
 

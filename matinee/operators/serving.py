@@ -20,6 +20,9 @@ Charts = Callable[[DataFrame, int], DataFrame]
 SPARE_PLACES = 9
 DEEPENING = 8
 
+# From this many requests on, it pays to first set aside those that need no ranking.
+MANY_REQUESTS = 50_000
+
 
 def first_unseen(
     requests: DataFrame,
@@ -42,24 +45,28 @@ def first_unseen(
     request_key = requests.columns
     seen = seen.select(owner, entry)
     depth = n + SPARE_PLACES
-    chart = materialize(charts(requests.select(chart_key).distinct(), depth))
+    chart = charts(requests.select(chart_key).distinct(), depth)
+    finished = []
 
-    # Most owners have seen nothing at the head of their chart, which is then their list as it is.
-    head = chart.where(F.col("place") <= n).withColumnRenamed("place", "rank")
-    spoiled = skew_join(requests, head, chart_key).join(seen, [owner, entry], "left_semi")
-    pending = materialize(spoiled.select(request_key).distinct())
-    finished = [skew_join(requests.join(pending, request_key, "left_anti"), head, chart_key)]
+    if requests.count() >= MANY_REQUESTS:
+        # Most owners have seen nothing at the head of their chart, which is then their list.
+        chart = materialize(chart)
+        head = chart.where(F.col("place") <= n).withColumnRenamed("place", "rank")
+        spoiled = skew_join(requests, head, chart_key).join(seen, [owner, entry], "left_semi")
+        pending = materialize(spoiled.select(request_key).distinct())
+        finished.append(skew_join(requests.join(pending, request_key, "left_anti"), head, chart_key))
+        requests = pending
 
-    while not pending.isEmpty():
-        if len(finished) > 1:
-            depth *= DEEPENING
-            chart = materialize(charts(pending.select(chart_key).distinct(), depth))
+    while True:
+        if finished:
+            seen = skew_join(seen, requests.select(owner), owner, "left_semi")
         # The last place stands for everything below it: whoever gets that far needs a deeper chart.
-        open_ended = chart.withColumn(entry, F.when(F.col("place") < depth, F.col(entry)))
-        offers = skew_join(pending, open_ended, chart_key).join(
-            skew_join(seen, pending.select(owner), owner, "left_semi"), [owner, entry], "left_anti"
-        )
+        chart = chart.withColumn(entry, F.when(F.col("place") < depth, F.col(entry)))
+        offers = skew_join(requests, chart, chart_key).join(seen, [owner, entry], "left_anti")
         lists = materialize(top_n(offers, request_key, ["place"], n).drop("place"))
-        pending = lists.where(F.isnull(entry)).select(request_key)
-        finished.append(lists.join(pending, request_key, "left_anti"))
-    return reduce(DataFrame.unionByName, finished)
+        requests = lists.where(F.isnull(entry)).select(request_key)
+        if requests.isEmpty():
+            return reduce(DataFrame.unionByName, finished, lists)
+        finished.append(lists.join(requests, request_key, "left_anti"))
+        depth *= DEEPENING
+        chart = charts(requests.select(chart_key).distinct(), depth)

@@ -12,6 +12,11 @@ _STATEMENTS = files(__package__) / "sql"
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def has_definition(name: str) -> bool:
+    """Whether there is a statement of that name. Estimates and fitted models have none."""
+    return (_STATEMENTS / f"{name}.sql").is_file()
+
+
 def definition(name: str) -> str:
     """The statement ``name`` as one self-contained query."""
     return with_definitions(f"-- uses: {name}\nSELECT * FROM {name}")

@@ -17,6 +17,12 @@ def plot_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return tokens.selectExpr("catalog_id", "bigint(pos) AS pos", "token", "term")
 
 
+def seed_dictionaries(spark: SparkSession, folder: str) -> DataFrame:
+    """The dictionary entries that apply when a film is the seed: those whose form is in its plot."""
+    data = FilmData.from_tables(spark, folder)
+    return plot_text.seed_lemmas(data.catalog, data.lemmas)
+
+
 def plot_query_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The terms by which each film searches the other plots when it is somebody's favorite."""
     data = FilmData.from_tables(spark, folder)
@@ -37,6 +43,13 @@ def seed_term_weights(spark: SparkSession, folder: str) -> DataFrame:
     return weights.selectExpr("user_id AS target_id", "seed_id", "term", "df", "n_docs", "idf")
 
 
+def plot_pair_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The plot score of every unseen film that matches one of a target's favorites at all."""
+    recommender = open_without_peers(spark, folder, "catalog", "lemmas")
+    scores = plot.plot_scores(recommender.plot_index(), recommender.tastes)
+    return scores.selectExpr("user_id AS target_id", "seed_id", "catalog_id", "score")
+
+
 def recommend_plot(spark: SparkSession, folder: str) -> DataFrame:
     """For each of a target's two favorites, the two unseen films with the most similar plot."""
     return open_without_peers(spark, folder, "catalog", "lemmas").plot()

@@ -2,7 +2,7 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from matinee.operators.cleaning import CLEANERS
@@ -11,13 +11,13 @@ from matinee.sources.files import RawFiles
 from matinee.sources.store import TableStore, Transaction
 
 
-def prepare_inputs(spark: SparkSession, input_folder: str, output: str) -> DataFrame:
+def prepare_inputs(files: RawFiles, output: str) -> DataFrame:
     """Store the six clean tables in ``output``, each with its invalid rows in '<name>_rejected'.
 
     Returns, per raw input, the rows read and what became of them: rejected as invalid, merged into
     another row with the same key, or written. All tables become visible together.
     """
-    raw = RawFiles(spark, input_folder).read_all()
+    spark, raw = files.spark, files.read_all()
     with TableStore(spark, output).transaction() as changes:
         steps = (partial(_prepare, changes, name, raw[CLEANERS[name].raw_name]) for name in CLEANERS)
         accounts = reduce(DataFrame.unionByName, concurrently(spark, *steps))

@@ -15,7 +15,8 @@ WITH held AS (
 ), vectors AS (
     SELECT *, sqrt(sum(x * x) OVER (PARTITION BY similarity, user_id)) AS norm
     FROM (
-        SELECT *, IF(similarity = 'cosine', rating, rating - mean) AS x
+        SELECT *, CASE WHEN similarity = 'cosine' THEN rating
+                       WHEN abs(rating - mean) < 1e-9 THEN 0 ELSE rating - mean END AS x
         FROM training, (SELECT DISTINCT similarity FROM grid)
     )
 ), sims AS (

@@ -3,7 +3,7 @@
 Each input is one file or a folder of files. Values are read as text, so leading zeros survive.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.ml.feature import StopWordsRemover
@@ -107,10 +107,15 @@ def read_word_list(spark: SparkSession, path: str, column: str) -> DataFrame:
     return spark.read.text(path).where("value <> ''").toDF(column).distinct()
 
 
+def word_list(spark: SparkSession, words: Sequence[str], column: str) -> DataFrame:
+    """A short list of words as a table whose size Spark knows."""
+    listed = F.lit(list(words)).cast("array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(listed).alias(column))
+
+
 def english_stop_words(spark: SparkSession) -> DataFrame:
     """Spark's own list of English stop words, for runs that bring none."""
-    words = StopWordsRemover.loadDefaultStopWords("english")
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(words)).alias("word"))
+    return word_list(spark, StopWordsRemover.loadDefaultStopWords("english"), "word")
 
 
 def _has_line_ending_in_quotes(spark: SparkSession, path: str) -> bool:

@@ -1,14 +1,20 @@
 """Helpers shared by the tests."""
 
+import csv
+import io
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
-from matinee.sources.tables import SCHEMAS
+from matinee.sources.files import DICTIONARY, FILE_NAMES
+from matinee.sources.tables import SCHEMAS, TEXT_COLUMNS
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -20,6 +26,63 @@ _SPARK_TYPES = {
     "VARCHAR[]": "array<string>",
     "BIGINT[]": "array<bigint>",
 }
+_ARROW_TYPES = {
+    "STRING": pa.string(),
+    "BIGINT": pa.int64(),
+    "INT": pa.int32(),
+    "DOUBLE": pa.float64(),
+    "TIMESTAMP": pa.timestamp("us", "UTC"),
+    "ARRAY<STRING>": pa.list_(pa.string()),
+}
+
+RATINGS = "user_id STRING, item_id STRING, rating DOUBLE"
+
+
+def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
+    columns = [column.split() for column in schema.split(", ")]
+    fields = pa.schema((name, _ARROW_TYPES[dtype]) for name, dtype in columns)
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, schema))
+
+
+def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
+    """Write raw tables as Parquet."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(rows, SCHEMAS[name]), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def write_files(folder: Path, tables: dict[str, list[tuple]]) -> str:
+    """Write raw tables as the five CSV files and the dictionary, without Spark's help."""
+    folder.mkdir(exist_ok=True)
+    for name, header in TEXT_COLUMNS.items():
+        with open(folder / FILE_NAMES[name], "w", newline="", encoding="utf-8") as file:
+            csv.writer(file, lineterminator="\n").writerows([header, *tables[name]])
+    lines = "".join(f"{text}\n" for _, text in sorted(tables[DICTIONARY]))
+    (folder / FILE_NAMES[DICTIONARY]).write_text(lines, encoding="utf-8")
+    return str(folder)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
 
 
 def data_folder(name: str) -> str:
@@ -37,9 +100,14 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The rows as sorted tuples."""
-    table = (frame.select(*columns) if columns else frame).toArrow()
+def sql_rows(sql: str, folder: str) -> list[tuple]:
+    with connect(folder) as connection:
+        return connection.execute(sql).fetchall()
+
+
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples, in a repeatable order."""
+    table = (rows.select(*columns) if columns else rows).toArrow()
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_order)
 
 
@@ -51,18 +119,18 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(rows: DataFrame, sql: str, folder: str) -> None:
     """Compare column names, types and rows with those of a DuckDB query."""
     with connect(folder) as connection:
         result = connection.execute(sql)
         columns = [(name, _SPARK_TYPES[str(dtype)]) for name, dtype, *_ in result.description]
         expected = result.fetchall()
-    assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
-    assert_same_rows(rows_of(frame), expected)
+    assert rows.dtypes == columns, f"{rows.dtypes} != {columns}"
+    assert_same_rows(rows_of(rows), expected)
 
 
 def _order(row: Sequence) -> tuple:
-    exact = [(value is None, value) for value in row if not isinstance(value, float | None)]
+    exact = [value for value in row if not isinstance(value, float)]
     return repr(exact), [round(value, 6) for value in row if isinstance(value, float)]
 
 
