@@ -74,7 +74,8 @@ def read_csv_table(
     """The named columns of CSV files with headers and doubled inner quotes, in any column order.
 
     Spark can either divide a file among tasks or let quoted values span lines. Large files are
-    divided unless a scan finds a line that ends inside quotes.
+    divided unless a scan finds a line that ends inside quotes. In a file with Windows line ends,
+    Spark reads those within a quoted value as plain line feeds.
     """
     is_large = any(file.size > split_above_bytes for file in SharedPath(spark, path).files())
     multi_line = not is_large or _has_line_ending_in_quotes(spark, path)

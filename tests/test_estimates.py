@@ -1,6 +1,6 @@
 """The approximate jobs against exact answers."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from random import Random
 
 import pytest

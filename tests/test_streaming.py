@@ -95,10 +95,24 @@ def test_seeds(store, data, run, stated):
     assert_same_rows(run(LiveSeeds(store, data)), [row[:4] for row in stated("user_seeds")])
 
 
-def test_top_rated_lists_keep_no_stale_rows(store, data, run, stated):
-    lists = run(LiveTopRatedLists(store, data))
-    assert_same_rows(lists, stated("recommend_top_rated_all_users"))
-    assert "0" not in {user for user, *_ in lists}, "this user ends up having seen everything"
+def test_top_rated_lists(store, data, run, stated):
+    assert_same_rows(run(LiveTopRatedLists(store, data)), stated("recommend_top_rated_all_users"))
+
+
+def test_a_list_that_shrinks_keeps_no_stale_rows(spark, store, data):
+    links = data.catalog.selectExpr("catalog_id AS item_id", "catalog_id")
+    job = LiveTopRatedLists(store, data.replacing(links=links))
+    films = [film for (film,) in rows_of(links, "item_id")]
+    dramas = rows_of(data.catalog.where("array_contains(genres, 'Drama')"), "catalog_id")
+    favorites = [film for (film,) in dramas[:2]]
+
+    def rate(items, stars, batch_id):
+        job.apply(frame(spark, [("u", i, stars, "1") for i in items], SCHEMAS["ratings"]), batch_id)
+        return [film for _, film in rows_of(job.result(), "rank", "catalog_id")]
+
+    *_, last = rate(favorites, "5", 0)
+    assert rate(set(films) - {last}, "1", 1) == [last]
+    assert rate([last], "1", 2) == []
 
 
 def test_similarities(spark, messy_folder, store, run, stated):
