@@ -14,6 +14,11 @@ _PLAIN_DECIMAL = r"\A *[0-9]{1,9}(\.[0-9]+)? *\z"
 _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value as a column of its own. Spark would otherwise copy it into later filters."""
+    return F.explode(F.array(value))
+
+
 def is_filled(*names: str) -> Column:
     """Whether all the named columns are neither null nor empty."""
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL AND `{name}` <> ''" for name in names))

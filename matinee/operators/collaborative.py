@@ -56,52 +56,47 @@ def with_mean(rows: DataFrame, ratings: DataFrame, role: str) -> DataFrame:
     return skew_join(rows, means, f"{role}_id")
 
 
+def attach_similarity(
+    candidates: DataFrame, ratings: DataFrame, own: DataFrame, panels: Panels, similarity: Similarity
+) -> DataFrame:
+    """Repeat the ratings in ``candidates`` per panel, with their rater's similarity to its targets.
+
+    The similarities are ``vector / norm``. A rater who shares nothing with a target stays, at 0.
+    """
+    own_vectors = unit_vectors(own, similarity).withColumnRenamed("user_id", "target_id")
+    by_item = materialize(panels.pack(own_vectors, "item_id", "weight"))
+    dots = panels.multiply(rating_vectors(ratings, similarity), by_item, "item_id", "user_id")
+    peers = panels.fill(user_norms(ratings, similarity), dots, "user_id")
+    rated = skew_join(candidates, peers, "user_id")
+    return rated.withColumnsRenamed({"user_id": "peer_id", "mean_rating": "peer_mean"})
+
+
 def item_neighbors(
     ratings: DataFrame,
     targets: DataFrame,
     similarity: Similarity = "cosine",
     k: int = N_NEIGHBORS,
+    items: DataFrame | None = None,
     panel_size: int = PANEL_SIZE,
 ) -> DataFrame:
-    """For each target with a rating and *every* item they have not rated, its ``k`` nearest raters.
+    """For each target with a rating and each item they have not rated, its ``k`` nearest raters.
 
-    Each rating travels once per panel, with its rater's similarity to all targets of that panel.
-    Spark groups the ratings by item and splits a blockbuster over many tasks, each of which keeps
-    its own best ``k`` per target.
+    All items take part unless ``items`` names some. Spark groups their ratings by item and splits a
+    blockbuster over many tasks, each of which passes on only its own best ``k`` per target.
     """
     own = materialize(own_ratings(ratings, targets))
     panels = Panels(own.selectExpr("user_id AS target_id").distinct(), panel_size)
-    own_vectors = unit_vectors(own, similarity).withColumnRenamed("user_id", "target_id")
-    by_item = materialize(panels.pack(own_vectors, "item_id", "weight"))
-    dots = panels.multiply(rating_vectors(ratings, similarity), by_item, "item_id", "user_id")
-    peers = panels.fill(user_norms(ratings, similarity), dots, "user_id")
-
-    noise = NOISE if similarity == "pearson" else 0.0
+    candidates = ratings if items is None else skew_join(ratings, items, "item_id", "left_semi")
     contenders = (
-        skew_join(ratings, peers, "user_id")
-        .withColumnsRenamed({"user_id": "peer_id", "mean_rating": "peer_mean"})
+        attach_similarity(candidates, ratings, own, panels, similarity)
         .select(*_RATER_COLUMNS, "norm", "vector")
         .hint("rebalance", F.col("item_id"), F.col("panel"))
         .sortWithinPartitions("item_id", "panel", "peer_id")
-        .mapInArrow(partial(_nearest_raters, k=k, noise=noise), _NEIGHBOR_SCHEMA)
+        .mapInArrow(partial(_nearest_raters, k=k, similarity=similarity), _NEIGHBOR_SCHEMA)
     )
-    candidates = with_mean(unrated(panels.name_targets(contenders), own), own, "target")
-    return _keep_nearest(spread(candidates, "item_id", "target_id"), k)
-
-
-def attach_similarity(rated: DataFrame, sims: DataFrame) -> DataFrame:
-    """Add the ``sim`` of ``target_id`` and ``peer_id``, or 0 where there is none."""
-    known = sims.select("target_id", "peer_id", "sim")
-    return rated.join(known, ["target_id", "peer_id"], "left").fillna({"sim": 0.0})
-
-
-def pair_neighbors(
-    pairs: DataFrame, ratings: DataFrame, sims: DataFrame, k: int = N_NEIGHBORS
-) -> DataFrame:
-    """Like ``item_neighbors``, for given pairs of ``target_id`` and ``item_id`` only."""
-    rated = skew_join(ratings.withColumnRenamed("user_id", "peer_id"), pairs, "item_id")
-    nearest = _keep_nearest(attach_similarity(rated, sims), k)
-    return with_mean(with_mean(nearest, ratings, "peer"), ratings, "target")
+    named = with_mean(unrated(panels.name_targets(contenders), own), own, "target")
+    pair = ["item_id", "target_id"]
+    return top_n(spread(named, *pair), pair, best_first("sim", "peer_id"), k, "neighbor_rank")
 
 
 def neighbor_weight(neighbors: DataFrame) -> DataFrame:
@@ -137,12 +132,8 @@ def attach_titles(lists: DataFrame, titles: DataFrame) -> DataFrame:
     return skew_join(lists, titles.select("item_id", "title"), "item_id", "left")
 
 
-def _keep_nearest(rated: DataFrame, k: int) -> DataFrame:
-    return top_n(rated, ["item_id", "target_id"], best_first("sim", "peer_id"), k, "neighbor_rank")
-
-
 def _nearest_raters(
-    batches: Iterator[pa.RecordBatch], k: int, noise: float
+    batches: Iterator[pa.RecordBatch], k: int, similarity: Similarity
 ) -> Iterator[pa.RecordBatch]:
     """Within each batch, sorted by item, panel and peer: every item's best ``k`` raters per slot."""
     taken = np.iinfo(np.int64).min
@@ -151,7 +142,8 @@ def _nearest_raters(
         dots = batch["vector"].flatten().to_numpy().reshape(n_rows, -1)
         norms = batch["norm"].to_numpy()[:, None]
         sims = np.divide(dots, norms, out=np.zeros_like(dots), where=norms > 0)
-        sims[np.abs(sims) < noise] = 0.0
+        if similarity == "pearson":
+            sims[np.abs(sims) < NOISE] = 0.0
 
         items = batch["item_id"].dictionary_encode().indices.to_numpy()
         panels = batch["panel"].to_numpy()

@@ -91,7 +91,7 @@ class ContentIndex:
             asked = asked.withColumn("bonus", F.explode(F.lit([0.0, 0.5, 1.0])))
         asked = self._with_lane(asked)
 
-        contenders = top_n(members, _KIND, ["tie_break", "member_id"], n)
+        contenders = spread(top_n(members, _KIND, ["tie_break", "member_id"], n), "member_id")
         listed = self._with_lane(with_bonus(self._blocks(contenders, queries)))
 
         nearest = self._nearest_in_year(asked.select("lane", "release_year").distinct(), listed, n)
@@ -195,12 +195,13 @@ def _with_traits(catalog: DataFrame, is_query: bool, is_seed: bool) -> DataFrame
 
 def _sort_traits(queries: DataFrame, members: DataFrame, max_rare_films: int) -> DataFrame:
     """All films with their traits divided into ``common`` ones, commonest first, and ``rare`` ones."""
-    holders = members.select(F.explode("traits").alias("trait")).groupBy("trait").count()
+    trait = F.explode_outer("traits").alias("trait")
+    holders = members.select(trait).groupBy("trait").count()
     common_traits = materialize(holders.where(F.col("count") > max_rare_films))
     films = queries.unionByName(members)
     key = ["catalog_id", "is_query"]
     common = (
-        skew_join(films.select(*key, F.explode("traits").alias("trait")), common_traits, "trait")
+        skew_join(films.select(*key, trait), common_traits, "trait")
         .groupBy(key)
         .agg(F.expr("sort_array(collect_list(struct(count, trait)), false).trait AS common"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.fields import csv_record, is_filled
+from matinee.functions.fields import computed_once, csv_record, is_filled
 from matinee.operators.cleaning import MIN_PLOT_CHARS, parse_catalog
 from matinee.sources.tables import TEXT_COLUMNS
 
@@ -16,7 +16,7 @@ def parse_feed(feed: DataFrame, min_chars: int = MIN_PLOT_CHARS) -> DataFrame:
     The status is the first that applies of 'malformed', 'header', 'incomplete', 'short_plot', 'ok'.
     """
     messages = feed.select("update_id", "changed_at", "csv_line").distinct()
-    records = messages.withColumn("record", csv_record("csv_line", len(FEED_FIELDS)))
+    records = messages.withColumn("record", computed_once(csv_record("csv_line", len(FEED_FIELDS))))
     status = (
         F.when(F.isnull("record"), "malformed")
         .when(F.col("imdb_title_id") == "imdb_title_id", "header")

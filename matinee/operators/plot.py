@@ -157,13 +157,14 @@ def fill_up(lists: DataFrame, tastes: Tastes, catalog: DataFrame, n: int) -> Dat
 def _first_unseen_by_id(
     requests: DataFrame, profile: DataFrame, catalog: DataFrame, n: int
 ) -> DataFrame:
-    films = catalog.select(F.lit("by id").alias("chart"), "catalog_id")
+    def on_the_chart(rows: DataFrame) -> DataFrame:
+        return materialize(rows.withColumn("chart", F.lit("by id")))
 
     def charts(_keys: DataFrame, depth: int) -> DataFrame:
-        return top_n(films, ["chart"], ["catalog_id"], depth, "place")
+        first = catalog.select("catalog_id").orderBy("catalog_id").limit(depth)
+        return top_n(on_the_chart(first), ["chart"], ["catalog_id"], depth, "place")
 
-    keyed = requests.withColumn("chart", F.lit("by id"))
-    return first_unseen(keyed, "chart", charts, profile, n).drop("chart")
+    return first_unseen(on_the_chart(requests), "chart", charts, profile, n).drop("chart")
 
 
 def term_index(catalog: DataFrame, lemmas: DataFrame) -> DataFrame:

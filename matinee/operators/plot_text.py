@@ -5,6 +5,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.fields import computed_once
 from matinee.functions.text import normalized, tokens
 from matinee.operators.joins import skew_join
 
@@ -13,7 +14,7 @@ LemmaScope = Literal["seed", "global"]
 
 def tokenize(films: DataFrame) -> DataFrame:
     """One row per ``token`` of each plot, with its ``pos`` and the plot's ``n_tokens``."""
-    split = films.select("catalog_id", tokens("description").alias("tokens"))
+    split = films.select("catalog_id", computed_once(tokens("description")).alias("tokens"))
     sized = split.selectExpr("catalog_id", "bigint(size(tokens)) AS n_tokens", "tokens")
     return sized.selectExpr("catalog_id", "n_tokens", "posexplode(tokens) AS (pos, token)")
 
@@ -57,7 +58,8 @@ def seed_terms(
     term. With 'global' the whole dictionary applies to all plots, and the only form is the term.
     """
     words = remove_stop_words(raw_words(films), stop_words)
-    asked = words.select("catalog_id", normalized("word").alias("token")).where("token <> ''")
+    token = computed_once(normalized("word")).alias("token")
+    asked = words.select("catalog_id", token).where("token <> ''")
     if lemma_scope == "global":
         terms = lemmatize(asked, lemmas).select("catalog_id", "term").distinct()
         return terms.withColumn("forms", F.array("term"))

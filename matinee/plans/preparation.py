@@ -2,7 +2,7 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.cleaning import CLEANERS
@@ -26,10 +26,8 @@ def prepare_inputs(files: RawFiles, output: str) -> DataFrame:
 
 def _prepare(changes: Transaction, name: str, raw: DataFrame) -> DataFrame:
     cleaner = CLEANERS[name]
-    read = Observation()
-    counted = raw.observe(read, F.count("*").alias("rows"))
-    n_rejected = changes.replace(f"{name}_rejected", counted.where(~cleaner.is_valid())).count()
-    n_read = read.get["rows"]
+    n_read = raw.count()
+    n_rejected = changes.replace(f"{name}_rejected", raw.where(~cleaner.is_valid())).count()
     return changes.replace(name, cleaner.load(raw)).select(
         F.lit(cleaner.raw_name).alias("input_name"),
         F.lit(n_read).cast("long").alias("rows_read"),

@@ -11,7 +11,8 @@ from matinee.functions.fields import whole_number
 from matinee.operators import merging
 from matinee.operators.content_lists import content_lists
 from matinee.operators.feed import FEED_FIELDS
-from matinee.operators.profiles import Tastes, of_users
+from matinee.operators.profiles import Tastes
+from matinee.sources.scratch import scratch_scope
 from matinee.sources.sinks import open_output
 from matinee.sources.store import TableStore
 from matinee.sources.tables import read_table
@@ -42,7 +43,7 @@ def merge_catalog_feed(spark: SparkSession, folder: str, output: str | None = No
 def merge_deliveries(store: TableStore, deliveries: Iterable[DataFrame]) -> DataFrame:
     """Upsert deliveries of raw ratings, one commit each, and return the stored current ratings."""
     for delivery in deliveries:
-        with store.transaction() as changes:
+        with scratch_scope(store.spark), store.transaction() as changes:
             merging.upsert_ratings(changes, delivery)
     return store.read(merging.RATINGS)
 
@@ -55,7 +56,7 @@ def refresh_content_lists(store: TableStore, delivery: DataFrame, data: FilmData
     with store.transaction() as changes:
         users, ratings = merging.upsert_user_ratings(changes, delivery)
         lists = content_lists(Tastes.from_ratings(ratings, data.links, data.catalog), data.catalog)
-        before = of_users(store.read(CONTENT_LISTS, or_empty=lists), users)
+        before = store.read(CONTENT_LISTS, matching=users, or_empty=lists)
         after = changes.upsert(CONTENT_LISTS, lists, ["user_id"], withdraw=users)
     old = before.selectExpr(*_PLACE, "seed_id AS old_seed_id", "catalog_id AS old_catalog_id")
     new = after.selectExpr(*_PLACE, "seed_id AS new_seed_id", "catalog_id AS new_catalog_id")

@@ -48,10 +48,16 @@ class TableStore:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def read(self, name: str, or_empty: DataFrame | None = None) -> DataFrame:
-        """The table as committed. One not yet written has no rows and ``or_empty``'s columns."""
+    def read(
+        self, name: str, matching: DataFrame | None = None, or_empty: DataFrame | None = None
+    ) -> DataFrame:
+        """The table as committed. One not yet written has no rows and ``or_empty``'s columns.
+
+        ``matching`` has some of the key columns, and keeps only the rows that agree with one of its
+        own. They are picked out before the layers are merged, so the rest is scanned but no more.
+        """
         if name in self:
-            return self._current_rows(self._tables[name])
+            return self._current_rows(self._tables[name], matching)
         if or_empty is None:
             raise LookupError(f"{self.folder} has no finished table '{name}'")
         return or_empty.limit(0)
@@ -95,20 +101,26 @@ class TableStore:
             self._manifest(self.version + 1).create_text(manifest)
             self.version, self.notes, self._tables = self.version + 1, notes, tables
 
-    def _scan(self, schema: str, layers: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{schema}, _layer INT, _withdrawn BOOLEAN")
-        return reader.parquet(*(f"{self.folder}/{layer}" for layer in layers))
+    def _unhidden(self, table: _Table, matching: DataFrame | None = None) -> DataFrame:
+        """The rows and withdrawals for whose key no later layer has anything."""
+
+        def scan(layers: Sequence[str]) -> DataFrame:
+            reader = self.spark.read.schema(f"{table.schema}, _layer INT, _withdrawn BOOLEAN")
+            rows = reader.parquet(*(f"{self.folder}/{layer}" for layer in layers))
+            if matching is None:
+                return rows
+            return rows.join(matching, matching.columns, "left_semi").select(rows.columns)
 
-    def _current_rows(self, table: _Table) -> DataFrame:
-        rows = self._scan(table.schema, table.layers)
-        if table.key:
-            rows = rows.where(F.isnull("_withdrawn"))
-        if len(table.layers) > 1:
-            later = self._scan(table.schema, table.layers[1:]).alias("later")
-            hides = [F.col(f"later.{name}") == F.col(f"earlier.{name}") for name in table.key]
-            hides.append(F.expr("later._layer > coalesce(earlier._layer, 0)"))
-            rows = rows.alias("earlier").join(later, hides, "left_anti")
-        return rows.drop("_layer", "_withdrawn")
+        if len(table.layers) == 1:
+            return scan(table.layers)
+        hides = [f"later.`{name}` = earlier.`{name}`" for name in table.key]
+        hides.append("later._layer > coalesce(earlier._layer, 0)")
+        earlier, later = scan(table.layers).alias("earlier"), scan(table.layers[1:]).alias("later")
+        return earlier.join(later, F.expr(" AND ".join(hides)), "left_anti")
+
+    def _current_rows(self, table: _Table, matching: DataFrame | None = None) -> DataFrame:
+        rows = self._unhidden(table, matching)
+        return (rows.where("_withdrawn IS NULL") if table.key else rows).drop("_layer", "_withdrawn")
 
 
 class Transaction:
@@ -124,11 +136,11 @@ class Transaction:
         """Take tables off the manifest. Their files stay."""
         self.forgotten.update(names)
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """The table with this transaction's writes applied."""
         if name in self.tables:
-            return self.store._current_rows(self.tables[name])
-        return self.store.read(name)
+            return self.store._current_rows(self.tables[name], matching)
+        return self.store.read(name, matching)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write the table anew, and return it as read back."""
@@ -152,9 +164,24 @@ class Transaction:
         layer = self._write(name, marked.withColumn("_layer", F.lit(len(layers))))
         self.tables[name] = _Table(_ddl(rows), [*layers, layer], list(key))
         if len(layers) >= MAX_LAYERS:
-            self.replace(name, self.read(name))
+            self._compact(name)
         return self.store._current_rows(_Table(_ddl(rows), [layer], list(key)))
 
+    def _compact(self, name: str) -> None:
+        """Merge the upper layers into one, and into the first only once they rival it in size."""
+        table = self.tables[name]
+        first, *upper = table.layers
+        first_size, *upper_sizes = (
+            SharedPath(self.store.spark, f"{self.store.folder}/{layer}").size()
+            for layer in table.layers
+        )
+        if sum(upper_sizes) >= first_size:
+            self.replace(name, self.read(name))
+        else:
+            merged = self.store._unhidden(_Table(table.schema, upper, table.key))
+            layer = self._write(name, merged.withColumn("_layer", F.lit(1)))
+            self.tables[name] = _Table(table.schema, [first, layer], table.key)
+
     def _write(self, name: str, rows: DataFrame) -> str:
         layer = f"{name}/{self.store.version + 1:010d}-{uuid4().hex[:12]}"
         rows.write.parquet(f"{self.store.folder}/{layer}")

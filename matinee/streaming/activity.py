@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from matinee.functions.fields import utc_day
 from matinee.operators.cleaning import clean_ratings
-from matinee.operators.profiles import of_users
 from matinee.operators.ranking import top_n
 from matinee.sources.scratch import materialize
 from matinee.sources.store import TableStore, Transaction
@@ -32,21 +31,21 @@ class LiveTrendingItems(IncrementalJob):
 
     def update(self, changes: Transaction, batch: DataFrame) -> None:
         days = _timed(batch).select("user_id", "item_id", utc_day("ts").alias("day")).distinct()
-        known_days = self.store.read("rating_days", or_empty=days)
         days = changes.upsert("rating_days", days, days.columns)
+        known_days = self.store.read("rating_days", days.select("user_id", "item_id"), or_empty=days)
 
-        gains = self._gains(days, known_days.join(days, ["user_id", "item_id"], "left_semi"))
+        gains = self._gains(days, known_days)
         key = ["window_day", "item_id"]
         if "counts" in self.store:
             gains = materialize(gains)
-            earlier = changes.read("counts").join(gains, key, "left_semi")
+            earlier = changes.read("counts", matching=gains.select(key))
             both = gains.join(earlier.withColumnRenamed("n_users", "earlier"), key, "left")
             gains = both.selectExpr(*key, "n_users + coalesce(earlier, 0) AS n_users")
         counts = changes.upsert("counts", gains, key)
 
         challengers = self._leaders(counts)
-        holders = self.store.read("leaders", or_empty=challengers)
-        holders = holders.join(counts.select("window_day").distinct(), "window_day", "left_semi")
+        windows = counts.select("window_day").distinct()
+        holders = self.store.read("leaders", matching=windows, or_empty=challengers)
         field = challengers.unionByName(holders).groupBy(key).agg(F.max("n_users").alias("n_users"))
         changes.upsert("leaders", self._leaders(field), ["window_day"])
 
@@ -97,18 +96,18 @@ class LiveRatingSessions(IncrementalJob):
     def update(self, changes: Transaction, batch: DataFrame) -> None:
         events = _timed(batch).select("user_id", "ts", "item_id").distinct()
         events = changes.upsert("events", events, events.columns)
-        users = events.select("user_id").distinct()
+        users = materialize(events.select("user_id").distinct())
         slot = F.expr(f"ts div {self._gap} AS slot")
 
         spans = events.groupBy("user_id", slot).agg(
             F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
         )
-        stored = of_users(self.store.read("sessions", or_empty=spans), users)
+        stored = self.store.read("sessions", matching=users, or_empty=spans)
         touched = materialize(self._merge(spans, stored))
 
         slots = f"explode(sequence(first_ts div {self._gap}, last_ts div {self._gap})) AS slot"
         sessions = (
-            of_users(changes.read("events"), users)
+            changes.read("events", matching=users)
             .select("user_id", slot, "item_id")
             .join(touched.selectExpr("user_id", "first_ts", "last_ts", slots), ["user_id", "slot"])
             .groupBy("user_id", "first_ts", "last_ts")

@@ -32,10 +32,10 @@ class LivePlotTermCounts(IncrementalJob):
 
     def update(self, changes: Transaction, batch: DataFrame) -> None:
         films = upsert_catalog(changes, batch)
-        replaced = self.store.read(CATALOG).join(films, "catalog_id", "left_semi")
+        replaced = self.store.read(CATALOG, matching=films.select("catalog_id"))
         shifts = _add_up(self._holders(films, 1).union(self._holders(replaced, -1)))
         shifts = materialize(shifts.where("df <> 0"))
-        counts = _add_up(changes.read(_TERMS).join(shifts, "term", "left_semi").union(shifts))
+        counts = _add_up(changes.read(_TERMS, matching=shifts.select("term")).union(shifts))
         changes.upsert(_TERMS, counts.where("df > 0"), ["term"], withdraw=shifts.where("df < 0"))
 
     def result(self) -> DataFrame:

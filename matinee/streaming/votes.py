@@ -7,7 +7,7 @@ from matinee.data import FilmData
 from matinee.functions.scores import STARS, vote_mean
 from matinee.functions.vectors import sums
 from matinee.operators.merging import RATINGS, upsert_user_ratings
-from matinee.operators.profiles import of_users, user_profile
+from matinee.operators.profiles import user_profile
 from matinee.sources.scratch import materialize
 from matinee.sources.store import TableStore, Transaction
 from matinee.streaming.job import IncrementalJob
@@ -31,7 +31,7 @@ class LiveVoteHistograms(IncrementalJob):
 
     def update(self, changes: Transaction, batch: DataFrame) -> None:
         users, current = upsert_user_ratings(changes, batch)
-        earlier = of_users(self.store.read(RATINGS, or_empty=current), users)
+        earlier = self.store.read(RATINGS, matching=users, or_empty=current)
         shifts = materialize(
             self._votes(current, 1)
             .union(self._votes(earlier, -1))
@@ -41,7 +41,7 @@ class LiveVoteHistograms(IncrementalJob):
                 sums(f"IF(stars = {stars}, sign, 0)" for stars in STARS).alias("votes"),
             )
         )
-        stored = changes.read(_HISTOGRAMS).join(shifts, "catalog_id", "left_semi")
+        stored = changes.read(_HISTOGRAMS, matching=shifts.select("catalog_id"))
         histograms = stored.unionByName(shifts).groupBy("catalog_id").agg(
             F.sum("total_votes").alias("total_votes"),
             sums(f"votes[{stars - 1}]" for stars in STARS).alias("votes"),

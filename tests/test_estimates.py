@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from matinee.operators import sparse_search
 from matinee.operators.sparse_search import Effort, SparseSearch
 from matinee.plans import collaborative, loading, plot, users
 from matinee.plans.definitions import definition, with_definitions
@@ -66,7 +67,8 @@ def grouped(rows):
     return groups
 
 
-def test_peers_are_near_and_the_lists_from_them_exact(spark, folder, tmp_path):
+def test_peers_are_near_and_the_lists_from_them_exact(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(sparse_search, "LONG_VECTOR", 10)
     lists = rows_of(collaborative.approx_collaborative_all_users(spark, folder, str(tmp_path)))
     peers = grouped(rows_of(TableStore(spark, str(tmp_path)).read("peers")))
     sims = true_scores(ALL_SIMILARITIES, folder)

@@ -37,15 +37,21 @@ def test_an_upsert_replaces_or_withdraws_all_rows_of_a_key(spark, tmp_path):
     assert before.count() == 4
 
 
-def test_layers_are_merged_once_there_are_many(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("n_rows", [4, 20_000], ids=["small_table", "large_table"])
+def test_layers_are_merged_without_rewriting_a_large_table(spark, tmp_path, monkeypatch, n_rows):
     monkeypatch.setattr(store_module, "MAX_LAYERS", 2)
-    store, expected = TableStore(spark, str(tmp_path)), {}
-    for value, key in enumerate("abacbda"):
+    store, expected = TableStore(spark, str(tmp_path)), {str(key): key for key in range(n_rows)}
+    store.publish("table", frame(spark, expected.items(), SCHEMA).coalesce(1))
+    (first_layer,) = store.paths("table")
+    for value, (key, gone) in enumerate(["01", "a2", "10", "ba", "03"]):
         with store.transaction() as changes:
-            changes.upsert("table", frame(spark, [(key, value)], SCHEMA), ["key"])
-        expected[key] = value
-        assert rows_of(store.read("table")) == sorted(expected.items())
+            withdrawn = frame(spark, [(gone,)], "key STRING")
+            changes.upsert("table", frame(spark, [(key, -value)], SCHEMA), ["key"], withdrawn)
+        expected[key] = -value
+        del expected[gone]
+        assert sorted(rows_of(store.read("table"))) == sorted(expected.items())
         assert len(store.paths("table")) <= 2
+    assert (first_layer in store.paths("table")) == (n_rows > 4)
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
