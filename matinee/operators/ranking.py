@@ -45,7 +45,7 @@ def rank_all(
         .agg(F.count("*").alias("size"), F.max("_row").alias("last_row"))
         .select("_range", *keys, (F.sum("size").over(so_far) - F.col("last_row")).alias("_offset"))
     )
-    numbered = ranged.join(offsets, ["_range", *keys])
+    numbered = ranged.join(materialize(offsets), ["_range", *keys])
     return numbered.select(*rows.columns, F.expr("_row + _offset").alias(rank))
 
 

@@ -29,7 +29,7 @@ HEADER_ALIASES = {
 }
 
 # Files above this size are worth dividing among tasks.
-SPLIT_ABOVE_BYTES = 32 * 1024 * 1024
+SPLIT_ABOVE_BYTES = 8 * 1024 * 1024
 
 
 class InputError(ValueError):

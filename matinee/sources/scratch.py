@@ -5,13 +5,15 @@ broadcasts it when it is small and shuffles it when it is not; no job needs a br
 files are plain by default, which makes that size an honest measure of the memory a table needs.
 """
 
+import atexit
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from functools import partial
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.session import concurrently
@@ -19,21 +21,23 @@ from matinee.sources.filesystem import SharedPath
 
 COMPRESSION_SETTING = "spark.matinee.scratch.compression"
 
+_PROCESS_ID = uuid4().hex
+_own_folders: dict[str, SharedPath] = {}
 _folders_in_scope: ContextVar[list[str] | None] = ContextVar("folders_in_scope", default=None)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    path = f"{_shared_root(spark)}/matinee-{spark.sparkContext.applicationId}/{label}-{uuid4().hex}"
-    if (made := _folders_in_scope.get()) is not None:
-        made.append(path)
-    return path
+    """An unused path in the shared folder, for a result whose caller named no place."""
+    return _in_scope(f"{_shared_root(spark)}/matinee-{label}-{uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, now, and return them as a table that is cheap to read again."""
+    """Compute the rows once, now, and return them as a table that is cheap to read again.
+
+    The table lasts until the enclosing ``scratch_scope`` ends, or else until Python exits.
+    """
     spark = rows.sparkSession
-    path = new_folder(spark, "table")
+    path = _in_scope(f"{_tables_folder(spark)}/{uuid4().hex}")
     compression = spark.conf.get(COMPRESSION_SETTING, "none")
     rows.write.option("parquet.enable.dictionary", False).parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
@@ -61,6 +65,28 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             SharedPath(spark, path).remove()
 
 
+def _in_scope(path: str) -> str:
+    if (made := _folders_in_scope.get()) is not None:
+        made.append(path)
+    return path
+
+
+def _tables_folder(spark: SparkSession) -> str:
+    """The folder that this process, and no other, makes for its intermediate tables."""
+    path = f"{_shared_root(spark)}/matinee-tables-{_PROCESS_ID}"
+    if path not in _own_folders:
+        _own_folders[path] = SharedPath(spark, path)
+    return path
+
+
+@atexit.register
+def _remove_own_folders() -> None:
+    # The JVM may have been shut down already, in which case the folders stay.
+    with suppress(Py4JError, ConnectionError):
+        for folder in _own_folders.values():
+            folder.remove()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
