@@ -102,7 +102,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"caught up: {job.catch_up(stream).count()} rows in {args.output}")
 
 
-def _streaming_job(store: TableStore, name: str, tables: str | None) -> IncrementalJob | RatingIngest:
+def _streaming_job(
+    store: TableStore, name: str, tables: str | None
+) -> IncrementalJob | RatingIngest:
     if name == "ratings_ingest":
         return RatingIngest(store.spark, store.folder)
     if name in _STREAMS_OF_RATINGS_ALONE:
@@ -157,7 +159,9 @@ def _parser() -> argparse.ArgumentParser:
     stream = commands.add_parser("stream", help="keep a result current as Parquet files arrive")
     stream.set_defaults(command=_stream)
     names = ["ratings_ingest", "target_similarities"]
-    stream.add_argument("name", choices=[*names, *_STREAMS_OF_RATINGS_ALONE, *_STREAMS_WITH_FILM_DATA])
+    stream.add_argument(
+        "name", choices=[*names, *_STREAMS_OF_RATINGS_ALONE, *_STREAMS_WITH_FILM_DATA]
+    )
     stream.add_argument("inbox", help="folder in which raw ratings or feed lines arrive")
     stream.add_argument("output", help="folder for the result and the job's progress")
     stream.add_argument("--tables", help="folder of the raw Parquet tables that stand still")

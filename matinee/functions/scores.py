@@ -57,6 +57,6 @@ def content_bonus(all_genres: Column, all_cast: Column, same_director: Column) -
 
 
 def vote_mean(votes: str = "votes", total: str = "total_votes") -> Column:
-    """Mean stars of a histogram from one star to ten, over its declared total; null if that is 0."""
+    """The stars of a histogram from one to ten over its declared total; null if that is 0."""
     stars_given = F.expr(" + ".join(f"{stars} * `{votes}`[{stars - 1}]" for stars in STARS))
     return F.try_divide(stars_given, F.col(total))

@@ -23,7 +23,7 @@ def dot(first: str, second: str, slots: Iterable[int]) -> Column:
 
 
 def hashed_vector(key: str, width: int, low: float) -> Column:
-    """Numbers from ``low`` to ``low + 1`` that look random, but stay the same if a task is retried."""
+    """Numbers from ``low`` to ``low + 1`` that look random, but repeat if a task does."""
     slots = (f"xxhash64({key}, {slot}) / pow(2, 64) + {low + 0.5}d" for slot in range(width))
     return F.expr(f"array({', '.join(slots)})")
 

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.fields import computed_once
 from matinee.operators.joins import skew_join, spread
 from matinee.operators.profiles import by_genre
 from matinee.operators.ranking import rank_all, top_n
@@ -24,7 +25,9 @@ def taste_clusters(
     Users with equal shares are one weighted point, so they cost one row and stay together. No
     cluster is empty, and there are fewer than ``k`` only if there are fewer distinct points.
     """
-    genres = materialize(rank_all(by_genre(catalog).select("genre").distinct(), [], ["genre"], "slot"))
+    genres = materialize(
+        rank_all(by_genre(catalog).select("genre").distinct(), [], ["genre"], "slot")
+    )
     users = materialize(_genre_shares(profile, catalog, genres))
     points = users.groupBy("taste", "shares").agg(F.count("*").alias("n_users"))
     points = materialize(spread(points, "taste").sortWithinPartitions("taste"))
@@ -56,7 +59,8 @@ def _genre_shares(profile: DataFrame, catalog: DataFrame, genres: DataFrame) ->
 
 
 def _k_means(points: DataFrame, n_genres: int, k: int, seed: int) -> DataFrame:
-    dense = f"transform(sequence(1L, {n_genres}), slot -> coalesce(map_from_entries(shares)[slot], 0))"
+    dense = f"transform(sequence(1L, {n_genres}), slot -> coalesce(shares[slot], 0))"
+    points = points.withColumn("shares", computed_once(F.map_from_entries("shares")))
     vectors = materialize(points.select("taste", "n_users", F.expr(dense).alias("features")))
     vectors = vectors.withColumn("features", array_to_vector("features"))
     k_means = KMeans(

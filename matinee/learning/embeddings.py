@@ -24,7 +24,7 @@ _NEGLIGIBLE_VARIANCE = 1e-12
 
 
 class Embedding(NamedTuple):
-    """A ``vector`` for each ``term``, and one of length 1 for each film whose plot has such a term."""
+    """A ``vector`` for each ``term``, and one of length 1 for each film that has such a term."""
 
     words: DataFrame
     plots: DataFrame
@@ -49,9 +49,10 @@ def nearest_plots(
 ) -> DataFrame:
     """About the ``n`` closest films to each embedded film, with their cosine as ``score``.
 
-    Films are sorted by the sides of random hyperplanes on which they lie, which brings close vectors
-    together, and are compared within consecutive blocks (Charikar, 2002). Several such orders make
-    up for unlucky cuts. A block has a fixed size, even where very many plots are the same.
+    Films are sorted by the sides of random hyperplanes on which they lie, which brings close
+    vectors together, and are compared within consecutive blocks (Charikar, 2002). Several such
+    orders make up for unlucky cuts. A block has a fixed size, even where very many plots are the
+    same.
     """
     width = embedding.width
     planes = np.random.default_rng(seed).normal(size=(width, n_orders * _CODE_BITS))

@@ -40,7 +40,7 @@ class Factors(NamedTuple):
 
 
 class RatingModel(NamedTuple):
-    """``rating = mean + user bias + item bias + user factors . item factors``; slot 0 is the bias."""
+    """A rating is the mean, plus both biases (slot 0), plus the dot product of the other slots."""
 
     factors: Factors
     mean: float
@@ -127,14 +127,20 @@ def factor_lists(
                 columns = [owners, batch["item_id"].take(items), appeal[owners, items]]
                 yield pa.record_batch(columns, names=["archetype", "item_id", "appeal"])
 
-        best = factors.items.mapInArrow(best_of_each, "archetype LONG, item_id STRING, appeal DOUBLE")
+        best = factors.items.mapInArrow(
+            best_of_each, "archetype LONG, item_id STRING, appeal DOUBLE"
+        )
         chart = top_n(best, ["archetype"], [F.desc("appeal"), "item_id"], depth, "place")
         return chart.selectExpr("string(archetype) AS archetype", "place", "item_id")
 
     archetype = nearest_archetype("vector").cast("string").alias("archetype")
     requests = materialize(factors.users.select("user_id", archetype))
-    offers = first_unseen(requests, "archetype", charts, ratings, n * _RESCORED_PER_PLACE, entry="item_id")
-    scored = factors.beside(offers).withColumn("score", dot("user_vector", "item_vector", range(width)))
+    offers = first_unseen(
+        requests, "archetype", charts, ratings, n * _RESCORED_PER_PLACE, entry="item_id"
+    )
+    scored = factors.beside(offers).withColumn(
+        "score", dot("user_vector", "item_vector", range(width))
+    )
     best = top_n(scored, ["user_id"], [F.desc("score"), "item_id"], n)
     return best.select("user_id", "rank", "item_id", "score")
 
@@ -159,7 +165,9 @@ def _least_squares(
     def solve(upper_halves: pa.Array, moments: pa.Array) -> pa.Array:
         systems = np.zeros((len(moments), width, width))
         systems[:, rows, columns] = systems[:, columns, rows] = to_matrix(upper_halves, len(rows))
-        return from_matrix(np.linalg.solve(systems + shared, to_matrix(moments, width)[..., None])[..., 0])
+        return from_matrix(
+            np.linalg.solve(systems + shared, to_matrix(moments, width)[..., None])[..., 0]
+        )
 
     equations = skew_join(ratings, known, known.columns[0]).groupBy(key).agg(
         sums(f"{inputs[i]} * {inputs[j]}" for i, j in zip(rows, columns)).alias("upper_half"),

@@ -46,7 +46,9 @@ def topic_mixes(
     mixes = (
         catalog.join(films, "catalog_id", "left")
         .select("catalog_id", strengths.alias("vector"))
-        .select("catalog_id", total.alias("total"), F.posexplode("vector").alias("topic_id", "part"))
+        .select(
+            "catalog_id", total.alias("total"), F.posexplode("vector").alias("topic_id", "part")
+        )
         .where("part > 0")
         .join(_labels(terms), "topic_id", "left")
     )

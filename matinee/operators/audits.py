@@ -28,7 +28,9 @@ def link_audit(
     titles: DataFrame,
 ) -> DataFrame:
     """For each rated item, whether its ratings reach the catalog and, if not, where they end."""
-    delivered = raw_catalog.selectExpr("imdb_title_id AS catalog_id", "true AS delivered").distinct()
+    delivered = raw_catalog.selectExpr(
+        "imdb_title_id AS catalog_id", "true AS delivered"
+    ).distinct()
     films = delivered.join(catalog.selectExpr("catalog_id", "true AS usable"), "catalog_id", "left")
     reach = (
         skew_join(links, films, "catalog_id", "left")
@@ -122,8 +124,12 @@ def size_quantiles(
         "votes_per_film": votes.select("total_votes"),
         "plot_length": catalog.selectExpr("bigint(length(description))"),
     }
-    named = (sizes.toDF("size").withColumn("measure", F.lit(name)) for name, sizes in measures.items())
-    estimates = F.percentile_approx("size", [pct / 100 for pct in percentiles], _PERCENTILE_ACCURACY)
+    named = (
+        sizes.toDF("size").withColumn("measure", F.lit(name)) for name, sizes in measures.items()
+    )
+    estimates = F.percentile_approx(
+        "size", [pct / 100 for pct in percentiles], _PERCENTILE_ACCURACY
+    )
     return (
         reduce(DataFrame.unionByName, named)
         .groupBy("measure")

@@ -57,7 +57,11 @@ def with_mean(rows: DataFrame, ratings: DataFrame, role: str) -> DataFrame:
 
 
 def attach_similarity(
-    candidates: DataFrame, ratings: DataFrame, own: DataFrame, panels: Panels, similarity: Similarity
+    candidates: DataFrame,
+    ratings: DataFrame,
+    own: DataFrame,
+    panels: Panels,
+    similarity: Similarity,
 ) -> DataFrame:
     """Repeat the ratings in ``candidates`` per panel, with their rater's similarity to its targets.
 
@@ -135,7 +139,7 @@ def attach_titles(lists: DataFrame, titles: DataFrame) -> DataFrame:
 def _nearest_raters(
     batches: Iterator[pa.RecordBatch], k: int, similarity: Similarity
 ) -> Iterator[pa.RecordBatch]:
-    """Within each batch, sorted by item, panel and peer: every item's best ``k`` raters per slot."""
+    """Per batch, sorted by item, panel and peer: every item's best ``k`` raters per slot."""
     taken = np.iinfo(np.int64).min
     for batch in batches:
         n_rows = batch.num_rows

@@ -158,12 +158,10 @@ class ContentIndex:
             "n_actors AS member_n_actors",
             "array(earlier + place, place - so_far) AS slots",
         )
+        forward = f"sequence(earlier + 1, earlier + {n})"
+        backward = f"slice(sequence(1 - earlier, {n} - earlier), 1, int(least({n}, earlier)))"
         wanted = timeline.where("member_id IS NULL").selectExpr(
-            "lane",
-            "release_year",
-            f"""explode(concat(sequence(earlier + 1, earlier + {n}),
-                               slice(sequence(1 - earlier, {n} - earlier), 1, int(least({n}, earlier)))
-                )) AS slot""",
+            "lane", "release_year", f"explode(concat({forward}, {backward})) AS slot"
         )
         gap = F.expr("abs(member_year - release_year)")
         slotted = members.withColumn("slot", F.explode("slots"))
@@ -177,7 +175,7 @@ class ContentIndex:
 
 
 def _with_traits(catalog: DataFrame, is_query: bool, is_seed: bool) -> DataFrame:
-    """Each film with its ``traits``, which start with g, a or d. Only seeds keep their list sizes."""
+    """Each film with its ``traits``, which start with g, a or d. Only seeds keep list sizes."""
     if "tie_break" not in catalog.columns:
         catalog = catalog.withColumn("tie_break", F.lit(""))
     return film_attributes(catalog, "tie_break").selectExpr(
@@ -194,7 +192,7 @@ def _with_traits(catalog: DataFrame, is_query: bool, is_seed: bool) -> DataFrame
 
 
 def _sort_traits(queries: DataFrame, members: DataFrame, max_rare_films: int) -> DataFrame:
-    """All films with their traits divided into ``common`` ones, commonest first, and ``rare`` ones."""
+    """All films with their ``common`` traits, commonest first, and their ``rare`` ones."""
     trait = F.explode_outer("traits").alias("trait")
     holders = members.select(trait).groupBy("trait").count()
     common_traits = materialize(holders.where(F.col("count") > max_rare_films))

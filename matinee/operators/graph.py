@@ -29,7 +29,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbor)")
         degrees = around.groupBy("neighbor").agg(F.floor(F.log2(F.count("*"))).alias("size"))
         best = f"max(struct(size, xxhash64({len(merges)}, neighbor), neighbor)).neighbor AS root"
-        merge = materialize(skew_join(around, degrees, "neighbor").groupBy("node").agg(F.expr(best)))
+        merge = materialize(
+            skew_join(around, degrees, "neighbor").groupBy("node").agg(F.expr(best))
+        )
         merges.append(merge)
         moved = skew_join(skew_join(edges, merge.toDF("a", "x"), "a"), merge.toDF("b", "y"), "b")
         remaining = moved.where("x <> y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
@@ -65,7 +67,9 @@ def rating_components(ratings: DataFrame) -> DataFrame:
         .agg(F.min("user_id").alias("component_id"), F.count("*").alias("n_users"))
         .join(islands.groupBy("component").agg(F.count("*").alias("n_items")), "component")
     )
-    return skew_join(users, sizes, "component").select("user_id", "component_id", "n_users", "n_items")
+    return skew_join(users, sizes, "component").select(
+        "user_id", "component_id", "n_users", "n_items"
+    )
 
 
 def random_walk_lists(

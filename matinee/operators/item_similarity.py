@@ -3,11 +3,11 @@
 Each item first gets a *bar*, a similarity that ``n`` other items are known to reach, so that only
 pairs which can clear it are ever ranked.
 
-A user with ``m`` ratings adds to ``m * m`` pairs of items. That is affordable up to a bound, and the
-pairs of users within it are simply listed. *Busy* users beyond it still count in full, but their
-pairs are not listed. An item's *reach* is the length of the busy users' part of its unit vector; by
-the Cauchy-Schwarz inequality they add at most the product of two reaches to a similarity, and what
-they really add is worked out only where that could matter.
+A user with ``m`` ratings adds to ``m * m`` pairs of items. That is affordable up to a bound, and
+the pairs of users within it are simply listed. *Busy* users beyond it still count in full, but
+their pairs are not listed. An item's *reach* is the length of the busy users' part of its unit
+vector; by the Cauchy-Schwarz inequality they add at most the product of two reaches to a
+similarity, and what they really add is worked out only where that could matter.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +26,7 @@ _LOWEST_LEVEL = 64
 
 
 def similar_items(ratings: DataFrame, n: int = 10, max_basket: int = MAX_BASKET) -> DataFrame:
-    """Each item's ``n`` most similar items with a positive ``sim``, and their ``overlap`` in users."""
+    """Each item's ``n`` most similar items with a positive ``sim``, and their ``overlap``."""
     norms = ratings.groupBy("item_id").agg(F.expr("sqrt(sum(rating * rating)) AS norm"))
     busy = ratings.groupBy("user_id").count().where(F.col("count") > max_basket)
     norms, busy = materialize_all(norms.where("norm > 0"), busy)
@@ -49,7 +49,7 @@ def similar_items(ratings: DataFrame, n: int = 10, max_basket: int = MAX_BASKET)
 
 
 def similar_item_lists(ratings: DataFrame, similar: DataFrame, n: int = 3) -> DataFrame:
-    """Each user's ``n`` best unrated items, by the sum of ``sim * rating`` over their rated ones."""
+    """Each user's ``n`` best unrated items, by the sum of ``sim * rating`` over rated ones."""
     proposals = skew_join(ratings, similar, "item_id").groupBy(
         "user_id", F.col("other_item_id").alias("item_id")
     )
@@ -129,7 +129,9 @@ def _shared_entries(pairs: DataFrame, entries: DataFrame, items: DataFrame) -> D
     """One row per pair and busy user who rated both, found from the item with fewer of them."""
     counts = items.where("n_busy > 0").select("item_id", "n_busy")
     counted = skew_join(pairs.select(_PAIR), counts, "item_id")
-    ends = skew_join(counted, counts.toDF("other_item_id", "other_n_busy"), "other_item_id").selectExpr(
+    ends = skew_join(
+        counted, counts.toDF("other_item_id", "other_n_busy"), "other_item_id"
+    ).selectExpr(
         *_PAIR,
         "IF(n_busy <= other_n_busy, item_id, other_item_id) AS rarer",
         "IF(n_busy <= other_n_busy, other_item_id, item_id) AS commoner",

@@ -46,7 +46,7 @@ class Panels:
         return rows.join(self.seats, ["panel", "slot"]).drop("panel", "slot")
 
     def multiply(self, edges: DataFrame, vectors: DataFrame, source: str, sink: str) -> DataFrame:
-        """Send each source's vector along its edges, times their ``weight``, and add up per sink."""
+        """Send each source's vector along its edges, times their ``weight``, and sum per sink."""
         return self._sum(skew_join(edges, vectors, source), sink, "vector[{slot}] * weight")
 
     def add(self, first: DataFrame, second: DataFrame, key: str) -> DataFrame:

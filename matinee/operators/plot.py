@@ -83,7 +83,9 @@ class PlotIndex(NamedTuple):
                 "catalog_id AS seed_id", "term", "array_join(forms, ' ') AS feature"
             )
         )
-        forms = terms.select("feature").distinct().withColumn("form", F.explode(F.split("feature", " ")))
+        forms = terms.select("feature").distinct().withColumn(
+            "form", F.explode(F.split("feature", " "))
+        )
         if scoring.lemma_scope == "global":
             plots = lemmatize(tokenize(catalog), lemmas).withColumnRenamed("term", "form")
         else:

@@ -40,7 +40,9 @@ def term_counts(films: DataFrame, lemmas: DataFrame) -> DataFrame:
 
 def raw_words(films: DataFrame) -> DataFrame:
     """The distinct words of each plot as written, with their case and punctuation."""
-    return films.selectExpr("catalog_id", "explode(array_distinct(split(description, ' '))) AS word")
+    return films.selectExpr(
+        "catalog_id", "explode(array_distinct(split(description, ' '))) AS word"
+    )
 
 
 def seed_lemmas(films: DataFrame, lemmas: DataFrame) -> DataFrame:

@@ -78,7 +78,9 @@ def unseen(candidates: DataFrame, profile: DataFrame) -> DataFrame:
     return candidates.join(profile, ["user_id", "catalog_id"], "left_anti")
 
 
-def with_film(rows: DataFrame, catalog: DataFrame, *columns: str, on: str = "catalog_id") -> DataFrame:
+def with_film(
+    rows: DataFrame, catalog: DataFrame, *columns: str, on: str = "catalog_id"
+) -> DataFrame:
     """Add catalog columns of the film that the column ``on`` names."""
     return skew_join(rows, catalog.select(F.col("catalog_id").alias(on), *columns), on)
 

@@ -54,7 +54,9 @@ def first_unseen(
         head = chart.where(F.col("place") <= n).withColumnRenamed("place", "rank")
         spoiled = skew_join(requests, head, chart_key).join(seen, [owner, entry], "left_semi")
         pending = materialize(spoiled.select(request_key).distinct())
-        finished.append(skew_join(requests.join(pending, request_key, "left_anti"), head, chart_key))
+        finished.append(
+            skew_join(requests.join(pending, request_key, "left_anti"), head, chart_key)
+        )
         requests = pending
 
     while True:

@@ -48,7 +48,7 @@ def rating_vectors(ratings: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def user_norms(ratings: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each user's ``mean_rating`` and the ``norm`` of their vector, in one pass over the ratings."""
+    """Each user's ``mean_rating`` and the ``norm`` of their vector, in a single pass."""
     check_choice("similarity", similarity, SIMILARITIES)
     centered = "IF(min(rating) = max(rating), 0, sqrt(var_pop(rating) * count(*))) AS centered_norm"
     norm = "centered_norm AS norm" if similarity == "pearson" else "norm"
@@ -79,8 +79,12 @@ def similarities_between(own: DataFrame, ratings: DataFrame, similarity: Similar
 
     Only pairs that share an item get a row. ``sim`` is null if one of the vectors is zero.
     """
-    target_norms = user_norms(own, similarity).selectExpr("user_id AS target_id", "norm AS target_norm")
-    peer_norms = user_norms(ratings, similarity).selectExpr("user_id AS peer_id", "norm AS peer_norm")
+    target_norms = user_norms(own, similarity).selectExpr(
+        "user_id AS target_id", "norm AS target_norm"
+    )
+    peer_norms = user_norms(ratings, similarity).selectExpr(
+        "user_id AS peer_id", "norm AS peer_norm"
+    )
     pairs = user_dot_products(rating_vectors(own, similarity), rating_vectors(ratings, similarity))
     pairs = skew_join(pairs, target_norms, "target_id").join(peer_norms, "peer_id")
     sim = F.expr("try_divide(dot, target_norm * peer_norm)")
@@ -88,7 +92,9 @@ def similarities_between(own: DataFrame, ratings: DataFrame, similarity: Similar
     return pairs.select("target_id", "peer_id", "overlap", "dot", sim.alias("sim"))
 
 
-def target_similarities(ratings: DataFrame, targets: DataFrame, similarity: Similarity) -> DataFrame:
+def target_similarities(
+    ratings: DataFrame, targets: DataFrame, similarity: Similarity
+) -> DataFrame:
     """``sim`` of each target with every user who rated an item in common, other targets too."""
     return similarities_between(materialize(own_ratings(ratings, targets)), ratings, similarity)
 

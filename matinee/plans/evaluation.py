@@ -25,7 +25,9 @@ def evaluate_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
     data = FilmData.from_tables(spark, folder).stored("ratings", "catalog", "links", "votes")
     training, held_out = evaluation.hold_out_latest(data.ratings)
     earlier = data.replacing(ratings=of_users(training, held_out))
-    return _per_strategy(spark, earlier, lambda lists: evaluation.hit_rate(lists, held_out, data.links))
+    return _per_strategy(
+        spark, earlier, lambda lists: evaluation.hit_rate(lists, held_out, data.links)
+    )
 
 
 def recommendation_coverage(spark: SparkSession, folder: str) -> DataFrame:

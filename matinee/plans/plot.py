@@ -18,7 +18,7 @@ def plot_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seed_dictionaries(spark: SparkSession, folder: str) -> DataFrame:
-    """The dictionary entries that apply when a film is the seed: those whose form is in its plot."""
+    """The dictionary entries that apply when a film is the seed: the forms in its plot."""
     data = FilmData.from_tables(spark, folder)
     return plot_text.seed_lemmas(data.catalog, data.lemmas)
 

@@ -19,7 +19,9 @@ def prepare_inputs(files: RawFiles, output: str) -> DataFrame:
     """
     spark, raw = files.spark, files.read_all()
     with TableStore(spark, output).transaction() as changes:
-        steps = (partial(_prepare, changes, name, raw[CLEANERS[name].raw_name]) for name in CLEANERS)
+        steps = (
+            partial(_prepare, changes, name, raw[CLEANERS[name].raw_name]) for name in CLEANERS
+        )
         accounts = reduce(DataFrame.unionByName, concurrently(spark, *steps))
         return changes.replace("row_counts", accounts)
 

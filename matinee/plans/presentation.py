@@ -11,7 +11,7 @@ from matinee.sources.sinks import export
 
 
 def recommendation_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write each target's report as text to the new folder ``output``, and return the film lines."""
+    """Write each target's report as text to the new folder ``output``, and return its lines."""
     recommender = open_recommender(spark, folder, "ratings", "catalog", "votes", "lemmas")
     lines = materialize(presentation.report_lines(recommender.all(), recommender.data.catalog))
     reports = presentation.render_reports(lines).select("report")
@@ -23,7 +23,9 @@ def blend_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Each target's four lists merged into one in which no film comes twice."""
     recommender = open_recommender(spark, folder, "ratings", "catalog", "votes", "lemmas")
     data, lists = recommender.data, recommender.all()
-    return presentation.blend(materialize(lists), recommender.tastes.profile, data.links, data.catalog)
+    return presentation.blend(
+        materialize(lists), recommender.tastes.profile, data.links, data.catalog
+    )
 
 
 def explain_recommendations(spark: SparkSession, folder: str) -> DataFrame:

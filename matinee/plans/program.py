@@ -75,7 +75,9 @@ class Run:
 
         def store(strategy: str) -> None:
             attempt = F.lit(self.attempt).cast("long")
-            self._work.publish(strategy, recommender.strategy(strategy).withColumn("attempt", attempt))
+            self._work.publish(
+                strategy, recommender.strategy(strategy).withColumn("attempt", attempt)
+            )
 
         missing = [strategy for strategy in strategies if strategy not in self._work]
         with scratch_scope(self._spark):

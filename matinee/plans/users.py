@@ -18,7 +18,9 @@ def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def user_seeds(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's two favorite catalog films."""
     data = FilmData.from_tables(spark, folder)
-    return profiles.with_film(profiles.top_seeds(data.profile()), data.catalog, "title", on="seed_id")
+    return profiles.with_film(
+        profiles.top_seeds(data.profile()), data.catalog, "title", on="seed_id"
+    )
 
 
 def preferred_genres(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +39,9 @@ def target_overview(spark: SparkSession, folder: str) -> DataFrame:
     """For each target, how many films are seen and unseen, and whether they are a cold start."""
     recommender = open_without_peers(spark, folder)
     own = recommender.data
-    return audits.target_overview(recommender.targets, own.ratings, own.profile(), own.catalog.count())
+    return audits.target_overview(
+        recommender.targets, own.ratings, own.profile(), own.catalog.count()
+    )
 
 
 def user_rating_stats(spark: SparkSession, folder: str) -> DataFrame:

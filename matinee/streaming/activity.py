@@ -32,7 +32,9 @@ class LiveTrendingItems(IncrementalJob):
     def update(self, changes: Transaction, batch: DataFrame) -> None:
         days = _timed(batch).select("user_id", "item_id", utc_day("ts").alias("day")).distinct()
         days = changes.upsert("rating_days", days, days.columns)
-        known_days = self.store.read("rating_days", days.select("user_id", "item_id"), or_empty=days)
+        known_days = self.store.read(
+            "rating_days", days.select("user_id", "item_id"), or_empty=days
+        )
 
         gains = self._gains(days, known_days)
         key = ["window_day", "item_id"]
@@ -67,7 +69,9 @@ class LiveTrendingItems(IncrementalJob):
             .unionByName(known_days.withColumn("is_new", F.lit(False)))
             .withColumns(
                 {
-                    "first": F.greatest(F.col("day") - self._window_days, F.lag("day").over(pair)) + 1,
+                    "first": F.greatest(
+                        F.col("day") - self._window_days, F.lag("day").over(pair)
+                    ) + 1,
                     "last": F.least("day", next_known - self._window_days),
                 }
             )
@@ -120,7 +124,7 @@ class LiveRatingSessions(IncrementalJob):
         return self.store.read("sessions")
 
     def _merge(self, spans: DataFrame, stored: DataFrame) -> DataFrame:
-        """The sittings that hold a new span, with the starts of the stored ones they ``absorbed``."""
+        """The sittings that hold a new span, with the starts of those they ``absorbed``."""
         columns = ("user_id", "first_ts", "last_ts")
         in_time = Window.partitionBy("user_id").orderBy("first_ts")
         end_so_far = F.max("last_ts").over(in_time.rangeBetween(Window.unboundedPreceding, -1))

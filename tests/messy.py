@@ -18,7 +18,8 @@ _DIRECTORS = ["Ray", "Kim", "Ray, Kim", "ray", "Ann", "Zoe", "Max"]
 _WORDS = [
     *("the", "The", "a", "him.", "him", "-", "", "robot", "robots", "Robots", "robots,", "found"),
     *("find", "finds", "love", "Love", "love,", "sci-fi", "ÉTÉ", "été", "x\ty", "a b", "🎬"),
-    *("ran", "run", "running", "mice", "mouse", '"quoted"', "back\\slash", "icecream", "ice", "new"),
+    *("ran", "run", "running", "mice", "mouse"),
+    *('"quoted"', "back\\slash", "icecream", "ice", "new"),
     *(f"word{number}" for number in range(60)),
 ]
 _LEMMA_LINES = [
@@ -26,7 +27,9 @@ _LEMMA_LINES = [
     *("fund\tfound\tthird", "run\tran", "ran\trunning", "mouse\tmice", "love\tLove", "love\tlove"),
     *("ice cream\ticecream", "robot\trobots", "word1\tword2", "word2\tword1", 'say\t"quoted"'),
 ]
-_RATINGS = ["0.0", "0.5", "1", "2.0", "3.0", "3.0", "4", "4.0", "4.5", "5.0", "5.0", " 3.50 ", "7.25"]
+_RATINGS = [
+    "0.0", "0.5", "1", "2.0", "3.0", "3.0", "4", "4.0", "4.5", "5.0", "5.0", " 3.50 ", "7.25"
+]
 _BAD_RATINGS = [None, "", "NaN", "-1", "4,5", "4.", ".5", "1e1", "4\n", "\t4", "٤", "1234567890"]
 _BAD_TIMES = [None, "", "1700000000000", "2024-01-01", " 1700000000", "1700000000\n"]
 _DECEMBER_2024 = 1_733_011_200
@@ -36,7 +39,9 @@ def messy_tables(seed: int = 7) -> dict[str, list[tuple]]:
     random = Random(seed)
     links = [(str(item), f"{item:07d}") for item in range(N_FILMS + 12) if item % 17 != 5]
     links += [("1", "0000002"), ("3", "0000004"), ("8", "8"), ("9", None), ("", "0000001")]
-    titles = ["Up (2009)", "Up  (2009) ", "(1999)", "Saga (2001-2003)", "1984", "Up (2009)\n", "", None]
+    titles = [
+        "Up (2009)", "Up  (2009) ", "(1999)", "Saga (2001-2003)", "1984", "Up (2009)\n", "", None
+    ]
     targets = ["0", "1", "2", "2", "3", "10", "9", "flat", "zero", "alone", "nobody", "01", None]
     return {
         "ratings": _ratings(random),

@@ -1,4 +1,4 @@
-"""The collaborative operators in the situations that only large inputs bring about by themselves."""
+"""The collaborative operators on the paths that otherwise only large inputs take."""
 
 from random import Random
 
@@ -34,7 +34,9 @@ def test_neighbors_with_several_panels_and_items_cut_into_batches(
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         found = item_neighbors(ratings, read_targets(spark, messy_folder), similarity, panel_size=3)
         columns = "target_id target_mean item_id peer_id rating peer_mean sim neighbor_rank".split()
-        assert_matches_sql(found.select(columns), definition(f"{similarity}_neighbors"), messy_folder)
+        assert_matches_sql(
+            found.select(columns), definition(f"{similarity}_neighbors"), messy_folder
+        )
 
 
 @pytest.mark.parametrize("max_basket", [0, 8, 40])
@@ -76,7 +78,9 @@ def test_rating_components_keep_users_and_items_of_the_same_id_apart(spark):
 
 @pytest.mark.parametrize("steps", [3, 4])
 def test_a_walk_of_any_length_equals_the_dense_computation(spark, ratings, steps):
-    edges = [(("user", user), ("item", item)) for user, item in rows_of(ratings, "user_id", "item_id")]
+    edges = [
+        (("user", user), ("item", item)) for user, item in rows_of(ratings, "user_id", "item_id")
+    ]
     place = {node: i for i, node in enumerate(sorted({node for edge in edges for node in edge}))}
     linked = np.zeros((len(place), len(place)))
     for user, item in edges:

@@ -71,7 +71,9 @@ def test_best_films_for_each_seed(spark, max_rare_films, head_traits, years, n):
 @pytest.mark.parametrize("max_rare_films", [0, 12])
 def test_best_seeds_for_each_new_film(spark, max_rare_films):
     random = Random(max_rare_films)
-    seeds, new = random_films(random, FAR_YEARS, 160), random_films(random, range(1980, 2010), 50, "n")
+    seeds, new = random_films(random, FAR_YEARS, 160), random_films(
+        random, range(1980, 2010), 50, "n"
+    )
     index = ContentIndex(
         frame(spark, new, SCHEMA),
         frame(spark, seeds, SCHEMA),

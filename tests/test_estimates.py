@@ -108,7 +108,9 @@ def test_shared_plot_lists_are_complete_unseen_and_near_the_best(spark, folder):
         seen="SELECT user_id, catalog_id FROM user_profiles",
     )
     scores = true_scores(sql, folder)
-    lists = grouped((row[:3], *row[3:]) for row in rows_of(plot.approx_plot_all_users(spark, folder)))
+    lists = grouped(
+        (row[:3], *row[3:]) for row in rows_of(plot.approx_plot_all_users(spark, folder))
+    )
     catalog = {film for film, *_ in sql_rows(definition("load_catalog"), folder)}
     seen = grouped(sql_rows(definition("user_profiles"), folder))
     total = 0.0

@@ -48,7 +48,9 @@ def test_top_n_cuts_groups_before_the_shuffle(spark):
 
 
 def test_scores_that_differ_only_by_noise_tie(spark):
-    rows = frame(spark, [("g", "9", 0.1 + 0.2), ("g", "10", 0.3)], "g STRING, id STRING, score DOUBLE")
+    rows = frame(
+        spark, [("g", "9", 0.1 + 0.2), ("g", "10", 0.3)], "g STRING, id STRING, score DOUBLE"
+    )
     assert rows_of(top_n(rows, ["g"], best_first("score", "id"), 1), "id") == [("10",)]
 
 
@@ -60,7 +62,9 @@ def test_rank_all_numbers_a_group_that_spans_several_tasks(spark, scored):
 
 
 def test_a_hot_key_is_split_even_between_two_groupings_by_it(spark):
-    rows = spark.range(60_000, numPartitions=8).selectExpr("string(IF(id < 600, id, 0)) AS key", "id")
+    rows = spark.range(60_000, numPartitions=8).selectExpr(
+        "string(IF(id < 600, id, 0)) AS key", "id"
+    )
     with settings(spark, SHUFFLE_EVERYTHING):
         joined = skew_join(rows, rows.groupBy("key").agg(F.avg("id").alias("mean")), "key")
         spreads = joined.groupBy("key").agg(F.expr("max(id - mean)"))

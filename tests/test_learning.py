@@ -76,7 +76,8 @@ def test_factor_lists_are_more_varied_than_the_most_rated_and_still_hit(spark, s
     lists = learning.recommend_factor_model(spark, data_folder(size)).toPandas()
     found = set(zip(lists.user_id, lists.item_id))
     assert len(found) == len(lists) == len(baseline) and not found & rated
-    assert (lists.pivot(index="user_id", columns="rank", values="score").diff(axis=1) > 0).sum().sum() == 0
+    by_rank = lists.pivot(index="user_id", columns="rank", values="score")
+    assert (by_rank[1] >= by_rank[2]).all() and (by_rank[2] >= by_rank[3]).all()
     assert lists.item_id.nunique() > len({item for _, item in baseline})
     wanted = {pair for pair in zip(held.user, held.item) if pair[1] != popular[0]}
     assert len(found & wanted) >= len(baseline & wanted) / 2
@@ -113,7 +114,8 @@ def test_few_distinct_tastes_each_get_a_cluster(spark):
 def test_genres_are_told_better_than_by_always_guessing_the_commonest(spark):
     folder = data_folder("sf0.01")
     labels = set(sql_rows(definition("film_genres"), folder))
-    commonest = Counter(genre for film, genre in labels if film[-1] not in "05").most_common(1)[0][0]
+    taught = Counter(genre for film, genre in labels if film[-1] not in "05")
+    commonest = max(taught, key=taught.get)
     found = rows_of(learning.genre_from_plot(spark, folder))
     held = [(film, genre) for film, reason, genre in found if reason == "held_out"]
     guessed = np.mean([(film, commonest) in labels for film, _ in held])
@@ -152,7 +154,9 @@ def test_embedded_plots_find_their_theme_even_without_a_shared_word(themed):
     pairs = rows_of(found, "seed_id", "catalog_id")
     assert len(set(pairs)) == 3 * 240
     assert all(seed != film and seed.split("-")[0] == film.split("-")[0] for seed, film in pairs)
-    assert any(set(plots[seed].split()) & set(plots[film].split()) == {"the"} for seed, film in pairs)
+    assert any(
+        set(plots[seed].split()) & set(plots[film].split()) == {"the"} for seed, film in pairs
+    )
 
 
 def test_topics_recover_the_themes(themed):
@@ -167,7 +171,9 @@ def test_topics_recover_the_themes(themed):
 
 
 def test_the_blend_learns_which_strategy_foretells_the_next_rating(spark):
-    schema = ", ".join(["user_id STRING", "catalog_id STRING", *(f"{f} DOUBLE" for f in blend.FEATURES)])
+    schema = ", ".join(
+        ["user_id STRING", "catalog_id STRING", *(f"{f} DOUBLE" for f in blend.FEATURES)]
+    )
 
     def proposals(users):
         rows = [

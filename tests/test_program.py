@@ -70,7 +70,9 @@ def test_a_stopped_run_resumes_and_a_new_one_replaces_it(
 def test_the_recommend_command_also_writes_reports_and_csv(spark, tmp_path, input_folder, expected):
     (tmp_path / "targets.txt").write_text("2\n10\n\n2\nnobody\n")
     (tmp_path / "stop.txt").write_text("the\na\nhim\n")
-    paths = {"targets-file": "targets.txt", "stop-words": "stop.txt", "report": "text", "export": "csv"}
+    paths = {
+        "targets-file": "targets.txt", "stop-words": "stop.txt", "report": "text", "export": "csv"
+    }
     options = [f"--{option}={tmp_path / name}" for option, name in paths.items()]
     assert main(["recommend", input_folder, str(tmp_path / "out"), *options], spark) == 0
 

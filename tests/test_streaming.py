@@ -163,7 +163,9 @@ def test_plot_term_counts(store, data, run, stated):
     assert_same_rows(run(LivePlotTermCounts(store, data)), expected)
 
 
-def test_vote_histograms_survive_stops_before_and_after_a_commit(spark, store, data, deliver, stated):
+def test_vote_histograms_survive_stops_before_and_after_a_commit(
+    spark, store, data, deliver, stated
+):
     class StopsBeforeCommit(LiveVoteHistograms):
         def update(self, changes, batch):
             super().update(changes, batch)

@@ -91,7 +91,9 @@ def test_catalog_needs_all_fields_and_more_than_thirty_characters(data):
 
 
 def test_seeds_are_the_best_rated_films_of_the_catalog(data, target):
-    assert rows_of(Recommender(data, target).tastes.seeds) == [("121", 1, "tt01"), ("121", 2, "tt02")]
+    assert rows_of(Recommender(data, target).tastes.seeds) == [
+        ("121", 1, "tt01"), ("121", 2, "tt02")
+    ]
 
 
 def test_content_scores(data, target):
