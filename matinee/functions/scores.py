@@ -27,17 +27,17 @@ def denoised(value: Column) -> Column:
     return F.when(F.abs(value) < NOISE, 0.0).otherwise(value)
 
 
-def occurrences(name: str) -> Column:
-    """A list as a set that remembers repeats: [a, b, a] becomes {1:a, 2:a, 1:b}.
+def occurrences(name: str, mark: str) -> Column:
+    """A list as a set that remembers repeats: marked 'g', [a, b, a] becomes {g1:a, g1:b, g2:a}.
 
     The plain intersection of two such sets is the multiset intersection of the lists.
     """
+    nth = f"size(filter(slice(`{name}`, 1, i + 1), earlier -> earlier = entry))"
     return F.expr(
         f"""
         IF(size(array_distinct(`{name}`)) = size(`{name}`),
-           transform(`{name}`, entry -> concat('1:', entry)),
-           transform(`{name}`, (entry, i) ->
-               concat(size(filter(slice(`{name}`, 1, i + 1), x -> x = entry)), ':', entry)))
+           transform(`{name}`, entry -> concat('{mark}1:', entry)),
+           transform(`{name}`, (entry, i) -> concat('{mark}', {nth}, ':', entry)))
         """
     )
 

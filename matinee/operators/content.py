@@ -21,9 +21,9 @@ def film_attributes(catalog: DataFrame, *keep: str) -> DataFrame:
     return catalog.select(
         "catalog_id",
         "release_year",
-        occurrences("genres").alias("genres"),
+        occurrences("genres", "g").alias("genres"),
         "director",
-        occurrences("actors").alias("actors"),
+        occurrences("actors", "a").alias("actors"),
         *keep,
     )
 

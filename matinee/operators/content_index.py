@@ -185,16 +185,18 @@ def _with_traits(catalog: DataFrame, is_query: bool, is_seed: bool) -> DataFrame
         "release_year",
         f"IF({is_seed}, size(genres), NULL) AS n_genres",
         f"IF({is_seed}, size(actors), NULL) AS n_actors",
-        """concat(transform(genres, genre -> concat('g', genre)),
-                  transform(actors, actor -> concat('a', actor)),
-                  array(concat('d', director))) AS traits""",
+        "concat(genres, actors, array(concat('d', director))) AS traits",
     )
 
 
 def _sort_traits(queries: DataFrame, members: DataFrame, max_rare_films: int) -> DataFrame:
-    """All films with their ``common`` traits, commonest first, and their ``rare`` ones."""
+    """All films with their ``common`` traits, commonest first, and their ``rare`` ones.
+
+    A trait that no query has is not even counted. It passes as rare and never finds a partner.
+    """
     trait = F.explode_outer("traits").alias("trait")
-    holders = members.select(trait).groupBy("trait").count()
+    asked = skew_join(members.select(trait), queries.select(trait).distinct(), "trait", "left_semi")
+    holders = asked.groupBy("trait").count()
     common_traits = materialize(holders.where(F.col("count") > max_rare_films))
     films = queries.unionByName(members)
     key = ["catalog_id", "is_query"]

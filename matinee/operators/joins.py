@@ -11,7 +11,7 @@ from matinee.session import shuffle_partitions
 def skew_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Equi-join ``rows``, in which a key may be hot, to a lookup table. The first key is text.
+    """Equi-join ``rows``, in which a key may be hot, to a lookup table.
 
     Adaptive execution cuts a hot key's partition into many tasks, but only if the join has its
     shuffles to itself. It gives up when a side is grouped by the same key before or after, which
@@ -21,7 +21,7 @@ def skew_join(
     keys = [on] if isinstance(on, str) else list(on)
     theirs = {key: f"_lookup_{key}" for key in keys}
     first, *others = keys
-    matches = [f"binary(`{first}`) = binary(`{theirs[first]}`)"]
+    matches = [f"binary(string(`{first}`)) = binary(string(`{theirs[first]}`))"]
     matches += [f"`{key}` = `{theirs[key]}`" for key in others]
     joined = rows.join(lookup.withColumnsRenamed(theirs), F.expr(" AND ".join(matches)), how)
     return joined.drop(*theirs.values())

@@ -80,23 +80,21 @@ class PlotIndex(NamedTuple):
     ) -> PlotIndex:
         terms = materialize(
             seed_terms(seed_films, lemmas, stop_words, scoring.lemma_scope).selectExpr(
-                "catalog_id AS seed_id", "term", "array_join(forms, ' ') AS feature"
+                "catalog_id AS seed_id", "term", "array_join(forms, ' ') AS feature", "forms"
             )
         )
-        forms = terms.select("feature").distinct().withColumn(
-            "form", F.explode(F.split("feature", " "))
-        )
+        forms = materialize(terms.selectExpr("feature", "explode(forms) AS form").distinct())
         if scoring.lemma_scope == "global":
             plots = lemmatize(tokenize(catalog), lemmas).withColumnRenamed("term", "form")
         else:
             plots = tokenize(catalog).withColumnRenamed("token", "form")
         postings = (
-            spread(skew_join(plots, materialize(forms), "form"), "catalog_id")
+            spread(skew_join(plots, forms, "form"), "catalog_id")
             .groupBy("catalog_id", "feature", "n_tokens")
             .agg(F.count("*").alias("term_count"))
             .select("feature", "catalog_id", scoring.term_frequency().alias("tf"))
         )
-        return cls(terms, materialize(postings), catalog.count(), scoring)
+        return cls(terms.drop("forms"), materialize(postings), catalog.count(), scoring)
 
     def document_frequency(self) -> DataFrame:
         """For each feature, the number of films that hold it, as ``df``."""

@@ -16,6 +16,7 @@ from matinee.operators.ranking import top_n
 from matinee.sources.scratch import materialize
 
 N_SEEDS = 2
+MAX_TARGETS_IN_FILTER = 200
 
 
 class Tastes(NamedTuple):
@@ -39,7 +40,13 @@ def of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def own_ratings(ratings: DataFrame, targets: DataFrame) -> DataFrame:
-    """The ratings, raw or clean, given by the distinct targets."""
+    """The ratings, raw or clean, given by the distinct targets.
+
+    A short list becomes a filter that reaches the scan; a longer one is joined.
+    """
+    listed = [target.target_id for target in targets.take(MAX_TARGETS_IN_FILTER + 1)]
+    if len(listed) <= MAX_TARGETS_IN_FILTER:
+        return ratings.where(F.col("user_id").isin(listed))
     return of_users(ratings, targets.selectExpr("target_id AS user_id"))
 
 
@@ -68,9 +75,8 @@ def top_seeds(profile: DataFrame, n_seeds: int = N_SEEDS) -> DataFrame:
 
 def seed_films(seeds: DataFrame, catalog: DataFrame) -> DataFrame:
     """The catalog rows of the films that are somebody's seed, each once."""
-    return catalog.join(
-        seeds.selectExpr("seed_id AS catalog_id").distinct(), "catalog_id", "left_semi"
-    )
+    seed_ids = seeds.selectExpr("seed_id AS catalog_id").distinct()
+    return materialize(catalog.join(seed_ids, "catalog_id", "left_semi"))
 
 
 def unseen(candidates: DataFrame, profile: DataFrame) -> DataFrame:

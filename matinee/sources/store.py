@@ -21,6 +21,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.operators.joins import skew_join
 from matinee.sources.filesystem import SharedPath
 
 MAX_LAYERS = 12
@@ -109,7 +110,7 @@ class TableStore:
             rows = reader.parquet(*(f"{self.folder}/{layer}" for layer in layers))
             if matching is None:
                 return rows
-            return rows.join(matching, matching.columns, "left_semi").select(rows.columns)
+            return skew_join(rows, matching, matching.columns, "left_semi")
 
         if len(table.layers) == 1:
             return scan(table.layers)

@@ -9,6 +9,7 @@ from matinee import FilmData
 from matinee.operators.collaborative import item_neighbors
 from matinee.operators.graph import connected_components, random_walk_lists, rating_components
 from matinee.operators.item_similarity import similar_items
+from matinee.operators.profiles import own_ratings
 from matinee.plans.definitions import definition
 from matinee.plans.inputs import read_targets
 from tests.support import (
@@ -16,6 +17,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     frame,
+    physical_plan,
     rows_of,
     settings,
     write_tables,
@@ -39,6 +41,15 @@ def test_neighbors_with_several_panels_and_items_cut_into_batches(
         )
 
 
+def test_a_short_target_list_reaches_the_scan_and_a_long_one_is_joined(spark, ratings):
+    def ratings_of(ids):
+        return own_ratings(ratings, frame(spark, zip(ids), "target_id STRING"))
+
+    few, many = ratings_of(["2", "3"]), ratings_of(["2", "3", *map("x{}".format, range(500))])
+    assert "PushedFilters: [In(user_id" in physical_plan(few) and "Join" in physical_plan(many)
+    assert rows_of(few) == rows_of(many) != []
+
+
 @pytest.mark.parametrize("max_basket", [0, 8, 40])
 def test_busy_users_count_in_full(messy_folder, ratings, max_basket):
     found = similar_items(ratings, max_basket=max_basket)
