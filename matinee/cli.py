@@ -19,6 +19,7 @@ from matinee.plans.program import Run
 from matinee.recommend import Settings
 from matinee.session import build_session
 from matinee.sources.files import FILE_NAMES, InputError, RawFiles, read_word_list, word_list
+from matinee.sources.filesystem import SharedPath
 from matinee.sources.scratch import scratch_scope
 from matinee.sources.sinks import export
 from matinee.sources.store import TableStore
@@ -56,6 +57,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
+    for path in filter(None, (args.report, args.export)):
+        if SharedPath(spark, path).exists():
+            raise InputError(f"{path} exists already")
     if args.targets_file:
         targets = read_word_list(spark, args.targets_file, "target_id")
     else:

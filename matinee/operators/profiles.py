@@ -61,6 +61,12 @@ def catalog_links(links: DataFrame, catalog: DataFrame) -> DataFrame:
     return skew_join(links, catalog.select("catalog_id"), "catalog_id", "left_semi")
 
 
+def seen_catalog(ratings: DataFrame, links: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The catalog rows to which at least one of the ratings leads."""
+    followed = links.join(ratings.select("item_id").distinct(), "item_id", "left_semi")
+    return catalog.join(followed.select("catalog_id").distinct(), "catalog_id", "left_semi")
+
+
 def user_profile(ratings: DataFrame, links: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per user and seen film, with the highest ``rating`` of the items that lead to it."""
     rated = skew_join(ratings, catalog_links(links, catalog), "item_id")

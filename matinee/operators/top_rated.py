@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.scores import best_first, vote_mean
 from matinee.operators.joins import skew_join, spread
-from matinee.operators.profiles import Tastes, by_genre, with_film
+from matinee.operators.profiles import Tastes, by_genre, preferred_genres, unseen, with_film
 from matinee.operators.ranking import rank_all, top_n
 from matinee.operators.serving import first_unseen
 from matinee.sources.scratch import materialize
@@ -32,6 +32,13 @@ def genre_charts(films: DataFrame) -> DataFrame:
     return ranked.select("genre", "rank", "catalog_id", "title", "score")
 
 
+def eligible_films(tastes: Tastes, catalog: DataFrame, films: DataFrame) -> DataFrame:
+    """All the unseen ``films`` that share a genre with a user's seeds; for a few users only."""
+    genres = materialize(preferred_genres(tastes.seeds, catalog))
+    matches = skew_join(by_genre(films), genres, "genre").groupBy("user_id", "catalog_id", "score")
+    return unseen(matches.agg(F.count("*").alias("n_genres")), tastes.profile)
+
+
 def top_rated_lists(tastes: Tastes, catalog: DataFrame, films: DataFrame, n: int = 3) -> DataFrame:
     """Each user's ``n`` best unseen ``films`` that share a genre with one of their seeds.
 

@@ -19,11 +19,12 @@ WITH held AS (
                        WHEN abs(rating - mean) < 1e-9 THEN 0 ELSE rating - mean END AS x
         FROM training, (SELECT DISTINCT similarity FROM grid)
     )
+), own AS MATERIALIZED (
+    FROM vectors WHERE user_id IN (FROM targets)
 ), sims AS (
     SELECT similarity, a.user_id AS target_id, b.user_id AS peer_id,
            sum(a.x * b.x) / nullif(max(a.norm * b.norm), 0) AS cosine
-    FROM vectors a JOIN vectors b USING (similarity, item_id)
-    WHERE a.user_id IN (FROM targets)
+    FROM own a JOIN vectors b USING (similarity, item_id)
     GROUP BY ALL
 ), neighbors AS (
     SELECT *, row_number() OVER (

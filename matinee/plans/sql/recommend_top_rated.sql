@@ -1,12 +1,6 @@
 -- Each target's three best-voted unseen films in their preferred genres.
--- uses: targets, preferred_genres, genre_charts, user_profiles
-SELECT user_id AS target_id,
-       row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, catalog_id) AS rank,
+-- uses: top_rated_candidates, load_catalog
+SELECT target_id, row_number() OVER (PARTITION BY target_id ORDER BY round(score, 9) DESC, catalog_id) AS rank,
        catalog_id, title, score
-FROM (
-    SELECT DISTINCT user_id, catalog_id, title, score
-    FROM preferred_genres JOIN genre_charts USING (genre)
-    WHERE user_id IN (FROM targets)
-)
-ANTI JOIN user_profiles USING (user_id, catalog_id)
+FROM top_rated_candidates JOIN load_catalog USING (catalog_id)
 QUALIFY rank <= 3

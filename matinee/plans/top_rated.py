@@ -24,6 +24,15 @@ def genre_charts(spark: SparkSession, folder: str) -> DataFrame:
     return top_rated.genre_charts(top_rated.well_voted(data.votes, data.catalog))
 
 
+def top_rated_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every film that qualifies for a target's top-rated list, and in how many of their genres."""
+    recommender = open_without_peers(spark, folder, "catalog", "votes")
+    catalog = recommender.data.catalog
+    films = top_rated.well_voted(recommender.data.votes, catalog)
+    eligible = top_rated.eligible_films(recommender.tastes, catalog, films)
+    return eligible.withColumnRenamed("user_id", "target_id")
+
+
 def recommend_top_rated(spark: SparkSession, folder: str) -> DataFrame:
     """Each target's three best-voted unseen films in the genres of their two favorites."""
     return open_without_peers(spark, folder, "catalog", "votes").top_rated()

@@ -44,6 +44,12 @@ def target_overview(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def films_seen_by_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """The part of the catalog that some target has seen, and from which all their lists start."""
+    own = open_without_peers(spark, folder).data
+    return profiles.seen_catalog(own.ratings, own.links, own.catalog)
+
+
 def user_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's number of ratings, their mean and their Euclidean norm."""
     return similarity.user_stats(FilmData.from_tables(spark, folder).ratings)

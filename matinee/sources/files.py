@@ -33,7 +33,7 @@ SPLIT_ABOVE_BYTES = 8 * 1024 * 1024
 
 
 class InputError(ValueError):
-    """A raw input is missing, or lacks a column that is needed."""
+    """A job cannot start with what it was given, such as a missing file or column."""
 
 
 class RawFiles:

@@ -91,7 +91,7 @@ def data_folder(name: str) -> str:
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view on each raw table of the folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "8GB"})
     for name in SCHEMAS:
         path = Path(folder) / f"{name}.parquet"
         if path.exists():

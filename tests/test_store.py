@@ -1,12 +1,13 @@
 """Stored tables and intermediate ones."""
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
 from matinee.sources import store as store_module
-from matinee.sources.scratch import materialize, materialize_all, scratch_scope
+from matinee.sources.scratch import materialize, materialize_all, new_folder, scratch_scope
 from matinee.sources.store import TableStore
 from tests.support import frame, rows_of
 
@@ -72,3 +73,9 @@ def test_a_scope_removes_only_the_tables_made_inside_it(spark):
         assert all(file.exists() for file in inside)
     assert outside.exists() and not any(file.exists() for file in inside)
     assert outside.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_cluster_needs_a_shared_folder_and_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(SimpleNamespace(sparkContext=context, conf={}), "output")
