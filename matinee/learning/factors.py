@@ -138,9 +138,8 @@ def factor_lists(
     offers = first_unseen(
         requests, "archetype", charts, ratings, n * _RESCORED_PER_PLACE, entry="item_id"
     )
-    scored = factors.beside(offers).withColumn(
-        "score", dot("user_vector", "item_vector", range(width))
-    )
+    score = dot("user_vector", "item_vector", range(width))
+    scored = factors.beside(offers).withColumn("score", score)
     best = top_n(scored, ["user_id"], [F.desc("score"), "item_id"], n)
     return best.select("user_id", "rank", "item_id", "score")
 
@@ -165,9 +164,8 @@ def _least_squares(
     def solve(upper_halves: pa.Array, moments: pa.Array) -> pa.Array:
         systems = np.zeros((len(moments), width, width))
         systems[:, rows, columns] = systems[:, columns, rows] = to_matrix(upper_halves, len(rows))
-        return from_matrix(
-            np.linalg.solve(systems + shared, to_matrix(moments, width)[..., None])[..., 0]
-        )
+        wanted = to_matrix(moments, width)[..., None]
+        return from_matrix(np.linalg.solve(systems + shared, wanted)[..., 0])
 
     equations = skew_join(ratings, known, known.columns[0]).groupBy(key).agg(
         sums(f"{inputs[i]} * {inputs[j]}" for i, j in zip(rows, columns)).alias("upper_half"),

@@ -33,9 +33,8 @@ class GenreModel(NamedTuple):
     @classmethod
     def fit(cls, films: DataFrame, lemmas: DataFrame, smoothing: float = SMOOTHING) -> GenreModel:
         labels = by_genre(films.select("catalog_id", "genres"))
-        priors = materialize(
-            labels.groupBy("genre").agg((F.count("*") / films.count()).alias("share"))
-        )
+        share = (F.count("*") / films.count()).alias("share")
+        priors = materialize(labels.groupBy("genre").agg(share))
         together = term_counts(films, lemmas).join(labels, "catalog_id").groupBy("term", "genre")
         evidence = F.log1p(F.col("count") / (smoothing * F.col("share"))).alias("evidence")
         weighed = skew_join(together.count(), priors, "genre").select("term", "genre", evidence)
@@ -51,9 +50,8 @@ class GenreModel(NamedTuple):
             .groupBy("catalog_id", "genre")
             .agg(F.sum("evidence").alias("evidence"))
         )
-        odds = skew_join(totals, self.priors, "genre").withColumn(
-            "odds", F.expr("ln(share) + evidence")
-        )
+        log_odds = F.expr("ln(share) + evidence")
+        odds = skew_join(totals, self.priors, "genre").withColumn("odds", log_odds)
         best = top_n(odds, ["catalog_id"], best_first("odds", "genre"), 1)
         predicted = F.coalesce("genre", F.lit(commonest.genre)).alias("predicted_genre")
         return films.join(best, "catalog_id", "left").select(*films.columns, predicted)

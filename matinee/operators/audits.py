@@ -28,10 +28,9 @@ def link_audit(
     titles: DataFrame,
 ) -> DataFrame:
     """For each rated item, whether its ratings reach the catalog and, if not, where they end."""
-    delivered = raw_catalog.selectExpr(
-        "imdb_title_id AS catalog_id", "true AS delivered"
-    ).distinct()
-    films = delivered.join(catalog.selectExpr("catalog_id", "true AS usable"), "catalog_id", "left")
+    delivered = raw_catalog.selectExpr("imdb_title_id AS catalog_id", "true AS delivered")
+    usable = catalog.selectExpr("catalog_id", "true AS usable")
+    films = delivered.distinct().join(usable, "catalog_id", "left")
     reach = (
         skew_join(links, films, "catalog_id", "left")
         .groupBy("item_id")

@@ -129,9 +129,8 @@ def _shared_entries(pairs: DataFrame, entries: DataFrame, items: DataFrame) -> D
     """One row per pair and busy user who rated both, found from the item with fewer of them."""
     counts = items.where("n_busy > 0").select("item_id", "n_busy")
     counted = skew_join(pairs.select(_PAIR), counts, "item_id")
-    ends = skew_join(
-        counted, counts.toDF("other_item_id", "other_n_busy"), "other_item_id"
-    ).selectExpr(
+    counted = skew_join(counted, counts.toDF("other_item_id", "other_n_busy"), "other_item_id")
+    ends = counted.selectExpr(
         *_PAIR,
         "IF(n_busy <= other_n_busy, item_id, other_item_id) AS rarer",
         "IF(n_busy <= other_n_busy, other_item_id, item_id) AS commoner",

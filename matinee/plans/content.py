@@ -45,16 +45,14 @@ def recommend_content_all_users(
 
 def similar_films_by_content(spark: SparkSession, folder: str) -> DataFrame:
     """The 'more like this' table: the three closest films to every film."""
-    return content_lists.similar_films(
-        FilmData.from_tables(spark, folder).stored("catalog").catalog
-    )
+    data = FilmData.from_tables(spark, folder).stored("catalog")
+    return content_lists.similar_films(data.catalog)
 
 
 def film_families(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of films that keep recommending each other, such as a series and its sequels."""
-    return content_lists.film_families(
-        FilmData.from_tables(spark, folder).stored("catalog").catalog
-    )
+    data = FilmData.from_tables(spark, folder).stored("catalog")
+    return content_lists.film_families(data.catalog)
 
 
 def audience_for_new_films(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,20 +17,23 @@ def prepare_inputs(files: RawFiles, output: str) -> DataFrame:
     Returns, per raw input, the rows read and what became of them: rejected as invalid, merged into
     another row with the same key, or written. All tables become visible together.
     """
-    spark, raw = files.spark, files.read_all()
-    with TableStore(spark, output).transaction() as changes:
-        steps = (
-            partial(_prepare, changes, name, raw[CLEANERS[name].raw_name]) for name in CLEANERS
-        )
-        accounts = reduce(DataFrame.unionByName, concurrently(spark, *steps))
+    files.check_columns()
+    with TableStore(files.spark, output).transaction() as changes:
+        steps = (partial(_prepare, changes, files, name) for name in CLEANERS)
+        accounts = reduce(DataFrame.unionByName, concurrently(files.spark, *steps))
         return changes.replace("row_counts", accounts)
 
 
-def _prepare(changes: Transaction, name: str, raw: DataFrame) -> DataFrame:
+def _prepare(changes: Transaction, files: RawFiles, name: str) -> DataFrame:
     cleaner = CLEANERS[name]
-    n_read = raw.count()
-    n_rejected = changes.replace(f"{name}_rejected", raw.where(~cleaner.is_valid())).count()
-    return changes.replace(name, cleaner.load(raw)).select(
+    raw = files.read(cleaner.raw_name)
+    clean, n_rejected, n_read = concurrently(
+        files.spark,
+        lambda: changes.replace(name, cleaner.load(raw)),
+        lambda: changes.replace(f"{name}_rejected", raw.where(~cleaner.is_valid())).count(),
+        raw.count,
+    )
+    return clean.select(
         F.lit(cleaner.raw_name).alias("input_name"),
         F.lit(n_read).cast("long").alias("rows_read"),
         F.lit(n_rejected).cast("long").alias("rows_rejected"),

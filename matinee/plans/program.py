@@ -63,10 +63,7 @@ class Run:
     def data(self) -> FilmData:
         """The clean tables, which are made from the files unless an earlier start stored them."""
         if not all(name in self._work for name in CLEANERS):
-            with scratch_scope(self._spark), self._work.transaction() as changes:
-                clean = FilmData.from_raw(self._files.read_all().__getitem__)
-                steps = (partial(changes.replace, name, clean.table(name)) for name in CLEANERS)
-                concurrently(self._spark, *steps)
+            self._store_clean_tables()
         return FilmData(self._work.read).replacing(stop_words=self._stop_words)
 
     def store_lists(self, strategies: Sequence[str] = STRATEGIES) -> None:
@@ -75,9 +72,8 @@ class Run:
 
         def store(strategy: str) -> None:
             attempt = F.lit(self.attempt).cast("long")
-            self._work.publish(
-                strategy, recommender.strategy(strategy).withColumn("attempt", attempt)
-            )
+            lists = recommender.strategy(strategy)
+            self._work.publish(strategy, lists.withColumn("attempt", attempt))
 
         missing = [strategy for strategy in strategies if strategy not in self._work]
         with scratch_scope(self._spark):
@@ -91,6 +87,16 @@ class Run:
             self._published.publish(RECOMMENDATIONS, lists, run_id=self._run_id)
         return self._published.read(RECOMMENDATIONS)
 
+    def _store_clean_tables(self) -> None:
+        self._files.check_columns()
+        clean = FilmData.from_raw(self._files.read)
+        with scratch_scope(self._spark), self._work.transaction() as changes:
+
+            def store(name: str) -> None:
+                changes.replace(name, clean.table(name))
+
+            concurrently(self._spark, *(partial(store, name) for name in CLEANERS))
+
     def _fingerprint(self) -> str:
         """A digest of everything on which the result depends."""
         hashes = self._targets.selectExpr("xxhash64('target', target_id) AS hash").union(

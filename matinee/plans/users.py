@@ -18,9 +18,8 @@ def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def user_seeds(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's two favorite catalog films."""
     data = FilmData.from_tables(spark, folder)
-    return profiles.with_film(
-        profiles.top_seeds(data.profile()), data.catalog, "title", on="seed_id"
-    )
+    seeds = profiles.top_seeds(data.profile())
+    return profiles.with_film(seeds, data.catalog, "title", on="seed_id")
 
 
 def preferred_genres(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,9 +113,8 @@ class Recommender:
         check_choice("strategy", name, STRATEGIES)
         lists = getattr(self, name)().withColumn("strategy", F.lit(name))
         no_id = F.lit(None).cast("string")
-        blanks = {
-            "seed_rank": F.expr("0L"), "seed_id": no_id, "item_id": no_id, "catalog_id": no_id
-        }
+        blanks = dict.fromkeys(("seed_id", "item_id", "catalog_id"), no_id)
+        blanks["seed_rank"] = F.lit(0).cast("long")
         missing = {column: blank for column, blank in blanks.items() if column not in lists.columns}
         return lists.withColumns(missing).select(
             "target_id",

@@ -43,6 +43,7 @@ class RawFiles:
         self, spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None
     ):
         self.spark = spark
+        self._opened: dict[str, DataFrame] = {}
         names = {**FILE_NAMES, **(file_names or {})}
         self.paths = {name: f"{folder.rstrip('/')}/{file}" for name, file in names.items()}
         missing = [path for path in self.paths.values() if not SharedPath(spark, path).exists()]
@@ -53,12 +54,13 @@ class RawFiles:
         """The raw input ``name``, with the columns of its Parquet counterpart."""
         if name == DICTIONARY:
             return read_lines(self.spark, self.paths[name])
-        return read_csv_table(self.spark, self.paths[name], TEXT_COLUMNS[name])
+        if name not in self._opened:
+            self._opened[name] = read_csv_table(self.spark, self.paths[name], TEXT_COLUMNS[name])
+        return self._opened[name]
 
-    def read_all(self) -> dict[str, DataFrame]:
-        """All inputs by name. A missing column stops the job here, before any work is done."""
-        tables = concurrently(self.spark, *(partial(self.read, name) for name in self.paths))
-        return dict(zip(self.paths, tables, strict=True))
+    def check_columns(self) -> None:
+        """Open all CSV inputs, so that a missing column stops a job before it has done any work."""
+        concurrently(self.spark, *(partial(self.read, name) for name in TEXT_COLUMNS))
 
     def listing(self) -> dict[str, list[FileInfo]]:
         """The name, size and time of every input file; it changes whenever an input does."""

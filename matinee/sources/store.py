@@ -121,9 +121,9 @@ class TableStore:
 
     def _current_rows(self, table: _Table, matching: DataFrame | None = None) -> DataFrame:
         rows = self._unhidden(table, matching)
-        return (rows.where("_withdrawn IS NULL") if table.key else rows).drop(
-            "_layer", "_withdrawn"
-        )
+        if table.key:
+            rows = rows.where("_withdrawn IS NULL")
+        return rows.drop("_layer", "_withdrawn")
 
 
 class Transaction:

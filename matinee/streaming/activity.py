@@ -61,20 +61,15 @@ class LiveTrendingItems(IncrementalJob):
         A day claims the windows that hold neither an earlier day of the same user and item, nor a
         later one that was counted before.
         """
-        pair = Window.partitionBy("user_id", "item_id").orderBy("day", "is_new")
-        backward = Window.partitionBy("user_id", "item_id").orderBy(F.desc("day"))
-        next_known = F.min(F.expr("IF(is_new, NULL, day)")).over(backward)
+        pair = Window.partitionBy("user_id", "item_id")
+        previous = F.lag("day").over(pair.orderBy("day", "is_new"))
+        next_known = F.min(F.expr("IF(is_new, NULL, day)")).over(pair.orderBy(F.desc("day")))
+        first = F.greatest(F.col("day") - self._window_days, previous) + 1
+        last = F.least("day", next_known - self._window_days)
         return (
             days.withColumn("is_new", F.lit(True))
             .unionByName(known_days.withColumn("is_new", F.lit(False)))
-            .withColumns(
-                {
-                    "first": F.greatest(
-                        F.col("day") - self._window_days, F.lag("day").over(pair)
-                    ) + 1,
-                    "last": F.least("day", next_known - self._window_days),
-                }
-            )
+            .withColumns({"first": first, "last": last})
             .where("is_new AND first <= last")
             .select(F.explode(F.sequence("first", "last")).alias("window_day"), "item_id")
             .groupBy("window_day", "item_id")

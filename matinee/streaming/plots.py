@@ -39,9 +39,8 @@ class LivePlotTermCounts(IncrementalJob):
         changes.upsert(_TERMS, counts.where("df > 0"), ["term"], withdraw=shifts.where("df < 0"))
 
     def result(self) -> DataFrame:
-        counts = self.store.read(_TERMS).withColumn(
-            "n_docs", F.lit(self.store.read(CATALOG).count())
-        )
+        n_films = self.store.read(CATALOG).count()
+        counts = self.store.read(_TERMS).withColumn("n_docs", F.lit(n_films))
         return counts.select("term", "df", STANDARD.inverse_document_frequency().alias("idf"))
 
     def _holders(self, films: DataFrame, sign: int) -> DataFrame:

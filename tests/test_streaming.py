@@ -65,7 +65,13 @@ def deliver(spark, tmp_path):
 
 @pytest.fixture
 def run(deliver):
-    return lambda job: rows_of(job.catch_up(deliver(batches_of(job.source), job.source)))
+    """Runs a job on the messy batches and then on the first one again, as after a stop."""
+
+    def rows(job):
+        batches = batches_of(job.source)
+        return rows_of(job.catch_up(deliver([*batches, batches[0]], job.source)))
+
+    return rows
 
 
 def day_of(ts):
