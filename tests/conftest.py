@@ -1,8 +1,12 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from matinee import build_session
+from matinee.plans import table_jobs
+from matinee.sources.scratch import materialize
 from tests.messy import messy_tables
-from tests.support import write_tables
+from tests.support import data_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +16,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "6g",
+            # No test runs long enough to repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -34,3 +40,44 @@ def messy_folder(tmp_path_factory):
 def empty_folder(tmp_path_factory):
     """All raw tables, without a single row."""
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(messy_tables(), []))
+
+
+@pytest.fixture(scope="session")
+def folder_of(messy_folder, empty_folder):
+    """The folder of the tables 'messy', 'empty' or those of a size such as 'sf0.001'."""
+    built = {"messy": messy_folder, "empty": empty_folder}
+    return lambda tables: built.get(tables) or data_folder(tables)
+
+
+@pytest.fixture(scope="session")
+def running_jobs(request, spark, folder_of):
+    """The jobs of all selected tests, run several at a time: on small tables each mostly waits."""
+    jobs = table_jobs()
+
+    def run(job, tables):
+        return materialize(jobs[job](spark, folder_of(tables)))
+
+    cases = [test.callspec.params for test in request.session.items if _checks_a_job(test)]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["job"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def folder(folder_of, tables):
+    return folder_of(tables)
+
+
+@pytest.fixture
+def result(running_jobs, job, tables):
+    """What the job returns on the tables, both of which the test names with ``runs``."""
+    return running_jobs[job, tables].result()
+
+
+def pytest_collection_modifyitems(items):
+    """Finish the jobs that run in the background before any test changes the session."""
+    items.sort(key=_checks_a_job, reverse=True)
+
+
+def _checks_a_job(test):
+    return "result" in test.fixturenames

@@ -6,11 +6,13 @@ import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
+from itertools import product
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.sources.files import DICTIONARY, FILE_NAMES
@@ -38,6 +40,12 @@ _ARROW_TYPES = {
 RATINGS = "user_id STRING, item_id STRING, rating DOUBLE"
 
 
+def runs(jobs: str | Sequence[str], *tables: str) -> pytest.MarkDecorator:
+    """Gives a test the ``result`` of each job on each set of tables, and their ``folder``."""
+    names = [jobs] if isinstance(jobs, str) else jobs
+    return pytest.mark.parametrize(("job", "tables"), list(product(names, tables)))
+
+
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
     columns = [column.split() for column in schema.split(", ")]
     fields = pa.schema((name, _ARROW_TYPES[dtype]) for name, dtype in columns)

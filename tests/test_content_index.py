@@ -1,11 +1,13 @@
 """The content search against scoring every pair in plain Python."""
 
 from collections import Counter, namedtuple
+from functools import partial
 from random import Random
 
 import pytest
 
 from matinee.operators.content_index import ContentIndex
+from matinee.session import concurrently
 from tests.support import assert_same_rows, frame, rows_of
 
 SCHEMA = (
@@ -17,6 +19,17 @@ Film = namedtuple("Film", "id year genres director actors tie_break")
 NEAR_YEARS = [0, *range(1990, 2002)]
 FAR_YEARS = [*NEAR_YEARS * 4, 45_000, 20_190_101, 999_999_999]
 
+# Films of a rare trait, traits in the head, years, n, and whether the members are the seeds.
+CASES = {
+    "all_traits_rare": (1000, 5, FAR_YEARS, 3, False),
+    "all_traits_common": (0, 5, NEAR_YEARS, 3, False),
+    "long_tails": (8, 2, FAR_YEARS, 3, False),
+    "single_best": (30, 5, NEAR_YEARS, 1, False),
+    "deep": (30, 3, FAR_YEARS, 40, False),
+    "seeds_for_new_films": (12, 3, FAR_YEARS, 4, True),
+    "seeds_by_common_traits": (0, 3, FAR_YEARS, 4, True),
+}
+
 
 def random_films(random, years, count, prefix=""):
     films = [
@@ -51,35 +64,24 @@ def brute_force(queries, members, n, score_of):
             yield query.id, place, film.id, points
 
 
-@pytest.mark.parametrize(
-    ("max_rare_films", "head_traits", "years", "n"),
-    [
-        pytest.param(1000, 5, FAR_YEARS, 3, id="all_traits_rare"),
-        pytest.param(0, 5, NEAR_YEARS, 3, id="all_traits_common"),
-        pytest.param(8, 2, FAR_YEARS, 3, id="long_tails"),
-        pytest.param(30, 5, NEAR_YEARS, 1, id="single_best"),
-        pytest.param(30, 3, FAR_YEARS, 40, id="deep"),
-    ],
-)
-def test_best_films_for_each_seed(spark, max_rare_films, head_traits, years, n):
-    films = random_films(Random(max_rare_films + n), years, 160)
-    catalog = frame(spark, films, SCHEMA)
-    index = ContentIndex(catalog, catalog, max_rare_films=max_rare_films, head_traits=head_traits)
-    assert_same_rows(rows_of(index.best(n)), brute_force(films, films, n, score))
-
-
-@pytest.mark.parametrize("max_rare_films", [0, 12])
-def test_best_seeds_for_each_new_film(spark, max_rare_films):
-    random = Random(max_rare_films)
-    seeds, new = random_films(random, FAR_YEARS, 160), random_films(
-        random, range(1980, 2010), 50, "n"
-    )
-    index = ContentIndex(
-        frame(spark, new, SCHEMA),
-        frame(spark, seeds, SCHEMA),
-        members_are_seeds=True,
-        max_rare_films=max_rare_films,
-        head_traits=3,
-    )
-    expected = brute_force(new, seeds, 4, lambda film, seed: score(seed, film))
-    assert_same_rows(rows_of(index.best(4)), expected)
+@pytest.fixture(scope="module")
+def searches(spark):
+    """For each case, the rows that the index finds and those that it should."""
+
+    def search(max_rare_films, head_traits, years, n, members_are_seeds):
+        random = Random(max_rare_films + n)
+        queries = members = random_films(random, years, 160)
+        if members_are_seeds:
+            queries = random_films(random, range(1980, 2010), 50, "new")
+        tables = (frame(spark, films, SCHEMA) for films in (queries, members))
+        index = ContentIndex(*tables, members_are_seeds, max_rare_films, head_traits)
+        score_of = (lambda film, seed: score(seed, film)) if members_are_seeds else score
+        return rows_of(index.best(n)), brute_force(queries, members, n, score_of)
+
+    steps = (partial(search, *case) for case in CASES.values())
+    return dict(zip(CASES, concurrently(spark, *steps)))
+
+
+@pytest.mark.parametrize("case", CASES)
+def test_the_index_finds_what_scoring_every_pair_does(searches, case):
+    assert_same_rows(*searches[case])

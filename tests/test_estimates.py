@@ -7,10 +7,10 @@ import pytest
 
 from matinee.operators import sparse_search
 from matinee.operators.sparse_search import Effort, SparseSearch
-from matinee.plans import collaborative, loading, plot, users
+from matinee.plans import collaborative
 from matinee.plans.definitions import definition, with_definitions
 from matinee.sources.store import TableStore
-from tests.support import assert_same_rows, data_folder, frame, rows_of, sql_rows
+from tests.support import assert_same_rows, frame, rows_of, runs, sql_rows
 
 ALL_SIMILARITIES = """
 -- uses: load_ratings, user_rating_stats
@@ -39,11 +39,6 @@ FROM counted JOIN sizes USING (viewer) JOIN plot_lengths USING (catalog_id) GROU
 """
 
 
-@pytest.fixture(params=["realistic", "messy"])
-def folder(request, messy_folder):
-    return messy_folder if request.param == "messy" else data_folder("sf0.001")
-
-
 def true_scores(sql, folder):
     scores = defaultdict(dict)
     for asker, found, score in sql_rows(with_definitions(sql), folder):
@@ -67,6 +62,7 @@ def grouped(rows):
     return groups
 
 
+@pytest.mark.parametrize("tables", ["sf0.001", "messy"])
 def test_peers_are_near_and_the_lists_from_them_exact(spark, folder, tmp_path, monkeypatch):
     monkeypatch.setattr(sparse_search, "LONG_VECTOR", 10)
     lists = rows_of(collaborative.approx_collaborative_all_users(spark, folder, str(tmp_path)))
@@ -90,10 +86,11 @@ def test_peers_are_near_and_the_lists_from_them_exact(spark, folder, tmp_path, m
     assert_same_rows(lists, expected)
 
 
-def test_similar_plots_have_true_scores_near_the_best(spark, folder):
+@runs("approx_similar_films_by_plot", "sf0.001", "messy")
+def test_similar_plots_have_true_scores_near_the_best(result, folder):
     films = "SELECT catalog_id, catalog_id FROM load_catalog"
     scores = true_scores(PLOT_SCORES.format(viewers=films, seen=films), folder)
-    lists = grouped(rows_of(plot.approx_similar_films_by_plot(spark, folder)))
+    lists = grouped(rows_of(result))
     assert len(lists) == len(sql_rows(definition("load_catalog"), folder))
     for seed, found in lists.items():
         true = {film: scores[seed, seed].get(film, 0.0) for _, film, _ in found}
@@ -102,15 +99,14 @@ def test_similar_plots_have_true_scores_near_the_best(spark, folder):
     assert sum(s for found in lists.values() for *_, s in found) >= 0.9 * best_total(scores, 2)
 
 
-def test_shared_plot_lists_are_complete_unseen_and_near_the_best(spark, folder):
+@runs("approx_plot_all_users", "sf0.001", "messy")
+def test_shared_plot_lists_are_complete_unseen_and_near_the_best(result, folder):
     sql = PLOT_SCORES.format(
         viewers="SELECT user_id, seed_id FROM user_seeds",
         seen="SELECT user_id, catalog_id FROM user_profiles",
     )
     scores = true_scores(sql, folder)
-    lists = grouped(
-        (row[:3], *row[3:]) for row in rows_of(plot.approx_plot_all_users(spark, folder))
-    )
+    lists = grouped((row[:3], *row[3:]) for row in rows_of(result))
     catalog = {film for film, *_ in sql_rows(definition("load_catalog"), folder)}
     seen = grouped(sql_rows(definition("user_profiles"), folder))
     total = 0.0
@@ -143,25 +139,26 @@ def test_the_search_widens_when_the_champions_mislead(spark):
     assert sum(row[-1] for row in rows_of(search.best_within(1, 0.95, narrow))) >= 0.95 * best
 
 
-def test_genre_audiences_are_within_five_percent(spark):
-    folder = data_folder("sf0.01")
+@runs("approx_genre_audience", "sf0.01")
+def test_genre_audiences_are_within_five_percent(result, folder):
     exact = """-- uses: user_profiles, film_genres
         SELECT genre, coalesce(release_year // 10 * 10, -1), count(DISTINCT user_id)
         FROM user_profiles JOIN film_genres USING (catalog_id)
         GROUP BY genre, ROLLUP (release_year // 10 * 10)"""
     true = {(genre, decade): n for genre, decade, n in sql_rows(with_definitions(exact), folder)}
-    found = rows_of(users.approx_genre_audience(spark, folder))
+    found = rows_of(result)
     assert {row[:2]: row[2] for row in found} == pytest.approx(true, rel=0.05, abs=2)
 
 
-def test_size_quantiles_are_values_at_about_the_right_place(spark, folder):
+@runs("approx_size_quantiles", "sf0.001", "messy")
+def test_size_quantiles_are_values_at_about_the_right_place(result, folder):
     sizes = """-- uses: load_ratings, load_votes, load_catalog
         SELECT 'ratings_per_user', count(*) FROM load_ratings GROUP BY user_id
         UNION ALL SELECT 'ratings_per_item', count(*) FROM load_ratings GROUP BY item_id
         UNION ALL SELECT 'votes_per_film', total_votes FROM load_votes
         UNION ALL SELECT 'plot_length', length(description) FROM load_catalog"""
     values = grouped(sql_rows(with_definitions(sizes), folder))
-    found = rows_of(loading.approx_size_quantiles(spark, folder))
+    found = rows_of(result)
     assert len(found) == 24
     for measure, pct, n, estimate in found:
         places = [place for place, (value,) in enumerate(values[measure], 1) if value == estimate]

@@ -1,6 +1,7 @@
 """The fitted models against dense computations, and against data they were not shown."""
 
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -10,9 +11,8 @@ from matinee.learning import blend, clusters
 from matinee.learning.embeddings import fit_embedding, nearest_plots
 from matinee.learning.matrices import plot_matrix
 from matinee.learning.topics import topic_mixes
-from matinee.plans import learning
 from matinee.plans.definitions import definition, with_definitions
-from tests.support import assert_same_rows, data_folder, frame, rows_of, sql_rows
+from tests.support import assert_same_rows, frame, rows_of, runs, sql_rows
 
 RATING_COLUMNS = ["user", "item", "rating", "ts"]
 
@@ -27,44 +27,46 @@ def split(folder):
     return pd.concat([table("load_ratings", folder), held]).drop_duplicates(keep=False), held
 
 
-def test_biases_equal_ten_plain_iterations(spark, messy_folder):
-    ratings = table("load_ratings", messy_folder)
+@runs("rating_biases", "messy")
+def test_biases_equal_ten_plain_iterations(result, folder):
+    ratings = table("load_ratings", folder)
     residual, other, expected = ratings.rating - ratings.rating.mean(), 0, {}
     for kind in ["item", "user"] * 10:
         groups = (residual - other).groupby(ratings[kind])
         bias = groups.sum() / (groups.size() + 10)
         other = ratings[kind].map(bias)
         expected[kind] = [(kind, key, n, float(bias[key])) for key, n in groups.size().items()]
-    found = rows_of(learning.rating_biases(spark, messy_folder))
+    found = rows_of(result)
     assert_same_rows(found, expected["item"] + expected["user"])
 
 
-def test_content_weights_solve_the_ridge_problem(spark, messy_folder):
+@runs("learn_content_weights", "messy")
+def test_content_weights_solve_the_ridge_problem(result, folder):
     sql = """-- uses: user_profiles, user_seeds, content_scores
         SELECT 1, year_score, genre_overlap, same_director, cast_overlap, bonus, p.rating
         FROM user_profiles p JOIN user_seeds USING (user_id)
         JOIN content_scores USING (seed_id, catalog_id)
         WHERE seed_rank = 1 AND seed_id <> catalog_id"""
-    examples = np.array(sql_rows(with_definitions(sql), messy_folder), dtype=float)
+    examples = np.array(sql_rows(with_definitions(sql), folder), dtype=float)
     padded = np.vstack([examples, np.eye(6, 7)])
     weights = np.linalg.lstsq(padded[:, :6], padded[:, 6])[0].tolist()
     names = ["intercept", "year", "genre", "director", "cast", "bonus"]
     expected = [(name, weight, len(examples)) for name, weight in zip(names, weights)]
-    assert_same_rows(rows_of(learning.learn_content_weights(spark, messy_folder)), expected)
+    assert_same_rows(rows_of(result), expected)
 
 
-@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
-def test_the_rating_model_beats_the_mean_on_held_out_ratings(spark, size):
-    training, held = split(data_folder(size))
-    found = rows_of(learning.factor_model_predictions(spark, data_folder(size)))
+@runs("factor_model_predictions", "sf0.001", "sf0.01")
+def test_the_rating_model_beats_the_mean_on_held_out_ratings(result, folder):
+    training, held = split(folder)
+    found = rows_of(result)
     assert_same_rows([row[:3] for row in found], zip(held.user, held.item, held.rating))
     error = np.sqrt(np.mean([(rating - predicted) ** 2 for *_, rating, predicted in found]))
     assert error <= 0.85 * np.sqrt(((held.rating - training.rating.mean()) ** 2).mean())
 
 
-@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
-def test_factor_lists_are_more_varied_than_the_most_rated_and_still_hit(spark, size):
-    training, held = split(data_folder(size))
+@runs("recommend_factor_model", "sf0.001", "sf0.01")
+def test_factor_lists_are_more_varied_than_the_most_rated_and_still_hit(result, folder):
+    training, held = split(folder)
     rated = set(zip(training.user, training.item))
     counts = Counter(training.item)
     popular = sorted(counts, key=lambda item: (-counts[item], item))
@@ -73,7 +75,7 @@ def test_factor_lists_are_more_varied_than_the_most_rated_and_still_hit(spark, s
         for user in set(training.user)
         for item in [item for item in popular[:200] if (user, item) not in rated][:3]
     }
-    lists = learning.recommend_factor_model(spark, data_folder(size)).toPandas()
+    lists = result.toPandas()
     found = set(zip(lists.user_id, lists.item_id))
     assert len(found) == len(lists) == len(baseline) and not found & rated
     by_rank = lists.pivot(index="user_id", columns="rank", values="score")
@@ -83,11 +85,11 @@ def test_factor_lists_are_more_varied_than_the_most_rated_and_still_hit(spark, s
     assert len(found & wanted) >= len(baseline & wanted) / 2
 
 
-def test_taste_clusters_are_settled_and_tight(spark):
-    folder = data_folder("sf0.001")
+@runs("taste_clusters", "sf0.001")
+def test_taste_clusters_are_settled_and_tight(result, folder):
     seen = table("user_profiles", folder, ["user", "film"])
     genres = seen.merge(table("film_genres", folder, ["film", "genre"]))
-    found = learning.taste_clusters(spark, folder).toPandas().set_index("user_id").sort_index()
+    found = result.toPandas().set_index("user_id").sort_index()
     assert found.n_seen.to_dict() == seen.groupby("user").size().to_dict()
 
     counts = pd.crosstab(genres.user, genres.genre).reindex(found.index, fill_value=0)
@@ -111,25 +113,26 @@ def test_few_distinct_tastes_each_get_a_cluster(spark):
     assert cluster["1"] == cluster["2"] and set(cluster.values()) == {0, 1, 2}
 
 
-def test_genres_are_told_better_than_by_always_guessing_the_commonest(spark):
-    folder = data_folder("sf0.01")
+@runs("genre_from_plot", "sf0.01")
+def test_genres_are_told_better_than_by_always_guessing_the_commonest(result, folder):
     labels = set(sql_rows(definition("film_genres"), folder))
     taught = Counter(genre for film, genre in labels if film[-1] not in "05")
     commonest = max(taught, key=taught.get)
-    found = rows_of(learning.genre_from_plot(spark, folder))
+    found = rows_of(result)
     held = [(film, genre) for film, reason, genre in found if reason == "held_out"]
     guessed = np.mean([(film, commonest) in labels for film, _ in held])
     assert np.mean([pair in labels for pair in held]) >= guessed + 0.05
 
 
-def test_films_that_lack_only_a_genre_get_one(spark, messy_folder):
+@runs("genre_from_plot", "messy")
+def test_films_that_lack_only_a_genre_get_one(result, folder):
     sql = """-- uses: load_catalog
         SELECT catalog_id, 'held_out' FROM load_catalog WHERE catalog_id[-1] IN ('0', '5')
         UNION SELECT imdb_title_id, 'no_genre' FROM film_catalog
         WHERE coalesce(genre, '') = '' AND length(description) > 30
           AND imdb_title_id NOT IN (SELECT catalog_id FROM load_catalog)"""
-    found = rows_of(learning.genre_from_plot(spark, messy_folder))
-    assert_same_rows([row[:2] for row in found], sql_rows(with_definitions(sql), messy_folder))
+    found = rows_of(result)
+    assert_same_rows([row[:2] for row in found], sql_rows(with_definitions(sql), folder))
     assert "no_genre" in {row[1] for row in found} and None not in {row[2] for row in found}
 
 
@@ -170,6 +173,30 @@ def test_topics_recover_the_themes(themed):
         assert len(terms) == 8 and all(term.startswith(film.split("-")[0]) for term in terms)
 
 
+def genre_likeness(pairs, folder):
+    """How much more of their genres the pairs of films share than arbitrary pairs do."""
+    genres = table("film_genres", folder, ["film", "genre"]).groupby("film").genre.agg(set)
+    known = [(genres[a], genres[b]) for a, b in pairs if a in genres and b in genres]
+    arbitrary = zip(genres, np.random.default_rng(1).permutation(genres))
+
+    def jaccard(sets):
+        return np.mean([len(a & b) / len(a | b) for a, b in sets])
+
+    return jaccard(known) / jaccard(arbitrary)
+
+
+@runs("similar_films_by_embedding", "sf0.01")
+def test_close_plots_share_genres_that_the_embedding_never_saw(result, folder):
+    assert genre_likeness(rows_of(result, "seed_id", "catalog_id"), folder) > 2
+
+
+@runs("plot_topics", "sf0.01")
+def test_films_of_a_topic_share_genres_that_the_model_never_saw(result, folder):
+    leading = result.toPandas().sort_values("weight").drop_duplicates("catalog_id", keep="last")
+    topics = leading.groupby("topic_id").catalog_id.agg(sorted)
+    assert genre_likeness([pair for films in topics for pair in pairwise(films)], folder) > 1.25
+
+
 def test_the_blend_learns_which_strategy_foretells_the_next_rating(spark):
     schema = ", ".join(
         ["user_id STRING", "catalog_id STRING", *(f"{f} DOUBLE" for f in blend.FEATURES)]
@@ -191,9 +218,9 @@ def test_the_blend_learns_which_strategy_foretells_the_next_rating(spark):
     assert [row[2] for row in best] == pytest.approx([0.45, 0.15], abs=0.02)
 
 
-def test_the_learned_blend_gives_every_user_distinct_unseen_films(spark):
-    folder = data_folder("sf0.001")
+@runs("learned_blend_ranker", "sf0.001")
+def test_the_learned_blend_gives_every_user_distinct_unseen_films(result, folder):
     seen = {row[:2] for row in sql_rows(definition("user_profiles"), folder)}
-    found = rows_of(learning.learned_blend_ranker(spark, folder), "user_id", "catalog_id")
+    found = rows_of(result, "user_id", "catalog_id")
     assert len(set(found)) == len(found) and not set(found) & seen
     assert {user for user, _ in found} >= {user for user, _ in seen}

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from functools import partial
 from math import ceil, log10
 from random import Random
 from string import punctuation
@@ -15,6 +16,7 @@ from matinee.operators import merging
 from matinee.plans import updates
 from matinee.plans.definitions import definition
 from matinee.plans.inputs import read_targets
+from matinee.session import concurrently
 from matinee.sources.tables import SCHEMAS
 from matinee.streaming.activity import LiveRatingSessions, LiveTrendingItems
 from matinee.streaming.ingest import RatingIngest
@@ -25,6 +27,8 @@ from matinee.streaming.votes import LiveVoteHistograms
 from tests.messy import messy_tables
 from tests.support import arrow_table, assert_same_rows, frame, rows_of, sql_rows
 
+ALL_ITEMS = 1000
+
 
 def batches_of(table):
     """The messy rows in random order, cut into two large batches and a small one."""
@@ -48,30 +52,41 @@ def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "output"))
 
 
-@pytest.fixture
-def deliver(spark, tmp_path):
-    """Puts batches into an inbox, and returns the stream of that inbox."""
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
-
-    def put(batches, table="ratings"):
-        for rows in batches:
-            name = f"{len(list(inbox.iterdir()))}.parquet"
-            pq.write_table(arrow_table(rows, SCHEMAS[table]), inbox / name)
-        return read_inbox(spark, str(inbox), table, files_per_batch=1)
-
-    return put
+def put(spark, inbox, batches, table="ratings"):
+    """Add batches to an inbox, and return the stream of that inbox."""
+    inbox.mkdir(exist_ok=True)
+    for rows in batches:
+        name = f"{len(list(inbox.iterdir()))}.parquet"
+        pq.write_table(arrow_table(rows, SCHEMAS[table]), inbox / name)
+    return read_inbox(spark, str(inbox), table, files_per_batch=1)
 
 
 @pytest.fixture
-def run(deliver):
-    """Runs a job on the messy batches and then on the first one again, as after a stop."""
+def deliver(spark, tmp_path):
+    return partial(put, spark, tmp_path / "inbox")
 
-    def rows(job):
+
+@pytest.fixture(scope="module")
+def streamed(spark, tmp_path_factory, messy_folder, data):
+    """Each job's rows after the messy batches and then the first one again, as after a stop."""
+    arguments = {
+        LiveUserStats: [],
+        LiveSeeds: [data],
+        LiveTopRatedLists: [data],
+        LiveSimilarities: [read_targets(spark, messy_folder)],
+        LiveTrendingItems: [ALL_ITEMS],
+        LiveRatingSessions: [],
+        LivePlotTermCounts: [data],
+    }
+
+    def run(job_class, folder):
+        job = job_class(TableStore(spark, str(folder / "output")), *arguments[job_class])
         batches = batches_of(job.source)
-        return rows_of(job.catch_up(deliver([*batches, batches[0]], job.source)))
+        stream = put(spark, folder / "inbox", [*batches, batches[0]], job.source)
+        return rows_of(job.catch_up(stream))
 
-    return rows
+    steps = [partial(run, job, tmp_path_factory.mktemp("stream")) for job in arguments]
+    return dict(zip(arguments, concurrently(spark, *steps)))
 
 
 def day_of(ts):
@@ -89,20 +104,20 @@ def test_ingest_sorts_every_row_once_across_a_restart(spark, store, deliver, sta
     assert ("2", "30", "NaN", "9999999999") in quarantined
 
 
-def test_user_stats(store, run, stated):
+def test_user_stats(streamed, stated):
     times = defaultdict(list)
     for user, *_, ts in stated("valid_ratings"):
         times[user] += [] if ts is None else [ts]
     expected = [(*row, max(times[row[0]], default=None)) for row in stated("user_rating_stats")]
-    assert_same_rows(run(LiveUserStats(store)), expected)
+    assert_same_rows(streamed[LiveUserStats], expected)
 
 
-def test_seeds(store, data, run, stated):
-    assert_same_rows(run(LiveSeeds(store, data)), [row[:4] for row in stated("user_seeds")])
+def test_seeds(streamed, stated):
+    assert_same_rows(streamed[LiveSeeds], [row[:4] for row in stated("user_seeds")])
 
 
-def test_top_rated_lists(store, data, run, stated):
-    assert_same_rows(run(LiveTopRatedLists(store, data)), stated("recommend_top_rated_all_users"))
+def test_top_rated_lists(streamed, stated):
+    assert_same_rows(streamed[LiveTopRatedLists], stated("recommend_top_rated_all_users"))
 
 
 def test_a_list_that_shrinks_keeps_no_stale_rows(spark, store, data):
@@ -121,12 +136,12 @@ def test_a_list_that_shrinks_keeps_no_stale_rows(spark, store, data):
     assert rate([last], "1", 2) == []
 
 
-def test_similarities(spark, messy_folder, store, run, stated):
-    found = run(LiveSimilarities(store, read_targets(spark, messy_folder)))
+def test_similarities(streamed, stated):
+    found = streamed[LiveSimilarities]
     assert_same_rows(found, [(*row[:3], row[4]) for row in stated("cosine_similarities")])
 
 
-def test_trending_items(store, run, stated):
+def test_trending_items(streamed, stated):
     raters = defaultdict(lambda: defaultdict(set))
     for user, item, _, ts in stated("valid_ratings"):
         for back in range(0 if ts is None else 7):
@@ -134,12 +149,12 @@ def test_trending_items(store, run, stated):
     expected = [
         (start, rank, item, len(items[item]))
         for start, items in raters.items()
-        for rank, item in enumerate(sorted(items, key=lambda i: (-len(items[i]), i))[:1000], 1)
+        for rank, item in enumerate(sorted(items, key=lambda i: (-len(items[i]), i)), 1)
     ]
-    assert_same_rows(run(LiveTrendingItems(store, n=1000)), expected)
+    assert_same_rows(streamed[LiveTrendingItems], expected)
 
 
-def test_sessions(store, run, stated):
+def test_sessions(streamed, stated):
     sessions = []
     events = [(user, ts, item) for user, item, _, ts in stated("valid_ratings") if ts is not None]
     for user, ts, item in sorted(events):
@@ -148,7 +163,7 @@ def test_sessions(store, run, stated):
         sessions[-1][2] = ts
         sessions[-1][3].add(item)
     expected = [(*span, len(items)) for *span, items in sessions]
-    assert_same_rows(run(LiveRatingSessions(store)), expected)
+    assert_same_rows(streamed[LiveRatingSessions], expected)
 
 
 def test_a_late_rating_joins_two_sessions(spark, store):
@@ -159,14 +174,14 @@ def test_a_late_rating_joins_two_sessions(spark, store):
     assert rows_of(job.result()) == [("u", 0, 3600, 2)]
 
 
-def test_plot_term_counts(store, data, run, stated):
+def test_plot_term_counts(streamed, stated):
     lemmas, films = dict(stated("load_lemmas")), stated("merge_catalog_feed")
     holders = Counter()
     for film in films:
         tokens = film[6].translate(dict.fromkeys(map(ord, punctuation))).lower().split(" ")
         holders.update({lemmas.get(token, token) for token in tokens if token})
     expected = [(term, df, log10(len(films) // df)) for term, df in holders.items()]
-    assert_same_rows(run(LivePlotTermCounts(store, data)), expected)
+    assert_same_rows(streamed[LivePlotTermCounts], expected)
 
 
 def test_vote_histograms_survive_stops_before_and_after_a_commit(
