@@ -6,6 +6,7 @@ whereas MLlib's ``ALS`` needs 32-bit ids and sends all ratings of an item to one
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -117,19 +118,10 @@ def factor_lists(
     def nearest_archetype(vectors: pa.Array) -> pa.Array:
         return pa.array((to_matrix(vectors, width) @ archetypes.T).argmax(axis=1))
 
-    def charts(_archetypes: DataFrame, depth: int) -> DataFrame:
-        def best_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                appeal = archetypes @ to_matrix(batch["vector"], width).T
-                kept = min(depth, batch.num_rows)
-                items = np.argpartition(-appeal, kept - 1, axis=1)[:, :kept].ravel()
-                owners = np.repeat(np.arange(len(archetypes)), kept)
-                columns = [owners, batch["item_id"].take(items), appeal[owners, items]]
-                yield pa.record_batch(columns, names=["archetype", "item_id", "appeal"])
-
-        best = factors.items.mapInArrow(
-            best_of_each, "archetype LONG, item_id STRING, appeal DOUBLE"
-        )
+    def charts(asked: DataFrame, depth: int) -> DataFrame:
+        numbers = np.array([int(row.archetype) for row in asked.take(n_archetypes)], dtype=np.int64)
+        kernel = partial(_best_items, numbers=numbers, tastes=archetypes[numbers], depth=depth)
+        best = factors.items.mapInArrow(kernel, "archetype LONG, item_id STRING, appeal DOUBLE")
         chart = top_n(best, ["archetype"], [F.desc("appeal"), "item_id"], depth, "place")
         return chart.selectExpr("string(archetype) AS archetype", "place", "item_id")
 
@@ -144,6 +136,19 @@ def factor_lists(
     return best.select("user_id", "rank", "item_id", "score")
 
 
+def _best_items(
+    batches: Iterator[pa.RecordBatch], numbers: np.ndarray, tastes: np.ndarray, depth: int
+) -> Iterator[pa.RecordBatch]:
+    """Per batch of item vectors, the ``depth`` that appeal most to each numbered archetype."""
+    for batch in batches:
+        appeal = tastes @ to_matrix(batch["vector"], tastes.shape[1]).T
+        kept = min(depth, batch.num_rows)
+        items = np.argpartition(-appeal, kept - 1, axis=1)[:, :kept].ravel()
+        owners = np.repeat(np.arange(len(tastes)), kept)
+        columns = [numbers[owners], batch["item_id"].take(items), appeal[owners, items]]
+        yield pa.record_batch(columns, names=["archetype", "item_id", "appeal"])
+
+
 def _least_squares(
     ratings: DataFrame,
     known: DataFrame,

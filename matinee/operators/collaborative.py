@@ -50,9 +50,9 @@ def unrated(candidates: DataFrame, ratings: DataFrame) -> DataFrame:
     return candidates.join(rated, ["target_id", "item_id"], "left_anti")
 
 
-def with_mean(rows: DataFrame, ratings: DataFrame, role: str) -> DataFrame:
-    """Add ``<role>_mean``, the mean rating of the user in ``<role>_id``."""
-    means = user_stats(ratings).selectExpr(f"user_id AS {role}_id", f"mean_rating AS {role}_mean")
+def with_mean(rows: DataFrame, stats: DataFrame, role: str) -> DataFrame:
+    """Add ``<role>_mean``, the mean rating in ``user_stats`` of the user in ``<role>_id``."""
+    means = stats.selectExpr(f"user_id AS {role}_id", f"mean_rating AS {role}_mean")
     return skew_join(rows, means, f"{role}_id")
 
 
@@ -98,7 +98,7 @@ def item_neighbors(
         .sortWithinPartitions("item_id", "panel", "peer_id")
         .mapInArrow(partial(_nearest_raters, k=k, similarity=similarity), _NEIGHBOR_SCHEMA)
     )
-    named = with_mean(unrated(panels.name_targets(contenders), own), own, "target")
+    named = with_mean(unrated(panels.name_targets(contenders), own), user_stats(own), "target")
     pair = ["item_id", "target_id"]
     return top_n(spread(named, *pair), pair, best_first("sim", "peer_id"), k, "neighbor_rank")
 

@@ -5,7 +5,6 @@ from random import Random
 
 import pytest
 
-from matinee.operators import sparse_search
 from matinee.operators.sparse_search import Effort, SparseSearch
 from matinee.plans import collaborative
 from matinee.plans.definitions import definition, with_definitions
@@ -62,9 +61,11 @@ def grouped(rows):
     return groups
 
 
-@pytest.mark.parametrize("tables", ["sf0.001", "messy"])
-def test_peers_are_near_and_the_lists_from_them_exact(spark, folder, tmp_path, monkeypatch):
-    monkeypatch.setattr(sparse_search, "LONG_VECTOR", 10)
+@pytest.mark.parametrize(("tables", "busy"), [("sf0.001", 1000), ("sf0.001", 10), ("messy", 10)])
+def test_peers_are_near_and_the_lists_from_them_exact(spark, folder, busy, tmp_path, monkeypatch):
+    monkeypatch.setattr("matinee.operators.sparse_search.LONG_VECTOR", busy)
+    monkeypatch.setattr("matinee.operators.peers.BUSY_PEER", busy)
+    monkeypatch.setattr("matinee.operators.peers.SPARE_PLACES", 0)
     lists = rows_of(collaborative.approx_collaborative_all_users(spark, folder, str(tmp_path)))
     peers = grouped(rows_of(TableStore(spark, str(tmp_path)).read("peers")))
     sims = true_scores(ALL_SIMILARITIES, folder)
