@@ -1,8 +1,7 @@
 """Intermediate tables, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
 A written table cuts the lineage and outlives any executor. It also has a known size, so Spark
-broadcasts it when it is small and shuffles it when it is not; no job needs a broadcast hint. The
-files are plain by default, which makes that size an honest measure of the memory a table needs.
+broadcasts it when it is small and shuffles it when it is not.
 """
 
 import atexit
@@ -12,6 +11,7 @@ from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from functools import partial
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee.session import concurrently
 from matinee.sources.filesystem import SharedPath
 
-COMPRESSION_SETTING = "spark.matinee.scratch.compression"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _PROCESS_ID = uuid4().hex
 _own_folders: dict[str, SharedPath] = {}
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _folders_in_scope: ContextVar[list[str] | None] = ContextVar("folders_in_scope", default=None)
 
 
@@ -34,13 +35,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and return them as a table that is cheap to read again.
 
-    The table lasts until the enclosing ``scratch_scope`` ends, or else until Python exits.
+    The table lasts until it is released, the enclosing ``scratch_scope`` ends or Python exits.
     """
     spark = rows.sparkSession
     path = _in_scope(f"{_tables_folder(spark)}/{uuid4().hex}")
-    compression = spark.conf.get(COMPRESSION_SETTING, "none")
-    rows.write.option("parquet.enable.dictionary", False).parquet(path, compression=compression)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_paths[table] = path
+    return table
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -49,6 +51,37 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return concurrently(tables[0].sparkSession, *steps) if tables else []
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again.
+
+    Any other DataFrame is left alone, so a loop may release its first state like the later ones.
+    """
+    for table in tables:
+        if path := _table_paths.pop(table, None):
+            SharedPath(table.sparkSession, path).remove()
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop, and release the ``table`` that held the last one."""
+    successor = materialize(rows)
+    release(table)
+    return successor
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in the block as soon as that action ends.
+
+    They otherwise stay until a garbage collection, and a job of many steps holds them all at once.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On exit, remove the intermediate tables that were made inside the block.

@@ -35,6 +35,9 @@ _ARROW_TYPES = {
     "DOUBLE": pa.float64(),
     "TIMESTAMP": pa.timestamp("us", "UTC"),
     "ARRAY<STRING>": pa.list_(pa.string()),
+    "ARRAY<BIGINT>": pa.list_(pa.int64()),
+    "ARRAY<FLOAT>": pa.list_(pa.float32()),
+    "ARRAY<DOUBLE>": pa.list_(pa.float64()),
 }
 
 RATINGS = "user_id STRING, item_id STRING, rating DOUBLE"
@@ -94,17 +97,17 @@ def physical_plan(rows: DataFrame) -> str:
 
 
 def data_folder(name: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(root) / name)
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view on each raw table of the folder."""
     connection = duckdb.connect(config={"memory_limit": "8GB"})
-    for name in SCHEMAS:
-        path = Path(folder) / f"{name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 
