@@ -27,6 +27,18 @@ def skew_join(
     return joined.drop(*theirs.values())
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like ``skew_join``, but null matches null, and the keys may be of any type.
+
+    A null-safe comparison also gives the join shuffles of its own.
+    """
+    theirs = {key: f"_lookup_{key}" for key in on}
+    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
+    return rows.join(lookup.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share rows among all tasks before a step that multiplies them.
 
