@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.llm.expressions import excerpts, let, running_totals, whole_text
-from matinee.llm.joins import lookup_join
+from matinee.operators.joins import lookup_join
 from matinee.operators.ranking import top_n
 from matinee.sources.scratch import materialize
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.joins import lookup_join
+from matinee.operators.joins import lookup_join
 from matinee.sources.scratch import materialize, supersede
 
 # Contraction ends once the graph has at most this many edges, which take 8 MB.

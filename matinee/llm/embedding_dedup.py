@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from matinee.llm.batches import offsets_of, portions
 from matinee.llm.components import components, spanning_stars
-from matinee.llm.joins import compare_in_tiles, lookup_join
 from matinee.llm.quantizer import SUBSPACE_WIDTH, ProductQuantizer
 from matinee.llm.vectors import is_finite, padded_matrix, sample_matrix
+from matinee.operators.joins import lookup_join
+from matinee.operators.tiles import compare_in_tiles
 from matinee.sources.scratch import materialize, short_lived_shuffles, supersede
 
 MIN_COSINE = 0.98

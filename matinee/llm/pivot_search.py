@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.vectors import from_matrix
-from matinee.llm.joins import compare_in_tiles
 from matinee.llm.vectors import is_finite, padded_matrix, sample_matrix, squared_norm
 from matinee.operators.ranking import top_n
+from matinee.operators.tiles import compare_in_tiles
 from matinee.sources.scratch import materialize, supersede
 
 PIVOTS = 32

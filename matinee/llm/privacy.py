@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.expressions import excerpts, let, matches, total, whole_text
-from matinee.llm.joins import lookup_join
+from matinee.operators.joins import lookup_join
 from matinee.sources.scratch import materialize, short_lived_shuffles
 
 TERM = r"[\p{L}\p{M}\p{N}]+"

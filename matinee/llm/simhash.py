@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from matinee.llm.batches import portion_bounds, ranges, utf8
 from matinee.llm.components import components, spanning_stars
 from matinee.llm.expressions import whole_text
-from matinee.llm.joins import compare_in_tiles, lookup_join
+from matinee.operators.joins import lookup_join
 from matinee.operators.ranking import top_n
+from matinee.operators.tiles import compare_in_tiles
 from matinee.sources.scratch import materialize, short_lived_shuffles
 
 SHINGLE_WORDS = 4

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from matinee.llm.components import components
 from matinee.llm.expressions import excerpts, matches, running_totals
-from matinee.llm.joins import compare_in_tiles, lookup_join
+from matinee.operators.joins import lookup_join
+from matinee.operators.tiles import compare_in_tiles
 from tests.llm.support import groups_of
 from tests.support import frame, physical_plan, rows_of, settings
 
