@@ -11,7 +11,8 @@ _PLAIN_DECIMAL = r"\A *[0-9]{1,9}(\.[0-9]+)? *\z"
 
 # A CSV field is wholly quoted, with inner quotes doubled, or holds neither quotes nor commas.
 # Possessive quantifiers keep the match linear and off the stack on very long lines.
-_CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_CSV_FIELD = rf'(?:"{_IN_QUOTES}"|[^",]*+)'
 
 
 def computed_once(value: Column) -> Column:
@@ -67,6 +68,16 @@ def csv_record(name: str, n_fields: int) -> Column:
     return F.when(well_formed, F.transform(fields, _unquote))
 
 
+def opens_quote(name: str) -> Column:
+    """Whether a line begins a CSV record and ends inside a quoted value."""
+    return F.col(name).contains('"') & F.col(name).rlike(rf'\A(?:{_CSV_FIELD},)*+"{_IN_QUOTES}\z')
+
+
+def closes_quote(name: str) -> Column:
+    """Whether a line that begins inside a quoted value brings its CSV record to an end."""
+    return F.col(name).rlike(rf'\A{_IN_QUOTES}"(?:,{_CSV_FIELD})*+\r?\z')
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

@@ -2,12 +2,13 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from matinee.operators.cleaning import CLEANERS
 from matinee.session import concurrently
 from matinee.sources.files import RawFiles
+from matinee.sources.scratch import materialize, release
 from matinee.sources.store import TableStore, Transaction
 
 
@@ -27,12 +28,16 @@ def prepare_inputs(files: RawFiles, output: str) -> DataFrame:
 def _prepare(changes: Transaction, files: RawFiles, name: str) -> DataFrame:
     cleaner = CLEANERS[name]
     raw = files.read(cleaner.raw_name)
-    clean, n_rejected, n_read = concurrently(
+    counts = Observation()
+    marked = raw.withColumn("_is_valid", cleaner.is_valid())
+    marked = materialize(marked.observe(counts, F.count("*"), F.count_if(~F.col("_is_valid"))))
+    n_read, n_rejected = counts.get.values()
+    clean, _ = concurrently(
         files.spark,
-        lambda: changes.replace(name, cleaner.load(raw)),
-        lambda: changes.replace(f"{name}_rejected", raw.where(~cleaner.is_valid())).count(),
-        raw.count,
+        lambda: changes.replace(name, cleaner.load(marked)),
+        lambda: changes.replace(f"{name}_rejected", marked.where("NOT _is_valid")[raw.columns]),
     )
+    release(marked)
     return clean.select(
         F.lit(cleaner.raw_name).alias("input_name"),
         F.lit(n_read).cast("long").alias("rows_read"),

@@ -3,21 +3,23 @@
 Each input is one file or a folder of files. Values are read as text, so leading zeros survive.
 """
 
+import csv
 from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.operators.ranking import rank_all
+from matinee.functions.fields import computed_once, csv_record, opens_quote
 from matinee.session import concurrently
+from matinee.sources.csv_records import number_lines, rejoin_records, split_lines, without_line_end
 from matinee.sources.filesystem import FileInfo, SharedPath
 from matinee.sources.tables import TEXT_COLUMNS
 
 DICTIONARY = "lemma_lines"
 FILE_NAMES = {**{name: f"{name}.csv" for name in TEXT_COLUMNS}, DICTIONARY: "lemma_lines.txt"}
-CSV_OPTIONS = {"header": "true", "escape": '"'}
+MALFORMED = "malformed_record"
 
 # Other header names under which public rating and film exports carry the same columns.
 HEADER_ALIASES = {
@@ -28,9 +30,6 @@ HEADER_ALIASES = {
     "year": "release_year",
 }
 
-# Files above this size are worth dividing among tasks.
-SPLIT_ABOVE_BYTES = 8 * 1024 * 1024
-
 
 class InputError(ValueError):
     """A job cannot start with what it was given, such as a missing file or column."""
@@ -67,40 +66,48 @@ class RawFiles:
         return {path: SharedPath(self.spark, path).files() for path in self.paths.values()}
 
 
-def read_csv_table(
-    spark: SparkSession,
-    path: str,
-    columns: tuple[str, ...],
-    split_above_bytes: int = SPLIT_ABOVE_BYTES,
-) -> DataFrame:
-    """The named columns of CSV files with headers and doubled inner quotes, in any column order.
+def read_csv_table(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
+    """The named columns of CSV files that share one header and double their inner quotes.
 
-    Spark can either divide a file among tasks or let quoted values span lines. Large files are
-    divided unless a scan finds a line that ends inside quotes. In a file with Windows line ends,
-    Spark reads those within a quoted value as plain line feeds.
+    Every record gives one row, and its values stay as they are, quoted line breaks included; an
+    empty one is null. A record that is not well-formed or has another number of fields than the
+    header has only nulls, and its text in the further column ``MALFORMED``.
     """
-    is_large = any(file.size > split_above_bytes for file in SharedPath(spark, path).files())
-    multi_line = not is_large or _has_line_ending_in_quotes(spark, path)
-    options = {**CSV_OPTIONS, "multiLine": multi_line, "enforceSchema": False}
-    raw = spark.read.options(**options).csv(path)
-    aliases = {alias: name for alias, name in HEADER_ALIASES.items() if name not in raw.columns}
-    raw = raw.withColumnsRenamed(aliases)
-    missing = [name for name in columns if name not in raw.columns]
+    lines = split_lines(spark, path, line_end="\n")
+    record = without_line_end(F.col("line"))
+    header = "".join(lines.where("block = 0").select(record).first() or "")
+    names = next(csv.reader(header.splitlines()), [])
+    aliases = {alias: name for alias, name in HEADER_ALIASES.items() if name not in names}
+    names = [aliases.get(name, name) for name in names]
+    missing = [name for name in columns if name not in names]
     if missing:
         raise InputError(f"{path} lacks the column {', '.join(missing)}")
-    return raw.select(*columns)
+
+    survey = _survey(lines.withColumn("is_header", record == header))
+    if survey.other_header:
+        raise InputError(f"{survey.other_header} has another header than the other files")
+    n_headers = survey.n_headers
+    if survey.has_open_quote:
+        lines = rejoin_records(lines, len(names))
+        n_headers = lines.where(record == header).count()
+    records = lines.select(record.alias("record")).where(F.col("record") != header)
+    if n_headers > survey.n_files:
+        # Rows that merely repeat the header were dropped with the headers, and are put back.
+        records = records.union(spark.range(n_headers - survey.n_files).select(F.lit(header)))
+
+    quoted = F.col("record").contains('"')
+    fields = F.when(quoted, csv_record("record", len(names))).otherwise(F.split("record", ","))
+    is_whole = F.array_size("fields").eqNullSafe(len(names))
+    values = (F.when(is_whole, F.get("fields", names.index(name))) for name in columns)
+    return records.withColumn("fields", computed_once(fields)).select(
+        *(F.nullif(value, F.lit("")).alias(name) for name, value in zip(columns, values)),
+        F.when(~is_whole, F.col("record")).alias(MALFORMED),
+    )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no, line_text`` of a text file, or of a folder's files in the order of their names."""
-    lines = spark.read.text(path).select(
-        F.col("value").alias("line_text"),
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("place_in_block"),
-    )
-    numbered = rank_all(lines, [], ["file_name", "file_block_start", "place_in_block"], "line_no")
-    return numbered.select("line_no", "line_text")
+    return number_lines(split_lines(spark, path)).selectExpr("line_no", "line AS line_text")
 
 
 def read_word_list(spark: SparkSession, path: str, column: str) -> DataFrame:
@@ -121,6 +128,18 @@ def english_stop_words(spark: SparkSession) -> DataFrame:
     return word_list(spark, StopWordsRemover.loadDefaultStopWords("english"), "word")
 
 
-def _has_line_ending_in_quotes(spark: SparkSession, path: str) -> bool:
-    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
+def _survey(lines: DataFrame) -> Row:
+    """In one pass: a file without the header, the lines equal to it, and if a quote stays open."""
+    in_first_block = F.when(F.col("block") == 0, F.col("place_in_block"))
+    first_header = F.min(F.when(F.col("is_header"), in_first_block))
+    files = lines.groupBy("file").agg(
+        first_header.eqNullSafe(F.min(in_first_block)).alias("has_header"),
+        F.count_if("is_header").alias("n_headers"),
+        F.bool_or(opens_quote("line")).alias("has_open_quote"),
+    )
+    return files.agg(
+        F.min(F.when(~F.col("has_header"), F.col("file"))).alias("other_header"),
+        F.count("*").alias("n_files"),
+        F.sum("n_headers").alias("n_headers"),
+        F.bool_or("has_open_quote").alias("has_open_quote"),
+    ).first()

@@ -21,35 +21,51 @@ from tests.support import (
 )
 
 ONE_LINE_VALUES = ["007", ' x "y", z ', '"', '""', "back\\", 'a\\"b', "#1", "\tü🎬 ", " ", "a", None]
-VALUES = [*ONE_LINE_VALUES, "two\nlines", "cr\rlf\r\nend\n", "\n\n"]
+VALUES = [*ONE_LINE_VALUES, "two\nlines", "cr\rlf\r\nend\n", "\n\n", ',\n","\n,', "x\na,b\ny"]
 
 
 @pytest.mark.parametrize("values", [ONE_LINE_VALUES, VALUES], ids=["one_line", "line_breaks"])
-@pytest.mark.parametrize("split_above_bytes", [0, 10**6], ids=["large", "small"])
+@pytest.mark.parametrize("split_bytes", ["200", "1m"])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
-def test_csv_values_are_kept_except_that_the_files_line_end_reads_as_lf(
-    spark, tmp_path, values, split_above_bytes, line_end
+def test_csv_values_are_kept_wherever_the_file_is_split(
+    spark, tmp_path, values, split_bytes, line_end
 ):
-    rows = [(first, second) for first in values for second in values]
-    with open(tmp_path / "in.csv", "w", newline="", encoding="utf-8") as file:
+    rows = [(first, second) for first in values for second in values] + [("a", "b")]
+    with open(tmp_path / "in.csv", "w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file, lineterminator=line_end).writerows([("a", "b"), *rows])
-    table = read_csv_table(spark, str(tmp_path / "in.csv"), ("a", "b"), split_above_bytes)
-    expected = [[value and value.replace(line_end, "\n") for value in row] for row in rows]
-    assert_same_rows(rows_of(table), expected)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        table = read_csv_table(spark, str(tmp_path / "in.csv"), ("a", "b"))
+        assert_same_rows(rows_of(table), [(*row, None) for row in rows])
 
 
 def test_exported_csv_reads_back_the_same(spark, tmp_path):
     rows = [(first, second) for first in VALUES for second in VALUES]
     export(frame(spark, rows, "a STRING, b STRING"), str(tmp_path / "out"), "csv")
-    assert_same_rows(rows_of(read_csv_table(spark, str(tmp_path / "out"), ("a", "b"))), rows)
+    table = read_csv_table(spark, str(tmp_path / "out"), ("a", "b"))
+    assert_same_rows(rows_of(table, "a", "b"), rows)
 
 
-def test_a_large_csv_file_is_divided_among_tasks(spark, tmp_path):
-    (tmp_path / "in.csv").write_text("a,b\n" + '1,"x, y"\n' * 1000)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        table = read_csv_table(spark, str(tmp_path / "in.csv"), ("a", "b"), split_above_bytes=2000)
-        tasks = rows_of(table.selectExpr("spark_partition_id()"))
-    assert len(tasks) == 1000 and len(set(tasks)) > 3
+def test_a_broken_line_costs_one_row_and_the_file_is_still_divided(spark, tmp_path):
+    broken = ['1,"7', '1,7",4.0,"17', '2,"8', '3,7"', "too,many,fields", "few", "", '"a"b,c']
+    sound = '1,"x, y"\n' * 100 + '2,"two\r\nlines"\n'
+    (tmp_path / "in.csv").write_text("a,b\n" + "".join(f"{line}\n{sound}" for line in broken))
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "2000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, small_tasks):
+        table = read_csv_table(spark, str(tmp_path / "in.csv"), ("a", "b"))
+        rows = rows_of(table.selectExpr("*", "spark_partition_id()"))
+    expected = ([("1", "x, y", None)] * 100 + [("2", "two\r\nlines", None)]) * len(broken)
+    assert_same_rows([row[:3] for row in rows], expected + [(None, None, line) for line in broken])
+    assert len({task for a, *_, task in rows if a == "1"}) > 3
+
+
+def test_a_file_with_another_header_is_named(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("a,b\n1,2\n3,4\n")
+    (tmp_path / "2.csv").write_text("b,a\na,b\n")
+    with pytest.raises(InputError, match="2.csv has another header"):
+        read_csv_table(spark, str(tmp_path), ("a", "b"))
 
 
 def test_lines_keep_their_order_across_splits_and_files(spark, tmp_path):
@@ -78,6 +94,9 @@ def test_a_missing_column_stops_the_job_before_it_writes(spark, tmp_path, text):
 def test_preparation_accounts_for_every_row(spark, tmp_path, messy_folder):
     tables = messy_tables()
     files = RawFiles(spark, write_files(tmp_path / "in", tables))
+    ratings = tmp_path / "in" / "ratings.csv"
+    ratings.write_bytes(ratings.read_bytes().replace(b"\n", b'\n1,"7\n', 1))
+    tables["ratings"].append("the cut-off line")
     counts = {name: rest for name, *rest in rows_of(prepare_inputs(files, str(tmp_path / "out")))}
     store = TableStore(spark, str(tmp_path / "out"))
     for name, cleaner in CLEANERS.items():
@@ -86,4 +105,5 @@ def test_preparation_accounts_for_every_row(spark, tmp_path, messy_folder):
         assert rejected == store.read(f"{name}_rejected").count() > 0
         assert written == store.read(name).count()
         assert_matches_sql(store.read(name), definition(f"load_{name}"), messy_folder)
-    assert ("2", "30", "4,5", "9999999999") in rows_of(store.read("ratings_rejected"))
+    set_aside = rows_of(store.read("ratings_rejected"))
+    assert {("2", "30", "4,5", "9999999999", None), (*[None] * 4, '1,"7')} <= set(set_aside)
