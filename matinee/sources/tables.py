@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.functions.scores import STARS
-from matinee.sources.filesystem import SharedPath
 
 VOTE_COUNTS = tuple(f"votes_{stars}" for stars in reversed(STARS))
 
@@ -32,26 +31,7 @@ SCHEMAS = {
     "target_users": "target_id STRING",
 }
 
-# The inputs that are costly to clean, and the columns by which cleaning groups them.
-_CLEANING_KEYS = {"ratings": ("user_id", "movie_id"), "film_catalog": ("imdb_title_id",)}
-_SMALL_INPUT_BYTES = 16 * 1024 * 1024
-_SMALLEST_TASK_BYTES = 256 * 1024
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The raw input ``name`` from ``<folder>/<name>.parquet``."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-
-
-def read_for_cleaning(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Like ``read_table``, but a small input is shuffled first, so that all cores clean it.
-
-    A large input has enough splits of its own, and is better reduced before it is shuffled.
-    """
-    rows = read_table(spark, folder, name)
-    if name not in _CLEANING_KEYS:
-        return rows
-    size = SharedPath(spark, f"{folder}/{name}.parquet").size()
-    tasks = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_TASK_BYTES)
-    is_small = tasks > 1 and size < _SMALL_INPUT_BYTES
-    return rows.repartition(tasks, *_CLEANING_KEYS[name]) if is_small else rows
