@@ -4,27 +4,38 @@ Every write goes to a new folder, and a small numbered manifest then names the f
 each table. A job that stops before its manifest exists has changed nothing for readers. An upsert
 writes only the changed rows, as a layer that hides the earlier rows with the same key.
 
-A store has one writer at a time. Nothing in it is ever deleted or overwritten; folders that the
-latest manifest no longer names are left to the owner's retention policy.
+The files of a keyed table are sorted by a hash bucket of its leading key. A lookup of a few keys
+pushes their buckets down to Parquet, which then skips all other row groups and pages.
+
+A store has one writer at a time. That writer removes the layers and manifests which it wrote itself
+once they are ``KEPT_VERSIONS`` commits out of date, and never touches those of an earlier run.
 """
 
 from __future__ import annotations
 
 import json
+from collections import deque
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from itertools import pairwise
 from threading import Lock
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import skew_join
 from matinee.sources.filesystem import SharedPath
 
 MAX_LAYERS = 12
+KEPT_VERSIONS = 16
+
+_BUCKETS = 65_536
+_PAGE_ROWS = 1024
+# A lookup asks for at most this many ranges of buckets, and so may read some that it does not need.
+_MAX_RANGES = 32
 
 
 @dataclass(frozen=True)
@@ -44,6 +55,8 @@ class TableStore:
         self.notes: dict[str, Any] = {}
         self._tables: dict[str, _Table] = {}
         self._commit_lock = Lock()
+        self._own_versions: deque[int] = deque()
+        self._own_layers: dict[str, int] = {}
         self._load_latest()
 
     def __contains__(self, name: str) -> bool:
@@ -55,7 +68,7 @@ class TableStore:
         """The table as committed. One not yet written has no rows and ``or_empty``'s columns.
 
         ``matching`` has some of the key columns, and keeps only the rows that agree with one of its
-        own. They are picked out before the layers are merged, so the rest is scanned but no more.
+        own. If the leading key is among them, only the buckets that it touches are read.
         """
         if name in self:
             return self._current_rows(self._tables[name], matching)
@@ -74,20 +87,25 @@ class TableStore:
         yield changes
         self._commit(changes)
 
-    def publish(self, name: str, rows: DataFrame, **notes: Any) -> DataFrame:
+    def publish(
+        self, name: str, rows: DataFrame, key: Sequence[str] = (), **notes: Any
+    ) -> DataFrame:
         """Replace one table, and return it as read back."""
         with self.transaction(**notes) as changes:
-            changes.replace(name, rows)
+            changes.replace(name, rows, key)
         return self.read(name)
 
     def _manifest(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.folder}/_versions/{version:010d}.json")
 
-    def _load_latest(self) -> None:
+    def _latest_version(self) -> int:
         versions = SharedPath(self.spark, f"{self.folder}/_versions")
         manifests = versions.files() if versions.exists() else []
-        if manifests:
-            self.version = int(manifests[-1].name.removesuffix(".json"))
+        return int(manifests[-1].name.removesuffix(".json")) if manifests else 0
+
+    def _load_latest(self) -> None:
+        self.version = self._latest_version()
+        if self.version:
             manifest = json.loads(self._manifest(self.version).read_text())
             self.notes = manifest["notes"]
             self._tables = {name: _Table(**table) for name, table in manifest["tables"].items()}
@@ -99,15 +117,36 @@ class TableStore:
             tables = kept | changes.tables
             listed = {name: asdict(table) for name, table in tables.items()}
             manifest = json.dumps({"notes": notes, "tables": listed}, indent=1, sort_keys=True)
+            if self._latest_version() != self.version:
+                raise FileExistsError(f"{self.folder} was changed by another writer")
             self._manifest(self.version + 1).create_text(manifest)
             self.version, self.notes, self._tables = self.version + 1, notes, tables
+            self._retire(changes.written)
+
+    def _retire(self, written: Sequence[str]) -> None:
+        """Note the last version to use each own layer, and remove what has long been unused."""
+        in_use = {layer for table in self._tables.values() for layer in table.layers}
+        self._own_layers |= dict.fromkeys(
+            [*written, *in_use & self._own_layers.keys()], self.version
+        )
+        self._own_versions.append(self.version)
+        if len(self._own_versions) > KEPT_VERSIONS:
+            outdated = self._own_versions.popleft()
+            self._manifest(outdated).remove()
+            for layer in [layer for layer, last in self._own_layers.items() if last <= outdated]:
+                SharedPath(self.spark, f"{self.folder}/{layer}").remove()
+                del self._own_layers[layer]
 
     def _unhidden(self, table: _Table, matching: DataFrame | None = None) -> DataFrame:
         """The rows and withdrawals for whose key no later layer has anything."""
+        touched = F.lit(True)
+        if matching is not None and table.key and table.key[0] in matching.columns:
+            touched = F.isnull("_bucket") | _in_buckets_of(matching, table.key[0])
 
         def scan(layers: Sequence[str]) -> DataFrame:
-            reader = self.spark.read.schema(f"{table.schema}, _layer INT, _withdrawn BOOLEAN")
-            rows = reader.parquet(*(f"{self.folder}/{layer}" for layer in layers))
+            schema = f"{table.schema}, _layer INT, _withdrawn BOOLEAN, _bucket INT"
+            paths = (f"{self.folder}/{layer}" for layer in layers)
+            rows = self.spark.read.schema(schema).parquet(*paths).where(touched).drop("_bucket")
             if matching is None:
                 return rows
             return skew_join(rows, matching, matching.columns, "left_semi")
@@ -134,9 +173,10 @@ class Transaction:
         self.notes = notes
         self.tables: dict[str, _Table] = {}
         self.forgotten: set[str] = set()
+        self.written: list[str] = []
 
     def forget(self, *names: str) -> None:
-        """Take tables off the manifest. Their files stay."""
+        """Take tables off the manifest."""
         self.forgotten.update(names)
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
@@ -145,9 +185,9 @@ class Transaction:
             return self.store._current_rows(self.tables[name], matching)
         return self.store.read(name, matching)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write the table anew, and return it as read back."""
-        self.tables[name] = _Table(_ddl(rows), [self._write(name, rows)])
+    def replace(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """Write the table anew, laid out for lookups by any ``key``, and return it as read back."""
+        self.tables[name] = _Table(_ddl(rows), [self._write(name, rows, key)], list(key))
         return self.read(name)
 
     def upsert(
@@ -164,7 +204,7 @@ class Transaction:
         if withdraw is not None and layers:
             gone = withdraw.select(*key, F.lit(True).alias("_withdrawn"))
             marked = rows.unionByName(gone, allowMissingColumns=True)
-        layer = self._write(name, marked.withColumn("_layer", F.lit(len(layers))))
+        layer = self._write(name, marked.withColumn("_layer", F.lit(len(layers))), key)
         self.tables[name] = _Table(_ddl(rows), [*layers, layer], list(key))
         if len(layers) >= MAX_LAYERS:
             self._compact(name)
@@ -179,17 +219,35 @@ class Transaction:
             for layer in table.layers
         )
         if sum(upper_sizes) >= first_size:
-            self.replace(name, self.read(name))
+            self.replace(name, self.read(name), table.key)
         else:
             merged = self.store._unhidden(_Table(table.schema, upper, table.key))
-            layer = self._write(name, merged.withColumn("_layer", F.lit(1)))
+            layer = self._write(name, merged.withColumn("_layer", F.lit(1)), table.key)
             self.tables[name] = _Table(table.schema, [first, layer], table.key)
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame, key: Sequence[str]) -> str:
         layer = f"{name}/{self.store.version + 1:010d}-{uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.store.folder}/{layer}")
+        writer = rows.write
+        if key:
+            laid_out = rows.withColumn("_bucket", _bucket(key[0])).sortWithinPartitions("_bucket")
+            writer = laid_out.write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        writer.parquet(f"{self.store.folder}/{layer}")
+        self.written.append(layer)
         return layer
 
 
+def _bucket(column: str) -> Column:
+    return F.pmod(F.hash(F.col(column).cast("string")), F.lit(_BUCKETS))
+
+
+def _in_buckets_of(keys: DataFrame, column: str) -> Column:
+    """A few ranges that cover the buckets of all the keys, leaving out the widest gaps."""
+    buckets = sorted(bucket for (bucket,) in keys.select(_bucket(column)).distinct().collect())
+    gaps = sorted(sorted(pairwise(buckets), key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1])
+    ends = [*buckets[:1], *(end for gap in gaps for end in gap), *buckets[-1:]]
+    ranges = (f"_bucket >= {low} AND _bucket <= {high}" for low, high in zip(ends[::2], ends[1::2]))
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {dtype}" for name, dtype in rows.dtypes)

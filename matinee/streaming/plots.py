@@ -28,7 +28,7 @@ class LivePlotTermCounts(IncrementalJob):
         self._lemmas = data.lemmas
         start_catalog(store, data.catalog)
         if _TERMS not in store:
-            store.publish(_TERMS, _add_up(self._holders(store.read(CATALOG), 1)))
+            store.publish(_TERMS, _add_up(self._holders(store.read(CATALOG), 1)), ["term"])
 
     def update(self, changes: Transaction, batch: DataFrame) -> None:
         films = upsert_catalog(changes, batch)

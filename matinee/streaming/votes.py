@@ -27,7 +27,8 @@ class LiveVoteHistograms(IncrementalJob):
         super().__init__(store)
         self._data = data
         if _HISTOGRAMS not in store:
-            store.publish(_HISTOGRAMS, data.votes.join(data.catalog, "catalog_id", "left_semi"))
+            public = data.votes.join(data.catalog, "catalog_id", "left_semi")
+            store.publish(_HISTOGRAMS, public, ["catalog_id"])
 
     def update(self, changes: Transaction, batch: DataFrame) -> None:
         users, current = upsert_user_ratings(changes, batch)

@@ -2,8 +2,10 @@
 
 import csv
 import io
+import json
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from itertools import product
@@ -96,6 +98,31 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def work_done(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """After the block: the rows that its tasks 'read' and 'shuffled', from an event log."""
+    context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    folder.mkdir()
+    plain = context.conf().clone()
+    plain.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield work
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    with open(folder / "events", encoding="utf-8") as events:
+        for task in filter(None, (json.loads(event).get("Task Metrics") for event in events)):
+            work["read"] += task["Input Metrics"]["Records Read"]
+            work["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 def data_folder(name: str) -> str:
     if not (root := os.environ.get("TEST_DATA_DIR")):
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)

@@ -7,7 +7,13 @@ from urllib.parse import urlparse
 import pytest
 
 from matinee.sources import store as store_module
-from matinee.sources.scratch import materialize, materialize_all, new_folder, scratch_scope
+from matinee.sources.scratch import (
+    materialize,
+    materialize_all,
+    new_folder,
+    scratch_scope,
+    supersede,
+)
 from matinee.sources.store import TableStore
 from tests.support import frame, rows_of
 
@@ -55,6 +61,40 @@ def test_layers_are_merged_without_rewriting_a_large_table(spark, tmp_path, monk
     assert (first_layer in store.paths("table")) == (n_rows > 4)
 
 
+def test_a_lookup_finds_all_its_keys_however_many_buckets_they_touch(spark, tmp_path):
+    store, rows = TableStore(spark, str(tmp_path)), [(str(key), key) for key in range(20_000)]
+    store.publish("table", frame(spark, rows, SCHEMA), ["key"])
+    for wanted in ([], rows[:1], rows[::7]):
+        found = store.read("table", matching=frame(spark, wanted, SCHEMA).select("key"))
+        assert sorted(rows_of(found)) == sorted(wanted)
+
+
+def test_a_writer_retires_only_its_own_outdated_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "KEPT_VERSIONS", 2)
+    TableStore(spark, str(tmp_path)).publish("table", frame(spark, [("earlier run", 0)], SCHEMA))
+    (tmp_path / "table" / "notes.txt").write_text("somebody else's")
+    earlier, stale = set(tmp_path.rglob("*")), TableStore(spark, str(tmp_path))
+
+    store = TableStore(spark, str(tmp_path))
+    store.publish("lasting", frame(spark, [("kept", 1)], SCHEMA))
+    for value in range(5):
+        store.publish("table", frame(spark, [("a", value)], SCHEMA))
+    assert earlier <= set(tmp_path.rglob("*"))
+    assert len(list(tmp_path.glob("table/0*"))) == len(list(tmp_path.glob("_versions/0*"))) == 3
+    assert rows_of(store.read("lasting").union(store.read("table"))) == [("a", 4), ("kept", 1)]
+    with pytest.raises(FileExistsError):
+        stale.publish("table", frame(spark, [], SCHEMA))
+
+
+def test_only_intermediate_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    made = supersede(given, given.where("id > 0"))
+    file = Path(urlparse(made.inputFiles()[0]).path)
+    assert supersede(made, made.where("id > 1")).count() == 1
+    assert given.count() == 3 and not file.exists()
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
     first.publish("table", frame(spark, [("a", 1)], SCHEMA))

@@ -25,7 +25,7 @@ from matinee.streaming.plots import LivePlotTermCounts
 from matinee.streaming.users import LiveSeeds, LiveSimilarities, LiveTopRatedLists, LiveUserStats
 from matinee.streaming.votes import LiveVoteHistograms
 from tests.messy import messy_tables
-from tests.support import arrow_table, assert_same_rows, frame, rows_of, sql_rows
+from tests.support import arrow_table, assert_same_rows, frame, rows_of, sql_rows, work_done
 
 ALL_ITEMS = 1000
 
@@ -112,6 +112,21 @@ def test_user_stats(streamed, stated):
     assert_same_rows(streamed[LiveUserStats], expected)
 
 
+def test_a_one_row_batch_reads_a_small_part_of_the_state(spark, store, tmp_path):
+    history = spark.range(300_000).selectExpr(
+        "string(id div 10) AS user_id",
+        "string(id % 10) AS movie_id",
+        "'4' AS rating",
+        "'1' AS rated_at",
+    )
+    job = LiveUserStats(store)
+    job.apply(history, 0)
+    with work_done(spark, tmp_path / "events") as work:
+        job.apply(frame(spark, [("77", "new", "4", "2")], SCHEMAS["ratings"]), 1)
+    assert 0 < work["read"] < 15_000
+    assert rows_of(job.result().where("n_ratings <> 10"), "user_id", "n_ratings") == [("77", 11)]
+
+
 def test_seeds(streamed, stated):
     assert_same_rows(streamed[LiveSeeds], [row[:4] for row in stated("user_seeds")])
 
@@ -239,6 +254,20 @@ def test_the_feed_may_come_in_parts_and_twice(spark, messy_folder, store, data,
     assert_same_rows(rows_of(again), stated("merge_catalog_feed"))
 
 
+def test_the_quarantine_holds_each_unusable_line_once_with_its_reason(
+    spark, messy_folder, store, stated
+):
+    sent = {update_id: line for update_id, _, line in messy_tables()["catalog_feed"]}
+    unusable = [
+        (i, status, sent[i]) for i, status, *_ in stated("parse_catalog_feed") if status != "ok"
+    ]
+    for _ in range(2):
+        updates.parse_catalog_feed(spark, messy_folder, store.folder)
+    quarantine = TableStore(spark, store.folder).read(merging.FEED_QUARANTINE)
+    assert_same_rows(rows_of(quarantine, "update_id", "status", "csv_line"), unusable)
+    assert {row[1] for row in unusable} == {"malformed", "header", "incomplete", "short_plot"}
+
+
 def test_a_refresh_rewrites_only_affected_users_and_only_once(spark, messy_folder, store, stated):
     updates.refresh_recommendations(spark, messy_folder, store.folder)
     refreshed = TableStore(spark, store.folder)
