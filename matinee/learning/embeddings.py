@@ -8,18 +8,16 @@ subspace iteration finds with nothing but joins and sums (Halko, Martinsson and
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from matinee.functions.scores import best_first
-from matinee.functions.vectors import dot, from_matrix, to_matrix
+from matinee.functions.vectors import dot
 from matinee.learning.matrices import gram_matrix, map_vectors, multiply, starting_vectors
-from matinee.operators.joins import spread
-from matinee.operators.ranking import rank_all, top_n
-from matinee.sources.scratch import materialize
+from matinee.operators.dense_search import DenseSearch
+from matinee.operators.ranking import top_n
+from matinee.sources.scratch import materialize, supersede
 
-_CODE_BITS = 48
+# Plot vectors are rounded, so that equal plots get equal ones however their sums were ordered.
+_DECIMALS = 10
 _NEGLIGIBLE_VARIANCE = 1e-12
 
 
@@ -33,65 +31,32 @@ class Embedding(NamedTuple):
 
 def fit_embedding(matrix: DataFrame, width: int = 32, iterations: int = 5) -> Embedding:
     """Learn the vectors from a ``plot_matrix``."""
-    words = starting_vectors(matrix, "term", width)
+    words = stored = starting_vectors(matrix, "term", width)
     for _ in range(iterations):
         plots = multiply(matrix, words, "catalog_id", width)
-        words = _orthonormal(materialize(multiply(matrix, plots, "term", width)), width)
+        stored = supersede(stored, multiply(matrix, plots, "term", width))
+        words = _orthonormal(stored, width)
 
     plots = multiply(matrix, words, "catalog_id", width)
     plots = plots.where(dot("vector", "vector", range(width)) > 0)
-    unit = map_vectors(plots, width, lambda rows: rows / np.linalg.norm(rows, axis=1)[:, None])
-    return Embedding(words, materialize(unit), width)
+    return Embedding(words, materialize(map_vectors(plots, width, _unit_rows)), width)
 
 
-def nearest_plots(
-    embedding: Embedding, n: int = 3, n_orders: int = 8, block_size: int = 256, seed: int = 1
-) -> DataFrame:
-    """About the ``n`` closest films to each embedded film, with their cosine as ``score``.
+def nearest_plots(embedding: Embedding, n: int = 3) -> DataFrame:
+    """The ``n`` closest films to each film, exactly, with their cosine as ``score``.
 
-    Films are sorted by the sides of random hyperplanes on which they lie, which brings close
-    vectors together, and are compared within consecutive blocks (Charikar, 2002). Several such
-    orders make up for unlucky cuts. A block has a fixed size, even where very many plots are the
-    same.
+    A film that shares no term with any other has no vector. It gets no rows, and is in no list.
     """
-    width = embedding.width
-    planes = np.random.default_rng(seed).normal(size=(width, n_orders * _CODE_BITS))
-
-    @F.arrow_udf("array<long>")
-    def codes(vectors: pa.Array) -> pa.Array:
-        sides = (to_matrix(vectors, width) @ planes > 0).reshape(-1, n_orders, _CODE_BITS)
-        return from_matrix(sides @ (1 << np.arange(_CODE_BITS)))
-
-    def closest_in_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by("catalog_id")
-        vectors = to_matrix(block["vector"].combine_chunks(), width)
-        cosines = vectors @ vectors.T
-        np.fill_diagonal(cosines, -np.inf)
-        kept = min(n, len(vectors) - 1)
-        others = np.argsort(-cosines, axis=1, kind="stable")[:, :kept].ravel()
-        seeds = np.repeat(np.arange(len(vectors)), kept)
-        ids = block["catalog_id"]
-        columns = [ids.take(seeds), ids.take(others), cosines[seeds, others]]
-        return pa.table(columns, names=["seed_id", "catalog_id", "score"])
-
-    coded = materialize(embedding.plots.select("catalog_id", codes("vector").alias("codes")))
-    placed = rank_all(
-        coded.select("catalog_id", F.posexplode("codes").alias("ordering", "code")),
-        ["ordering"],
-        ["code", "catalog_id"],
-    )
-    # Every other order is cut half a block later, so that no film is alone at the end of them all.
-    block = F.expr(f"(rank - 1 + ordering % 2 * {block_size // 2}) div {block_size}")
-    blocks = placed.withColumn("block", block).join(embedding.plots, "catalog_id")
-    pairs = (
-        spread(blocks, "ordering", "block")
-        .groupBy("ordering", "block")
-        .applyInArrow(closest_in_block, "seed_id STRING, catalog_id STRING, score DOUBLE")
-        .groupBy("seed_id", "catalog_id")
-        .agg(F.max("score").alias("score"))
-    )
-    best = top_n(pairs, ["seed_id"], best_first("score", "catalog_id"), n)
-    return best.select("seed_id", "rank", "catalog_id", "score")
+    plots = embedding.plots
+    # Equal vectors tie, so only the first few of them by id can be in a list.
+    members = materialize(top_n(plots, ["vector"], ["catalog_id"], n + 1).drop("rank"))
+    itself = plots.selectExpr("catalog_id AS seed_id", "catalog_id")
+    best = DenseSearch(members, embedding.width).best(plots, itself, n)
+    return best.toDF("seed_id", "rank", "catalog_id", "score")
+
+
+def _unit_rows(rows: np.ndarray) -> np.ndarray:
+    return np.round(rows / np.linalg.norm(rows, axis=1, keepdims=True), _DECIMALS)
 
 
 def _orthonormal(vectors: DataFrame, width: int) -> DataFrame:

@@ -5,8 +5,7 @@ batches. Ids stay text, and a blockbuster's equations are pre-aggregated whereve
 whereas MLlib's ``ALS`` needs 32-bit ids and sends all ratings of an item to one task.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,16 +15,11 @@ from pyspark.sql import functions as F
 
 from matinee.functions.vectors import dot, from_matrix, sums, to_matrix
 from matinee.learning.biases import global_mean
-from matinee.learning.matrices import gram_matrix, starting_vectors
+from matinee.learning.matrices import alternate, gram_matrix, starting_vectors
+from matinee.operators.dense_search import DenseSearch
 from matinee.operators.joins import skew_join
-from matinee.operators.ranking import top_n
-from matinee.operators.serving import first_unseen
 from matinee.sources.scratch import materialize
 
-N_ARCHETYPES = 512
-
-_RESCORED_PER_PLACE = 3
-
 
 class Factors(NamedTuple):
     """A ``vector`` of ``width`` numbers for every user and item that had a training rating."""
@@ -68,9 +62,11 @@ def fit_rating_model(
     ridge = np.diag([bias_penalty, *[penalty] * rank])
     items = starting_vectors(ratings, "item_id", rank)
     items = items.withColumn("vector", F.array_prepend("vector", 0.0))
-    for _ in range(iterations):
-        users = _least_squares(ratings, items, "user_id", inputs, label, ridge)
-        items = _least_squares(ratings, users, "item_id", inputs, label, ridge)
+
+    def fit(key: str, known: DataFrame) -> DataFrame:
+        return _least_squares(ratings, known, key, inputs, label, ridge)
+
+    users, items = alternate(fit, items, ["user_id", "item_id"] * iterations)
     return RatingModel(Factors(users, items, rank + 1), mean)
 
 
@@ -94,59 +90,15 @@ def fit_interest_model(
         return _least_squares(ratings, known, key, inputs, label, shared)
 
     items = materialize(starting_vectors(ratings, "item_id", rank, low=0.0))
-    for _ in range(iterations):
-        users = fit("user_id", items)
-        items = fit("item_id", users)
+    users, items = alternate(fit, items, ["user_id", "item_id"] * iterations)
     return Factors(users, items, rank)
 
 
-def factor_lists(
-    factors: Factors, ratings: DataFrame, n: int = 3, n_archetypes: int = N_ARCHETYPES
-) -> DataFrame:
-    """Each user's ``n`` unrated items with a high model score, without scoring users times items.
-
-    A fixed number of users serve as *archetypes*, and all items are ranked for these. Every user
-    takes a few unrated items from the chart of the archetype nearest in direction, and keeps those
-    that score best with their own vector.
-    """
-    width = factors.width
-    drawn = factors.users.orderBy(F.xxhash64("user_id")).take(n_archetypes)
-    archetypes = np.array([row.vector for row in drawn]).reshape(-1, width)
-    archetypes /= np.linalg.norm(archetypes, axis=1, keepdims=True).clip(np.finfo(float).tiny)
-
-    @F.arrow_udf("long")
-    def nearest_archetype(vectors: pa.Array) -> pa.Array:
-        return pa.array((to_matrix(vectors, width) @ archetypes.T).argmax(axis=1))
-
-    def charts(asked: DataFrame, depth: int) -> DataFrame:
-        numbers = np.array([int(row.archetype) for row in asked.take(n_archetypes)], dtype=np.int64)
-        kernel = partial(_best_items, numbers=numbers, tastes=archetypes[numbers], depth=depth)
-        best = factors.items.mapInArrow(kernel, "archetype LONG, item_id STRING, appeal DOUBLE")
-        chart = top_n(best, ["archetype"], [F.desc("appeal"), "item_id"], depth, "place")
-        return chart.selectExpr("string(archetype) AS archetype", "place", "item_id")
-
-    archetype = nearest_archetype("vector").cast("string").alias("archetype")
-    requests = materialize(factors.users.select("user_id", archetype))
-    offers = first_unseen(
-        requests, "archetype", charts, ratings, n * _RESCORED_PER_PLACE, entry="item_id"
-    )
-    score = dot("user_vector", "item_vector", range(width))
-    scored = factors.beside(offers).withColumn("score", score)
-    best = top_n(scored, ["user_id"], [F.desc("score"), "item_id"], n)
-    return best.select("user_id", "rank", "item_id", "score")
-
-
-def _best_items(
-    batches: Iterator[pa.RecordBatch], numbers: np.ndarray, tastes: np.ndarray, depth: int
-) -> Iterator[pa.RecordBatch]:
-    """Per batch of item vectors, the ``depth`` that appeal most to each numbered archetype."""
-    for batch in batches:
-        appeal = tastes @ to_matrix(batch["vector"], tastes.shape[1]).T
-        kept = min(depth, batch.num_rows)
-        items = np.argpartition(-appeal, kept - 1, axis=1)[:, :kept].ravel()
-        owners = np.repeat(np.arange(len(tastes)), kept)
-        columns = [numbers[owners], batch["item_id"].take(items), appeal[owners, items]]
-        yield pa.record_batch(columns, names=["archetype", "item_id", "appeal"])
+def factor_lists(factors: Factors, ratings: DataFrame, n: int = 3) -> DataFrame:
+    """Each user's ``n`` unrated items with the highest model score, found exactly by bounds."""
+    rated = ratings.select("user_id", "item_id")
+    best = DenseSearch(factors.items, factors.width).best(factors.users, rated, n)
+    return best.toDF("user_id", "rank", "item_id", "score")
 
 
 def _least_squares(
@@ -176,4 +128,4 @@ def _least_squares(
         sums(f"{inputs[i]} * {inputs[j]}" for i, j in zip(rows, columns)).alias("upper_half"),
         sums(f"{term} * ({label})" for term in inputs).alias("moments"),
     )
-    return materialize(equations.select(key, solve("upper_half", "moments").alias("vector")))
+    return equations.select(key, solve("upper_half", "moments").alias("vector"))

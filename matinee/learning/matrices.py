@@ -1,6 +1,6 @@
 """The linear algebra that the models share, on tables of a key and a ``vector``."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matinee.functions.vectors import from_matrix, hashed_vector, sums, to_matrix
 from matinee.operators.joins import skew_join
 from matinee.operators.plot_text import remove_stop_words, term_counts
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import materialize, release
 
 # Added to a term's number of films, so that the rarest terms do not dominate.
 _DAMPING = 5
@@ -33,6 +33,17 @@ def starting_vectors(rows: DataFrame, key: str, width: int, low: float = -0.5) -
     return rows.select(key).distinct().withColumn("vector", hashed_vector(key, width, low))
 
 
+def alternate(
+    fit: Callable[[str, DataFrame], DataFrame], start: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Fit the vectors of each key in turn from the last ones, keeping only the final two tables."""
+    older, newer = start, materialize(fit(keys[0], start))
+    for key in keys[1:]:
+        release(older)
+        older, newer = newer, materialize(fit(key, newer))
+    return older, newer
+
+
 def multiply(matrix: DataFrame, vectors: DataFrame, key: str, width: int) -> DataFrame:
     """A sparse matrix of ``weight`` times the vectors of one side, giving a vector per ``key``."""
     total = sums(f"weight * vector[{slot}]" for slot in range(width))

@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.scores import best_first
-from matinee.learning.matrices import gram_matrix, map_vectors, multiply, starting_vectors
+from matinee.learning.matrices import (
+    alternate,
+    gram_matrix,
+    map_vectors,
+    multiply,
+    starting_vectors,
+)
 from matinee.operators.ranking import top_n
 from matinee.sources.scratch import materialize
 
@@ -33,13 +39,10 @@ def topic_mixes(
 
     def fit(key: str, known: DataFrame) -> DataFrame:
         solve = partial(_non_negative_fit, gram=gram_matrix(known, n_topics))
-        return materialize(map_vectors(multiply(matrix, known, key, n_topics), n_topics, solve))
+        return map_vectors(multiply(matrix, known, key, n_topics), n_topics, solve)
 
-    terms = starting_vectors(matrix, "term", n_topics, low=0.0)
-    films = fit("catalog_id", terms)
-    for _ in range(iterations - 1):
-        terms = fit("term", films)
-        films = fit("catalog_id", terms)
+    start = starting_vectors(matrix, "term", n_topics, low=0.0)
+    terms, films = alternate(fit, start, (["term", "catalog_id"] * iterations)[1:])
 
     total = F.expr("aggregate(vector, 0d, (total, x) -> total + x)")
     strengths = F.when(total > 0, F.col("vector")).otherwise(F.array_repeat(F.lit(1.0), n_topics))

@@ -9,7 +9,7 @@ from matinee.operators.joins import skew_join
 from matinee.operators.panels import PANEL_SIZE, Panels
 from matinee.operators.profiles import own_ratings
 from matinee.operators.ranking import top_n
-from matinee.sources.scratch import materialize, materialize_all
+from matinee.sources.scratch import materialize, materialize_all, release, supersede
 
 WALK_STEPS = 6
 WALK_DAMPING = 0.85
@@ -35,13 +35,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(merge)
         moved = skew_join(skew_join(edges, merge.toDF("a", "x"), "a"), merge.toDF("b", "y"), "b")
         remaining = moved.where("x <> y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
-        edges = materialize(remaining.distinct())
+        edges = supersede(edges, remaining.distinct())
 
-    roots = merges.pop()
-    for merge in reversed(merges):
+    roots = merges[-1]
+    for merge in reversed(merges[:-1]):
         followed = skew_join(merge, roots.toDF("root", "later_root"), "root", "left")
         roots = followed.selectExpr("node", "coalesce(later_root, root) AS root")
     roots = materialize(roots)
+    release(edges, *merges)
     names = roots.groupBy("root").agg(F.min("node").alias("component"))
     return skew_join(roots, names, "root").select("node", "component")
 

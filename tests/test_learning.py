@@ -7,10 +7,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from matinee import FilmData
 from matinee.learning import blend, clusters
 from matinee.learning.embeddings import fit_embedding, nearest_plots
 from matinee.learning.matrices import plot_matrix
 from matinee.learning.topics import topic_mixes
+from matinee.operators.evaluation import hold_out_latest
 from matinee.plans.definitions import definition, with_definitions
 from tests.support import assert_same_rows, frame, rows_of, runs, sql_rows
 
@@ -153,7 +155,7 @@ def themed(spark):
 
 def test_embedded_plots_find_their_theme_even_without_a_shared_word(themed):
     plots, _, matrix = themed
-    found = nearest_plots(fit_embedding(matrix, width=3, iterations=8), block_size=32)
+    found = nearest_plots(fit_embedding(matrix, width=3, iterations=8))
     pairs = rows_of(found, "seed_id", "catalog_id")
     assert len(set(pairs)) == 3 * 240
     assert all(seed != film and seed.split("-")[0] == film.split("-")[0] for seed, film in pairs)
@@ -224,3 +226,17 @@ def test_the_learned_blend_gives_every_user_distinct_unseen_films(result, folder
     found = rows_of(result, "user_id", "catalog_id")
     assert len(set(found)) == len(found) and not set(found) & seen
     assert {user for user, _ in found} >= {user for user, _ in seen}
+
+
+def test_the_learned_blend_beats_the_untrained_one_on_ratings_that_neither_saw(spark, folder_of):
+    data = FilmData.from_tables(spark, folder_of("sf0.01"))
+    known, future = hold_out_latest(data.stored("ratings").ratings)
+    data = data.replacing(ratings=known).stored("ratings", "links", "catalog", "votes", "lemmas")
+    proposals, learned = blend.proposals_and_weights(data)
+    rated_later = set(rows_of(future.join(data.links, "item_id"), "user_id", "catalog_id"))
+
+    def reciprocal_ranks(weights):
+        lists = rows_of(blend.apply_blend(proposals, weights, 5), "rank", "user_id", "catalog_id")
+        return sum(1 / rank for rank, *pair in lists if tuple(pair) in rated_later)
+
+    assert reciprocal_ranks(learned) > reciprocal_ranks(blend.UNTRAINED_WEIGHTS) > 0
