@@ -7,18 +7,27 @@ A user with ``m`` ratings adds to ``m * m`` pairs of items. That is affordable u
 the pairs of users within it are simply listed. *Busy* users beyond it still count in full, but
 their pairs are not listed. An item's *reach* is the length of the busy users' part of its unit
 vector; by the Cauchy-Schwarz inequality they add at most the product of two reaches to a
-similarity, and what they really add is worked out only where that could matter.
+similarity. Where that could matter, their items are multiplied in tiles, each of which passes on
+only its best ``n`` per item. If the reaches rule nothing out, this arithmetic is quadratic in the
+busy users' items, but it is spread over all tasks and its pairs are never shuffled.
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.scores import NOISE, best_first
+from matinee.functions.scores import NOISE, RANK_DECIMALS, best_first
 from matinee.operators.joins import skew_join, spread
 from matinee.operators.ranking import top_n
+from matinee.operators.tiles import best_cells, compare_in_tiles
 from matinee.sources.scratch import materialize, materialize_all
 
 MAX_BASKET = 1000
+TILE_ITEMS = 1024
 
 _PAIR = ["item_id", "other_item_id"]
 _LEVELS_PER_HALVING = 4
@@ -41,7 +50,7 @@ def similar_items(ratings: DataFrame, n: int = 10, max_basket: int = MAX_BASKET)
         busy_entries = materialize(skew_join(entries, busy, "user_id", "left_semi"))
         items = materialize(items.join(_reaches(busy_entries), "item_id", "left").fillna(0.0))
         listed = _basket_pairs(skew_join(entries, busy, "user_id", "left_anti"), items)
-        candidates = materialize(_add_up(listed, _within_reach(busy_entries, items, n)))
+        candidates = materialize(_add_up(listed, _best_by_busy_users(busy_entries, items, n)))
         pairs = _add_up(candidates, _shared_entries(candidates, busy_entries, items))
 
     best = top_n(pairs.where("sim > 0"), ["item_id"], best_first("sim", "other_item_id"), n)
@@ -104,25 +113,56 @@ def _reaches(entries: DataFrame) -> DataFrame:
     )
 
 
-def _within_reach(entries: DataFrame, items: DataFrame, n: int) -> DataFrame:
-    """The pairs, as yet unscored, that their common busy users alone might lift over the bar.
+def _best_by_busy_users(entries: DataFrame, items: DataFrame, n: int) -> DataFrame:
+    """Each item's ``n`` best pairs by what the busy users alone add, as yet unscored.
 
-    Reaches are graded into levels, which turns the inequality into an equi-join. Items that the
-    busy users cannot tell apart tie, so only the first few of them by id are needed.
+    No other pair can make a list without ordinary users. Reaches are graded into levels, and an
+    item meets only the levels that might lift it over its bar. Items that the busy users cannot
+    tell apart tie, so only the first few of them by id are needed.
     """
-    rated = entries.where("weight > 0").select("user_id", "item_id")
-    distinct = top_n(items.where("reach > 0"), ["digest"], ["item_id"], n + 1)
-    offered = skew_join(rated, distinct, "item_id").select(
-        "user_id",
-        _level(F.col("reach")).alias("level"),
-        F.expr("item_id AS other_item_id"),
-        F.expr("reach AS other_reach"),
+    raters = F.expr("collect_list(struct(user_id, weight)) AS raters")
+    vectors = entries.where("weight > 0").groupBy("item_id").agg(raters).join(items, "item_id")
+    vectors = materialize(vectors.withColumnRenamed("item_id", "id"))
+    levels = F.explode(F.sequence(F.lit(0), _level(F.expr("try_divide(bar, reach)"))))
+    asking = vectors.select("id", "raters", levels.alias("level"), F.lit(True).alias("is_query"))
+    offered = top_n(vectors, ["digest"], ["id"], n + 1).select(
+        "id", "raters", _level(F.col("reach")), F.lit(False)
+    )
+    found = compare_in_tiles(
+        asking.union(offered).withColumn("is_candidate", ~F.col("is_query")),
+        ["level"],
+        partial(_best_in_tile, n=n),
+        "item_id STRING, other_item_id STRING, sim DOUBLE",
+        TILE_ITEMS,
     )
-    levels = F.sequence(F.lit(0), _level(F.expr("try_divide(bar, reach)")))
-    asking = skew_join(rated, items, "item_id").withColumn("level", F.explode(levels))
-    met = skew_join(asking, offered, ["user_id", "level"])
-    possible = met.where("item_id <> other_item_id AND reach * other_reach >= bar")
-    return possible.selectExpr(*_PAIR, "0L AS overlap", "0d AS sim")
+    best = top_n(found, ["item_id"], best_first("sim", "other_item_id"), n)
+    return best.selectExpr(*_PAIR, "0L AS overlap", "0d AS sim")
+
+
+def _best_in_tile(asking: pa.Table, offered: pa.Table, n: int) -> pa.Table:
+    """Multiply two blocks of sparse vectors, some of their common raters at a time."""
+    offered = offered.sort_by("id")
+    sides = [rows["raters"].combine_chunks() for rows in (asking, offered)]
+    ours, theirs = (side.flatten().field("user_id") for side in sides)
+    common = pc.unique(ours.filter(pc.is_in(ours, theirs)))
+
+    def weights(side: pa.Array, users: pa.Array) -> np.ndarray:
+        places = pc.index_in(side.flatten().field("user_id"), users)
+        rows = pc.list_parent_indices(side).filter(places.is_valid()).to_numpy()
+        values = side.flatten().field("weight").filter(places.is_valid()).to_numpy()
+        matrix = np.zeros((len(side), len(users)))
+        matrix[rows, places.drop_null().to_numpy()] = values
+        return matrix
+
+    sims = np.zeros((len(asking), len(offered)))
+    for start in range(0, len(common), TILE_ITEMS):
+        left, right = (weights(side, common.slice(start, TILE_ITEMS)) for side in sides)
+        sims += left @ right.T
+    sims = np.where(sims > 0, np.round(sims, RANK_DECIMALS), -np.inf)
+    # One place more, since an item may meet itself.
+    rows, columns, best = best_cells(sims, n + 1)
+    pairs = pa.table([asking["id"].take(rows), offered["id"].take(columns), best], [*_PAIR, "sim"])
+    return pairs.filter(pc.not_equal(pairs["item_id"], pairs["other_item_id"]))
 
 
 def _shared_entries(pairs: DataFrame, entries: DataFrame, items: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from tests.support import (
     physical_plan,
     rows_of,
     settings,
+    work_done,
     write_tables,
 )
 
@@ -66,6 +67,22 @@ def test_items_that_only_busy_users_rated_tie_by_id(spark, tmp_path):
     assert_matches_sql(found, definition("similar_items_by_ratings"), folder)
 
 
+def test_busy_users_who_rate_the_same_items_never_list_their_pairs(spark, tmp_path):
+    stars = np.random.default_rng(1).integers(1, 11, (3000, 5)) / 2
+    raw = [(str(user), f"{item:04d}", float(x)) for (item, user), x in np.ndenumerate(stars)]
+    with work_done(spark, tmp_path / "events") as work:
+        found = rows_of(similar_items(frame(spark, raw, RATINGS)))
+    units = stars / np.linalg.norm(stars, axis=1, keepdims=True)
+    sims = units @ units.T - 2 * np.eye(3000)
+    expected = [
+        (f"{item:04d}", rank, f"{other:04d}", 5, float(row[other]))
+        for item, row in enumerate(sims)
+        for rank, other in enumerate(np.argsort(-row.round(9), kind="stable")[:10], 1)
+    ]
+    assert_same_rows(found, expected)
+    assert work["shuffled"] < 1_000_000
+
+
 def test_components_follow_a_long_chain(spark):
     chain = [(f"n{number:03d}", f"n{number + 1:03d}") for number in range(400)]
     star = [("hub", f"leaf{number}") for number in range(50)]
