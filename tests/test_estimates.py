@@ -8,6 +8,7 @@ import pytest
 from matinee.operators.sparse_search import Effort, SparseSearch
 from matinee.plans import collaborative
 from matinee.plans.definitions import definition, with_definitions
+from matinee.sources.scratch import materialize
 from matinee.sources.store import TableStore
 from tests.support import assert_same_rows, frame, rows_of, runs, sql_rows
 
@@ -119,25 +120,32 @@ def test_shared_plot_lists_are_complete_unseen_and_near_the_best(result, folder)
     assert not lists and total >= 0.9 * best_total(scores, 2)
 
 
-def test_the_search_widens_when_the_champions_mislead(spark):
+@pytest.mark.parametrize("n_easy", [0, 30_000])
+def test_the_search_widens_for_a_few_hard_queries_among_many_easy_ones(spark, n_easy):
     # Decoys weigh most in every feature, but the best matches are those that share several.
     random = Random(2)
-    vectors = {f"v{i}": dict.fromkeys(random.sample(range(30), 6), 1.0) for i in range(40)}
+    hard = {f"v{i}": dict.fromkeys(random.sample(range(30), 6), 1.0) for i in range(40)}
     decoys = {f"decoy{i}": {i % 30: 1.01} for i in range(150)}
+    # An even sample of 96 would most likely hold only these, which lose nothing.
+    easy = {f"easy{i}": {f"group{i // 6}": 0.02, f"half{i // 3}": 0.001} for i in range(n_easy)}
 
     def table(key, source):
         entries = [(name, str(f), w) for name, vector in source.items() for f, w in vector.items()]
-        return frame(spark, entries, f"{key} STRING, feature STRING, weight DOUBLE")
+        return materialize(frame(spark, entries, f"{key} STRING, feature STRING, weight DOUBLE"))
+
+    queries = table("query_id", hard | easy)
+    search = SparseSearch(queries, table("member_id", hard | easy | decoys))
+    best = {a: max(len(hard[a].keys() & hard[b].keys()) for b in hard if b != a) for a in hard}
+    best |= dict.fromkeys(easy, 0.02**2 + 0.001**2)
 
-    queries = table("query_id", vectors)
-    search = SparseSearch(queries, table("member_id", vectors | decoys))
-    best = sum(
-        max(len(vectors[one].keys() & vectors[other].keys()) for other in vectors if other != one)
-        for one in vectors
-    )
     narrow = Effort(champions=4, rescored=4)
-    assert sum(row[-1] for row in rows_of(search.best(queries, 1, narrow))) < 0.5 * best
-    assert sum(row[-1] for row in rows_of(search.best_within(1, 0.95, narrow))) >= 0.95 * best
+    first = materialize(search.best(queries, 1, narrow))
+    scores = dict(rows_of(first, "query_id", "score"))
+    gaps = dict(rows_of(search.gaps(queries, first, 1, narrow)))
+    assert all(best[query] <= scores[query] + gaps.get(query, 0) + 1e-9 for query in best)
+    assert sum(map(scores.get, hard)) < 0.5 * sum(map(best.get, hard))
+    widened = rows_of(search.best_within(1, 0.95, narrow))
+    assert sum(row[-1] for row in widened) >= 0.95 * sum(best.values())
 
 
 @runs("approx_genre_audience", "sf0.01")
