@@ -32,13 +32,15 @@ def occurrences(name: str, mark: str) -> Column:
 
     The plain intersection of two such sets is the multiset intersection of the lists.
     """
-    nth = f"size(filter(slice(`{name}`, 1, i + 1), earlier -> earlier = entry))"
+    distinct = f"array_distinct(`{name}`)"
+    # Only a repeat, which follows its equal once the list is sorted, looks for its first place.
+    repeats = f"""transform(array(sort_array(`{name}`)), entries -> array_compact(transform(entries,
+        (entry, i) -> IF(entry = get(entries, i - 1),
+                         concat('{mark}', i + 2 - array_position(entries, entry), ':', entry),
+                         NULL))))[0]"""
     return F.expr(
-        f"""
-        IF(size(array_distinct(`{name}`)) = size(`{name}`),
-           transform(`{name}`, entry -> concat('{mark}1:', entry)),
-           transform(`{name}`, (entry, i) -> concat('{mark}', {nth}, ':', entry)))
-        """
+        f"""concat(transform({distinct}, entry -> concat('{mark}1:', entry)),
+                   IF(size({distinct}) = size(`{name}`), array(), {repeats}))"""
     )
 
 

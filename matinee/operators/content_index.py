@@ -1,4 +1,4 @@
-"""Exact search for the films with the best content score, in time linear in the catalog.
+"""Exact search for the films with the best content score, without scoring all pairs.
 
 A film's *traits* are its genres, its actors and its director. Half the catalog may share one, so
 joining films on their traits would be quadratic. Traits are therefore of two sorts.
@@ -10,6 +10,9 @@ joining films on their traits would be quadratic. Traits are therefore of two so
 
 A film that is missed shares no rare trait with the query and, in the block of just the traits it
 does share, has enough films before it that score at least as much. So the result is exact.
+
+The work is linear in the catalog while films have at most ``HEAD_TRAITS`` common traits. Those with
+more are matched with every distinct set of common traits that shares one of the others.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from matinee.functions.scores import best_first, rounded, year_score
 from matinee.operators.content import content_scores, film_attributes, with_bonus
 from matinee.operators.joins import skew_join, spread
-from matinee.operators.ranking import top_n
+from matinee.operators.ranking import LARGEST_PUSHED_LIMIT, top_n
 from matinee.sources.scratch import materialize
 
 MAX_RARE_FILMS = 128
@@ -72,7 +75,7 @@ class ContentIndex:
             _rare_matches(queries, members), allowMissingColumns=True
         )
         totals = (
-            spread(matches.where("query_id <> member_id"), "query_id")
+            _spread_lists(matches.where("query_id <> member_id"), "query_id", n)
             .groupBy("query_id", *_MATCH)
             .agg(
                 F.expr("max(genre_overlap) + count_if(rare_sort = 'g') AS genre_overlap"),
@@ -97,7 +100,7 @@ class ContentIndex:
         nearest = self._nearest_in_year(asked.select("lane", "release_year").distinct(), listed, n)
         offers = skew_join(asked, nearest, ["lane", "release_year"]).withColumns(_seed_sizes())
         best_offers = (
-            spread(offers, "kind")
+            _spread_lists(offers, "kind", n)
             .groupBy("kind", *_MATCH)
             .agg(*(F.max(name).alias(name) for name in _OVERLAPS))
         )
@@ -246,12 +249,24 @@ def _timeline(asked: DataFrame, listed: DataFrame, n: int) -> DataFrame:
     """
     members = listed.select("lane", "release_year", "member_id", "tie_break", *_SEED_SIZES)
     firsts = top_n(members, ["lane", "release_year"], ["tie_break", "member_id"], n, "place")
+    rows = firsts.unionByName(asked, allowMissingColumns=True)
     years = Window.partitionBy("lane").orderBy("release_year")
-    counts = {
-        "earlier": F.count("member_id").over(years.rangeBetween(Window.unboundedPreceding, -1)),
-        "so_far": F.count("member_id").over(years),
-    }
-    return materialize(firsts.unionByName(asked, allowMissingColumns=True).withColumns(counts))
+    before = years.rangeBetween(Window.unboundedPreceding, -1)
+
+    def counts(members: Column) -> dict[str, Column]:
+        return {"earlier": F.zeroifnull(members.over(before)), "so_far": members.over(years)}
+
+    if n <= LARGEST_PUSHED_LIMIT:
+        return materialize(rows.withColumns(counts(F.count("member_id"))))
+    # A deep lane is too long for one task, so only its years' totals go through the window.
+    totals = rows.groupBy("lane", "release_year").agg(F.count("member_id").alias("size"))
+    totals = totals.withColumns(counts(F.sum("size"))).drop("size")
+    return materialize(skew_join(rows, totals, ["lane", "release_year"]))
+
+
+def _spread_lists(rows: DataFrame, key: str, n: int) -> DataFrame:
+    """Short lists stay together, which saves a shuffle. Deep ones are shared among all tasks."""
+    return spread(rows, key) if n <= LARGEST_PUSHED_LIMIT else spread(rows, key, "member_id")
 
 
 def _overlaps(traits: str) -> dict[str, Column]:

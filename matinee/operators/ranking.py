@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.session import shuffle_partitions
+from matinee.operators.joins import lookup_join
 from matinee.sources.scratch import materialize
 
 # Up to this many rows per group, Spark cuts each task's share of a group before the shuffle.
-_LARGEST_PUSHED_LIMIT = 1000
+# Longer lists are ranked in ranges.
+LARGEST_PUSHED_LIMIT = 1000
 
 
 def top_n(
@@ -18,10 +19,10 @@ def top_n(
     """The first ``n`` rows of each group, numbered from 1 in the column ``rank``."""
     if n < 1:
         raise ValueError(f"n must be at least 1, not {n}")
-    if n > _LARGEST_PUSHED_LIMIT:
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows.sparkSession)))
-        rows = _first_rows(rows, [*keys, salt], order, n).drop("_place")
-    first = _first_rows(rows, keys, order, n)
+    if n > LARGEST_PUSHED_LIMIT:
+        return rank_all(rows.drop(rank), keys, order, rank).where(F.col(rank) <= n)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    first = rows.withColumn("_place", place).where(f"_place <= {n}")
     return first.withColumn(rank, F.col("_place").cast("long")).drop("_place")
 
 
@@ -31,7 +32,7 @@ def rank_all(
     """Number all rows of each group from 1; without keys, those of the whole table.
 
     The rows are sorted into ranges of even size, so a large group spans many tasks. A row's number
-    is its place in its range plus the size of its group in the ranges before. Keys are never null.
+    is its place in its range plus the size of its group in the ranges before.
     """
     ranged = materialize(
         rows.orderBy(*keys, *order).withColumns(
@@ -45,12 +46,5 @@ def rank_all(
         .agg(F.count("*").alias("size"), F.max("_row").alias("last_row"))
         .select("_range", *keys, (F.sum("size").over(so_far) - F.col("last_row")).alias("_offset"))
     )
-    numbered = ranged.join(materialize(offsets), ["_range", *keys])
+    numbered = lookup_join(ranged, materialize(offsets), ["_range", *keys])
     return numbered.select(*rows.columns, F.expr("_row + _offset").alias(rank))
-
-
-def _first_rows(
-    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], n: int
-) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where(f"_place <= {n}")

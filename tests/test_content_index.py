@@ -26,6 +26,7 @@ CASES = {
     "long_tails": (8, 2, FAR_YEARS, 3, False),
     "single_best": (30, 5, NEAR_YEARS, 1, False),
     "deep": (30, 3, FAR_YEARS, 40, False),
+    "deeper_than_the_catalog": (30, 3, NEAR_YEARS, 1001, False),
     "seeds_for_new_films": (12, 3, FAR_YEARS, 4, True),
     "seeds_by_common_traits": (0, 3, FAR_YEARS, 4, True),
 }

@@ -24,7 +24,7 @@ SHUFFLE_EVERYTHING = {
 @pytest.fixture(scope="module")
 def scored():
     random = Random(1)
-    groups = random.choices(["hot", "a", "b"], [20, 2, 1], k=3000)
+    groups = random.choices(["hot", "a", None], [20, 2, 1], k=3000)
     return [(group, str(i), float(random.randrange(50))) for i, group in enumerate(groups)]
 
 
