@@ -2,4 +2,9 @@
 
 Each operator is a function of DataFrames in a module of its own; ``queries`` applies them to a
 folder of tables. Nothing else in the library depends on this subpackage.
+
+All operators work on whole texts of any length. Columns that an operator does not name never affect
+it, whatever they are called: it ignores them or, if it returns whole rows, passes them on
+unchanged. Each one's docstring says what becomes of nulls, empty texts, ties, repeated rows and
+empty tables.
 """

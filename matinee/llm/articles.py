@@ -15,20 +15,24 @@ from matinee.llm.wrappers import TEXT, Part, align
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies disqus footer gdpr header hidden masthead"
-    " menu modal nav navbar navigation newsletter notice pager pagination popup promo related"
-    " replies reply share sharing sidebar signup social sponsor sponsored subscribe widget".split()
+    " complementary consent contentinfo cookie cookies footer gdpr header hidden masthead menu"
+    " modal nav navbar navigation newsletter notice pager pagination popup promo related replies"
+    " reply share sharing sidebar signup social sponsor sponsored subscribe widget".split()
 )
 
 # The tags, and the words, that mark an element as the article or as its text.
 _CONTENT_TAGS = frozenset(("article", "main"))
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
 _PROSE_TAGS = frozenset(("p", "pre", "blockquote")) | HEADINGS
+# Repeated elements of these kinds that have several parts are records, such as comments or teasers.
+_RECORD_TAGS = frozenset(("article", "div", "li"))
 
 # A text counts as part of the template once this many pages agree on it.
 _FIXED_FROM_PAGES = 3
-# The search steps into a child that holds this share of the prose. Marked content counts fourfold.
+# The share of the weight that a child needs to be stepped into, within marked content and outside.
 _DOMINANT_SHARE = 0.6
+_LEADING_SHARE = 1 / 3
+# A headline multiplies the weight of its container by this, and so does a content mark.
 _CONTENT_BONUS = 4
 _MENU_LINK_SHARE = 0.7
 
@@ -43,6 +47,7 @@ class _Region:
     is_fixed: bool = False
     is_all_links: bool = False
     is_furniture: bool = False
+    is_records: bool = False
     has_headline: bool = False
     has_content: bool = False
 
@@ -62,9 +67,7 @@ def article_blocks(page: Part, wrapper: Part | None) -> list[str]:
     if not root.prose:
         root = _assess(page, None, 1)
     article = _article(root)
-    if article.part.tag != "article":
-        # Where no tag bounds the article, a list of nothing but links beside its text is a menu.
-        article.children = [child for child in article.children if not _is_menu(child)]
+    article.children = [child for child in article.children if not _is_attachment(child, article)]
     return [text for _, text in sorted(_blocks(article))]
 
 
@@ -80,37 +83,75 @@ def _assess(part: Part, known: Part | None, n_site_pages: int) -> _Region:
     pairs = align(known.children if known else [], part.children)
     children = [_assess(own, theirs, n_site_pages) for theirs, own in pairs if own]
     shown = [child for child in children if not child.is_furniture]
-    tag, names = part.tag, part.names
-    region = _Region(part, children, sum(child.prose for child in shown))
-    region.is_all_links = all(child.is_all_links for child in children)
-    region.has_headline = (tag == "h1" and region.prose > 0) or any(c.has_headline for c in shown)
-    holds_article = any(child.has_content for child in shown)
-    region.has_content = holds_article or tag in _CONTENT_TAGS or bool(_CONTENT_NAMES & set(names))
-    if tag in FURNITURE_TAGS or FURNITURE_NAMES.intersection(names):
-        # A mark does not count on a frame around the article, as in <div class="with-sidebar">.
-        has_body = any(child.prose and child.part.tag == "p" for child in shown)
-        is_frame = region.has_headline and (holds_article or (has_body and not _is_header(part)))
-        region.is_furniture = not (is_frame or tag == "main")
-    if tag not in _PROSE_TAGS | _CONTENT_TAGS and len(part.children) > 1:
-        # A list of records, such as comments or teasers, weighs as much as one of them.
-        region.prose *= usual.n_pages / usual.n_times if usual.repeats_from else 1
+    prose = sum(child.prose for child in shown)
+    is_record = _is_record(part, usual)
+    region = _Region(
+        part,
+        children,
+        # A list of records weighs only as much as one of them.
+        prose * usual.n_pages / usual.n_times if is_record else prose,
+        is_fixed=all(child.is_fixed for child in children),
+        is_all_links=all(child.is_all_links for child in children),
+        is_records=is_record or all(child.is_records for child in children),
+        has_headline=(part.tag == "h1" and prose > 0) or any(c.has_headline for c in shown),
+        has_content=_is_marked_content(part) or any(child.has_content for child in shown),
+    )
+    if part.tag in FURNITURE_TAGS or FURNITURE_NAMES.intersection(part.names):
+        region.is_furniture = not _frames_article(region, shown)
     return region
 
 
 def _article(region: _Region) -> _Region:
-    """Step inward while one container dominates and no heading or paragraph is left out."""
+    """Step inward while one container leads and no heading or paragraph is left out."""
     while region.part.tag != "article" and region.children:
         best = max(region.children, key=lambda child: child.weight)
         others = [child for child in region.children if child is not best and child.weight]
-        dominates = best.weight > _DOMINANT_SHARE * sum(child.weight for child in region.children)
-        is_whole = best.part.tag in _CONTENT_TAGS and best.has_headline
-        splits_text = any(c.part.tag in _PROSE_TAGS or c.has_headline for c in others)
-        if not dominates or not _is_container(best) or (splits_text and not is_whole):
+        share = _DOMINANT_SHARE if _is_marked_content(region.part) else _LEADING_SHARE
+        leads = best.weight > share * sum(child.weight for child in region.children)
+        left_out = [c for c in others if c.part.tag in _PROSE_TAGS or c.has_headline]
+        is_whole = best.has_headline and (
+            best.part.tag in _CONTENT_TAGS or best.prose > sum(child.prose for child in left_out)
+        )
+        if not leads or not _is_container(best) or (left_out and not is_whole):
             break
         region = best
     return region
 
 
+def _blocks(region: _Region) -> Iterator[tuple[int, str]]:
+    if not region.is_fixed:
+        yield from region.part.blocks
+    for child in region.children:
+        if child.is_furniture:
+            if _is_header(child.part) and region.part.tag != "page":
+                # Of an article's own header, the headline belongs to the text.
+                headings = (inner for inner in child.children if inner.part.tag in HEADINGS)
+                yield from (block for heading in headings for block in _blocks(heading))
+        elif child.part.tag == "h1" and region.part.tag == "article":
+            # The headline stays even where all of a site's articles happen to have the same one.
+            yield from (block for part in child.part.walk() for block in part.blocks)
+        else:
+            yield from _blocks(child)
+
+
+def _frames_article(region: _Region, shown: list[_Region]) -> bool:
+    """Whether a furniture mark sits on a frame around the article, as in class="with-sidebar"."""
+    has_paragraphs = any(child.prose and child.part.tag == "p" for child in shown)
+    has_body = any(c.has_content for c in shown) or (has_paragraphs and not _is_header(region.part))
+    return region.part.tag == "main" or (region.has_headline and has_body)
+
+
+def _is_attachment(region: _Region, article: _Region) -> bool:
+    """Whether an unmarked part of the article is a menu, or a box of comments or teasers."""
+    if region.part.tag in _PROSE_TAGS or region.has_headline:
+        return False
+    if region.is_all_links:
+        return article.part.tag != "article"
+    title, *entries = region.children or [region]
+    is_box = title.part.tag in HEADINGS and title.is_fixed and article.prose > region.prose
+    return is_box and all(e.is_records or e.is_all_links or e.is_furniture for e in entries)
+
+
 def _is_container(region: _Region) -> bool:
     """Whether the region can be an article by itself, unlike a paragraph or a mere headline."""
     tag = region.part.tag
@@ -123,21 +164,13 @@ def _has_body(region: _Region) -> bool:
     return any(map(_has_body, region.children)) if region.children else region.prose > 0
 
 
-def _is_menu(region: _Region) -> bool:
-    return region.is_all_links and region.part.tag not in _PROSE_TAGS | _CONTENT_TAGS
+def _is_record(part: Part, usual: Part) -> bool:
+    return bool(usual.repeats_from) and len(part.children) > 1 and part.tag in _RECORD_TAGS
 
 
-def _is_header(part: Part) -> bool:
-    return part.tag == "header" or "header" in part.names
+def _is_marked_content(part: Part) -> bool:
+    return part.tag in _CONTENT_TAGS or not _CONTENT_NAMES.isdisjoint(part.names)
 
 
-def _blocks(region: _Region) -> Iterator[tuple[int, str]]:
-    if not region.is_fixed:
-        yield from region.part.blocks
-    for child in region.children:
-        if not child.is_furniture:
-            yield from _blocks(child)
-        elif _is_header(child.part) and region.part.tag != "page":
-            # Of an article's own header, the headline belongs to the text.
-            headings = (inner for inner in child.children if inner.part.tag in HEADINGS)
-            yield from (block for heading in headings for block in _blocks(heading))
+def _is_header(part: Part) -> bool:
+    return part.tag == "header" or "header" in part.names

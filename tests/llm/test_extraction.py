@@ -32,6 +32,8 @@ LAYOUTS = {
     "<td>{short}</table>",
     "one form": "<form><div>{links}</div><article>{headline}{paragraphs}<form><p>{short}</form>"
     "</article></form>",
+    "comments inside": "<p>{short}</p><article>{headline}{paragraphs}<section><h2>Replies</h2>"
+    "{comments}</section><div><h2>Read on</h2><ul>{links}</ul></div></article>",
     "flat": "<ul>{links}</ul>{headline}{paragraphs}<div>{notice}</div>",
 }
 
@@ -120,6 +122,10 @@ def test_articles_are_recovered_from_every_layout_and_odd_rows(spark, monkeypatc
     hosts += [("http://user@MIXED.example:80/", name) for name in ("semantic", "named") * 9]
     cases = [(url, *made_up_page(layout, rng)) for url, layout in hosts]
     cases += [("https://copies.example/", *made_up_page("named", rng))] * 5
+    cases += [
+        ("https://daily.example/", f"<article><h1>News</h1><p>Day {day}", f"News\nDay {day}")
+        for day in range(5)
+    ]
     long_text = [prose(rng, 50) for _ in range(8000)]
     cases += [(hosts[0][0], f"<article><p>{'<p>'.join(long_text)}", "\n".join(long_text))]
     cases += [(hosts[0][0], None, ""), (hosts[0][0], "", ""), (None, "<p>No url", "No url")]

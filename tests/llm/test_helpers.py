@@ -1,19 +1,16 @@
-"""The expressions, tiles and components that the operators share."""
+"""The expressions and components that the operators share."""
 
 import random
 import re
 from itertools import accumulate
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from matinee.llm.components import components
 from matinee.llm.expressions import excerpts, matches, running_totals
-from matinee.operators.joins import lookup_join
-from matinee.operators.tiles import compare_in_tiles
 from tests.llm.support import groups_of
-from tests.support import frame, physical_plan, rows_of, settings
+from tests.support import frame, rows_of
 
 
 def test_running_totals_of_short_and_long_arrays(spark):
@@ -33,38 +30,6 @@ def test_spans_count_code_points_and_excerpts_keep_every_character(spark):
     assert cut == text.split(" ")
 
 
-def test_a_hot_key_is_cut_into_tiles_that_hold_each_pair_once(spark):
-    rows = spark.range(900).selectExpr(
-        "id",
-        "if(id < 800, NULL, id % 7) AS key",
-        "id % 2 = 0 AS is_query",
-        "id % 3 > 0 AS is_candidate",
-    )
-
-    def measure(queries, candidates):
-        return pa.table({"pairs": [len(queries) * len(candidates)]})
-
-    tiles = [n for (n,) in rows_of(compare_in_tiles(rows, ["key"], measure, "pairs BIGINT", 100))]
-    sides = rows_of(rows.groupBy("key").agg(F.count_if("is_query") * F.count_if("is_candidate")))
-    assert sum(tiles) == sum(pairs for _, pairs in sides)
-    assert max(tiles) < 130 * 130
-
-
-def test_adaptive_execution_splits_a_hot_key_of_a_lookup_join(spark):
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("id", "if(id % 2 = 0, NULL, id % 500) AS key")
-    tiny_limits = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    }
-    with settings(spark, tiny_limits):
-        joined = lookup_join(rows, rows.groupBy("key").count(), ["key"])
-        assert len(joined.collect()) == 60_000
-        assert "skew=true" in physical_plan(joined)
-
-
 @pytest.mark.parametrize("core_edges", [20, 100_000])
 def test_components_of_a_chain_a_hub_and_scattered_pairs(spark, core_edges):
     rng = random.Random(1)

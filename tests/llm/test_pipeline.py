@@ -1,14 +1,16 @@
 """The whole pipeline on a corpus with planted cases, which are made up for the test."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 
 import corpus_pipeline
-from matinee.llm.tables import read_table
+from matinee.llm.tables import SCHEMAS, read_table
+from matinee.session import concurrently
 from matinee.sources.scratch import materialize
 from tests.llm.support import given_rows, sha256, with_clashing_columns, words, write_corpus
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 JUNK, COPY, NEAR_COPY, PERSONAL, NO_TEXT = range(9001, 9006)
 
@@ -90,5 +92,20 @@ def test_a_run_encodes_exactly_the_mixed_texts(spark, corpus, after):
     )
 
 
+def test_every_stage_takes_nulls_repeats_and_very_long_texts(spark, tmp_path):
+    rows = [(1, None, None, None, None), (2, "", "en", "a", 0), (None, "No id", None, "a", None)]
+    rows += [(3, "Sent twice", "en", "a", 10)] * 2 + [(4, "Very long. " * 200_000, "en", "a", 0)]
+    documents = with_clashing_columns(frame(spark, rows, SCHEMAS["documents"]))
+    folder = write_corpus(tmp_path)
+    runs = (partial(stage, spark, documents, folder) for _, stage in corpus_pipeline.STAGES)
+    assert [ids(result) for result in concurrently(spark, *runs)] == [
+        Counter([None, 3, 3, 4]),
+        Counter([1, None, 3, 4]),
+        Counter([1, 2, None, 3, 3, 4]),
+        Counter([2, None, 3, 3, 4]),
+        Counter([1, 2, None, 3, 3, 4]),
+    ]
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).count() == 0

@@ -39,8 +39,9 @@ def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
 
 def test_quantizing_rounds_down_and_refuses_what_is_not_finite(spark):
     rows = [(1, [0.5, -0.001]), (2, [float("nan")]), (3, [float("-inf")]), (4, [None]), (5, None)]
-    vectors = frame(spark, rows, "vec_id BIGINT, embedding ARRAY<FLOAT>")
+    vectors = frame(spark, [*rows, (6, [3e38])], "vec_id BIGINT, embedding ARRAY<FLOAT>")
     quantized = rows_of(vectors, "vec_id", pivot_search.quantize(F.col("embedding"), 256))
+    assert quantized.pop() == (6, [2**63 - 1])
     assert quantized == [(1, [128, -1]), (2, None), (3, None), (4, None), (5, None)]
 
 
