@@ -1,7 +1,8 @@
 """From raw documents to token ids for training: filter, deduplicate, sanitize, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
-corpus tables. All but the last return the columns of the documents.
+corpus tables. All but the last return the columns of the documents, extra ones included. Texts may
+be of any length, any column may be null, and an empty table passes through every stage as such.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
@@ -19,27 +20,44 @@ from matinee.sources.scratch import short_lived_shuffles, supersede
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. It learns from the folder's labelled documents."""
+    """Drop what the quality classifier rejects. It learns from the folder's labelled documents.
+
+    Null and wordless texts always go; without any labels, only they do. Repeated rows fare alike.
+    """
     return quality_classifier(spark, sf_dir).keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose SimHashes of four-word shingles link at four bits."""
+    """Keep one document of each group whose SimHashes of four-word shingles link at four bits.
+
+    That is the row with the smallest id, a null one coming last. Repeated rows form a group, and so
+    do all null and wordless texts.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and the terms that reveal it, and count the characters anew."""
+    """Mask personal data and the terms that reveal it, and count the characters anew.
+
+    Every row stays, repeated ones too, and a text without personal data is not changed. A null text
+    has a null ``n_chars``.
+    """
     return privacy.sanitize(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample and repeat documents until the sources have their weights. Repeats keep their id."""
+    """Sample and repeat documents until the sources have their weights. Repeats keep their id.
+
+    Null is a source of its own, a null text has no words, and repeated rows are sampled together.
+    """
     return PRODUCTION_MIX.apply(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, ids, n_tokens`` for each row, and a digest of the text that the ids decode to."""
+    """``doc_id, ids, n_tokens`` for each row, and a digest of the text that the ids decode to.
+
+    A null or empty text has only the end id. Repeated rows are each encoded.
+    """
     return pieces.encode(docs, pieces.load_model(), round_trip=True).select(
         "doc_id",
         "ids",
