@@ -11,8 +11,8 @@ joining films on their traits would be quadratic. Traits are therefore of two so
 A film that is missed shares no rare trait with the query and, in the block of just the traits it
 does share, has enough films before it that score at least as much. So the result is exact.
 
-The work is linear in the catalog while films have at most ``HEAD_TRAITS`` common traits. Those with
-more are matched with every distinct set of common traits that shares one of the others.
+The work is linear in the catalog while films have at most ``HEAD_TRAITS`` common traits. See
+``trait_sets`` for those that have more.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from matinee.functions.scores import best_first, rounded, year_score
 from matinee.operators.content import content_scores, film_attributes, with_bonus
-from matinee.operators.joins import skew_join, spread
+from matinee.operators.joins import lookup_join, skew_join, spread
 from matinee.operators.ranking import LARGEST_PUSHED_LIMIT, top_n
-from matinee.sources.scratch import materialize
+from matinee.operators.trait_sets import head_subsets, tail_subsets
+from matinee.sources.scratch import materialize, materialize_measured
 
 MAX_RARE_FILMS = 128
 HEAD_TRAITS = 5
@@ -56,13 +57,14 @@ class ContentIndex:
     ):
         self._members_are_seeds = members_are_seeds
         self._head_traits = head_traits
+        self._max_rare_films = max_rare_films
         asking = _with_traits(queries, is_query=True, is_seed=not members_are_seeds)
         holding = _with_traits(members, is_query=False, is_seed=members_are_seeds)
-        self._films = materialize(_sort_traits(asking, holding, max_rare_films))
-        self._has_tails, self._has_far_years = self._films.select(
+        self._films, (self._has_tails, self._has_far_years) = materialize_measured(
+            _sort_traits(asking, holding, max_rare_films),
             F.max(F.size("common")) > head_traits,
             F.max("release_year") - F.min("release_year") > _LARGEST_TELLING_GAP,
-        ).first()
+        )
 
     def best(self, n: int, only: DataFrame | None = None) -> DataFrame:
         """``query_id, place, member_id, score`` for all queries, or ``only`` for those ids."""
@@ -109,34 +111,13 @@ class ContentIndex:
         return matches.select("query_id", *_MATCH, *_OVERLAPS)
 
     def _blocks(self, films: DataFrame, partners: DataFrame) -> DataFrame:
-        """One row per film and combination of common traits that it may share with a partner.
-
-        These are all subsets of the film's few commonest traits, its head. Subsets of a longer list
-        would be too many, so those involving the tail are taken from the partners that exist.
-        """
-        last_mask = F.expr(f"shiftleft(1, least(size(common), {self._head_traits})) - 1")
-        subset = f"filter(slice(common, 1, {self._head_traits}), (t, i) -> getbit(mask, i) = 1)"
-        masked = films.withColumn("mask", F.explode(F.sequence(F.lit(0), last_mask)))
-        blocks = masked.withColumn("block", F.expr(subset)).drop("mask")
+        """One row per film and combination of common traits that it may share with a partner."""
+        blocks = head_subsets(films, self._head_traits)
         if self._has_tails:
-            keyed = films.withColumn("signature", F.to_json("common"))
-            tails = skew_join(keyed, self._tail_blocks(films, partners), "signature")
-            blocks = blocks.unionByName(tails.drop("signature"))
+            tails = tail_subsets(films, partners, self._head_traits, self._max_rare_films)
+            blocks = blocks.unionByName(lookup_join(films, tails, ["common"]))
         return blocks.withColumns(_overlaps("block"))
 
-    def _tail_blocks(self, films: DataFrame, partners: DataFrame) -> DataFrame:
-        tail = F.slice("common", self._head_traits + 1, F.size("common"))
-        ours = spread(films.select("common").distinct(), "common")
-        theirs = partners.selectExpr("common AS theirs").distinct()
-        met = skew_join(
-            ours.withColumn("trait", F.explode(tail)),
-            theirs.withColumn("trait", F.explode("theirs")),
-            "trait",
-        )
-        return met.selectExpr(
-            "to_json(common) AS signature", "array_intersect(common, theirs) AS block"
-        ).distinct()
-
     def _with_lane(self, blocks: DataFrame) -> DataFrame:
         """Name the part of a block in which only the year tells members apart.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators.joins import skew_join
 from matinee.operators.ranking import top_n
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import materialize, materialize_measured
 
 Charts = Callable[[DataFrame, int], DataFrame]
 
@@ -65,10 +65,12 @@ def first_unseen(
         # The last place stands for everything below it: whoever gets that far needs a deeper chart.
         chart = chart.withColumn(entry, F.when(F.col("place") < depth, F.col(entry)))
         offers = skew_join(requests, chart, chart_key).join(seen, [owner, entry], "left_anti")
-        lists = materialize(top_n(offers, request_key, ["place"], n).drop("place"))
-        requests = lists.where(F.isnull(entry)).select(request_key)
-        if requests.isEmpty():
+        lists, (n_unserved,) = materialize_measured(
+            top_n(offers, request_key, ["place"], n).drop("place"), F.count_if(F.isnull(entry))
+        )
+        if not n_unserved:
             return reduce(DataFrame.unionByName, finished, lists)
+        requests = lists.where(F.isnull(entry)).select(request_key)
         finished.append(lists.join(requests, request_key, "left_anti"))
         depth *= DEEPENING
         chart = charts(requests.select(chart_key).distinct(), depth)

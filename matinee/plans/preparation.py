@@ -2,13 +2,13 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.cleaning import CLEANERS
 from matinee.session import concurrently
 from matinee.sources.files import RawFiles
-from matinee.sources.scratch import materialize, release
+from matinee.sources.scratch import materialize_measured, release
 from matinee.sources.store import TableStore, Transaction
 
 
@@ -28,10 +28,11 @@ def prepare_inputs(files: RawFiles, output: str) -> DataFrame:
 def _prepare(changes: Transaction, files: RawFiles, name: str) -> DataFrame:
     cleaner = CLEANERS[name]
     raw = files.read(cleaner.raw_name)
-    counts = Observation()
-    marked = raw.withColumn("_is_valid", cleaner.is_valid())
-    marked = materialize(marked.observe(counts, F.count("*"), F.count_if(~F.col("_is_valid"))))
-    n_read, n_rejected = counts.get.values()
+    marked, (n_read, n_rejected) = materialize_measured(
+        raw.withColumn("_is_valid", cleaner.is_valid()),
+        F.count("*"),
+        F.count_if(~F.col("_is_valid")),
+    )
     clean, _ = concurrently(
         files.spark,
         lambda: changes.replace(name, cleaner.load(marked)),

@@ -14,7 +14,7 @@ from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from matinee.session import concurrently
 from matinee.sources.filesystem import SharedPath
@@ -45,6 +45,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
+def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Materialize the rows, and take the aggregates over them during the write."""
+    measures = Observation()
+    named = [aggregate.alias(str(number)) for number, aggregate in enumerate(aggregates)]
+    table = materialize(rows.observe(measures, *named))
+    return table, [measures.get[str(number)] for number in range(len(aggregates))]
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """Materialize independent tables side by side."""
     steps = [partial(materialize, rows) for rows in tables]

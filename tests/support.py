@@ -42,6 +42,8 @@ _ARROW_TYPES = {
     "ARRAY<DOUBLE>": pa.list_(pa.float64()),
 }
 
+_OUTPUT_ROWS = "number of output rows"
+
 RATINGS = "user_id STRING, item_id STRING, rating DOUBLE"
 
 
@@ -100,7 +102,7 @@ def physical_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def work_done(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """After the block: the rows that its tasks 'read' and 'shuffled', from an event log."""
+    """After the block: the rows that tasks 'read' and 'shuffled' and their operators 'made'."""
     context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     folder.mkdir()
     plain = context.conf().clone()
@@ -118,9 +120,12 @@ def work_done(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         context.removeSparkListener(log)
         log.stop()
     with open(folder / "events", encoding="utf-8") as events:
-        for task in filter(None, (json.loads(event).get("Task Metrics") for event in events)):
+        for event in (event for event in map(json.loads, events) if "Task Metrics" in event):
+            task = event["Task Metrics"]
             work["read"] += task["Input Metrics"]["Records Read"]
             work["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            counters = event["Task Info"]["Accumulables"]
+            work["made"] += sum(int(c["Update"]) for c in counters if c["Name"] == _OUTPUT_ROWS)
 
 
 def data_folder(name: str) -> str:

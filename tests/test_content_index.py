@@ -7,8 +7,9 @@ from random import Random
 import pytest
 
 from matinee.operators.content_index import ContentIndex
+from matinee.operators.trait_sets import tail_subsets
 from matinee.session import concurrently
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, work_done
 
 SCHEMA = (
     "catalog_id STRING, release_year INT, genres ARRAY<STRING>, director STRING, "
@@ -86,3 +87,18 @@ def searches(spark):
 @pytest.mark.parametrize("case", CASES)
 def test_the_index_finds_what_scoring_every_pair_does(searches, case):
     assert_same_rows(*searches[case])
+
+
+def test_long_tails_lose_no_shared_set_and_cost_about_linear_work(spark, tmp_path):
+    random, made = Random(1), []
+    for n_films in (600, 4800):
+        casts = [sorted(random.sample(range(100, 200), 6)) for _ in range(n_films)]
+        films = frame(spark, [(list(map(str, cast)),) for cast in casts], "common ARRAY<STRING>")
+        with work_done(spark, tmp_path / str(n_films)) as work:
+            found = rows_of(tail_subsets(films, films, head_traits=2, crowd=4))
+        made.append(work["made"])
+    blocks = {(tuple(map(int, common)), tuple(map(int, block))) for common, block in found}
+    for cast in casts[:100]:
+        shared = {tuple(sorted({*cast} & {*other})) for other in casts if {*cast[2:]} & {*other}}
+        assert {(tuple(cast), block) for block in shared} <= blocks
+    assert made[1] < 8**1.35 * made[0]

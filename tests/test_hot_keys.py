@@ -3,13 +3,15 @@
 from collections import Counter
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from matinee.functions.scores import best_first
 from matinee.operators import serving
-from matinee.operators.joins import skew_join
+from matinee.operators.joins import lookup_join, skew_join
 from matinee.operators.ranking import rank_all, top_n
+from matinee.operators.tiles import compare_in_tiles
 from tests.support import assert_same_rows, frame, physical_plan, rows_of, settings
 
 SHUFFLE_EVERYTHING = {
@@ -61,17 +63,35 @@ def test_rank_all_numbers_a_group_that_spans_several_tasks(spark, scored):
     assert_same_rows(numbered, ranked(scored))
 
 
-def test_a_hot_key_is_split_even_between_two_groupings_by_it(spark):
+@pytest.mark.parametrize("join", [skew_join, lookup_join])
+def test_a_hot_key_is_split_even_between_two_groupings_by_it(spark, join):
     rows = spark.range(60_000, numPartitions=8).selectExpr(
         "string(IF(id < 600, id, 0)) AS key", "id"
     )
     with settings(spark, SHUFFLE_EVERYTHING):
-        joined = skew_join(rows, rows.groupBy("key").agg(F.avg("id").alias("mean")), "key")
+        joined = join(rows, rows.groupBy("key").agg(F.avg("id").alias("mean")), ["key"])
         spreads = joined.groupBy("key").agg(F.expr("max(id - mean)"))
         assert len(spreads.collect()) == 600
         assert "skew=true" in physical_plan(spreads)
 
 
+def test_a_hot_key_is_cut_into_tiles_that_hold_each_pair_once(spark):
+    rows = spark.range(900).selectExpr(
+        "id",
+        "if(id < 800, NULL, id % 7) AS key",
+        "id % 2 = 0 AS is_query",
+        "id % 3 > 0 AS is_candidate",
+    )
+
+    def measure(queries, candidates):
+        return pa.table({"pairs": [len(queries) * len(candidates)]})
+
+    tiles = [n for (n,) in rows_of(compare_in_tiles(rows, ["key"], measure, "pairs BIGINT", 100))]
+    sides = rows_of(rows.groupBy("key").agg(F.count_if("is_query") * F.count_if("is_candidate")))
+    assert sum(tiles) == sum(pairs for _, pairs in sides)
+    assert max(tiles) < 130 * 130
+
+
 @pytest.mark.parametrize("many_requests", [1, 1000], ids=["many_requests", "few_requests"])
 def test_charts_deepen_only_for_those_who_have_seen_them_through(spark, monkeypatch, many_requests):
     monkeypatch.setattr(serving, "MANY_REQUESTS", many_requests)

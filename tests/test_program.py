@@ -78,7 +78,7 @@ def test_the_recommend_command_also_writes_reports_and_csv(spark, tmp_path, inpu
 
     wanted = [row for row in expected if row[0] in ("2", "10")]
     exported = read_csv_table(spark, str(tmp_path / "csv"), ("target_id", "strategy", "title"))
-    assert_same_rows(rows_of(exported), [(*row[:2], row[7]) for row in wanted])
+    assert_same_rows(rows_of(exported), [(*row[:2], row[7], None) for row in wanted])
     text = "".join(file.read_text("utf-8") for file in Path(tmp_path / "text").glob("part-*"))
     assert text.count("== User ") == 2 and text.count("\n  - ") == len(wanted)
 
