@@ -18,7 +18,7 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.fileCompressionFactor": "5",
+    "spark.sql.sources.fileCompressionFactor": "3",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

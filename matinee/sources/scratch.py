@@ -1,7 +1,8 @@
 """Intermediate tables, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
 A written table cuts the lineage and outlives any executor. It also has a known size, so Spark
-broadcasts it when it is small and shuffles it when it is not.
+broadcasts it when it is small and shuffles it when it is not. The files are compressed with Snappy,
+whose ratio is bounded, but have no dictionaries, which could make any table look small enough.
 """
 
 import atexit
@@ -39,7 +40,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = _in_scope(f"{_tables_folder(spark)}/{uuid4().hex}")
-    rows.write.parquet(path)
+    rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="snappy")
     table = spark.read.schema(rows.schema).parquet(path)
     _table_paths[table] = path
     return table
