@@ -42,16 +42,19 @@ def fit_embedding(matrix: DataFrame, width: int = 32, iterations: int = 5) -> Em
     return Embedding(words, materialize(map_vectors(plots, width, _unit_rows)), width)
 
 
-def nearest_plots(embedding: Embedding, n: int = 3) -> DataFrame:
+def nearest_plots(embedding: Embedding, n: int = 3, cell_films: int = 1024) -> DataFrame:
     """The ``n`` closest films to each film, exactly, with their cosine as ``score``.
 
     A film that shares no term with any other has no vector. It gets no rows, and is in no list.
+
+    Where plots fill all dimensions evenly, the bounds rule out few cells and the arithmetic grows
+    with the square of the catalog. Large cells keep the shuffle small in that case.
     """
     plots = embedding.plots
     # Equal vectors tie, so only the first few of them by id can be in a list.
     members = materialize(top_n(plots, ["vector"], ["catalog_id"], n + 1).drop("rank"))
     itself = plots.selectExpr("catalog_id AS seed_id", "catalog_id")
-    best = DenseSearch(members, embedding.width).best(plots, itself, n)
+    best = DenseSearch(members, embedding.width, cell_members=cell_films).best(plots, itself, n)
     return best.toDF("seed_id", "rank", "catalog_id", "score")
 
 

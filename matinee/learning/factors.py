@@ -20,6 +20,9 @@ from matinee.operators.dense_search import DenseSearch
 from matinee.operators.joins import skew_join
 from matinee.sources.scratch import materialize
 
+# Every user is first scored against this many items with the longest vectors, to set their bar.
+_LEADING_ITEMS = 512
+
 
 class Factors(NamedTuple):
     """A ``vector`` of ``width`` numbers for every user and item that had a training rating."""
@@ -97,7 +100,7 @@ def fit_interest_model(
 def factor_lists(factors: Factors, ratings: DataFrame, n: int = 3) -> DataFrame:
     """Each user's ``n`` unrated items with the highest model score, found exactly by bounds."""
     rated = ratings.select("user_id", "item_id")
-    best = DenseSearch(factors.items, factors.width).best(factors.users, rated, n)
+    best = DenseSearch(factors.items, factors.width, _LEADING_ITEMS).best(factors.users, rated, n)
     return best.toDF("user_id", "rank", "item_id", "score")
 
 

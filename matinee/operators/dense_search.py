@@ -31,6 +31,7 @@ CELL_MEMBERS = 128
 # table gets larger cells, which only loosens the bounds.
 MAX_CELLS = 8192
 
+_LEADERS = -1
 _SAMPLE_PER_CELL = 32
 _KMEANS_ROUNDS = 6
 _BLOCK_ROWS = 2048
@@ -59,11 +60,20 @@ class Cells(NamedTuple):
 
 
 class DenseSearch:
-    """Searches ``members``, a table of a distinct text id and a ``vector`` of ``width`` numbers."""
+    """Searches ``members``, a table of a distinct text id and a ``vector`` of ``width`` numbers.
 
-    def __init__(self, members: DataFrame, width: int, cell_members: int = CELL_MEMBERS):
-        self._width = width
+    Where lengths vary widely, the longest members give every query a high bar. The ``n_leaders``
+    longest then form a cell of their own, which all queries visit first.
+    """
+
+    def __init__(
+        self, members: DataFrame, width: int, n_leaders: int = 0, cell_members: int = CELL_MEMBERS
+    ):
+        self._width, self._has_leaders = width, n_leaders > 0
         members = members.toDF("id", "vector")
+        length = F.sqrt(dot("vector", "vector", range(width)))
+        leaders = materialize(members.orderBy(length.desc(), "id").limit(n_leaders))
+        members = members.join(leaders, "id", "left_anti")
         n_cells = min(ceil(members.count() / cell_members), MAX_CELLS)
         drawn = members.orderBy(F.xxhash64("id")).limit(n_cells * _SAMPLE_PER_CELL).toArrow()
         centers = _kmeans(to_matrix(drawn["vector"].combine_chunks(), width), n_cells)
@@ -76,9 +86,9 @@ class DenseSearch:
             return pa.StructArray.from_arrays([cells, distances], ["cell", "distance"])
 
         placed = members.withColumn("place", place("vector")).select("id", "vector", "place.*")
-        self._members = materialize(placed)
-        length = F.sqrt(dot("vector", "vector", range(width)))
-        extents = self._members.groupBy("cell").agg(F.max("distance"), F.max(length)).collect()
+        placed = materialize(placed)
+        self._members = placed.drop("distance").union(leaders.withColumn("cell", F.lit(_LEADERS)))
+        extents = placed.groupBy("cell").agg(F.max("distance"), F.max(length)).collect()
         numbers, radii, longest = np.array(sorted(extents)).reshape(-1, 3).T
         self._numbers = numbers.astype(np.int32)
         self._cells = Cells(centers[self._numbers], radii, longest)
@@ -113,7 +123,10 @@ class DenseSearch:
 
     def visits(self, units: DataFrame, first: bool) -> DataFrame:
         """Each unit query beside its ``first`` cell, or every other that may reach its ``bar``."""
+        if first and self._has_leaders:
+            return units.withColumn("cell", F.lit(_LEADERS))
         cells, numbers, width = self._cells, self._numbers, self._width
+        opens_with_cell = not self._has_leaders
 
         @F.arrow_udf("array<int>")
         def wanted(vectors: pa.Array, bars: pa.Array) -> pa.Array:
@@ -121,6 +134,7 @@ class DenseSearch:
             for start in range(0, len(vectors), _ROWS_AT_ONCE):
                 points = to_matrix(vectors.slice(start, _ROWS_AT_ONCE), width)
                 is_first = np.arange(len(numbers)) == _most_promising(points, cells)[:, None]
+                is_first &= opens_with_cell
                 in_reach = cells.bounds(points) >= bars.to_numpy()[start:][: len(points), None]
                 in_reach |= ~points.any(axis=1, keepdims=True)
                 lists += (numbers[row] for row in (is_first if first else in_reach & ~is_first))
