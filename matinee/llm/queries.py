@@ -104,6 +104,19 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+JOBS = (
+    nearest_vectors,
+    piece_digests,
+    quality_scores,
+    repeated_passages,
+    personal_data,
+    simhash_components,
+    source_mix,
+    embedding_components,
+    page_texts,
+)
+
+
 def chat_digests(formatted: DataFrame) -> DataFrame:
     """Counts and digests of the turns and the loss text, read back from formatted conversations."""
 

@@ -3,23 +3,13 @@
 import pytest
 
 from matinee.llm import queries
+from matinee.llm.__main__ import main
 from matinee.llm.definitions import definition
+from matinee.llm.queries import JOBS
 from matinee.session import concurrently
 from tests.llm.support import write_corpus
 from tests.support import assert_matches_sql, data_folder
 
-JOBS = [
-    queries.nearest_vectors,
-    queries.piece_digests,
-    queries.quality_scores,
-    queries.repeated_passages,
-    queries.personal_data,
-    queries.simhash_components,
-    queries.source_mix,
-    queries.embedding_components,
-    queries.page_texts,
-]
-
 
 @pytest.mark.parametrize("job", [queries.nearest_vectors, queries.repeated_passages])
 def test_job_returns_what_its_sql_states(spark, job):
@@ -31,3 +21,9 @@ def test_empty_tables_give_no_rows(spark, tmp_path):
     folder = write_corpus(tmp_path)
     results = concurrently(spark, *(lambda job=job: job(spark, folder).collect() for job in JOBS))
     assert results == [[]] * len(JOBS)
+
+
+def test_the_command_line_writes_the_result_of_a_job(spark, tmp_path):
+    folder, output = write_corpus(tmp_path, pages=[(1, None, "<p>Text")]), str(tmp_path / "out")
+    main(["page_texts", folder, output], spark)
+    assert spark.read.parquet(output).collect() == [(1, None, "Text", 4)]
