@@ -38,10 +38,9 @@ METHODS = {
 }
 
 _RATER_COLUMNS = ["panel", "item_id", "peer_id", "rating", "peer_mean"]
-_NEIGHBOR_SCHEMA = (
-    "panel INT, item_id STRING, peer_id STRING, rating DOUBLE, peer_mean DOUBLE, "
-    "slot INT, sim DOUBLE"
-)
+_RATER_SCHEMA = "panel INT, item_id STRING, peer_id STRING, rating DOUBLE, peer_mean DOUBLE"
+_CONTENDER_SCHEMA = f"{_RATER_SCHEMA}, norm DOUBLE, vector ARRAY<DOUBLE>"
+_NEIGHBOR_SCHEMA = f"{_RATER_SCHEMA}, slot INT, sim DOUBLE"
 
 
 def unrated(candidates: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -85,8 +84,9 @@ def item_neighbors(
 ) -> DataFrame:
     """For each target with a rating and each item they have not rated, its ``k`` nearest raters.
 
-    All items take part unless ``items`` names some. Spark groups their ratings by item and splits a
-    blockbuster over many tasks, each of which passes on only its own best ``k`` per target.
+    All items take part unless ``items`` names some. Raters who are among the best ``k`` of their
+    task for no target are dropped. Spark groups the others by item and splits a blockbuster over
+    many tasks, each of which again passes on only its own best.
     """
     own = materialize(own_ratings(ratings, targets))
     panels = Panels(own.selectExpr("user_id AS target_id").distinct(), panel_size)
@@ -94,6 +94,8 @@ def item_neighbors(
     contenders = (
         attach_similarity(candidates, ratings, own, panels, similarity)
         .select(*_RATER_COLUMNS, "norm", "vector")
+        .sortWithinPartitions("item_id", "panel", "peer_id")
+        .mapInArrow(partial(_contending_raters, k=k, similarity=similarity), _CONTENDER_SCHEMA)
         .hint("rebalance", F.col("item_id"), F.col("panel"))
         .sortWithinPartitions("item_id", "panel", "peer_id")
         .mapInArrow(partial(_nearest_raters, k=k, similarity=similarity), _NEIGHBOR_SCHEMA)
@@ -136,31 +138,47 @@ def attach_titles(lists: DataFrame, titles: DataFrame) -> DataFrame:
     return skew_join(lists, titles.select("item_id", "title"), "item_id", "left")
 
 
+def _contending_raters(
+    batches: Iterator[pa.RecordBatch], k: int, similarity: Similarity
+) -> Iterator[pa.RecordBatch]:
+    """Per batch, the rows that win at least one slot."""
+    for batch in batches:
+        won = [rows for rows, *_ in _winners(batch, k, similarity)]
+        yield batch.take(np.unique(np.concatenate(won)))
+
+
 def _nearest_raters(
     batches: Iterator[pa.RecordBatch], k: int, similarity: Similarity
 ) -> Iterator[pa.RecordBatch]:
-    """Per batch, sorted by item, panel and peer: every item's best ``k`` raters per slot."""
-    taken = np.iinfo(np.int64).min
+    """Per batch, a row for each slot that a rater wins."""
     for batch in batches:
-        n_rows = batch.num_rows
-        dots = batch["vector"].flatten().to_numpy().reshape(n_rows, -1)
-        norms = batch["norm"].to_numpy()[:, None]
-        sims = np.divide(dots, norms, out=np.zeros_like(dots), where=norms > 0)
-        if similarity == "pearson":
-            sims[np.abs(sims) < NOISE] = 0.0
-
-        items = batch["item_id"].dictionary_encode().indices.to_numpy()
-        panels = batch["panel"].to_numpy()
-        starts = np.flatnonzero(np.r_[True, (np.diff(items) != 0) | (np.diff(panels) != 0)])
-
-        # One integer orders by rounded similarity, then by row, and so also tells the winning row.
-        merit = np.rint(sims * 10.0**RANK_DECIMALS).astype(np.int64) * n_rows
-        merit -= np.arange(n_rows)[:, None]
-        for _ in range(k):
-            best = np.maximum.reduceat(merit, starts)
-            groups, slots = np.nonzero(best != taken)
-            rows = -best[groups, slots] % n_rows
-            merit[rows, slots] = taken
+        for rows, slots, sims in _winners(batch, k, similarity):
             winners = batch.select(_RATER_COLUMNS).take(rows)
             winners = winners.append_column("slot", pa.array(slots, pa.int32()))
-            yield winners.append_column("sim", pa.array(sims[rows, slots]))
+            yield winners.append_column("sim", pa.array(sims))
+
+
+def _winners(
+    batch: pa.RecordBatch, k: int, similarity: Similarity
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Row, slot and sim of each item's best ``k`` raters; sort by item, panel and peer."""
+    taken, n_rows = np.iinfo(np.int64).min, batch.num_rows
+    dots = batch["vector"].flatten().to_numpy().reshape(n_rows, -1)
+    norms = batch["norm"].to_numpy()[:, None]
+    sims = np.divide(dots, norms, out=np.zeros_like(dots), where=norms > 0)
+    if similarity == "pearson":
+        sims[np.abs(sims) < NOISE] = 0.0
+
+    items = batch["item_id"].dictionary_encode().indices.to_numpy()
+    panels = batch["panel"].to_numpy()
+    starts = np.flatnonzero(np.r_[True, (np.diff(items) != 0) | (np.diff(panels) != 0)])
+
+    # One integer orders by rounded similarity, then by row, and so also tells the winning row.
+    merit = np.rint(sims * 10.0**RANK_DECIMALS).astype(np.int64) * n_rows
+    merit -= np.arange(n_rows)[:, None]
+    for _ in range(k):
+        best = np.maximum.reduceat(merit, starts)
+        groups, slots = np.nonzero(best != taken)
+        rows = -best[groups, slots] % n_rows
+        merit[rows, slots] = taken
+        yield rows, slots, sims[rows, slots]
