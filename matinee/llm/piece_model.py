@@ -1,8 +1,8 @@
 """A SentencePiece BPE vocabulary as flat arrays, which encode and decode many texts at once.
 
 Encoding runs in merge rounds over one array of symbols that holds all distinct words of a batch.
-Each round looks up the rank of every adjacent pair, takes the minimum per word, merges the leftmost
-best pair of all words simultaneously, and compacts the array. A word without a pair leaves it.
+Each round takes the minimum pair rank per word, merges the leftmost best pair of all words
+simultaneously, compacts the array and ranks the new pairs. A word without a pair leaves it.
 """
 
 import heapq
@@ -121,7 +121,7 @@ class PieceModel:
         return ranks, self._merged[places]
 
     def _encode_words(self, words: pa.Array) -> Words:
-        spelled = "".join(words.to_pylist()).encode("utf-32-le")
+        spelled = "".join(words.to_numpy(zero_copy_only=False)).encode("utf-32-le")
         points = np.frombuffer(spelled, "<u4").astype(np.int64)
         points[points == ord(" ")] = ord(SPACE)
         word_bounds = offsets_of(pc.utf8_length(words).to_numpy())
@@ -151,9 +151,9 @@ class PieceModel:
 
         active = np.flatnonzero(words.lengths <= _LONGEST_WORD_IN_ROUNDS)
         symbols, lengths = words.take(active).symbols, words.lengths[active]
+        ranks, merged = self._look_up(symbols, np.roll(symbols, -1))
         while len(active):
             bounds = offsets_of(lengths)
-            ranks, merged = self._look_up(symbols, np.roll(symbols, -1))
             ranks[bounds[1:] - 1] = _NO_PAIR
             best = np.minimum.reduceat(ranks << 32 | np.arange(len(symbols)), bounds[:-1])
             done = best >> 32 == _NO_PAIR
@@ -165,7 +165,15 @@ class PieceModel:
             places = best[~done] & 0xFFFFFFFF
             symbols[places] = merged[places]
             leaving[places + 1] = True
-            symbols, lengths, active = symbols[~leaving], lengths[~done] - 1, active[~done]
+            staying = np.flatnonzero(~leaving)
+            symbols, ranks, merged = symbols[staying], ranks[staying], merged[staying]
+            lengths, active = lengths[~done] - 1, active[~done]
+
+            # Only the pairs on either side of a merge have changed.
+            places += offsets_of(lengths)[:-1] - bounds[:-1][~done]
+            changed = np.concatenate([places - 1, places])
+            pairs = symbols[changed], symbols.take(changed + 1, mode="wrap")
+            ranks[changed], merged[changed] = self._look_up(*pairs)
         return Words(final[ranges(homes, final_lengths)], final_lengths)
 
     def _merge_by_queue(self, word: np.ndarray) -> list[int]:
