@@ -28,7 +28,7 @@ def portions(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Reco
 
 def utf8(texts: pa.Array) -> list[bytes]:
     """The texts as bytes, on which ``split`` and ``lower`` know ASCII only."""
-    return texts.cast(pa.large_binary()).to_pylist()
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
