@@ -83,17 +83,17 @@ def read_csv_table(spark: SparkSession, path: str, columns: tuple[str, ...]) ->
     if missing:
         raise InputError(f"{path} lacks the column {', '.join(missing)}")
 
-    survey = _survey(lines.withColumn("is_header", record == header))
-    if survey.other_header:
-        raise InputError(f"{survey.other_header} has another header than the other files")
-    n_headers = survey.n_headers
-    if survey.has_open_quote:
+    found = _first_pass(lines.withColumn("is_header", record == header))
+    if found.other_header:
+        raise InputError(f"{found.other_header} has another header than the other files")
+    n_headers = found.n_headers
+    if found.has_open_quote:
         lines = rejoin_records(lines, len(names))
         n_headers = lines.where(record == header).count()
     records = lines.select(record.alias("record")).where(F.col("record") != header)
-    if n_headers > survey.n_files:
+    if n_headers > found.n_files:
         # Rows that merely repeat the header were dropped with the headers, and are put back.
-        records = records.union(spark.range(n_headers - survey.n_files).select(F.lit(header)))
+        records = records.union(spark.range(n_headers - found.n_files).select(F.lit(header)))
 
     quoted = F.col("record").contains('"')
     fields = F.when(quoted, csv_record("record", len(names))).otherwise(F.split("record", ","))
@@ -128,8 +128,8 @@ def english_stop_words(spark: SparkSession) -> DataFrame:
     return word_list(spark, StopWordsRemover.loadDefaultStopWords("english"), "word")
 
 
-def _survey(lines: DataFrame) -> Row:
-    """In one pass: a file without the header, the lines equal to it, and if a quote stays open."""
+def _first_pass(lines: DataFrame) -> Row:
+    """Any file without the header, the lines equal to it, and whether a quote stays open."""
     in_first_block = F.when(F.col("block") == 0, F.col("place_in_block"))
     first_header = F.min(F.when(F.col("is_header"), in_first_block))
     files = lines.groupBy("file").agg(
