@@ -40,7 +40,7 @@ def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's quality score and verdict, and whether its label was held out of training."""
+    """Each document's quality score and class, and whether its label was held out of training."""
     scores = quality_classifier(spark, folder).score(read_table(spark, folder, "documents"))
     predicted = (F.col("score") >= quality.THRESHOLD).cast("int")
     return scores.select(

@@ -73,8 +73,8 @@ def test_odd_rows_are_scored_without_a_shuffle(spark, classifier):
     rows = [(1, None), (2, ""), (3, " \n"), (4, good), (4, good), (None, shouting(rng))]
     rows += [(5, prose(rng, 500_000)), (6, f"{good} {' '.join(shouting(rng) for _ in range(200))}")]
     scored = classifier.score(frame(spark, rows, "doc_id BIGINT, text STRING"))
-    verdicts = [(1, 0), (2, 0), (3, 0), (4, 1), (4, 1), (None, 0), (5, 1), (6, 0)]
-    assert_same_rows([(i, round(score)) for i, score in rows_of(scored)], verdicts)
+    expected = [(1, 0), (2, 0), (3, 0), (4, 1), (4, 1), (None, 0), (5, 1), (6, 0)]
+    assert_same_rows([(i, round(score)) for i, score in rows_of(scored)], expected)
     assert "Exchange" not in physical_plan(scored)
     assert len(classifier.model.value[1]) <= 40
 
