@@ -16,7 +16,7 @@ A passage in any number of documents is pre-aggregated like any key, and copies
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,8 @@ _ROW = ["doc_id", "version"]
 _OFFSET_BITS = 40
 # A region's excerpts are cut in lots that hold at most this many for each of its words.
 _EXCERPTS_PER_WORD = 8
+# Grouping the edges is the largest shuffle. Done in passes, only a part of it is on disk at a time.
+_COUNTING_PASSES = 3
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -74,19 +76,9 @@ def compact_paths(edges: DataFrame) -> DataFrame:
     ``source_walk`` and coordinate ``source`` at which it first occurs. It runs on through a node if
     all the walks that arrive by one edge, and no others, leave by the next.
     """
-    repeated = materialize(
-        edges.groupBy("tail", "head")
-        .agg(
-            F.min("doc_id").alias("source_doc"),
-            F.max("doc_id").alias("last_doc"),
-            F.min("walk").alias("source_walk"),
-            F.min("at").alias("source"),
-            F.bit_xor(F.xxhash64("at")).alias("departures"),
-            F.bit_xor(F.xxhash64(F.col("at") + 1)).alias("arrivals"),
-        )
-        .where("source_doc < last_doc")
-        .drop("last_doc")
-    )
+    share = F.pmod("tail", F.lit(_COUNTING_PASSES))
+    parts = [materialize(_repeated(edges.where(share == n))) for n in range(_COUNTING_PASSES)]
+    repeated = reduce(DataFrame.union, parts)
     arriving = repeated.selectExpr(
         "head AS tail", "arrivals AS departures", "source_walk AS last_walk", "source AS last"
     )
@@ -101,7 +93,22 @@ def compact_paths(edges: DataFrame) -> DataFrame:
     )
     n_edges = F.lead("last").over(along_source) - F.col("source") + 1
     paths = loose_ends.withColumn("n_edges", n_edges).where("source IS NOT NULL")
-    return supersede(repeated, paths.drop("departures", "last_walk", "last"))
+    paths = materialize(paths.drop("departures", "last_walk", "last"))
+    release(*parts)
+    return paths
+
+
+def _repeated(edges: DataFrame) -> DataFrame:
+    """The edges that several documents walk, with digests of where all walks enter and leave."""
+    walked = edges.groupBy("tail", "head").agg(
+        F.min("doc_id").alias("source_doc"),
+        F.max("doc_id").alias("last_doc"),
+        F.min("walk").alias("source_walk"),
+        F.min("at").alias("source"),
+        F.bit_xor(F.xxhash64("at")).alias("departures"),
+        F.bit_xor(F.xxhash64(F.col("at") + 1)).alias("arrivals"),
+    )
+    return walked.where("source_doc < last_doc").drop("last_doc")
 
 
 def _shared_regions(texts: DataFrame, window: int) -> DataFrame:
