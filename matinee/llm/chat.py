@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from matinee.llm.expressions import excerpts, let, running_totals, whole_text
 from matinee.operators.joins import lookup_join
 from matinee.operators.ranking import top_n
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import materialize, short_lived_shuffles
 
 TURN_START, ROLE_END, TURN_END = "### ", ":\n", "</turn>\n"
 
@@ -39,7 +39,8 @@ def format_reply_trees(
     ``messages`` has ``conv_id, message_id, parent_id, score, role, text``. See ``reply_paths`` for
     broken trees, ``best_paths`` for the ranking and ``format_paths`` for the result.
     """
-    return format_paths(best_paths(reply_paths(messages), branches), messages, loss_roles)
+    with short_lived_shuffles(messages.sparkSession):
+        return format_paths(best_paths(reply_paths(messages), branches), messages, loss_roles)
 
 
 def format_conversations(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",)) -> DataFrame:
@@ -52,7 +53,8 @@ def format_conversations(turns: DataFrame, loss_roles: Sequence[str] = ("assista
     previous = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy("message_id"))
     links = messages.select("conv_id", "message_id").distinct()
     links = links.withColumns({"parent_id": previous, "score": F.lit(0.0)})
-    return format_paths(best_paths(reply_paths(links), 1), messages, loss_roles)
+    with short_lived_shuffles(turns.sparkSession):
+        return format_paths(best_paths(reply_paths(links), 1), messages, loss_roles)
 
 
 def reply_paths(links: DataFrame) -> DataFrame:
@@ -103,12 +105,9 @@ def format_paths(paths: DataFrame, messages: DataFrame, loss_roles: Sequence[str
     share a message id follow each other by role and text. A tree may be of any size, but one path
     becomes one value and so has to fit in memory.
     """
-    said = messages.select(
-        "conv_id", "message_id", whole_text("role").alias("role"), whole_text().alias("text")
-    )
     in_order = F.sort_array(F.collect_list(F.struct(-F.col("height"), "role", "text")))
     gathered = (
-        lookup_join(paths, said, ["conv_id", "message_id"])
+        _placed_messages(paths, messages)
         .groupBy("conv_id", "branch", "score")
         .agg(in_order.alias("turns"))
     )
@@ -154,6 +153,28 @@ def _leaves_and_parents(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     return both.where("on_path"), both.where("NOT on_path")
 
 
+def _placed_messages(paths: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each message's ``role, text`` beside its places on the paths, partitioned by conversation.
+
+    The messages on no path are dropped first, so a task gets only the chosen paths of a tree,
+    however large it is. Where those messages are few, Spark broadcasts their ids and the texts move
+    only once.
+    """
+    key = ["conv_id", "message_id"]
+    place = F.struct("branch", "score", "height")
+    places = materialize(paths.groupBy(*key).agg(F.collect_list(place).alias("places")))
+    unused = materialize(lookup_join(messages.select(*key).distinct(), places, key, "left_anti"))
+    said = messages.select(*key, whole_text("role").alias("role"), whole_text().alias("text"))
+    return (
+        lookup_join(said, unused, key, "left_anti")
+        .unionByName(places, allowMissingColumns=True)
+        .repartition("conv_id")
+        .withColumn("places", F.first("places", ignorenulls=True).over(Window.partitionBy(*key)))
+        .where("text IS NOT NULL")
+        .select("conv_id", "role", "text", F.inline("places"))
+    )
+
+
 def _rendered(turn: Column, loss_roles: Sequence[str]) -> Column:
     head = F.concat(F.lit(TURN_START), _escape(turn["role"], _ROLE_ESCAPES), F.lit(ROLE_END))
     return let(

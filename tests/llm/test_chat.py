@@ -48,6 +48,19 @@ def test_the_best_branches_of_random_trees_match_a_plain_walk(spark):
     assert branches(spark, rows, 3) == expected
 
 
+def test_the_texts_of_chains_are_shuffled_once(spark):
+    turns = frame(spark, [(n % 5, n, "user", str(n)) for n in range(20)], TURNS)
+    assert physical_plan(chat.format_conversations(turns)).count("hashpartitioning") == 1
+
+
+def test_a_tree_with_very_many_replies_gives_only_its_best_ones(spark):
+    replies = [(1, n, 0, float(n), "assistant", str(n)) for n in range(1, 30_000)]
+    assert branches(spark, [(1, 0, None, 0.0, "user", "ask"), *replies], 2) == {
+        (1, 1): [29_999.0, ["ask", "29999"]],
+        (1, 2): [29_998.0, ["ask", "29998"]],
+    }
+
+
 def test_broken_trees(spark):
     rows = [
         (1, 1, 99, None, "user", "orphan"),
