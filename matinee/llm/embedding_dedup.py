@@ -39,6 +39,8 @@ SAMPLE_ROWS = (4096, 131_072)
 _SAMPLE_ROWS_PER_LIST = 16
 # Far more than single precision can add to a distance.
 _SLACK = 1e-3
+# What a tile returns for each linked vector: its links there, and the root of its tree.
+_LINKS = "id BIGINT, n_links BIGINT, root BIGINT"
 
 
 def embedding_groups(
@@ -62,6 +64,7 @@ def embedding_groups(
     named = F.col("vec_id").isNotNull() & F.col("label").isNotNull()
     usable = named & is_finite(vector) & F.exists(vector, lambda x: x != 0)
     content = F.unhex(F.sha2(F.to_json(F.struct("label", vector)), 256))
+    radius = sqrt(2 - 2 * min_cosine) + _SLACK
 
     with short_lived_shuffles(embeddings.sparkSession):
         rows = materialize(
@@ -77,7 +80,14 @@ def embedding_groups(
             )
             .withColumn("id", F.monotonically_increasing_id())
         )
-        found = _search(distinct.drop("content", "first_id"), min_cosine, list_rows, block_rows)
+        # Each table gives up its vectors as soon as the next one holds them.
+        rows = supersede(rows, rows.select("vec_id", "content"))
+        quantizer, index = _index(distinct.drop("content", "first_id"), radius, list_rows)
+        distinct = supersede(distinct, distinct.drop("label", "vector"))
+        link = partial(_link_tile, quantizer=quantizer, min_cosine=min_cosine, radius=radius)
+        found = supersede(
+            index, compare_in_tiles(_visits(index), ["label", "list"], link, _LINKS, block_rows)
+        )
         roots = components(found.selectExpr("id AS a", "root AS b")).toDF("id", "root")
         counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
         groups = supersede(
@@ -93,7 +103,7 @@ def embedding_groups(
         )
     names = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
     answers = lookup_join(groups, names, ["root"])
-    return lookup_join(rows.select("vec_id", "content"), answers, ["content"], "left").selectExpr(
+    return lookup_join(rows, answers, ["content"], "left").selectExpr(
         "vec_id",
         "coalesce(n_links, 0) AS n_links",
         "coalesce(component_id, vec_id) AS component_id",
@@ -101,8 +111,8 @@ def embedding_groups(
     )
 
 
-def _search(vectors: DataFrame, min_cosine: float, list_rows: int, block_rows: int) -> DataFrame:
-    """Per tile and linked vector: ``id``, its ``n_links`` there and the ``root`` of its tree."""
+def _index(vectors: DataFrame, radius: float, list_rows: int) -> tuple[ProductQuantizer, DataFrame]:
+    """A quantizer, and each vector with its ``home`` list, ``probes``, ``code`` and ``error``."""
     labels = vectors.groupBy("label").agg(
         F.count("*").alias("n_rows"), F.max(F.size("vector")).alias("width")
     )
@@ -111,7 +121,6 @@ def _search(vectors: DataFrame, min_cosine: float, list_rows: int, block_rows: i
     n_lists = min(ceil((n_rows or 1) / list_rows), SAMPLE_ROWS[1] // _SAMPLE_ROWS_PER_LIST)
     sample = sample_matrix(vectors, max(n_lists * _SAMPLE_ROWS_PER_LIST, SAMPLE_ROWS[0]), width)
     quantizer = ProductQuantizer.fit(_unit(sample), n_lists)
-    radius = sqrt(2 - 2 * min_cosine) + _SLACK
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in portions(batches, "vector"):
@@ -128,18 +137,19 @@ def _search(vectors: DataFrame, min_cosine: float, list_rows: int, block_rows: i
             yield pa.record_batch({**dict(zip(rows.schema.names, rows.columns)), **entries})
 
     entry = "home INT, probes ARRAY<INT>, code BINARY, error FLOAT"
-    index = materialize(vectors.mapInArrow(file, f"{vectors.schema.toDDL()}, {entry}"))
+    return quantizer, materialize(vectors.mapInArrow(file, f"{vectors.schema.toDDL()}, {entry}"))
+
+
+def _visits(index: DataFrame) -> DataFrame:
+    """A vector is a query in each ``list`` that it probes, and a candidate in its own."""
     at_home = F.col("list") == F.col("home")
-    visits = index.withColumn("list", F.explode("probes")).withColumns(
+    return index.withColumn("list", F.explode("probes")).withColumns(
         {
             "is_query": F.lit(True),
             "is_candidate": at_home,
             **{name: F.when(at_home, F.col(name)) for name in ("probes", "code", "error")},
         }
     )
-    link = partial(_link_tile, quantizer=quantizer, min_cosine=min_cosine, radius=radius)
-    schema = "id BIGINT, n_links BIGINT, root BIGINT"
-    return supersede(index, compare_in_tiles(visits, ["label", "list"], link, schema, block_rows))
 
 
 def _link_tile(
