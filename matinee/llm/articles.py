@@ -5,20 +5,28 @@ the same on every page, and little if it is mostly links. The article is the ele
 prose is concentrated. Within it, fixed texts and elements that are marked as furniture are dropped.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-from matinee.llm.markup import HEADINGS
+from matinee.llm.markup import HEADINGS, UNREAD_NAMES
 from matinee.llm.wrappers import TEXT, Part, align
 
 # The tags, and the words in a class, id or role, that mark an element as no part of an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies footer gdpr header hidden masthead menu"
-    " modal nav navbar navigation newsletter notice pager pagination popup promo related replies"
-    " reply share sharing sidebar signup social sponsor sponsored subscribe widget".split()
+FURNITURE_NAMES = UNREAD_NAMES | frozenset(
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie"
+    " cookies footer gdpr header masthead menu modal nav navigation newsletter notice pager"
+    " pagination popup promo related replies reply share sharing sidebar signup social sponsor"
+    " subscribe widget".split()
 )
+# Such a word alone, or joined to a word of layout, as in "topnav" and "commentlist".
+_FURNITURE_NAME = re.compile(
+    rf"(?:main|page|side|site|sub|top|user)?(?:{'|'.join(sorted(FURNITURE_NAMES))})"
+    "(?:area|bar|block|box|container|form|links|list|section|slot|unit|wrap|wrapper)?"
+)
+# The heading of a thread of comments, which may give their number.
+_THREAD_TITLE = re.compile(r"[\W\d]*(?:comments?|repl(?:y|ies)|responses?)[\W\d]*", re.IGNORECASE)
 
 # The tags, and the words, that mark an element as the article or as its text.
 _CONTENT_TAGS = frozenset(("article", "main"))
@@ -74,8 +82,7 @@ def article_blocks(page: Part, wrapper: Part | None) -> list[str]:
 def _assess(part: Part, known: Part | None, n_site_pages: int) -> _Region:
     usual = known or part
     if part.symbol == TEXT:
-        agreed = usual.n_pages >= max(_FIXED_FROM_PAGES, n_site_pages / 2)
-        is_fixed = agreed and usual.digest is not None
+        is_fixed = _is_on_most_pages(usual, n_site_pages) and usual.digest is not None
         prose = max(usual.n_chars - 2 * usual.n_linked, 0) / usual.n_pages
         is_all_links = usual.n_linked >= _MENU_LINK_SHARE * usual.n_chars
         return _Region(part, [], 0.0 if is_fixed else prose, is_fixed, is_all_links)
@@ -84,19 +91,23 @@ def _assess(part: Part, known: Part | None, n_site_pages: int) -> _Region:
     children = [_assess(own, theirs, n_site_pages) for theirs, own in pairs if own]
     shown = [child for child in children if not child.is_furniture]
     prose = sum(child.prose for child in shown)
+    is_fixed = all(child.is_fixed for child in children)
+    if part.tag == "h1" and not is_fixed and _is_on_most_pages(usual, n_site_pages):
+        # Unlike a logo, a headline varies, even where it is a link.
+        prose = max(prose, 1.0)
     is_record = _is_record(part, usual)
     region = _Region(
         part,
         children,
         # A list of records weighs only as much as one of them.
         prose * usual.n_pages / usual.n_times if is_record else prose,
-        is_fixed=all(child.is_fixed for child in children),
+        is_fixed=is_fixed,
         is_all_links=all(child.is_all_links for child in children),
         is_records=is_record or all(child.is_records for child in children),
         has_headline=(part.tag == "h1" and prose > 0) or any(c.has_headline for c in shown),
         has_content=_is_marked_content(part) or any(child.has_content for child in shown),
     )
-    if part.tag in FURNITURE_TAGS or FURNITURE_NAMES.intersection(part.names):
+    if part.tag in FURNITURE_TAGS or any(map(_FURNITURE_NAME.fullmatch, part.names)):
         region.is_furniture = not _frames_article(region, shown)
     return region
 
@@ -109,6 +120,8 @@ def _article(region: _Region) -> _Region:
         share = _DOMINANT_SHARE if _is_marked_content(region.part) else _LEADING_SHARE
         leads = best.weight > share * sum(child.weight for child in region.children)
         left_out = [c for c in others if c.part.tag in _PROSE_TAGS or c.has_headline]
+        if _is_marked_content(region.part):
+            left_out += (c for c in region.children if c.is_furniture and _is_title_box(c))
         is_whole = best.has_headline and (
             best.part.tag in _CONTENT_TAGS or best.prose > sum(child.prose for child in left_out)
         )
@@ -125,8 +138,7 @@ def _blocks(region: _Region) -> Iterator[tuple[int, str]]:
         if child.is_furniture:
             if _is_header(child.part) and region.part.tag != "page":
                 # Of an article's own header, the headline belongs to the text.
-                headings = (inner for inner in child.children if inner.part.tag in HEADINGS)
-                yield from (block for heading in headings for block in _blocks(heading))
+                yield from (block for heading in _headings(child) for block in _blocks(heading))
         elif child.part.tag == "h1" and region.part.tag == "article":
             # The headline stays even where all of a site's articles happen to have the same one.
             yield from (block for part in child.part.walk() for block in part.blocks)
@@ -134,6 +146,15 @@ def _blocks(region: _Region) -> Iterator[tuple[int, str]]:
             yield from _blocks(child)
 
 
+def _headings(header: _Region) -> Iterator[_Region]:
+    """A header's own headings, and those of the boxes in it that hold the headline."""
+    for child in header.children:
+        if child.part.tag in HEADINGS:
+            yield child
+        elif child.has_headline:
+            yield from _headings(child)
+
+
 def _frames_article(region: _Region, shown: list[_Region]) -> bool:
     """Whether a furniture mark sits on a frame around the article, as in class="with-sidebar"."""
     has_paragraphs = any(child.prose and child.part.tag == "p" for child in shown)
@@ -142,14 +163,45 @@ def _frames_article(region: _Region, shown: list[_Region]) -> bool:
 
 
 def _is_attachment(region: _Region, article: _Region) -> bool:
-    """Whether an unmarked part of the article is a menu, or a box of comments or teasers."""
+    """Whether an unmarked part of the article is a menu, a stray line, comments or teasers."""
     if region.part.tag in _PROSE_TAGS or region.has_headline:
         return False
     if region.is_all_links:
         return article.part.tag != "article"
+    if article.part.tag == "page" and _is_loose_text(region):
+        return any(map(_has_paragraphs, article.children)) and 2 * region.prose < article.prose
     title, *entries = region.children or [region]
-    is_box = title.part.tag in HEADINGS and title.is_fixed and article.prose > region.prose
-    return is_box and all(e.is_records or e.is_all_links or e.is_furniture for e in entries)
+    if title.part.tag not in HEADINGS:
+        others = (child for child in article.children if child is not region)
+        return _is_thread(region) and any(map(_has_paragraphs, others))
+    if any(_THREAD_TITLE.fullmatch(text) for part in title.part.walk() for _, text in part.blocks):
+        is_box = not region.part.repeats_from
+    else:
+        is_box = title.is_fixed
+    is_listing = all(e.is_records or e.is_all_links or e.is_furniture for e in entries)
+    return is_box and is_listing and article.prose > region.prose
+
+
+def _is_thread(region: _Region) -> bool:
+    """Whether it consists of records that all have the same link, such as "Reply"."""
+    if not region.is_records:
+        return False
+    has_control = any(child.is_fixed and child.is_all_links for child in region.children)
+    return has_control or all(map(_is_thread, region.children))
+
+
+def _is_loose_text(region: _Region) -> bool:
+    return region.part.tag == "div" and all(child.part.tag == TEXT for child in region.children)
+
+
+def _has_paragraphs(region: _Region) -> bool:
+    if not region.weight:
+        return False
+    return region.part.tag == "p" or any(map(_has_paragraphs, region.children))
+
+
+def _is_on_most_pages(usual: Part, n_site_pages: int) -> bool:
+    return usual.n_pages >= max(_FIXED_FROM_PAGES, n_site_pages / 2)
 
 
 def _is_container(region: _Region) -> bool:
@@ -172,5 +224,9 @@ def _is_marked_content(part: Part) -> bool:
     return part.tag in _CONTENT_TAGS or not _CONTENT_NAMES.isdisjoint(part.names)
 
 
+def _is_title_box(region: _Region) -> bool:
+    return region.has_headline and _is_header(region.part)
+
+
 def _is_header(part: Part) -> bool:
     return part.tag == "header" or "header" in part.names

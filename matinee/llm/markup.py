@@ -1,7 +1,7 @@
 """Reading any HTML, however broken, as a well-nested stream of block tags and texts.
 
-Inline tags dissolve into the text around them. Scripts, styles, comments and other things that a
-reader never sees leave no trace.
+Inline tags dissolve into the text around them. Scripts, styles, comments, other things that a
+reader never sees, and inline adverts leave no trace.
 """
 
 import html
@@ -22,6 +22,16 @@ _UNSEEN = (
 )
 _BREAKS = frozenset(("br", "hr", "body", "html"))
 
+# The words in a class, id or role that mark an advert or an undisplayed element, and the inline
+# elements that are left out when so marked.
+UNREAD_NAMES = frozenset("ad ads advert adverts advertisement advertising hidden sponsored".split())
+_MARKABLE_INLINES = frozenset(("a", "ins", "small", "span"))
+# A class such as "has-sidebar" or "comments-open" describes an element, but does not name it.
+_DESCRIPTION = re.compile(
+    r"(?:has|with|without|no|tag|category)[-_].*|.*[-_](?:enabled|disabled|open|closed)",
+    re.IGNORECASE,
+)
+
 # The open elements that a start tag ends, and those at which the search for them stops.
 _CELLS = frozenset(("td", "th"))
 _IMPLIED_ENDS = {
@@ -43,7 +53,9 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Short numbers tell classes apart, as in "col2". Long ones, and those in ids, only count things.
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_CLASS_PART = re.compile(rf"{_NAME_PART.pattern}|(?<![0-9])[0-9]{{1,2}}(?![0-9])")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _HUGE_REFERENCE = re.compile(r"&#0*+[0-9]{8,}+;?")
 
@@ -73,13 +85,18 @@ def tokenize(page: str) -> Iterator[Token]:
     """The page's tokens. Missing end tags are supplied, and stray ones ignored."""
     open_tags: list[str] = []
     pieces: list[str] = []
+    unread: list[str] = []
     read, n_linked, in_link = 0, 0, False
     for markup in _MARKUP.finditer(page):
-        if markup.start() > read:
+        if markup.start() > read and not unread:
             pieces.append(_decoded(page[read : markup.start()]))
             n_linked += len(pieces[-1]) if in_link else 0
         read = markup.end()
         tag, is_end = (markup["tag"] or "").lower(), bool(markup["slash"])
+        if tag in unread and is_end:
+            unread.pop()
+        elif tag in unread or (not unread and _is_unread_inline(tag, markup["attributes"])):
+            unread.append(tag)
         if tag == "a":
             in_link = not is_end and "href" in markup["attributes"].lower()
         elif tag in BLOCKS or tag in _BREAKS:
@@ -87,13 +104,14 @@ def tokenize(page: str) -> Iterator[Token]:
                 yield from _block(pieces, n_linked)
                 pieces, n_linked = [], 0
             if tag in BLOCKS:
+                unread.clear()
                 for _ in range(_n_ended(open_tags, tag, is_end)):
                     open_tags.pop()
                     yield End()
                 if not is_end and len(open_tags) < _MAX_DEPTH:
                     open_tags.append(tag)
                     yield Start(tag, _names(markup["attributes"]) if markup["attributes"] else ())
-    yield from _block([*pieces, _decoded(page[read:])], n_linked)
+    yield from _block(pieces if unread else [*pieces, _decoded(page[read:])], n_linked)
     yield from (End() for _ in open_tags)
 
 
@@ -121,12 +139,19 @@ def _decoded(text: str) -> str:
     return html.unescape(_HUGE_REFERENCE.sub("�", text)) if "&" in text else text
 
 
+def _is_unread_inline(tag: str, attributes: str) -> bool:
+    has_content = tag in _MARKABLE_INLINES and not attributes.endswith("/")
+    return has_content and not UNREAD_NAMES.isdisjoint(_names(attributes))
+
+
 def _names(attributes: str) -> tuple[str, ...]:
     names = []
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
         if name in ("class", "id", "role"):
-            names += (part.lower() for part in _NAME_PART.findall(value))
+            naming = " ".join(word for word in value.split() if not _DESCRIPTION.fullmatch(word))
+            parts = (_CLASS_PART if name == "class" else _NAME_PART).findall(naming)
+            names += (part.lower() for part in parts)
         elif name == "hidden" or (name == "style" and _NOT_DISPLAYED.search(value)):
             names.append("hidden")
     return tuple(names)

@@ -35,6 +35,25 @@ LAYOUTS = {
     "comments inside": "<p>{short}</p><article>{headline}{paragraphs}<section><h2>Replies</h2>"
     "{comments}</section><div><h2>Read on</h2><ul>{links}</ul></div></article>",
     "flat": "<ul>{links}</ul>{headline}{paragraphs}<div>{notice}</div>",
+    "headline apart": '<div class="top">{links}</div><div class="title">{headline}</div>'
+    '<div class="body">{paragraphs}</div><div class="bottom">{short}</div>',
+    "boxed headline": '<main><header><div class="wrap"><hgroup>{headline}</hgroup></div>'
+    "<p>{short}</header><div>{paragraphs}</div></main>",
+    "linked headline": '<h1><a href="/">Site</a></h1><div class="q"><a href="/this">{headline}</a>'
+    '<div class="t">{paragraphs}</div></div>',
+    "numbered classes": '<div class="c1">{links}</div><div class="c2">{short}</div>'
+    '<div class="c3">{headline}{paragraphs}</div><div class="c4">{short}</div>',
+    "varying classes": '<div class="post tag-social {topic}">{headline}<div class="text">'
+    "{paragraphs}</div><div>Share this story</div></div>",
+    "describing classes": '<article>{headline}<div class="body share-enabled">{paragraphs}</div>',
+    "joined names": '<article>{headline}<div class="adbox">{short}</div>{paragraphs}'
+    '<div class="commentlist"><p>{short}</div></article>',
+    "inline adverts": '<article>{headline}{paragraphs}<span class="ad"><span>Ad</span> {short}'
+    '</span><span style="display: none">{short}</span></article>',
+    "counted comments": "<article>{headline}{paragraphs}<section><h2>{number} replies</h2>"
+    "{comments}</section></article>",
+    "untitled comments": '<div class="m">{headline}{paragraphs}<ol><li><p>{short}</p>'
+    '<a href="#">Reply</a><li><p>{short}</p><a href="#">Reply</a></ol></div>',
 }
 
 
@@ -51,6 +70,8 @@ def made_up_page(layout, rng):
             comment.format(prose(rng, 1), prose(rng, 40)) for _ in range(rng.randrange(9))
         ),
         short=prose(rng, 8),
+        topic=rng.choice(["art", "film", "music", "travel"]),
+        number=rng.randrange(99),
         notice="By reading on you agree to our terms. " * 30,
     )
     return page, "\n".join([headline, *paragraphs])
@@ -103,6 +124,26 @@ def test_broken_and_tricky_markup(page, blocks):
     assert alone(page) == blocks
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<div>{}</div><div>{}</div><div>{}</div><div>{}</div>",
+        "<p>{}<ul><li>{}<p>{}<li>{}<p>{}</ul>",
+        "<p>{}<table><tr><td>{}<td>{}<tr><td>{}<td>{}</table>",
+        '<div class="s"><h2>{}</h2><p>{}</div><div class="s"><h2>{}</h2><p>{}</div>',
+        '<p>{}</p><div class="faq"><div>{}</div><p>{}</div><div class="faq"><div>{}</div><p>{}',
+        '<pre><span class="comment">{}</span></pre><p><span class="ad"/>{}<span hidden>no<p>{}',
+    ],
+)
+def test_lists_tables_and_sections_of_an_article_stay(body):
+    rng = random.Random(2)
+    template = f'<div><a href="/">Home</a></div><div class="k"><h1>{{}}</h1>{body}</div>'
+    articles = [[prose(rng, 12) for _ in range(template.count("{}"))] for _ in range(6)]
+    pages = [template.format(*blocks) for blocks in articles]
+    wrapper = wrapper_of(*pages)
+    assert [article_blocks(wrapper_of(page), wrapper) for page in pages] == articles
+
+
 def test_what_a_pruned_wrapper_forgot_is_still_extracted():
     names = ("".join(chr(97 + int(digit)) for digit in str(i)) + "z" for i in range(MAX_PARTS))
     page = "<article>" + "".join(f'<p class="{name}">{i}</p>' for i, name in enumerate(names))
