@@ -111,7 +111,8 @@ def rewrite(text: Column, spans: Column) -> Column:
 def _sanitized(documents: DataFrame, thresholds: Thresholds) -> DataFrame:
     """``spans``, the new ``text`` and the ``rest`` of each row. Only those with entities move."""
     others = (F.col(f"`{name.replace('`', '``')}`") for name in documents.columns if name != "text")
-    rows = documents.select(F.struct(F.lit(0), *others).alias("rest"), "text")
+    # Parquet has no empty structs. The filler takes the one name that no other column can have.
+    rows = documents.select(F.struct(F.lit(0).alias("text"), *others).alias("rest"), "text")
     # A generator keeps the optimizer from searching once for the filter and again for the result.
     searched = rows.select("*", F.explode(F.array(entities(whole_text()))).alias("entities"))
     with short_lived_shuffles(documents.sparkSession):

@@ -18,8 +18,9 @@ TEXTS = "doc_id BIGINT, text STRING"
 
 # Names that the operators give to their own intermediate columns.
 CLASHING_NAMES = (
-    "at copies digest draw end entities fingerprint height holder id identity ids rank rest root"
-    " row size spans start target term version walk weight _tile _place _lookup_doc_id"
+    "at col col1 copies digest draw end entities fingerprint height holder id identity ids places"
+    " rank rest root row size spans start target term version walk weight _tile _place"
+    " _lookup_doc_id"
 ).split()
 
 
