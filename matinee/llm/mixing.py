@@ -64,7 +64,8 @@ class Mix:
     def repetitions(self, documents: DataFrame) -> DataFrame:
         """For each row ``doc_id, source, size, source_size, target``, and the ``copies`` taken.
 
-        The words taken from a source miss its target by at most half of one document.
+        The words taken from a source miss its target by at most half of one document, the repeated
+        rows of which count together.
         """
         sized = self._sized(documents)
         return _with_copies(sized, self._plan(sized)).select(
