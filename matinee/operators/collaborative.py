@@ -40,7 +40,7 @@ METHODS = {
 _RATER_COLUMNS = ["panel", "item_id", "peer_id", "rating", "peer_mean"]
 _RATER_SCHEMA = "panel INT, item_id STRING, peer_id STRING, rating DOUBLE, peer_mean DOUBLE"
 _CONTENDER_SCHEMA = f"{_RATER_SCHEMA}, norm DOUBLE, vector ARRAY<DOUBLE>"
-_NEIGHBOR_SCHEMA = f"{_RATER_SCHEMA}, slot INT, sim DOUBLE"
+_NEIGHBOR_SCHEMA = f"{_RATER_SCHEMA}, slot INT, sim DOUBLE, neighbor_rank BIGINT"
 
 
 def unrated(candidates: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -84,10 +84,12 @@ def item_neighbors(
 ) -> DataFrame:
     """For each target with a rating and each item they have not rated, its ``k`` nearest raters.
 
-    All items take part unless ``items`` names some. Raters who are among the best ``k`` of their
-    task for no target are dropped. Spark groups the others by item and splits a blockbuster over
-    many tasks, each of which again passes on only its own best.
+    All items take part unless ``items`` names some. Each task passes on only the raters who are
+    among its best ``k`` for some target, so even a blockbuster sends few rows per task to the
+    shuffle by item.
     """
+    if k < 1:
+        raise ValueError(f"k must be at least 1, not {k}")
     own = materialize(own_ratings(ratings, targets))
     panels = Panels(own.selectExpr("user_id AS target_id").distinct(), panel_size)
     candidates = ratings if items is None else skew_join(ratings, items, "item_id", "left_semi")
@@ -96,13 +98,13 @@ def item_neighbors(
         .select(*_RATER_COLUMNS, "norm", "vector")
         .sortWithinPartitions("item_id", "panel", "peer_id")
         .mapInArrow(partial(_contending_raters, k=k, similarity=similarity), _CONTENDER_SCHEMA)
-        .hint("rebalance", F.col("item_id"), F.col("panel"))
+    )
+    nearest = (
+        spread(contenders, "item_id", "panel")
         .sortWithinPartitions("item_id", "panel", "peer_id")
         .mapInArrow(partial(_nearest_raters, k=k, similarity=similarity), _NEIGHBOR_SCHEMA)
     )
-    named = with_mean(unrated(panels.name_targets(contenders), own), user_stats(own), "target")
-    pair = ["item_id", "target_id"]
-    return top_n(spread(named, *pair), pair, best_first("sim", "peer_id"), k, "neighbor_rank")
+    return with_mean(unrated(panels.name_targets(nearest), own), user_stats(own), "target")
 
 
 def neighbor_weight(neighbors: DataFrame) -> DataFrame:
@@ -141,21 +143,49 @@ def attach_titles(lists: DataFrame, titles: DataFrame) -> DataFrame:
 def _contending_raters(
     batches: Iterator[pa.RecordBatch], k: int, similarity: Similarity
 ) -> Iterator[pa.RecordBatch]:
-    """Per batch, the rows that win at least one slot."""
-    for batch in batches:
-        won = [rows for rows, *_ in _winners(batch, k, similarity)]
-        yield batch.take(np.unique(np.concatenate(won)))
+    """The rows that win at least one slot within their task."""
+    for batch in _whole_items(batches, k, similarity):
+        yield _winning_rows(batch, k, similarity)
 
 
 def _nearest_raters(
     batches: Iterator[pa.RecordBatch], k: int, similarity: Similarity
 ) -> Iterator[pa.RecordBatch]:
-    """Per batch, a row for each slot that a rater wins."""
+    """A row for each slot that a rater wins, with their place in it."""
+    for batch in _whole_items(batches, k, similarity):
+        for rank, (rows, slots, sims) in enumerate(_winners(batch, k, similarity), 1):
+            yield (
+                batch.select(_RATER_COLUMNS)
+                .take(rows)
+                .append_column("slot", pa.array(slots, pa.int32()))
+                .append_column("sim", pa.array(sims))
+                .append_column("neighbor_rank", pa.repeat(rank, len(rows)))
+            )
+
+
+def _whole_items(
+    batches: Iterator[pa.RecordBatch], k: int, similarity: Similarity
+) -> Iterator[pa.RecordBatch]:
+    """Sorted batches, cut anew between items. Of an unfinished item, only the winners are held."""
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        for rows, slots, sims in _winners(batch, k, similarity):
-            winners = batch.select(_RATER_COLUMNS).take(rows)
-            winners = winners.append_column("slot", pa.array(slots, pa.int32()))
-            yield winners.append_column("sim", pa.array(sims))
+        rows = pa.concat_batches([*held, batch])
+        if last := _item_starts(rows)[-1]:
+            yield rows.slice(0, last)
+        held = [_winning_rows(rows.slice(last), k, similarity)]
+    yield from held
+
+
+def _winning_rows(batch: pa.RecordBatch, k: int, similarity: Similarity) -> pa.RecordBatch:
+    won = [rows for rows, *_ in _winners(batch, k, similarity)]
+    return batch.take(np.unique(np.concatenate(won)))
+
+
+def _item_starts(batch: pa.RecordBatch) -> np.ndarray:
+    """The rows at which another item or panel begins."""
+    items = batch["item_id"].dictionary_encode().indices.to_numpy()
+    panels = batch["panel"].to_numpy()
+    return np.flatnonzero(np.r_[True, (np.diff(items) != 0) | (np.diff(panels) != 0)])
 
 
 def _winners(
@@ -169,13 +199,10 @@ def _winners(
     if similarity == "pearson":
         sims[np.abs(sims) < NOISE] = 0.0
 
-    items = batch["item_id"].dictionary_encode().indices.to_numpy()
-    panels = batch["panel"].to_numpy()
-    starts = np.flatnonzero(np.r_[True, (np.diff(items) != 0) | (np.diff(panels) != 0)])
-
     # One integer orders by rounded similarity, then by row, and so also tells the winning row.
     merit = np.rint(sims * 10.0**RANK_DECIMALS).astype(np.int64) * n_rows
     merit -= np.arange(n_rows)[:, None]
+    starts = _item_starts(batch)
     for _ in range(k):
         best = np.maximum.reduceat(merit, starts)
         groups, slots = np.nonzero(best != taken)

@@ -42,6 +42,19 @@ def test_neighbors_with_several_panels_and_items_cut_into_batches(
         )
 
 
+def test_the_neighbors_of_an_item_that_spans_many_batches_and_tasks(spark):
+    everyone = spark.range(20_000).selectExpr(
+        "string(id) AS user_id", "'hit' AS item_id", "1d + id % 4 AS rating"
+    )
+    shared = [("target", "rare", 5.0), ("77", "rare", 5.0)]
+    own = frame(spark, shared, "user_id STRING, item_id STRING, rating DOUBLE")
+    targets = frame(spark, [("target",)], "target_id STRING")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        found = item_neighbors(everyone.union(own), targets)
+        nearest = rows_of(found, "neighbor_rank", "peer_id")
+    assert sorted(nearest) == [(1, "77"), (2, "0"), (3, "1")]
+
+
 def test_a_short_target_list_reaches_the_scan_and_a_long_one_is_joined(spark, ratings):
     def ratings_of(ids):
         return own_ratings(ratings, frame(spark, zip(ids), "target_id STRING"))
