@@ -17,7 +17,7 @@ from matinee.functions.scores import best_first, rounded
 from matinee.operators.joins import skew_join, spread
 from matinee.operators.plot_text import LemmaScope, lemmatize, seed_terms, term_counts, tokenize
 from matinee.operators.profiles import Tastes, unseen
-from matinee.operators.ranking import rank_all, top_n
+from matinee.operators.ranking import top_n
 from matinee.operators.serving import first_unseen
 from matinee.options import check_choice
 from matinee.session import shuffle_partitions
@@ -159,12 +159,12 @@ def _first_unseen_by_id(
     requests: DataFrame, profile: DataFrame, catalog: DataFrame, n: int
 ) -> DataFrame:
     """All requests want the same chart. They are dealt over copies of it, so no key is hot."""
-    by_id = rank_all(catalog.select("catalog_id"), [], ["catalog_id"], "place")
     n_copies = shuffle_partitions(catalog.sparkSession)
 
     def charts(copies: DataFrame, depth: int) -> DataFrame:
         asked = F.lit([copy.chart for copy in copies.take(n_copies)]).cast("array<int>")
-        return by_id.where(F.col("place") <= depth).withColumn("chart", F.explode(asked))
+        by_id = top_n(catalog.select("catalog_id"), [], ["catalog_id"], depth, "place")
+        return by_id.withColumn("chart", F.explode(asked))
 
     dealt = materialize(requests.withColumn("chart", F.pmod(F.hash("user_id"), F.lit(n_copies))))
     return first_unseen(dealt, "chart", charts, profile, n).drop("chart")
