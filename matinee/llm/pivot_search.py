@@ -11,6 +11,7 @@ where they fill many dimensions evenly. The result is exact either way.
 
 from collections.abc import Iterator
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +22,15 @@ from matinee.functions.vectors import from_matrix
 from matinee.llm.vectors import is_finite, padded_matrix, sample_matrix, squared_norm
 from matinee.operators.ranking import top_n
 from matinee.operators.tiles import compare_in_tiles
+from matinee.session import shuffle_partitions
 from matinee.sources.scratch import materialize, supersede
 
 PIVOTS = 32
 PIVOT_SAMPLE = 4096
-BLOCK_ROWS = 4096
+MIN_BLOCK_ROWS = 4096
+MAX_BLOCK_BYTES = 32 << 20
 
+_TILES_PER_TASK = 4
 _FIRST_STEP = 64
 # Relative errors of a stored distance and of a bound, both well above what rounding can cause.
 _DISTANCE_ERROR = 1e-6
@@ -44,20 +48,24 @@ def top_inner_products(
     candidates: DataFrame,
     k: int,
     n_pivots: int = PIVOTS,
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id, rank, vec_id, score``.
 
     Both tables have ``vec_id`` and ``vector``, an array of integers. A query never finds its own
     id, and ties go to the smaller id. Blocks of queries meet blocks of candidates, so neither table
-    has to be small. Pivots are picked from ``PIVOT_SAMPLE`` vectors and affect only the speed.
+    has to be small. The pivots, picked from ``PIVOT_SAMPLE`` vectors, and ``block_rows``, by
+    default ``block_size``, affect only the speed.
 
     A row takes no part if its id, its vector or a component is null, or if its squared norm is 2^63
     or more, for then its scores need not fit in 64 bits. A repeated id counts once, with its
     greatest vector. Short vectors are continued with zeros. An empty table gives no rows.
     """
     rows = materialize(_usable(queries, True).unionByName(_usable(candidates, False)))
-    width = rows.agg(F.max(F.size("vector"))).first()[0] or 1
+    longest, n_queries, n_candidates = rows.agg(
+        F.max(F.size("vector")), F.count_if("is_query"), F.count_if("is_candidate")
+    ).first()
+    width, n_tasks = longest or 1, shuffle_partitions(rows.sparkSession)
     pivots = spread_pivots(sample_matrix(rows, PIVOT_SAMPLE, width), n_pivots)
 
     def with_distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,12 +80,22 @@ def top_inner_products(
         ["space"],
         partial(_search_tile, k=k, width=width, n_pivots=len(pivots)),
         "query_id BIGINT, vec_id BIGINT, score BIGINT",
-        block_rows,
+        block_rows or block_size(n_queries * n_candidates, n_tasks, 8 * width + 4 * len(pivots)),
     )
     best = top_n(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
 
+def block_size(n_pairs: int, n_tasks: int, row_bytes: int) -> int:
+    """The most rows per block that fit in memory and still leave each task several tiles.
+
+    A row is shuffled once per block of the other side, and a search begins anew in each block, so
+    larger blocks move fewer rows and skip more candidates.
+    """
+    balanced = max(isqrt(n_pairs // (_TILES_PER_TASK * n_tasks)), MIN_BLOCK_ROWS)
+    return max(min(balanced, MAX_BLOCK_BYTES // row_bytes), 1)
+
+
 def spread_pivots(sample: np.ndarray, n_pivots: int) -> np.ndarray:
     """The origin, and then each time the sample vector that is farthest from all pivots so far."""
     pivots = [np.zeros(sample.shape[1])]

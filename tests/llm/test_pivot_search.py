@@ -37,6 +37,13 @@ def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
     assert_same_rows(rows_of(found), brute_force(usable, usable, 10))
 
 
+def test_blocks_grow_with_the_work_until_they_fill_their_memory():
+    small, medium, large = (pivot_search.block_size(10**n, 100, 640) for n in (6, 11, 15))
+    assert pivot_search.MIN_BLOCK_ROWS == small < medium < large
+    assert 10**11 / medium**2 > 100 and large * 640 <= pivot_search.MAX_BLOCK_BYTES
+    assert pivot_search.block_size(0, 100, 2 * pivot_search.MAX_BLOCK_BYTES) == 1
+
+
 def test_quantizing_rounds_down_and_refuses_what_is_not_finite(spark):
     rows = [(1, [0.5, -0.001]), (2, [float("nan")]), (3, [float("-inf")]), (4, [None]), (5, None)]
     vectors = frame(spark, [*rows, (6, [3e38])], "vec_id BIGINT, embedding ARRAY<FLOAT>")
