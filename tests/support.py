@@ -102,7 +102,10 @@ def physical_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def work_done(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """After the block: the rows that tasks 'read' and 'shuffled' and their operators 'made'."""
+    """After the block: the rows that tasks 'read' and 'shuffled' and their operators 'made'.
+
+    'lost' counts the tasks that failed because a shuffle output was gone.
+    """
     context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     folder.mkdir()
     plain = context.conf().clone()
@@ -120,7 +123,10 @@ def work_done(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         context.removeSparkListener(log)
         log.stop()
     with open(folder / "events", encoding="utf-8") as events:
-        for event in (event for event in map(json.loads, events) if "Task Metrics" in event):
+        for event in map(json.loads, events):
+            work["lost"] += event.get("Task End Reason", {}).get("Reason") == "FetchFailed"
+            if "Task Metrics" not in event:
+                continue
             task = event["Task Metrics"]
             work["read"] += task["Input Metrics"]["Records Read"]
             work["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
