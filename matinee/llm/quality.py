@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from matinee.functions.vectors import from_matrix
 from matinee.llm.batches import portion_bounds, utf8
 from matinee.llm.expressions import WORD, whole_text
+from matinee.llm.sampling import hash_sample
 from matinee.llm.vectors import padded_matrix
+from matinee.sources.scratch import materialize
 
 MAX_EXAMPLES = 6000
 DIMENSIONS = 48
@@ -151,17 +153,15 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> pa.Table:
     def bag(texts: pa.Array) -> pa.Array:
         return from_matrix(np.vstack([feature_bags(texts[rows]) for rows in portion_bounds(texts)]))
 
-    chosen = (
+    labelled = materialize(
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("quality"))
         .join(documents.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(limit)
     )
     examples = (
         documents.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
+        .join(F.broadcast(hash_sample(labelled, limit, "doc_id")), "doc_id")
         .groupBy("doc_id", "quality")
         .agg(F.max(whole_text()).alias("text"))
         .where(F.col("text").rlike(WORD))

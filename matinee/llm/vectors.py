@@ -6,6 +6,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.llm.sampling import hash_sample
+
 
 def is_finite(vector: Column) -> Column:
     """Whether there is a vector and all its components are finite numbers. Never null."""
@@ -29,5 +31,5 @@ def padded_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray
 
 def sample_matrix(rows: DataFrame, size: int, width: int) -> np.ndarray:
     """At most ``size`` of the rows ``id, vector``: the same ones under any partitioning."""
-    drawn = rows.orderBy(F.xxhash64("id", "vector")).limit(size).select("vector")
+    drawn = hash_sample(rows, size, "id", "vector").select("vector")
     return padded_matrix(drawn.toArrow()["vector"], width).astype(np.float64)
