@@ -5,11 +5,16 @@ vectors are at least as far apart as their distances to any one pivot differ, an
 ``2 q·x = |q|² + |x|² - |q - x|²`` the largest such difference bounds their inner product from
 above. Candidates are scored in the order of that bound until it falls below the k-th best score.
 
+The same bound rules out whole regions. Candidates with the same two nearest pivots form a cell, and
+neighboring cells a region. A query first searches its own region, and takes the k-th score found
+there as a floor to those other regions, and only those, whose bound reaches it.
+
 How much this skips depends on the data: nearly everything where vectors cluster, next to nothing
 where they fill many dimensions evenly. The result is exact either way.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from math import isqrt
 
@@ -23,7 +28,7 @@ from matinee.llm.vectors import is_finite, padded_matrix, sample_matrix, squared
 from matinee.operators.ranking import top_n
 from matinee.operators.tiles import compare_in_tiles
 from matinee.session import shuffle_partitions
-from matinee.sources.scratch import materialize, supersede
+from matinee.sources.scratch import materialize, short_lived_shuffles, supersede
 
 PIVOTS = 32
 PIVOT_SAMPLE = 4096
@@ -32,6 +37,8 @@ MAX_BLOCK_BYTES = 32 << 20
 
 _TILES_PER_TASK = 4
 _FIRST_STEP = 64
+_QUERIES_AT_ONCE = 1024
+_NO_FLOOR = -(2**63)
 # Relative errors of a stored distance and of a bound, both well above what rounding can cause.
 _DISTANCE_ERROR = 1e-6
 _BOUND_ERROR = 1e-12
@@ -61,29 +68,34 @@ def top_inner_products(
     or more, for then its scores need not fit in 64 bits. A repeated id counts once, with its
     greatest vector. Short vectors are continued with zeros. An empty table gives no rows.
     """
-    rows = materialize(_usable(queries, True).unionByName(_usable(candidates, False)))
-    longest, n_queries, n_candidates = rows.agg(
-        F.max(F.size("vector")), F.count_if("is_query"), F.count_if("is_candidate")
-    ).first()
-    width, n_tasks = longest or 1, shuffle_partitions(rows.sparkSession)
-    pivots = spread_pivots(sample_matrix(rows, PIVOT_SAMPLE, width), n_pivots)
-
-    def with_distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distances = pivot_distances(padded_matrix(batch["vector"], width), pivots)
-            yield batch.append_column("distances", from_matrix(distances))
-
-    schema = f"{rows.schema.toDDL()}, distances ARRAY<FLOAT>"
-    table = supersede(rows, rows.mapInArrow(with_distances, schema))
-    found = compare_in_tiles(
-        table.withColumn("space", F.lit(0)),
-        ["space"],
-        partial(_search_tile, k=k, width=width, n_pivots=len(pivots)),
-        "query_id BIGINT, vec_id BIGINT, score BIGINT",
-        block_rows or block_size(n_queries * n_candidates, n_tasks, 8 * width + 4 * len(pivots)),
-    )
-    best = top_n(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+    spark = queries.sparkSession
+    with short_lived_shuffles(spark):
+        rows = materialize(_usable(queries, True).unionByName(_usable(candidates, False)))
+        longest, n_queries, n_candidates = rows.agg(
+            F.max(F.size("vector")), F.count_if("is_query"), F.count_if("is_candidate")
+        ).first()
+        width = longest or 1
+        pivots = spread_pivots(sample_matrix(rows, PIVOT_SAMPLE, width), n_pivots)
+        block_rows = block_rows or block_size(
+            n_queries * n_candidates, shuffle_partitions(spark), 8 * width + 4 * len(pivots)
+        )
+        table = supersede(rows, _with_distances(rows, pivots))
+        regions = Regions.of(table.where("is_candidate"), len(pivots), block_rows)
+
+        def search(placed: DataFrame) -> DataFrame:
+            in_tile = partial(_search_tile, k=k, width=width, n_pivots=len(pivots))
+            schema = "query_id BIGINT, vec_id BIGINT, score BIGINT"
+            return compare_in_tiles(placed, ["region"], in_tile, schema, block_rows)
+
+        best = partial(top_n, keys=["query_id"], order=[F.desc("score"), "vec_id"], n=k)
+        at_home = table.withColumns(
+            {"region": regions.home(F.col("cell")), "floor": F.lit(_NO_FLOOR)}
+        ).drop("cell")
+        nearby = materialize(best(search(at_home)))
+        visits = _visits(at_home.where("is_query"), nearby.where(F.col("rank") == k), regions)
+        farther = search(visits.unionByName(at_home.where("is_candidate")))
+        found = best(nearby.drop("rank").unionByName(farther))
+    return found.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
 
 def block_size(n_pairs: int, n_tasks: int, row_bytes: int) -> int:
@@ -112,6 +124,59 @@ def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.stack(columns, axis=1).astype(np.float32)
 
 
+@dataclass(frozen=True)
+class Regions:
+    """The occupied cells in order, and the places among them at which a region ``starts``.
+
+    Each cell has its least and greatest distance to every pivot. However many candidates there
+    are, there is at most one cell for each pair of pivots.
+    """
+
+    cells: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, candidates: DataFrame, n_pivots: int, min_rows: int) -> "Regions":
+        """Pack the cells of rows ``cell, distances`` into regions, closing each at ``min_rows``."""
+        distances = [F.col("distances")[pivot] for pivot in range(n_pivots)]
+        summaries = candidates.groupBy("cell").agg(
+            F.count("*").alias("n_rows"),
+            F.array(*map(F.min, distances)).alias("lows"),
+            F.array(*map(F.max, distances)).alias("highs"),
+        )
+        cells = summaries.toArrow().sort_by("cell")
+        starts, n_packed = [], min_rows
+        for place, n_rows in enumerate(cells["n_rows"].to_pylist()):
+            if n_packed >= min_rows:
+                starts.append(place)
+                n_packed = 0
+            n_packed += n_rows
+        lows, highs = (
+            padded_matrix(cells[name], n_pivots).astype(np.float64) for name in ("lows", "highs")
+        )
+        return cls(cells["cell"].to_numpy(), lows, highs, np.array(starts, np.int64))
+
+    def home(self, cell: Column) -> Column:
+        """The region of a cell. One without candidates belongs with the cell before it."""
+        borders = F.lit(self.cells[self.starts[1:]].tolist()).cast("array<int>")
+        return F.size(F.filter(borders, lambda border: border <= cell))
+
+    def upper_bounds(self, distances: np.ndarray) -> np.ndarray:
+        """For each query's row of pivot distances, a score that nothing in each region exceeds."""
+        distances = distances.astype(np.float64)
+        apart = np.zeros((len(distances), len(self.cells)))
+        for own, lows, highs in zip(distances.T[:, :, None], self.lows.T, self.highs.T):
+            apart = np.maximum(apart, np.maximum(lows - own, own - highs))
+        error = _DISTANCE_ERROR * (distances.max(axis=1, keepdims=True) + self.highs.max(axis=1))
+        apart = np.maximum(apart - error, 0)
+        # The first pivot is the origin, so the distance to it is the norm.
+        norm, longest = distances[:, :1] + error, self.highs[:, 0] + error
+        by_cell = np.minimum((norm**2 + longest**2 - apart**2) / 2, norm * longest)
+        return np.maximum.reduceat(by_cell, self.starts, axis=1)
+
+
 class PivotTable:
     """A block of candidates with their distances to the pivots."""
 
@@ -130,23 +195,29 @@ class PivotTable:
         return (norms * (1 + _BOUND_ERROR) - apart**2) / 2
 
     def search(
-        self, query_id: int, query: np.ndarray, distances: np.ndarray, k: int
+        self,
+        query_id: int,
+        query: np.ndarray,
+        distances: np.ndarray,
+        k: int,
+        floor: int = _NO_FLOOR,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the query's ``k`` best candidates in this block."""
+        """The ids and scores of the query's ``k`` best candidates here that reach the floor."""
         bounds = self.upper_bounds(query, distances)
-        waiting = np.argsort(-bounds)
-        waiting = waiting[self.ids[waiting] != query_id]
+        waiting = np.flatnonzero((bounds >= floor) & (self.ids != query_id))
+        waiting = waiting[np.argsort(-bounds[waiting])]
         ids = scores = np.empty(0, np.int64)
         step = max(k, _FIRST_STEP)
         while len(waiting):
             now, waiting = waiting[:step], waiting[step:]
             new_scores = self.vectors[now] @ query
-            in_reach = new_scores >= (scores[-1] if len(scores) else new_scores.min())
+            in_reach = new_scores >= floor
             ids = np.concatenate([ids, self.ids[now[in_reach]]])
             scores = np.concatenate([scores, new_scores[in_reach]])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
-            waiting = waiting[bounds[waiting] >= scores[-1]]
+            floor = scores[-1] if len(scores) == k else floor
+            waiting = waiting[bounds[waiting] >= floor]
             self.n_scored += len(now)
             step *= 4
         return ids, scores
@@ -162,6 +233,43 @@ def _usable(rows: DataFrame, is_query: bool) -> DataFrame:
     )
 
 
+def _with_distances(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """Add the ``distances`` to all pivots, and the ``cell`` that the two nearest give."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distances = pivot_distances(padded_matrix(batch["vector"], pivots.shape[1]), pivots)
+            # In many dimensions the origin is nearest to almost everything, so it names no cell.
+            nearest = np.argsort(distances[:, 1:], axis=1, kind="stable")[:, :2]
+            cells = nearest @ np.array([len(pivots), 1])[: nearest.shape[1]]
+            measured = batch.append_column("distances", from_matrix(distances))
+            yield measured.append_column("cell", pa.array(cells, pa.int32()))
+
+    return rows.mapInArrow(measure, f"{rows.schema.toDDL()}, distances ARRAY<FLOAT>, cell INT")
+
+
+def _visits(queries: DataFrame, last_places: DataFrame, regions: Regions) -> DataFrame:
+    """Each query with its ``floor``, once for every other ``region`` that may reach this floor."""
+    asking = (
+        queries.join(last_places.selectExpr("query_id AS id", "score"), "id", "left")
+        .withColumn("floor", F.coalesce("score", "floor"))
+        .drop("score")
+    )
+    place = asking.columns.index("region")
+
+    def travel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _QUERIES_AT_ONCE):
+                some = batch.slice(start, _QUERIES_AT_ONCE)
+                distances = padded_matrix(some["distances"], regions.lows.shape[1])
+                homes, needed = some["region"].to_numpy(), some["floor"].to_numpy()
+                for region, bounds in enumerate(regions.upper_bounds(distances).T):
+                    going = some.filter((bounds >= needed) & (homes != region))
+                    yield going.set_column(place, "region", pa.repeat(np.int32(region), len(going)))
+
+    return asking.mapInArrow(travel, asking.schema)
+
+
 def _search_tile(
     queries: pa.Table, candidates: pa.Table, k: int, width: int, n_pivots: int
 ) -> pa.Table:
@@ -171,7 +279,7 @@ def _search_tile(
 
     table = PivotTable(*arrays(candidates))
     found = [np.empty((3, 0), np.int64)]
-    for query_id, query, distances in zip(*arrays(queries)):
-        ids, scores = table.search(query_id, query, distances, k)
+    for query_id, query, distances, floor in zip(*arrays(queries), queries["floor"].to_numpy()):
+        ids, scores = table.search(query_id, query, distances, k, floor)
         found.append(np.stack([np.full_like(ids, query_id), ids, scores]))
     return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])

@@ -1,11 +1,12 @@
 """The pivot search against scoring every pair."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from matinee.llm import pivot_search
 from tests.llm.support import with_clashing_columns
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, work_done
 
 VECTORS = "vec_id BIGINT, vector ARRAY<BIGINT>"
 
@@ -37,6 +38,41 @@ def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
     assert_same_rows(rows_of(found), brute_force(usable, usable, 10))
 
 
+@pytest.mark.parametrize("scale", [1, 2**27])
+def test_small_regions_with_negative_and_huge_scores(spark, scale):
+    rng = np.random.default_rng(3)
+    matrix = np.vstack([rng.integers(1, 9, (150, 3)), -rng.integers(0, 9, (30, 3))]) * scale
+    vectors = dict(enumerate((matrix + rng.integers(0, 2, matrix.shape)).tolist()))
+    rows = frame(spark, vectors.items(), VECTORS)
+    found = pivot_search.top_inner_products(
+        rows.where("vec_id >= 140"), rows.where("vec_id < 150"), 7, block_rows=4
+    )
+    offered = {i: vectors[i] for i in range(150)}
+    expected = (brute_force(offered | {i: vectors[i]}, [i], 7) for i in range(140, 180))
+    assert_same_rows(rows_of(found), (row for best in expected for row in best))
+
+
+def test_nothing_is_found_without_queries_or_without_candidates(spark):
+    rows = frame(spark, [(1, [1, 2]), (2, [3, 4])], VECTORS)
+    assert pivot_search.top_inner_products(rows, rows.limit(0), 5).isEmpty()
+    assert pivot_search.top_inner_products(rows.limit(0), rows, 5).isEmpty()
+
+
+def test_queries_do_not_travel_to_distant_clusters(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    centers = rng.choice([-100, 100], (30, 32))
+    matrix = centers[rng.integers(0, 30, 3000)] + rng.integers(-3, 4, (3000, 32))
+    rows = frame(spark, enumerate(matrix.tolist()), VECTORS)
+    with work_done(spark, tmp_path / "events") as work:
+        found = rows_of(pivot_search.top_inner_products(rows, rows, 1, block_rows=60))
+    scores = matrix @ matrix.T
+    np.fill_diagonal(scores, scores.min() - 1)
+    expected = [(i, 1, int(row.argmax()), int(row.max())) for i, row in enumerate(scores)]
+    assert_same_rows(found, expected)
+    all_blocks_against_all = 2 * 3000 * (3000 // 60)
+    assert work["shuffled"] < all_blocks_against_all / 8
+
+
 def test_blocks_grow_with_the_work_until_they_fill_their_memory():
     small, medium, large = (pivot_search.block_size(10**n, 100, 640) for n in (6, 11, 15))
     assert pivot_search.MIN_BLOCK_ROWS == small < medium < large
