@@ -8,9 +8,12 @@ One list holds a 256th of the corpus, so the index is sharded. A fingerprint goe
 each choice of the first few positions that it could share with a partner, picked by its bytes
 there, and that shard tallies the positions after them. Every pair that can reach the minimum meets
 in the shard of its first shared positions, so no link is lost.
+
+Near copies crowd their shards. Most of them are already connected through fingerprints close by in
+sorted order, and two that are connected need not be compared.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import combinations, islice, repeat
 
@@ -24,7 +27,7 @@ from matinee.llm.batches import portion_bounds, ranges, utf8
 from matinee.llm.components import components, spanning_stars
 from matinee.llm.expressions import whole_text
 from matinee.operators.joins import lookup_join
-from matinee.operators.ranking import top_n
+from matinee.operators.ranking import rank_all, top_n
 from matinee.operators.tiles import compare_in_tiles
 from matinee.sources.scratch import materialize, short_lived_shuffles
 
@@ -34,6 +37,9 @@ HASH_SEED = 42
 BLOCK_ROWS = 1024
 
 _POSITIONS = 8
+_SHARD = ["route", "shard"]
+# A shard of more blocks than this is a crowd.
+_CROWD_BLOCKS = 2
 _SHINGLES_AT_ONCE = 60_000
 
 
@@ -93,7 +99,8 @@ def fingerprint_links(
     """Edges ``a, b`` that connect distinct values of ``fingerprint`` just as all their links do.
 
     A shard that near copies overfill is cut into tiles of ``block_rows`` squared. Each tile returns
-    a spanning forest of the links it has verified, so they are never listed pair by pair.
+    a spanning forest of the links it has verified, so they are never listed pair by pair. Of a
+    crowd, only the fingerprints that a first pass leaves apart are looked up among all the others.
     """
     if not 0 <= max_distance < _POSITIONS:
         raise ValueError(f"max_distance must be from 0 to {_POSITIONS - 1}, not {max_distance}")
@@ -112,8 +119,35 @@ def fingerprint_links(
         "true AS is_query",
         "true AS is_candidate",
     )
-    link = partial(_link_tile, max_distance=max_distance)
-    return compare_in_tiles(postings, ["route", "shard"], link, "a BIGINT, b BIGINT", block_rows)
+
+    def link(rows: DataFrame, *within: str) -> DataFrame:
+        in_tile = partial(_link_tile, max_distance=max_distance)
+        return compare_in_tiles(rows, [*_SHARD, *within], in_tile, "a BIGINT, b BIGINT", block_rows)
+
+    sizes = postings.groupBy(_SHARD).count()
+    crowded = materialize(sizes.where(F.col("count") > _CROWD_BLOCKS * block_rows).drop("count"))
+    if crowded.isEmpty():
+        return link(postings)
+    known, crowds = _settle_crowds(lookup_join(postings, crowded, _SHARD), link, block_rows)
+    others = lookup_join(postings, crowded, _SHARD, "left_anti")
+    return link(others.unionByName(crowds)).union(known)
+
+
+def _settle_crowds(
+    postings: DataFrame, link: Callable[..., DataFrame], block_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The edges that each sorted block of a shard gives by itself, and the postings to go on with.
+
+    Those in the largest component that a shard has by then are candidates, but no longer queries.
+    """
+    block = F.floor((F.col("rank") - 1) / block_rows)
+    known = components(link(rank_all(postings, _SHARD, ["id"]).withColumn("block", block), "block"))
+    rooted = postings.join(known.toDF("id", "root"), "id", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "id")))
+    sizes = rooted.groupBy(*_SHARD, "root").count()
+    largest = sizes.groupBy(_SHARD).agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    marked = lookup_join(rooted, materialize(largest), _SHARD)
+    return known, marked.withColumn("is_query", F.expr("root <> largest")).select(postings.columns)
 
 
 def _prints_and_groups(
@@ -161,7 +195,7 @@ def _link_tile(queries: pa.Table, candidates: pa.Table, max_distance: int) -> pa
         tally[_cells_on_one_list(left & mask, right & mask)] += 1
     i, j = np.divmod(np.flatnonzero(tally >= _POSITIONS - max_distance), max(len(right), 1))
     a, b = left[i], right[j]
-    linked = (a < b) & (np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance)
+    linked = (a != b) & (np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance)
     return pa.table(list(spanning_stars(a[linked], b[linked])), names=["a", "b"])
 
 

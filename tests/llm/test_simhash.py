@@ -3,12 +3,13 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
 
 from matinee.llm import queries, simhash
 from tests.llm.support import given_rows, groups_of, prose, texts, words
-from tests.support import assert_same_rows, data_folder, frame, rows_of
+from tests.support import assert_same_rows, data_folder, frame, rows_of, work_done
 
 LOWER_ASCII = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 
@@ -86,6 +87,21 @@ def test_the_index_loses_no_link_in_crowded_shards(spark, max_distance, block_ro
     assert found == plain_groups(prints, max_distance)
 
 
+def test_a_crowd_of_near_copies_is_not_compared_all_against_all(spark, tmp_path):
+    # As in real near copies, a few bits have close votes and flip often, and the others hardly.
+    rng = np.random.default_rng(5)
+    flips = rng.random((30_000, 64)) < rng.permutation(0.5 * 0.8 ** np.arange(64))
+    prints = np.unique(np.packbits(flips, axis=1).view(np.int64))
+    table = frame(spark, zip(prints.tolist()), "fingerprint BIGINT")
+    with work_done(spark, tmp_path / "events") as work:
+        links = rows_of(simhash.fingerprint_links(table, block_rows=64))
+    near = np.bitwise_count((prints[:, None] ^ prints).view(np.uint64)) <= simhash.MAX_DISTANCE
+    expected = groups_of(len(prints), np.argwhere(np.triu(near)).tolist())
+    assert groups_of(len(prints), np.searchsorted(prints, links).tolist()) == expected
+    # All tiles of the crowded shards would take 250 rows for each fingerprint.
+    assert work["shuffled"] < 70 * len(prints)
+
+
 def test_the_job_on_realistic_documents(spark):
     rows = given_rows("sf0.001", "documents", "doc_id", "text")
     expected = [(i, f"{fingerprint:016x}", group) for i, fingerprint, group in brute_force(rows)]
