@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from functools import partial
+from threading import Lock
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -26,6 +27,8 @@ _PROCESS_ID = uuid4().hex
 _own_folders: dict[str, SharedPath] = {}
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _folders_in_scope: ContextVar[list[str] | None] = ContextVar("folders_in_scope", default=None)
+_cleanup_lock = Lock()
+_cleanup_before: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -82,13 +85,17 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of each action in the block as soon as that action ends.
 
     They otherwise stay until a garbage collection, and a job of many steps holds them all at once.
+    Blocks in several threads may overlap: the last one to end restores the session's own setting.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    with _cleanup_lock:
+        before = _cleanup_before.setdefault(spark, [])
+        before.append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _cleanup_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, before.pop())
 
 
 @contextmanager
