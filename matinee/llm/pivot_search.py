@@ -37,7 +37,6 @@ MAX_BLOCK_BYTES = 32 << 20
 
 _TILES_PER_TASK = 4
 _FIRST_STEP = 64
-_QUERIES_AT_ONCE = 1024
 _NO_FLOOR = -(2**63)
 # Relative errors of a stored distance and of a bound, both well above what rounding can cause.
 _DISTANCE_ERROR = 1e-6
@@ -138,8 +137,8 @@ class Regions:
     starts: np.ndarray
 
     @classmethod
-    def of(cls, candidates: DataFrame, n_pivots: int, min_rows: int) -> "Regions":
-        """Pack the cells of rows ``cell, distances`` into regions, closing each at ``min_rows``."""
+    def of(cls, candidates: DataFrame, n_pivots: int, max_rows: int) -> "Regions":
+        """Pack rows of ``cell, distances`` into regions of ``max_rows``, or of one larger cell."""
         distances = [F.col("distances")[pivot] for pivot in range(n_pivots)]
         summaries = candidates.groupBy("cell").agg(
             F.count("*").alias("n_rows"),
@@ -147,9 +146,9 @@ class Regions:
             F.array(*map(F.max, distances)).alias("highs"),
         )
         cells = summaries.toArrow().sort_by("cell")
-        starts, n_packed = [], min_rows
+        starts, n_packed = [], max_rows
         for place, n_rows in enumerate(cells["n_rows"].to_pylist()):
-            if n_packed >= min_rows:
+            if n_packed + n_rows > max_rows:
                 starts.append(place)
                 n_packed = 0
             n_packed += n_rows
@@ -163,18 +162,15 @@ class Regions:
         borders = F.lit(self.cells[self.starts[1:]].tolist()).cast("array<int>")
         return F.size(F.filter(borders, lambda border: border <= cell))
 
-    def upper_bounds(self, distances: np.ndarray) -> np.ndarray:
-        """For each query's row of pivot distances, a score that nothing in each region exceeds."""
-        distances = distances.astype(np.float64)
-        apart = np.zeros((len(distances), len(self.cells)))
-        for own, lows, highs in zip(distances.T[:, :, None], self.lows.T, self.highs.T):
-            apart = np.maximum(apart, np.maximum(lows - own, own - highs))
-        error = _DISTANCE_ERROR * (distances.max(axis=1, keepdims=True) + self.highs.max(axis=1))
+    def in_reach(self, distances: np.ndarray, floor: int) -> np.ndarray:
+        """The regions in which a query with these pivot distances may score ``floor`` or more."""
+        error = _DISTANCE_ERROR * (self.highs.max(axis=1) + distances.max())
+        apart = np.maximum(self.lows - distances, distances - self.highs).max(axis=1)
         apart = np.maximum(apart - error, 0)
         # The first pivot is the origin, so the distance to it is the norm.
-        norm, longest = distances[:, :1] + error, self.highs[:, 0] + error
+        norm, longest = distances[0] + error, self.highs[:, 0] + error
         by_cell = np.minimum((norm**2 + longest**2 - apart**2) / 2, norm * longest)
-        return np.maximum.reduceat(by_cell, self.starts, axis=1)
+        return np.flatnonzero(np.maximum.reduceat(by_cell, self.starts) >= floor)
 
 
 class PivotTable:
@@ -250,24 +246,19 @@ def _with_distances(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
 
 def _visits(queries: DataFrame, last_places: DataFrame, regions: Regions) -> DataFrame:
     """Each query with its ``floor``, once for every other ``region`` that may reach this floor."""
-    asking = (
+
+    @F.arrow_udf("array<int>")
+    def in_reach(distances: pa.Array, floors: pa.Array) -> pa.Array:
+        asking = zip(padded_matrix(distances, regions.lows.shape[1]), floors.to_numpy())
+        reached = [regions.in_reach(row, floor).astype(np.int32) for row, floor in asking]
+        return pa.array(reached, pa.list_(pa.int32()))
+
+    routed = materialize(
         queries.join(last_places.selectExpr("query_id AS id", "score"), "id", "left")
         .withColumn("floor", F.coalesce("score", "floor"))
-        .drop("score")
+        .withColumn("others", F.array_except(in_reach("distances", "floor"), F.array("region")))
     )
-    place = asking.columns.index("region")
-
-    def travel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _QUERIES_AT_ONCE):
-                some = batch.slice(start, _QUERIES_AT_ONCE)
-                distances = padded_matrix(some["distances"], regions.lows.shape[1])
-                homes, needed = some["region"].to_numpy(), some["floor"].to_numpy()
-                for region, bounds in enumerate(regions.upper_bounds(distances).T):
-                    going = some.filter((bounds >= needed) & (homes != region))
-                    yield going.set_column(place, "region", pa.repeat(np.int32(region), len(going)))
-
-    return asking.mapInArrow(travel, asking.schema)
+    return routed.withColumn("region", F.explode("others")).select(queries.columns)
 
 
 def _search_tile(
