@@ -7,7 +7,9 @@ pointwise mutual information ``log(p(e | t) / p(e))``. The probabilities are sha
 documents.
 
 A term that discloses enough of an entity is generalized or removed in the documents that hold this
-entity. A document without an entity is never changed.
+entity. Every entity is scored against all terms of its documents, however few those are: the rarest
+entities identify the most. A term that no other document has gives a one-off entity away entirely,
+even if the two met by chance. A document without an entity is never changed.
 """
 
 from collections.abc import Callable
@@ -50,13 +52,11 @@ class Thresholds:
     """The shares of an entity's information from which a term is generalized, and removed.
 
     A generalized term gives way to its class: name, number or word. At a share of 1, the term never
-    occurs without the entity. A term and an entity that meet in fewer than ``min_support``
-    documents are taken to meet by chance.
+    occurs without the entity.
     """
 
     generalize: float = 0.9
     remove: float = 1.0
-    min_support: int = 3
 
 
 def find_personal_data(documents: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -121,7 +121,7 @@ def _sanitized(documents: DataFrame, thresholds: Thresholds) -> DataFrame:
                 {"holder": F.monotonically_increasing_id(), "text": whole_text()}
             )
         )
-        exposed = materialize(_exposed(holders, thresholds.min_support))
+        exposed = materialize(_exposed(holders))
         revealing = materialize(_revealing_terms(exposed, documents, thresholds))
 
     base = F.transform("entities", lambda entity: _span(entity["kind"], entity))
@@ -134,8 +134,8 @@ def _sanitized(documents: DataFrame, thresholds: Thresholds) -> DataFrame:
     return changed.union(untouched.select("rest", F.array().cast(_SPANS), "text"))
 
 
-def _exposed(holders: DataFrame, min_support: int) -> DataFrame:
-    """The holders of entities that are in enough documents to be revealed, with those ``subjects``.
+def _exposed(holders: DataFrame) -> DataFrame:
+    """The holders of entities, each with the ``subjects`` that its terms could reveal.
 
     Entities that occur in exactly the same documents have the same statistics, and form one
     subject. A much-copied list of thousands of addresses so counts its terms once, not once per
@@ -145,9 +145,9 @@ def _exposed(holders: DataFrame, min_support: int) -> DataFrame:
         "holder", F.explode(F.array_distinct("entities.value")).alias("value")
     )
     subject = F.struct(F.bit_xor(F.xxhash64("holder")).alias("id"), F.count("*").alias("n_entity"))
-    recurring = mentions.groupBy("value").agg(subject.alias("subject"))
+    by_value = mentions.groupBy("value").agg(subject.alias("subject"))
     subjects = (
-        lookup_join(mentions, recurring.where(F.col("subject.n_entity") >= min_support), ["value"])
+        lookup_join(mentions, by_value, ["value"])
         .groupBy("holder")
         .agg(F.collect_set("subject").alias("subjects"))
     )
@@ -164,13 +164,12 @@ def _revealing_terms(exposed: DataFrame, documents: DataFrame, thresholds: Thres
         .select(F.explode("subjects").alias("subject"), "term")
         .groupBy("subject", "term")
         .agg(F.count("*").alias("n_both"))
-        .where(F.col("n_both") >= thresholds.min_support)
     )
     information = F.log(documents.count() / F.col("subject.n_entity"))
     undisclosed = F.log(F.col("n_term") / F.col("n_both"))
     share = 1 - F.try_divide(undisclosed, information)
     return (
-        lookup_join(together, alone.where(F.col("n_term") >= thresholds.min_support), ["term"])
+        lookup_join(together, alone, ["term"])
         .where(share >= thresholds.generalize)
         .select("subject", "term", (share >= thresholds.remove).alias("is_removed"))
     )

@@ -1,7 +1,9 @@
 """Finding personal data. All names, addresses and numbers are made up for the tests."""
 
+import math
 import random
 import re
+from collections import defaultdict
 
 from matinee.llm import privacy, queries
 from tests.llm.support import given_rows, sha256, texts
@@ -35,6 +37,31 @@ def plain_spans(text):
     ]
 
 
+def plain_revealing_spans(lines):
+    """``line, start, end, is_removed`` from scoring each term against each entity of its line."""
+    spans = [[(span["start"], span["end"]) for span in plain_spans(line)] for line in lines]
+    with_term, with_entity = defaultdict(set), defaultdict(set)
+    for i, line in enumerate(lines):
+        for term in re.findall(r"[^\W_]+", line):
+            with_term[term].add(i)
+        for start, end in spans[i]:
+            with_entity[line[start:end]].add(i)
+
+    def share(term, entity):
+        given_term = len(with_term[term] & with_entity[entity]) / max(len(with_term[term]), 1)
+        prior = len(with_entity[entity]) / len(lines)
+        return given_term and 1 - math.log(given_term) / math.log(prior)
+
+    for i, line in enumerate(lines):
+        rest = line
+        for start, end in spans[i]:
+            rest = rest[:start] + " " * (end - start) + rest[end:]
+        for term in re.finditer(r"[^\W_]+", rest if spans[i] else ""):
+            most = max(share(term[0], line[start:end]) for start, end in spans[i])
+            if most >= 0.9:
+                yield i, *term.span(), most >= 1
+
+
 def sanitized(spark, lines):
     found = privacy.find_personal_data(texts(spark, enumerate(lines)))
     return [text for _, text in sorted(rows_of(found, "doc_id", "text"))]
@@ -45,7 +72,7 @@ def test_entities_in_tangled_texts_are_those_of_the_plain_patterns(spark):
     bits = [*"a@._-+ (😀1", "x@y.z", "10.0", "255.256", "007", "+1 555", "4111111111111111", "0100"]
     rows = [(i, "".join(rng.choices(bits, k=rng.randrange(30)))) for i in range(3000)]
     rows += [(None, "a@b.c_d@e.f"), (-1, None), *rows[:9]]
-    found = privacy.find_personal_data(texts(spark, rows), privacy.Thresholds(min_support=10**6))
+    found = privacy.find_personal_data(texts(spark, rows), privacy.Thresholds(math.inf, math.inf))
     assert_same_rows(
         rows_of(found, "doc_id", "spans"), [(i, plain_spans(text)) for i, text in rows]
     )
@@ -55,7 +82,9 @@ def test_entities_are_masked_even_where_they_overlap(spark):
     lines = [
         "é jo@10.0.0.1 😀 +1 (555) 010-0199.", "4111 1111 1111 1111", "4111 1111 1111 1112", None
     ]
-    assert sanitized(spark, lines) == ["é [EMAIL][IP] 😀 [PHONE].", "[CARD]", lines[2], None]
+    masked = ["é [EMAIL][IP] 😀 [PHONE].", "[CARD]", lines[2], None]
+    assert sanitized(spark, [*lines, "é"]) == [*masked, "é"]
+    assert sanitized(spark, lines) == [" [EMAIL][IP] 😀 [PHONE].", *masked[1:]]
 
 
 def test_long_runs_and_long_lists_neither_overflow_nor_stall(spark):
@@ -66,6 +95,7 @@ def test_long_runs_and_long_lists_neither_overflow_nor_stall(spark):
 
 def test_terms_go_by_how_much_of_an_entity_they_disclose(spark):
     # Of the address's information, Quillon discloses all, the terms after it 96%, "town" 76%.
+    # The last term of each holder is found nowhere else, and so discloses all as well.
     holders = [
         f"the Quillon of Vexbury, glazier 17b, q@example.org town {'xy'[i % 2] * i}"
         for i in range(8)
@@ -73,10 +103,40 @@ def test_terms_go_by_how_much_of_an_entity_they_disclose(spark):
     others = ["the Vexbury glazier 17b", *["the town of"] * 8, *["the rest of it"] * 140]
     once = ["Rarename has r@example.org"]
     assert sanitized(spark, holders + others + once) == [
-        *(f"the  of [NAME], [WORD] [NUMBER], [EMAIL] town {'xy'[i % 2] * i}" for i in range(8)),
+        *["the  of [NAME], [WORD] [NUMBER], [EMAIL] town "] * 8,
         *others,
-        "Rarename has [EMAIL]",
+        "  [EMAIL]",
+    ]
+
+
+def test_entities_of_one_or_two_documents_lose_their_revealing_terms(spark):
+    filler = "the rest " * 100
+    once = [f"Rarename has r@example.org {filler}Farname"]
+    twice = ["Twiname has 10.0.0.1", "10.0.0.1 has Twiname"]
+    others = ["it has the rest"] * 20
+    assert sanitized(spark, once + twice + others) == [
+        f" has [EMAIL] {filler}", " has [IP]", "[IP] has ", *others
+    ]
+
+
+def test_a_name_that_nearly_discloses_a_one_off_entity_is_generalized(spark):
+    # One of two documents among 2,002 is 91% of the address's information.
+    others = ["Rarename has it", *["it has the rest"] * 2000]
+    lines = ["Rarename has r@example.org", *others]
+    assert sanitized(spark, lines) == ["[NAME] has [EMAIL]", *others]
+
+
+def test_revealing_terms_are_those_of_scoring_every_pair(spark):
+    lines = [text or "" for (text,) in given_rows("sf0.01", "documents", "text")]
+    found = privacy.find_personal_data(texts(spark, enumerate(lines)))
+    spans = found.selectExpr("doc_id", "inline(spans)")
+    added = [
+        (i, start, end, kind == "removed")
+        for i, kind, start, end in rows_of(spans)
+        if kind not in PLAIN_RULES
     ]
+    assert added
+    assert_same_rows(added, list(plain_revealing_spans(lines)))
 
 
 def test_an_entity_in_every_document_holds_nothing_to_disclose(spark):
@@ -84,8 +144,8 @@ def test_an_entity_in_every_document_holds_nothing_to_disclose(spark):
 
 
 def test_sanitizing_keeps_all_columns_and_runs_no_python(spark):
-    result = privacy.sanitize(texts(spark, [(1, "at 10.0.0.1"), (2, "clean")]))
-    assert rows_of(result) == rows_of(texts(spark, [(1, "at [IP]"), (2, "clean")]))
+    result = privacy.sanitize(texts(spark, [(1, "at 10.0.0.1"), (2, "at ease")]))
+    assert rows_of(result) == rows_of(texts(spark, [(1, "at [IP]"), (2, "at ease")]))
     assert not re.search("Python|Arrow|Pandas", physical_plan(result))
 
 
