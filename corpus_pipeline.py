@@ -39,6 +39,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask personal data and the terms that reveal it, and count the characters anew.
 
+    Deduplication leaves most entities in a single document. Their terms are scored all the same,
+    by how few of the remaining documents have them.
+
     Every row stays, repeated ones too, and a text without personal data is not changed. A null text
     has a null ``n_chars``.
     """

@@ -12,7 +12,7 @@ from matinee.sources.scratch import materialize
 from tests.llm.support import given_rows, sha256, with_clashing_columns, words, write_corpus
 from tests.support import assert_same_rows, frame, rows_of
 
-JUNK, COPY, NEAR_COPY, PERSONAL, NO_TEXT = range(9001, 9006)
+JUNK, COPY, NEAR_COPY, PERSONAL, NO_TEXT, EVERYDAY, NAMED, NAMED_COPY = range(9001, 9009)
 
 
 @pytest.fixture(scope="module")
@@ -25,12 +25,17 @@ def corpus(tmp_path_factory, labels):
     documents = given_rows("sf0.01", "documents", "doc_id", "text", "lang", "source", "n_chars")
     longest = max((text for doc_id, text, *_ in documents if labels.get(doc_id) == 1), key=len)
     fresh = " ".join(words(longest)[400:100:-1])
+    named = f"{' '.join(words(longest)[700:400:-1])} Write to Quillon q@example.org today."
     planted = {
         JUNK: fresh.upper().replace(" ", "!! "),
         COPY: longest,
         NEAR_COPY: f"{longest} And more.",
         PERSONAL: f"{fresh} Write to jo.doe@example.org today.",
         NO_TEXT: None,
+        # The invented prose lacks these everyday words, which would else point to the addresses.
+        EVERYDAY: f"{' '.join(words(longest)[1000:700:-1])} Write to us today.",
+        NAMED: named,
+        NAMED_COPY: named,
     }
     return write_corpus(
         tmp_path_factory.mktemp("corpus"),
@@ -79,6 +84,14 @@ def test_personal_data_is_masked_and_no_document_is_lost(after):
     assert ids(after["personal_data"]) == ids(after["near_duplicates"])
 
 
+def test_a_revealing_name_goes_though_deduplication_left_only_one_holder(after):
+    [(doc_id,)] = rows_of(after["near_duplicates"].where("text LIKE '%q@example.org%'"), "doc_id")
+    [(text,)] = rows_of(after["personal_data"].where(f"doc_id = {NAMED}"), "text")
+    assert doc_id == NAMED and text.endswith("Write to  [EMAIL] today.")
+    assert NAMED in ids(after["mixing"])
+    assert after["mixing"].where("text LIKE '%Quillon%'").isEmpty()
+
+
 def test_a_tiny_source_is_repeated_up_to_its_cap(after):
     mixed = ids(after["mixing"])
     assert mixed[PERSONAL] == max(mixed.values()) == 3
