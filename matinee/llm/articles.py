@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from matinee.llm.markup import HEADINGS, UNREAD_NAMES
-from matinee.llm.wrappers import TEXT, Part, align
+from matinee.llm.wrappers import TEXT, Part, counterparts
 
 # The tags, and the words in a class, id or role, that mark an element as no part of an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
@@ -87,8 +87,8 @@ def _assess(part: Part, known: Part | None, n_site_pages: int) -> _Region:
         is_all_links = usual.n_linked >= _MENU_LINK_SHARE * usual.n_chars
         return _Region(part, [], 0.0 if is_fixed else prose, is_fixed, is_all_links)
 
-    pairs = align(known.children if known else [], part.children)
-    children = [_assess(own, theirs, n_site_pages) for theirs, own in pairs if own]
+    pairs = counterparts(known, part.children)
+    children = [_assess(own, theirs, n_site_pages) for theirs, own in pairs]
     shown = [child for child in children if not child.is_furniture]
     prose = sum(child.prose for child in shown)
     is_fixed = all(child.is_fixed for child in children)

@@ -153,6 +153,31 @@ def test_what_a_pruned_wrapper_forgot_is_still_extracted():
     assert article_blocks(wrapper_of(page), wrapper) == [str(i) for i in range(MAX_PARTS)]
 
 
+def unfoldable(blocks):
+    """Paragraphs that each have a class of their own."""
+    names = ("".join(chr(97 + int(digit)) for digit in str(i)) + "z" for i in range(len(blocks)))
+    return "".join(f'<p class="{name}">{block}</p>' for name, block in zip(names, blocks))
+
+
+@pytest.mark.parametrize("n_tasks", [1, 4])
+def test_fixed_texts_go_however_many_parts_a_site_has(spark, n_tasks):
+    rng = random.Random(3)
+    numbers = [str(i) for i in range(MAX_PARTS)]
+    cases = []
+    for i, layout in enumerate(LAYOUTS):
+        url = f"https://site{i}.example/"
+        cases += [(url, unfoldable(numbers), "\n".join(numbers))]
+        cases += [(url, *made_up_page(layout, rng)) for _ in range(25)]
+    cases += [
+        ("https://wordy.example/", f"<article><p>Day {day}</p>{unfoldable(numbers)}", f"Day {day}")
+        for day in range(4)
+    ]
+    rows = [(i, url, page) for i, (url, page, _) in enumerate(cases)]
+    pages = frame(spark, rows, PAGES).repartition(n_tasks).sortWithinPartitions("page_id")
+    expected = [(i, url, text) for i, (url, _, text) in enumerate(cases)]
+    assert_same_rows(rows_of(extraction.extract_text(pages)), expected)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, extraction.BROADCAST_BYTES])
 def test_articles_are_recovered_from_every_layout_and_odd_rows(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(extraction, "BROADCAST_BYTES", broadcast_bytes)
