@@ -9,22 +9,9 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-from matinee.llm.markup import HEADINGS, UNREAD_NAMES
+from matinee.llm.markup import HEADINGS, is_marked_furniture
 from matinee.llm.wrappers import TEXT, Part, counterparts
 
-# The tags, and the words in a class, id or role, that mark an element as no part of an article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-FURNITURE_NAMES = UNREAD_NAMES | frozenset(
-    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie"
-    " cookies footer gdpr header masthead menu modal nav navigation newsletter notice pager"
-    " pagination popup promo related replies reply share sharing sidebar signup social sponsor"
-    " subscribe widget".split()
-)
-# Such a word alone, or joined to a word of layout, as in "topnav" and "commentlist".
-_FURNITURE_NAME = re.compile(
-    rf"(?:main|page|side|site|sub|top|user)?(?:{'|'.join(sorted(FURNITURE_NAMES))})"
-    "(?:area|bar|block|box|container|form|links|list|section|slot|unit|wrap|wrapper)?"
-)
 # The heading of a thread of comments, which may give their number.
 _THREAD_TITLE = re.compile(r"[\W\d]*(?:comments?|repl(?:y|ies)|responses?)[\W\d]*", re.IGNORECASE)
 
@@ -107,7 +94,7 @@ def _assess(part: Part, known: Part | None, n_site_pages: int) -> _Region:
         has_headline=(part.tag == "h1" and prose > 0) or any(c.has_headline for c in shown),
         has_content=_is_marked_content(part) or any(child.has_content for child in shown),
     )
-    if part.tag in FURNITURE_TAGS or any(map(_FURNITURE_NAME.fullmatch, part.names)):
+    if is_marked_furniture(part.tag, part.names):
         region.is_furniture = not _frames_article(region, shown)
     return region
 

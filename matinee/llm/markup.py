@@ -6,7 +6,8 @@ reader never sees, and inline adverts leave no trace.
 
 import html
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 # Elements that begin a new block of text.
@@ -32,6 +33,20 @@ _DESCRIPTION = re.compile(
     re.IGNORECASE,
 )
 
+# The tags, and the words in a class, id or role, that mark an element as no part of an article.
+FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
+FURNITURE_NAMES = UNREAD_NAMES | frozenset(
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie"
+    " cookies footer gdpr header masthead menu modal nav navigation newsletter notice pager"
+    " pagination popup promo related replies reply share sharing sidebar signup social sponsor"
+    " subscribe widget".split()
+)
+# Such a word alone, or joined to a word of layout, as in "topnav" and "commentlist".
+_FURNITURE_NAME = re.compile(
+    rf"(?:main|page|side|site|sub|top|user)?(?:{'|'.join(sorted(FURNITURE_NAMES))})"
+    "(?:area|bar|block|box|container|form|links|list|section|slot|unit|wrap|wrapper)?"
+)
+
 # The open elements that a start tag ends, and those at which the search for them stops.
 _CELLS = frozenset(("td", "th"))
 _IMPLIED_ENDS = {
@@ -42,8 +57,9 @@ _IMPLIED_ENDS = {
     "td": (_CELLS, {"table"}),
     "th": (_CELLS, {"table"}),
 }
-# Deeper elements still separate blocks, but no longer nest.
+# Below this depth, an unmarked container of more than so many levels only separates blocks.
 _MAX_DEPTH = 100
+_MAX_LEVELS = 32
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -83,7 +99,70 @@ Token = Start | Text | End
 
 def tokenize(page: str) -> Iterator[Token]:
     """The page's tokens. Missing end tags are supplied, and stray ones ignored."""
+    depth = 0
+    deep: list[Token] = []
+    for token in _nested(page):
+        depth += isinstance(token, Start)
+        if depth > _MAX_DEPTH:
+            deep.append(token)
+        else:
+            yield token
+        depth -= isinstance(token, End)
+        if deep and depth == _MAX_DEPTH:
+            yield from _flattened(deep)
+            deep = []
+
+
+def is_marked_furniture(tag: str, names: Iterable[str]) -> bool:
+    """Whether an element's tag or one of its names says that it is no part of an article."""
+    return tag in FURNITURE_TAGS or any(map(_FURNITURE_NAME.fullmatch, names))
+
+
+def _flattened(tokens: list[Token]) -> Iterator[Token]:
+    """An element's tokens at a bounded depth, each text still within its nearest furniture.
+
+    Where tall furniture itself nests too deeply, the outer element pauses for the inner one.
+    """
+    tall = _tall(tokens)
+    is_marked: list[bool] = []
+    furniture: list[Start] = []
+    for i, token in enumerate(tokens):
+        if i not in tall:
+            yield token
+        elif isinstance(token, Start):
+            is_marked.append(is_marked_furniture(*token))
+            if is_marked[-1]:
+                if len(furniture) >= _MAX_LEVELS:
+                    yield End()
+                furniture.append(token)
+                yield token
+        elif is_marked.pop():
+            furniture.pop()
+            yield token
+            if len(furniture) >= _MAX_LEVELS:
+                yield furniture[-1]
+
+
+def _tall(tokens: list[Token]) -> set[int]:
+    """Where the elements that hold more than ``_MAX_LEVELS`` levels start and end."""
+    tall: set[int] = set()
+    starts, levels = [], [0]
+    for i, token in enumerate(tokens):
+        if isinstance(token, Start):
+            starts.append(i)
+            levels.append(0)
+        elif isinstance(token, End):
+            start, held = starts.pop(), levels.pop()
+            levels[-1] = max(levels[-1], held + 1)
+            if held > _MAX_LEVELS:
+                tall.update((start, i))
+    return tall
+
+
+def _nested(page: str) -> Iterator[Token]:
+    """The page's tokens, nested as deeply as its tags are."""
     open_tags: list[str] = []
+    depths: dict[str, list[int]] = defaultdict(list)
     pieces: list[str] = []
     unread: list[str] = []
     read, n_linked, in_link = 0, 0, False
@@ -105,31 +184,35 @@ def tokenize(page: str) -> Iterator[Token]:
                 pieces, n_linked = [], 0
             if tag in BLOCKS:
                 unread.clear()
-                for _ in range(_n_ended(open_tags, tag, is_end)):
-                    open_tags.pop()
+                for _ in range(_n_ended(open_tags, depths, tag, is_end)):
+                    depths[open_tags.pop()].pop()
                     yield End()
-                if not is_end and len(open_tags) < _MAX_DEPTH:
+                if not is_end:
+                    depths[tag].append(len(open_tags))
                     open_tags.append(tag)
                     yield Start(tag, _names(markup["attributes"]) if markup["attributes"] else ())
     yield from _block(pieces if unread else [*pieces, _decoded(page[read:])], n_linked)
     yield from (End() for _ in open_tags)
 
 
-def _n_ended(open_tags: list[str], tag: str, is_end: bool) -> int:
-    """How many of the open elements a tag ends."""
+def _n_ended(open_tags: list[str], depths: dict[str, list[int]], tag: str, is_end: bool) -> int:
+    """How many of the open elements a tag ends. ``depths`` has their places in the list, by tag."""
+    if is_end and open_tags and open_tags[-1] == tag:
+        return 1
     if is_end:
         ended, barriers = HEADINGS if tag in HEADINGS else {tag}, ()
     else:
-        ended, barriers = _IMPLIED_ENDS.get(tag, ((), BLOCKS))
-    for depth, open_tag in enumerate(reversed(open_tags), 1):
-        if open_tag in ended:
-            return depth
-        if open_tag in barriers:
-            break
+        ended, barriers = _IMPLIED_ENDS.get(tag, ((), ()))
+    if ended and (depth := _innermost(depths, ended)) > _innermost(depths, barriers):
+        return len(open_tags) - depth
     holds_only_text = bool(open_tags) and (open_tags[-1] == "p" or open_tags[-1] in HEADINGS)
     return int(holds_only_text and not is_end)
 
 
+def _innermost(depths: dict[str, list[int]], tags: Iterable[str]) -> int:
+    return max((depths[tag][-1] for tag in tags if depths[tag]), default=-1)
+
+
 def _block(pieces: list[str], n_linked: int) -> Iterator[Text]:
     if text := " ".join("".join(pieces).split()):
         yield Text(text, min(n_linked, len(text)))

@@ -124,6 +124,22 @@ def test_broken_and_tricky_markup(page, blocks):
     assert alone(page) == blocks
 
 
+@pytest.mark.parametrize("n_unclosed", [99, 100, 5000])
+@pytest.mark.parametrize(
+    "box",
+    [
+        "<nav>no</nav><aside><p>no</aside><footer>no</footer>",
+        '<div class="ad"><div>no</div>no</div><section id="comments"><p>no</section>',
+        "<aside>" + "<div>no" * 500 + "</aside>",
+        '<div class="comment">no' * 2000 + "no</div>" * 2000,
+    ],
+    ids=["tags", "names", "tall", "nested"],
+)
+def test_furniture_is_recognized_at_any_depth(n_unclosed, box):
+    page = "<div>" * n_unclosed + f"<h1>Title</h1><p>First</p>{box}<p>Last</p>"
+    assert alone(page) == ["Title", "First", "Last"]
+
+
 @pytest.mark.parametrize(
     "body",
     [
