@@ -1,10 +1,11 @@
 """Item-based collaborative filtering: exact cosine similarity between the items' rating vectors.
 
-Each item first gets a *bar*, a similarity that ``n`` other items are known to reach, so that only
-pairs which can clear it are ever ranked.
+A user with ``m`` ratings adds to ``m * m`` pairs of items. Those pairs are not shuffled. The items
+are divided into blocks, a user's *basket* travels once to each block in which it has an item, and
+the block's task adds up and ranks the pairs. An item with too many raters for one block is added up
+by a plain aggregation instead. Either way an item gets a *bar*, its n-th best similarity so far.
 
-A user with ``m`` ratings adds to ``m * m`` pairs of items. That is affordable up to a bound, and
-the pairs of users within it are simply listed. *Busy* users beyond it still count in full, but
+That is affordable for baskets up to a bound. *Busy* users beyond it still count in full, but
 their pairs are not listed. An item's *reach* is the length of the busy users' part of its unit
 vector; by the Cauchy-Schwarz inequality they add at most the product of two reaches to a
 similarity. Where that could matter, their items are multiplied in tiles, each of which passes on
@@ -12,7 +13,8 @@ only its best ``n`` per item. If the reaches rule nothing out, this arithmetic i
 busy users' items, but it is spread over all tasks and its pairs are never shuffled.
 """
 
-from functools import partial
+from functools import partial, reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,40 +22,45 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions import sparse
 from matinee.functions.scores import NOISE, RANK_DECIMALS, best_first
+from matinee.operators.blocks import count_blocks
 from matinee.operators.joins import skew_join, spread
-from matinee.operators.ranking import top_n
+from matinee.operators.ranking import rank_all, top_n
 from matinee.operators.tiles import best_cells, compare_in_tiles
-from matinee.sources.scratch import materialize, materialize_all
+from matinee.sources.scratch import materialize, materialize_all, release, short_lived_shuffles
 
 MAX_BASKET = 1000
 TILE_ITEMS = 1024
+BLOCK_PAIRS = 8_000_000
+# So many blocks have their baskets on disk at a time.
+BLOCKS_AT_ONCE = 64
 
 _PAIR = ["item_id", "other_item_id"]
+_SCORED = "item_id BIGINT, other_item_id BIGINT, overlap BIGINT, sim DOUBLE"
 _LEVELS_PER_HALVING = 4
 _LOWEST_LEVEL = 64
+# In a basket, a reach is rounded up to one of so many steps, and takes a single byte.
+_REACH_STEPS = 126
 
 
 def similar_items(ratings: DataFrame, n: int = 10, max_basket: int = MAX_BASKET) -> DataFrame:
     """Each item's ``n`` most similar items with a positive ``sim``, and their ``overlap``."""
-    norms = ratings.groupBy("item_id").agg(F.expr("sqrt(sum(rating * rating)) AS norm"))
-    busy = ratings.groupBy("user_id").count().where(F.col("count") > max_basket)
-    norms, busy = materialize_all(norms.where("norm > 0"), busy)
-    scaled = skew_join(ratings, norms, "item_id")
-    entries = materialize(scaled.selectExpr("user_id", "item_id", "rating / norm AS weight"))
-    items = norms.select("item_id").join(_bars(entries, n), "item_id", "left")
-
-    if busy.isEmpty():
-        items = materialize(items.withColumn("reach", F.lit(0.0)).fillna(0.0))
-        pairs = _basket_pairs(entries, items)
-    else:
-        busy_entries = materialize(skew_join(entries, busy, "user_id", "left_semi"))
-        items = materialize(items.join(_reaches(busy_entries), "item_id", "left").fillna(0.0))
-        listed = _basket_pairs(skew_join(entries, busy, "user_id", "left_anti"), items)
-        candidates = materialize(_add_up(listed, _best_by_busy_users(busy_entries, items, n)))
-        pairs = _add_up(candidates, _shared_entries(candidates, busy_entries, items))
-
-    best = top_n(pairs.where("sim > 0"), ["item_id"], best_first("sim", "other_item_id"), n)
+    with short_lived_shuffles(ratings.sparkSession):
+        norms = ratings.groupBy("item_id").agg(F.expr("sqrt(sum(rating * rating)) AS norm"))
+        busy = ratings.groupBy("user_id").count().where(F.col("count") > max_basket)
+        norms, busy = materialize_all(norms.where("norm > 0"), busy)
+        # Numbers in the order of the ids stand in for them, as they are smaller and tie alike.
+        numbers = materialize(rank_all(norms, [], ["item_id"], "number"))
+        entries = skew_join(ratings, numbers, "item_id").selectExpr(
+            "user_id", "number AS item_id", "rating / norm AS weight"
+        )
+        entries = materialize(entries)
+        best = materialize(_best(_contenders(entries, busy, n).where("sim > 0"), n))
+        release(entries, norms, busy)
+    for end in _PAIR:
+        ids = numbers.selectExpr("number", f"item_id AS {end}")
+        best = skew_join(best.withColumnRenamed(end, "number"), ids, "number").drop("number")
     return best.select("item_id", "rank", "other_item_id", "overlap", "sim")
 
 
@@ -68,39 +75,110 @@ def similar_item_lists(ratings: DataFrame, similar: DataFrame, n: int = 3) -> Da
     return best.select("user_id", "rank", "item_id", "n_sources", "score")
 
 
-def _bars(entries: DataFrame, n: int) -> DataFrame:
-    """Just under what an item reaches with the ``n`` heaviest other items of its best rater."""
-    heaviest = top_n(entries.drop("item_id"), ["user_id"], [F.desc("weight")], n + 1)
-    floors = heaviest.where(F.col("rank") == n + 1).selectExpr("user_id", "weight AS floor")
-    bar = F.expr("max(weight * floor)") - 2 * NOISE
-    return skew_join(entries, floors, "user_id").groupBy("item_id").agg(bar.alias("bar"))
+def _contenders(entries: DataFrame, busy: DataFrame, n: int) -> DataFrame:
+    """Fully scored pairs, among which are the ``n`` best of every item."""
+    if busy.isEmpty():
+        return _basket_pairs(entries.withColumn("reach", F.lit(0.0)), n)
+    busy_entries = materialize(skew_join(entries, busy, "user_id", "left_semi"))
+    reaches = materialize(_reaches(busy_entries))
+    ordinary = skew_join(entries, busy, "user_id", "left_anti")
+    listed = _basket_pairs(skew_join(ordinary, reaches, "item_id", "left").fillna(0.0), n)
+    items = materialize(reaches.join(_bars(listed, n), "item_id", "left").fillna(0.0))
+    candidates = materialize(_add_up(listed, _best_by_busy_users(busy_entries, items, n)))
+    return _add_up(candidates, _shared_entries(candidates, busy_entries, items))
+
+
+def _best(pairs: DataFrame, n: int) -> DataFrame:
+    return top_n(pairs, ["item_id"], best_first("sim", "other_item_id"), n)
+
 
+def _bars(pairs: DataFrame, n: int) -> DataFrame:
+    """Just under each item's n-th best similarity."""
+    last = _best(pairs, n).where(F.col("rank") == n)
+    return last.select("item_id", (F.col("sim") - 2 * NOISE).alias("bar"))
 
-def _basket_pairs(entries: DataFrame, items: DataFrame) -> DataFrame:
+
+def _basket_pairs(entries: DataFrame, n: int) -> DataFrame:
     """``overlap`` and ``sim`` over users with bounded baskets, for pairs that may clear the bar."""
-    entry = "struct(item_id, weight, bar, reach)"
-    needed = "max({}.bar - one.reach * other.reach)"
-    return (
-        spread(skew_join(entries, items, "item_id"), "user_id")
+    entry = f"struct(item_id, weight, tinyint(ceil(reach * {_REACH_STEPS})) AS steps)"
+    baskets = materialize(
+        spread(entries, "user_id")
         .groupBy("user_id")
         .agg(F.expr(f"sort_array(collect_list({entry})) AS basket"))
-        .selectExpr("basket", "posexplode(basket) AS (pos, one)")
-        .selectExpr("one", "explode(slice(basket, 1, pos)) AS other")
-        .groupBy(F.expr("one.item_id AS a"), F.expr("other.item_id AS b"))
+        .where("size(basket) > 1")
+        .selectExpr("basket.item_id AS items", "basket.weight AS weights", "basket.steps AS steps")
+    )
+    loads = baskets.selectExpr("explode(items) AS item_id", "size(items) AS pairs")
+    loads = loads.groupBy("item_id").agg(F.sum("pairs").alias("pairs"))
+    is_hot = F.col("pairs") > BLOCK_PAIRS
+    n_pairs, hot = loads.agg(
+        F.sum(F.when(~is_hot, F.col("pairs"))), F.collect_list(F.when(is_hot, F.col("item_id")))
+    ).first()
+
+    n_blocks = count_blocks(entries.sparkSession, n_pairs or 0, BLOCK_PAIRS)
+    n_cores = entries.sparkSession.sparkContext.defaultParallelism
+    n_waves = ceil(n_blocks / max(BLOCKS_AT_ONCE, n_cores))
+    owners = F.filter("items", lambda item: ~item.isin(hot))
+    blocks = F.array_distinct(F.transform(owners, lambda item: (item % n_blocks).cast("int")))
+
+    def rank_block(rows: pa.Table) -> pa.Table:
+        return _best_in_block(rows, n, n_blocks, hot)
+
+    found = [_hot_pairs(baskets, hot, n)] if hot else []
+    for wave in range(n_waves):
+        dealt = baskets.withColumn("block", F.explode(blocks)).where(f"block % {n_waves} = {wave}")
+        dealt = dealt.repartitionById(n_blocks, "block")
+        found.append(materialize(dealt.groupBy("block").applyInArrow(rank_block, _SCORED)))
+    release(baskets)
+    return reduce(DataFrame.unionByName, found)
+
+
+def _best_in_block(baskets: pa.Table, n: int, n_blocks: int, hot: list[int]) -> pa.Table:
+    """The ``n`` best pairs of each item of a block, and all that busy users could lift as high."""
+    items, weights, steps = (
+        sparse.flat(baskets[name]).to_numpy() for name in ("items", "weights", "steps")
+    )
+    own = np.flatnonzero(items % n_blocks == baskets["block"][0].as_py())
+    own = own[~np.isin(items[own], hot)]
+    ends = pc.list_value_length(baskets["items"]).to_numpy().cumsum()
+    owners, rows = np.unique(items[own], return_inverse=True)
+    width, bars, found = items.max() + 1, np.zeros(len(owners)), []
+    for links, others in sparse.unpacked(rows, ends.searchsorted(own, "right"), baskets["items"]):
+        is_pair = own[links] != others
+        links, others = links[is_pair], others[is_pair]
+        products = weights[own[links]] * weights[others]
+        cells, overlaps, sims = sparse.summed(rows[links] * width + items[others], products)
+        links, others = links[cells], others[cells]
+        best, ranks = sparse.leading(rows[links], np.where(sims > 0, sims, -1), n)
+        last = best[ranks == n]
+        bars[rows[links[last]]] = sims[last] - 2 * NOISE
+        lift = steps[own[links]] / _REACH_STEPS**2 * steps[others]
+        stays = (lift > 0) & (sims + lift >= bars[rows[links]])
+        stays[best] = True
+        pairs = [owners[rows[links[stays]]], items[others[stays]], overlaps[stays], sims[stays]]
+        found.append(pa.table(pairs, [*_PAIR, "overlap", "sim"]))
+    return pa.concat_tables(found)
+
+
+def _hot_pairs(baskets: DataFrame, hot: list[int], n: int) -> DataFrame:
+    """The same for the ``hot`` items, whose pairs are pre-aggregated wherever the baskets lie."""
+    entries = F.arrays_zip("items", "weights", "steps")
+    hot_entries = F.filter(entries, lambda entry: entry["items"].isin(hot))
+    pairs = materialize(
+        baskets.select(entries.alias("basket"), F.explode(hot_entries).alias("one"))
+        .selectExpr("one", "explode(basket) AS other")
+        .where("one.items <> other.items")
+        .groupBy(F.expr("one.items AS item_id"), F.expr("other.items AS other_item_id"))
         .agg(
             F.count("*").alias("overlap"),
-            F.expr("sum(one.weight * other.weight) AS sim"),
-            F.expr(needed.format("one")).alias("a_needs"),
-            F.expr(needed.format("other")).alias("b_needs"),
-        )
-        .where("sim >= least(a_needs, b_needs)")
-        .selectExpr(
-            "stack(2, a, b, a_needs, b, a, b_needs) AS (item_id, other_item_id, needs)",
-            "overlap",
-            "sim",
+            F.expr("sum(one.weights * other.weights) AS sim"),
+            F.expr(f"max(one.steps / {_REACH_STEPS**2} * other.steps) AS lift"),
         )
-        .where("sim >= needs")
     )
+    barred = skew_join(pairs, materialize(_bars(pairs, n)), "item_id", "left")
+    close = materialize(barred.where("sim + lift >= nvl(bar, 0)").drop("lift", "bar"))
+    release(pairs)
+    return close
 
 
 def _reaches(entries: DataFrame) -> DataFrame:
@@ -124,7 +202,9 @@ def _best_by_busy_users(entries: DataFrame, items: DataFrame, n: int) -> DataFra
     vectors = entries.where("weight > 0").groupBy("item_id").agg(raters).join(items, "item_id")
     vectors = materialize(vectors.withColumnRenamed("item_id", "id"))
     levels = F.explode(F.sequence(F.lit(0), _level(F.expr("try_divide(bar, reach)"))))
-    asking = vectors.select("id", "raters", levels.alias("level"), F.lit(True).alias("is_query"))
+    asking = vectors.where("reach >= bar").select(
+        "id", "raters", levels.alias("level"), F.lit(True).alias("is_query")
+    )
     offered = top_n(vectors, ["digest"], ["id"], n + 1).select(
         "id", "raters", _level(F.col("reach")), F.lit(False)
     )
@@ -132,11 +212,10 @@ def _best_by_busy_users(entries: DataFrame, items: DataFrame, n: int) -> DataFra
         asking.union(offered).withColumn("is_candidate", ~F.col("is_query")),
         ["level"],
         partial(_best_in_tile, n=n),
-        "item_id STRING, other_item_id STRING, sim DOUBLE",
+        "item_id BIGINT, other_item_id BIGINT, sim DOUBLE",
         TILE_ITEMS,
     )
-    best = top_n(found, ["item_id"], best_first("sim", "other_item_id"), n)
-    return best.selectExpr(*_PAIR, "0L AS overlap", "0d AS sim")
+    return _best(found, n).selectExpr(*_PAIR, "0L AS overlap", "0d AS sim")
 
 
 def _best_in_tile(asking: pa.Table, offered: pa.Table, n: int) -> pa.Table:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from matinee import FilmData
+from matinee.operators import item_similarity
 from matinee.operators.collaborative import item_neighbors
 from matinee.operators.graph import connected_components, random_walk_lists, rating_components
 from matinee.operators.item_similarity import similar_items
@@ -96,6 +97,31 @@ def test_busy_users_who_rate_the_same_items_never_list_their_pairs(spark, tmp_pa
     assert work["shuffled"] < 1_000_000
 
 
+def long_baskets(folder):
+    """Raw ratings in which 100 users rate 150 of 2,000 items each."""
+    random = Random(7)
+    rated = [(user, item) for user in range(100) for item in random.sample(range(2000), 150)]
+    raw = [(str(user), str(item), random.choice("012345"), "1") for user, item in rated]
+    return write_tables(folder, {"ratings": raw})
+
+
+def test_the_pairs_of_ordinary_baskets_are_never_shuffled(spark, tmp_path):
+    folder = long_baskets(tmp_path)
+    with work_done(spark, tmp_path / "events") as work:
+        found = similar_items(FilmData.from_tables(spark, folder).ratings)
+        assert_matches_sql(found, definition("similar_items_by_ratings"), folder)
+    assert work["shuffled"] < 250_000
+
+
+def test_similar_items_are_the_same_with_hot_items_and_several_waves(
+    ratings, messy_folder, monkeypatch
+):
+    monkeypatch.setattr(item_similarity, "BLOCK_PAIRS", 60)
+    monkeypatch.setattr(item_similarity, "BLOCKS_AT_ONCE", 8)
+    found = similar_items(ratings, max_basket=12)
+    assert_matches_sql(found, definition("similar_items_by_ratings"), messy_folder)
+
+
 def test_components_follow_a_long_chain(spark):
     chain = [(f"n{number:03d}", f"n{number + 1:03d}") for number in range(400)]
     star = [("hub", f"leaf{number}") for number in range(50)]
