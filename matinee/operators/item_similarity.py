@@ -21,10 +21,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from matinee.functions import sparse
 from matinee.functions.scores import NOISE, RANK_DECIMALS, best_first
-from matinee.operators.blocks import count_blocks
+from matinee.operators.blocks import block_of, count_blocks, per_block, routed
 from matinee.operators.joins import skew_join, spread
 from matinee.operators.ranking import rank_all, top_n
 from matinee.operators.tiles import best_cells, compare_in_tiles
@@ -38,6 +39,15 @@ BLOCKS_AT_ONCE = 64
 
 _PAIR = ["item_id", "other_item_id"]
 _SCORED = "item_id BIGINT, other_item_id BIGINT, overlap BIGINT, sim DOUBLE"
+_LISTS = pa.schema(
+    {
+        "user_id": pa.string(),
+        "rank": pa.int64(),
+        "item_id": pa.string(),
+        "n_sources": pa.int64(),
+        "score": pa.float64(),
+    }
+)
 _LEVELS_PER_HALVING = 4
 _LOWEST_LEVEL = 64
 # In a basket, a reach is rounded up to one of so many steps, and takes a single byte.
@@ -65,14 +75,40 @@ def similar_items(ratings: DataFrame, n: int = 10, max_basket: int = MAX_BASKET)
 
 
 def similar_item_lists(ratings: DataFrame, similar: DataFrame, n: int = 3) -> DataFrame:
-    """Each user's ``n`` best unrated items, by the sum of ``sim * rating`` over rated ones."""
-    proposals = skew_join(ratings, similar, "item_id").groupBy(
-        "user_id", F.col("other_item_id").alias("item_id")
+    """Each user's ``n`` best unrated items, by the sum of ``sim * rating`` over rated ones.
+
+    An item's list travels once to each block of users that needs it, so no proposal is shuffled.
+    """
+    n_blocks = count_blocks(ratings.sparkSession, ratings.count())
+    block = block_of("user_id", n_blocks).alias("block")
+    rated = ratings.select("user_id", "item_id", "rating", block)
+    lists = (
+        similar.groupBy("item_id")
+        .agg(F.expr("collect_list(struct(other_item_id, sim)) AS list"))
+        .selectExpr("item_id", "list.other_item_id AS others", "list.sim AS sims")
     )
-    scored = proposals.agg(F.count("*").alias("n_sources"), F.expr("sum(sim * rating) AS score"))
-    new = scored.join(ratings, ["user_id", "item_id"], "left_anti")
-    best = top_n(new, ["user_id"], best_first("score", "item_id"), n)
-    return best.select("user_id", "rank", "item_id", "n_sources", "score")
+    needed = routed(rated, lists, "item_id")
+    serve = partial(_lists_in_block, n=n)
+    return per_block(rated, needed, n_blocks, serve, from_arrow_schema(_LISTS).toDDL())
+
+
+def _lists_in_block(ratings: pa.Table, lists: pa.Table, n: int) -> pa.Table:
+    users, rows = sparse.numbered(ratings["user_id"])
+    items, columns = sparse.numbered(sparse.flat(lists["others"]))
+    stars, sims = ratings["rating"].to_numpy(), sparse.flat(lists["sims"]).to_numpy()
+    picks, rated = (sparse.places(ratings["item_id"], ids) for ids in (lists["item_id"], items))
+    seen = np.sort(np.append((rows * len(items) + rated)[rated >= 0], len(users) * len(items)))
+    rows, stars, picks = (values[picks >= 0] for values in (rows, stars, picks))
+    found = [_LISTS.empty_table()]
+    for links, others in sparse.unpacked(rows, picks, lists["others"]):
+        cells = rows[links] * len(items) + columns[others]
+        places, n_sources, scores = sparse.summed(cells, sims[others] * stars[links])
+        new = np.flatnonzero(seen[seen.searchsorted(cells[places])] != cells[places])
+        owners, proposed = np.divmod(cells[places[new]], len(items))
+        best, ranks = sparse.leading(owners, scores[new], n)
+        entries = [users.take(owners[best]), ranks, items.take(proposed[best])]
+        found.append(pa.table([*entries, n_sources[new[best]], scores[new[best]]], schema=_LISTS))
+    return pa.concat_tables(found)
 
 
 def _contenders(entries: DataFrame, busy: DataFrame, n: int) -> DataFrame:

@@ -21,6 +21,7 @@ from tests.support import (
     physical_plan,
     rows_of,
     settings,
+    sql_rows,
     work_done,
     write_tables,
 )
@@ -122,6 +123,20 @@ def test_similar_items_are_the_same_with_hot_items_and_several_waves(
     assert_matches_sql(found, definition("similar_items_by_ratings"), messy_folder)
 
 
+def test_the_proposals_of_similar_items_are_never_shuffled(spark, tmp_path):
+    folder = long_baskets(tmp_path)
+    ratings = FilmData.from_tables(spark, folder).stored("ratings").ratings
+    similar = frame(
+        spark,
+        sql_rows(definition("similar_items_by_ratings"), folder),
+        "item_id STRING, rank BIGINT, other_item_id STRING, overlap BIGINT, sim DOUBLE",
+    )
+    with work_done(spark, tmp_path / "events") as work:
+        found = item_similarity.similar_item_lists(ratings, similar)
+        assert_matches_sql(found, definition("recommend_by_similar_items"), folder)
+    assert work["shuffled"] < 70_000
+
+
 def test_components_follow_a_long_chain(spark):
     chain = [(f"n{number:03d}", f"n{number + 1:03d}") for number in range(400)]
     star = [("hub", f"leaf{number}") for number in range(50)]
