@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.fields import utc_day
+from matinee.functions.vectors import sums
 from matinee.operators.cleaning import clean_ratings
+from matinee.operators.joins import skew_join
 from matinee.operators.ranking import top_n
 from matinee.sources.scratch import materialize
 from matinee.sources.store import TableStore, Transaction
@@ -16,12 +18,17 @@ from matinee.streaming.job import IncrementalJob
 WINDOW_DAYS = 7
 SESSION_GAP_SECONDS = 1800
 
+_PERIOD_DAYS = 16
+
 
 class LiveTrendingItems(IncrementalJob):
     """The ``n`` items with the most distinct raters in each window of days from a UTC midnight.
 
     A rating raises the count of those windows in which its user had not yet rated the item. Counts
     only rise, so a window's new leaders are among its old ones and the items that just gained.
+
+    An item's counts for a period of consecutive windows share a row, so a rating changes one or two
+    rows rather than one for each of its windows.
     """
 
     def __init__(self, store: TableStore, n: int = 3, window_days: int = WINDOW_DAYS):
@@ -37,16 +44,23 @@ class LiveTrendingItems(IncrementalJob):
         )
 
         gains = self._gains(days, known_days)
-        key = ["window_day", "item_id"]
         if "counts" in self.store:
+            # A store that still has a row for each window is carried over once.
+            by_window = self.store.read("counts")
+            gains = gains.union(by_window.select("item_id", "window_day", "window_day", "n_users"))
+            changes.forget("counts")
+        gains, period_key = _by_period(gains), ["period", "item_id"]
+        if "period_counts" in self.store:
             gains = materialize(gains)
-            earlier = changes.read("counts", matching=gains.select(key))
-            both = gains.join(earlier.withColumnRenamed("n_users", "earlier"), key, "left")
-            gains = both.selectExpr(*key, "n_users + coalesce(earlier, 0) AS n_users")
-        counts = changes.upsert("counts", gains, key)
+            earlier = changes.read("period_counts", matching=gains.select(period_key))
+            both = gains.join(earlier.withColumnRenamed("counts", "earlier"), period_key, "left")
+            totals = (f"counts[{day}] + nvl(earlier[{day}], 0)" for day in range(_PERIOD_DAYS))
+            gains = both.selectExpr(*period_key, f"array({', '.join(totals)}) AS counts")
+        counts = changes.upsert("period_counts", gains, period_key)
 
-        challengers = self._leaders(counts)
-        windows = counts.select("window_day").distinct()
+        key = ["window_day", "item_id"]
+        challengers = materialize(self._leaders(self._contenders(counts)))
+        windows = challengers.select("window_day").distinct()
         holders = self.store.read("leaders", matching=windows, or_empty=challengers)
         field = challengers.unionByName(holders).groupBy(key).agg(F.max("n_users").alias("n_users"))
         changes.upsert("leaders", self._leaders(field), ["window_day"])
@@ -56,7 +70,7 @@ class LiveTrendingItems(IncrementalJob):
         return self.store.read("leaders").select(start, "rank", "item_id", "n_users")
 
     def _gains(self, days: DataFrame, known_days: DataFrame) -> DataFrame:
-        """Per window and item, the raters that the new days add to the known ones.
+        """For each new day, the ``first`` to ``last`` window in which its item gains a rater.
 
         A day claims the windows that hold neither an earlier day of the same user and item, nor a
         later one that was counted before.
@@ -71,9 +85,18 @@ class LiveTrendingItems(IncrementalJob):
             .unionByName(known_days.withColumn("is_new", F.lit(False)))
             .withColumns({"first": first, "last": last})
             .where("is_new AND first <= last")
-            .select(F.explode(F.sequence("first", "last")).alias("window_day"), "item_id")
-            .groupBy("window_day", "item_id")
-            .agg(F.count("*").alias("n_users"))
+            .selectExpr("item_id", "first", "last", "1L AS n_users")
+        )
+
+    def _contenders(self, counts: DataFrame) -> DataFrame:
+        """The counts by window, less those below what ``n`` items reach throughout the period."""
+        steady = counts.selectExpr("period", "array_min(counts) AS bar").where("bar > 0")
+        bars = top_n(steady, ["period"], [F.desc("bar")], self._n).where(F.col("rank") == self._n)
+        return (
+            skew_join(counts, materialize(bars.drop("rank")), "period", "left")
+            .selectExpr("period", "item_id", "bar", "posexplode(counts) AS (day, n_users)")
+            .where("n_users >= nvl(bar, 1)")
+            .selectExpr(f"int(period * {_PERIOD_DAYS} + day) AS window_day", "item_id", "n_users")
         )
 
     def _leaders(self, counts: DataFrame) -> DataFrame:
@@ -140,5 +163,16 @@ class LiveRatingSessions(IncrementalJob):
         )
 
 
+def _by_period(gains: DataFrame) -> DataFrame:
+    """``period, item_id, counts``: what the spans of windows add to each window of a period."""
+    periods = f"explode(sequence(floor(first / {_PERIOD_DAYS}), floor(last / {_PERIOD_DAYS})))"
+    counts = sums(
+        f"IF(period * {_PERIOD_DAYS} + {day} BETWEEN first AND last, n_users, 0)"
+        for day in range(_PERIOD_DAYS)
+    )
+    by_period = gains.withColumn("period", F.expr(periods)).groupBy("period", "item_id")
+    return by_period.agg(counts.alias("counts"))
+
+
 def _timed(batch: DataFrame) -> DataFrame:
     return clean_ratings(batch).where("ts IS NOT NULL")
