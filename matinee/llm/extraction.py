@@ -1,20 +1,20 @@
 """Extracting the main text of web pages with a wrapper that is inferred for each host.
 
-Each task aligns the pages that it reads into one partial wrapper per host, and those are aligned
-with each other in two steps. A host of any size so moves only wrappers, each of bounded size, and
-all its pages are evidence. See ``wrappers`` for the inference and ``articles`` for its use.
-
-No part is forgotten on the evidence of only some pages. A host whose wrapper outgrows the bound is
-read again, and Spark counts each of its parts over all its pages.
+The pages of a host are dealt into groups by their content, each group is aligned into a partial
+wrapper, and those are aligned with each other. Only outlines travel, without their texts. Every
+host takes these same steps, in an order that its own pages fix, so a text depends neither on the
+size of the site nor on how the table is partitioned. See ``wrappers`` for the inference and
+``articles`` for its use.
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from operator import attrgetter, itemgetter
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -22,31 +22,21 @@ from matinee.llm.articles import article_blocks
 from matinee.llm.batches import portions
 from matinee.llm.expressions import whole_text
 from matinee.llm.markup import tokenize
-from matinee.llm.wrappers import MAX_PARTS, Part, generalize, page_wrapper, paths, prune
-from matinee.operators.joins import lookup_join
-from matinee.sources.scratch import materialize
+from matinee.llm.wrappers import Part, forget, generalize, page_wrapper, paths, repeat
+from matinee.operators.joins import lookup_join, spread
+from matinee.sources.scratch import materialize, short_lived_shuffles, supersede
 
 # Wrappers are broadcast while they take no more than this in all; otherwise the pages go to them.
 BROADCAST_BYTES = 32 << 20
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
-_SALTS = 64
+_GROUPS = 64
 _HOSTS_IN_MEMORY = 256
+_BATCH_CHARS = 1 << 20
 
-_WRAPPERS = "host STRING, n_pages BIGINT, wrapper STRING, is_by_path BOOLEAN"
-_COUNTS = ("n_pages", "n_times", "n_chars", "n_linked")
-_PARTS = pa.schema(
-    {
-        "host": pa.string(),
-        "path": pa.binary(),
-        "parent": pa.binary(),
-        "position": pa.int64(),
-        "stem": pa.string(),
-        "is_optional": pa.bool_(),
-        "repeats_from": pa.list_(pa.string()),
-        "digest": pa.int64(),
-        **dict.fromkeys(_COUNTS, pa.int64()),
-    }
+_OUTLINES = pa.schema({"host": pa.string(), "wrapper": pa.string(), "paths": pa.list_(pa.int64())})
+_WRAPPERS = pa.schema(
+    {"host": pa.string(), "page": pa.int64(), "n_pages": pa.int64(), "wrapper": pa.string()}
 )
 
 
@@ -58,29 +48,26 @@ def extract_text(pages: DataFrame) -> DataFrame:
     and blocks are joined by line breaks. Null or textless html gives the empty text. A page without
     a host is judged by itself. Every row is answered, repeated ones too; an empty table gives none.
     """
-    return apply_wrappers(pages, materialize(infer_wrappers(pages)))
+    return apply_wrappers(pages, infer_wrappers(pages))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``host, n_pages, wrapper`` for each host that has several pages. The wrapper is JSON."""
-
-    def from_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = _rows(batches, "html")
-        return _aligned((host, page_wrapper(tokenize(html))) for host, html in rows)
-
-    def from_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _aligned((host, _loaded(wrapper)) for host, wrapper in _rows(batches, "wrapper"))
-
     hosted = pages.select(_host().alias("host"), whole_text("html").alias("html"))
-    wrappers = hosted.where("host <> ''").mapInArrow(from_pages, _WRAPPERS)
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_SALTS))], ["host"]):
-        in_order = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
-        wrappers = in_order.mapInArrow(from_wrappers, _WRAPPERS)
-    wrappers = materialize(wrappers.where("n_pages > 1"))
-    outgrown = wrappers.where("is_by_path").select("host", F.col("n_pages").alias("n_site_pages"))
-    if not outgrown.isEmpty():
-        wrappers = wrappers.where("NOT is_by_path").union(_by_path(hosted, materialize(outgrown)))
-    return wrappers.drop("is_by_path")
+    with short_lived_shuffles(pages.sparkSession):
+        outlines = materialize(
+            hosted.where("host <> ''")
+            .mapInArrow(_outlines, from_arrow_schema(_OUTLINES))
+            .groupBy(_OUTLINES.names)
+            .agg(F.count("*").alias("n_copies"))
+            .withColumn("page", F.xxhash64("wrapper"))
+        )
+        wrappers = outlines.drop("paths").join(_lone_paths(outlines), ["host", "page"], "left")
+        for n_groups in (_GROUPS, 1):
+            dealt = wrappers.withColumn("group", F.pmod("page", F.lit(n_groups)))
+            in_order = spread(dealt, "host", "group").sortWithinPartitions("host", "group", "page")
+            wrappers = in_order.mapInArrow(_aligned, from_arrow_schema(_WRAPPERS))
+        return supersede(outlines, wrappers.where("n_pages > 1").drop("page"))
 
 
 def apply_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
@@ -107,101 +94,67 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))
 
 
-def _rows(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[str, str]]:
-    for rows in portions(batches, column):
-        yield from zip(rows["host"].to_pylist(), rows[column].to_pylist())
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's own wrapper, and the distinct paths of its parts."""
+    for pages in portions(batches, "html"):
+        wrappers, held = [], []
+        for html in pages["html"].to_pylist():
+            page = page_wrapper(tokenize(html))
+            wrappers.append(_dumped(page))
+            held.append(sorted(paths(page)))
+        yield pa.record_batch([pages["host"].to_pylist(), wrappers, held], _OUTLINES)
 
 
-def _aligned(wrappers: Iterable[tuple[str, Part]]) -> Iterator[pa.RecordBatch]:
-    """Align the wrappers of each host. When too many are open, those idle longest are sent on.
+def _lone_paths(outlines: DataFrame) -> DataFrame:
+    """``host, page, lone``: the paths that a page shares with no other.
 
-    Of one that grows too large only the number of pages stays, and the mark to match it by path.
-    """
-    by_host: dict[str, Part] = {}
-    for host, wrapper in wrappers:
-        if host in by_host:
-            generalize(by_host[host], wrapper)
-        site = by_host[host] = by_host.pop(host, wrapper)
-        site.is_by_path |= wrapper.is_by_path or len(list(site.walk())) > MAX_PARTS
-        prune(site, 1 if site.is_by_path else MAX_PARTS)
-        if len(by_host) > _HOSTS_IN_MEMORY:
-            idle = list(by_host)[: _HOSTS_IN_MEMORY // 2]
-            yield _batch({host: by_host.pop(host) for host in idle})
-    if by_host:
-        yield _batch(by_host)
-
-
-def _by_path(hosted: DataFrame, hosts: DataFrame) -> DataFrame:
-    """The wrappers of ``host, n_site_pages``, from the counts of each path over all their pages.
-
-    A part on half of the pages always stays, since it could be fixed. Rarer ones fill the wrapper
-    up to ``MAX_PARTS``, commonest first. A part of one page says no more than that page does.
+    Their parts have nothing to be aligned with and say no more than the page does, so a wrapper
+    need not hold them. Only copies that make up half of a site could mark such a text as fixed.
     """
-    pages = lookup_join(hosted, hosts.select("host"), ["host"], "left_semi")
-    counts = materialize(
-        pages.mapInArrow(_parts, from_arrow_schema(_PARTS))
-        .groupBy("host", "path", "parent", "stem")
-        .agg(
-            F.min("position").alias("position"),
-            F.bool_or("is_optional").alias("is_optional"),
-            F.flatten(F.collect_set("repeats_from")).alias("repeats_from"),
-            F.when(F.min("digest") == F.max("digest"), F.min("digest")).alias("digest"),
-            *(F.sum(count).alias(count) for count in _COUNTS),
-        )
-        .where("n_pages > 1")
-    )
-    as_common = F.sum("count").over(Window.partitionBy("host").orderBy(F.desc("n_pages")))
-    levels = counts.groupBy("host", "n_pages").count().withColumn("n_parts", as_common)
-    stays = (F.col("n_parts") <= MAX_PARTS) | (2 * F.col("n_pages") >= F.col("n_site_pages"))
-    kept = levels.join(hosts, "host").where(stays)
-    return (
-        lookup_join(counts, kept.select("host", "n_pages"), ["host", "n_pages"], "left_semi")
-        .groupBy("host")
-        .agg(F.collect_list(F.struct(*_PARTS.names[1:])).alias("parts"))
-        .mapInArrow(_assembled, _WRAPPERS)
-    )
-
-
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each page as a whole, which has the empty path, and for each of its parts."""
-    fields = attrgetter(*_PARTS.names[4:])
-    for pages in portions(batches, "html"):
-        rows = []
-        for host, html in _rows([pages], "html"):
-            page = page_wrapper(tokenize(html))
-            rows.append((host, b"", None, 0, *fields(page)))
-            rows += ((host, *where, *fields(part)) for *where, part in paths(page))
-        yield pa.record_batch(list(map(list, zip(*rows))), _PARTS)
-
-
-def _assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put the counted parts of each host together. A parent is never rarer than its child."""
-    for batch in batches:
-        for host, counted in zip(batch["host"].to_pylist(), batch["parts"]):
-            rows = sorted(counted.as_py(), key=itemgetter("position", "stem"))
-            parts = {
-                row["path"]: Part(row["stem"], **{name: row[name] for name in _PARTS.names[5:]})
-                for row in rows
-            }
-            for row in rows:
-                if parent := parts.get(row["parent"]):
-                    part = parts[row["path"]]
-                    part.is_optional |= part.n_pages < parent.n_pages
-                    part.repeats_from = sorted(set(part.repeats_from))
-                    parent.children.append(part)
-                    parent.is_by_path = True
-            yield _batch({host: parts[b""]})
-
-
-def _batch(by_host: dict[str, Part]) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "host": list(by_host),
-            "n_pages": [wrapper.n_pages for wrapper in by_host.values()],
-            "wrapper": [json.dumps(wrapper.to_plain()) for wrapper in by_host.values()],
-            "is_by_path": [wrapper.is_by_path for wrapper in by_host.values()],
-        }
+    lone = (
+        outlines.select("host", "page", "n_copies", F.explode("paths").alias("path"))
+        .groupBy("host", "path")
+        .agg(F.min("page").alias("page"), F.max("page").alias("last"), F.sum("n_copies").alias("n"))
+        .where("page = last")
     )
+    sites = outlines.groupBy("host").agg(F.sum("n_copies").alias("n_site_pages"))
+    rare = lookup_join(lone, sites, ["host"]).where("2 * n < n_site_pages")
+    return materialize(rare.groupBy("host", "page").agg(F.collect_list("path").alias("lone")))
+
+
+def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Align each run of wrappers with the same host and group into one, in their order."""
+    rows = (row for some in portions(batches, "wrapper") for row in some.to_pylist())
+    finished, n_chars = [], 0
+    for (host, _), run in groupby(rows, itemgetter("host", "group")):
+        site = _evidence(first := next(run))
+        for row in run:
+            generalize(site, _evidence(row))
+        finished.append((host, first["page"], site.n_pages, _dumped(site)))
+        n_chars += len(finished[-1][-1])
+        if n_chars >= _BATCH_CHARS:
+            yield _batch(finished)
+            finished, n_chars = [], 0
+    if finished:
+        yield _batch(finished)
+
+
+def _evidence(row: dict) -> Part:
+    """A row's wrapper. That of a page lacks its lone parts, and counts once for each copy."""
+    wrapper = _loaded(row["wrapper"])
+    if row.get("lone"):
+        forget(wrapper, set(row["lone"]))
+    if row.get("n_copies", 1) > 1:
+        repeat(wrapper, row["n_copies"])
+    return wrapper
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.record_batch(list(map(list, zip(*rows))), _WRAPPERS)
+
+
+def _dumped(wrapper: Part) -> str:
+    return json.dumps(wrapper.to_plain(), separators=(",", ":"), check_circular=False)
 
 
 def _loaded(wrapper: str) -> Part:

@@ -7,15 +7,12 @@ becomes optional, and a part that follows itself becomes a repeated group. For e
     <article><h1>#text</h1>(<h2>#text</h2>)?(<p>#text</p>)+<div>Share this</div></article>
 
 Wrappers align with wrappers just as with pages, so a site's can be inferred in pieces.
-
-Alignment takes ever longer as a wrapper grows. For a site with more than ``MAX_PARTS`` parts, they
-are matched by their paths instead: by the places that lead from the page down to them.
 """
 
-from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from functools import lru_cache
 from hashlib import blake2b
 from zlib import crc32
 
@@ -37,7 +34,7 @@ class Part:
     ``repeats_from`` lists the first symbols of the repeated groups that end with this part. A text
     has the ``digest`` of its wording for as long as that is fixed. The counts cover all
     occurrences. Only a part of a single page has ``blocks``, its texts with their numbers in page
-    order. The children of a part that ``is_by_path`` are matched by their places, not aligned.
+    order.
     """
 
     symbol: str
@@ -49,7 +46,6 @@ class Part:
     n_times: int = 1
     n_chars: int = 0
     n_linked: int = 0
-    is_by_path: bool = False
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
     @property
@@ -74,7 +70,7 @@ class Part:
         counts = [self.n_pages, self.n_times, self.n_chars, self.n_linked]
         children = [child.to_plain() for child in self.children]
         shape = [self.symbol, children, self.is_optional, self.repeats_from]
-        return [*shape, self.digest, *counts, self.is_by_path]
+        return [*shape, self.digest, *counts]
 
     @classmethod
     def from_plain(cls, plain: list) -> "Part":
@@ -139,18 +135,33 @@ def align(
 
 def counterparts(known: Part | None, parts: list[Part]) -> Iterator[tuple[Part | None, Part]]:
     """Each child of an element of a page, after the child of ``known`` that it matches, if any."""
-    if known and known.is_by_path:
-        by_place = dict(_places(known.children))
-        return ((by_place.get(place), part) for place, part in _places(parts))
     return (pair for pair in align(known.children if known else [], parts) if pair[1])
 
 
-def paths(part: Part, path: bytes = b"") -> Iterator[tuple[bytes, bytes, int, Part]]:
-    """Each part below this one, after digests of its path and its parent's, and its position."""
-    for position, (place, child) in enumerate(_places(part.children)):
-        own = blake2b(path + place.encode(), digest_size=12).digest()
-        yield own, path, position, child
-        yield from paths(child, own)
+def paths(part: Part, path: int = 0) -> set[int]:
+    """Digests of the stems that lead to each part below this one. Only equal paths can align."""
+    found = set()
+    for child in part.children:
+        found.add(own := _path(path, child.symbol))
+        if child.children:
+            found |= paths(child, own)
+    return found
+
+
+def forget(part: Part, unwanted: set[int], path: int = 0) -> None:
+    """Remove the parts that have one of the given ``paths``."""
+    part.children = [child for child in part.children if _path(path, child.symbol) not in unwanted]
+    for child in part.children:
+        forget(child, unwanted, _path(path, child.symbol))
+
+
+def repeat(wrapper: Part, times: int) -> None:
+    """Give a wrapper the counts of so many copies of its pages."""
+    for part in wrapper.walk():
+        part.n_pages *= times
+        part.n_times *= times
+        part.n_chars *= times
+        part.n_linked *= times
 
 
 def generalize(wrapper: Part, other: Part, same_page: bool = False) -> None:
@@ -184,13 +195,10 @@ def prune(wrapper: Part, max_parts: int = MAX_PARTS) -> None:
         part.blocks = []
 
 
-def _places(parts: list[Part]) -> Iterator[tuple[str, Part]]:
-    """Each of a sequence after its place: its stem, and its number among those with that stem."""
-    seen: Counter[str] = Counter()
-    for part in parts:
-        stem = part.stem
-        seen[stem] += 1
-        yield f"{stem} {seen[stem]}", part
+@lru_cache(1 << 14)
+def _path(parent: int, symbol: str) -> int:
+    step = f"{parent} {Part(symbol).stem}".encode()
+    return int.from_bytes(blake2b(step, digest_size=8).digest(), signed=True)
 
 
 def _append(parts: list[Part], part: Part) -> None:

@@ -194,6 +194,31 @@ def test_fixed_texts_go_however_many_parts_a_site_has(spark, n_tasks):
     assert_same_rows(rows_of(extraction.extract_text(pages)), expected)
 
 
+@pytest.mark.parametrize("n_parts", [10, MAX_PARTS])
+def test_a_fixed_text_that_shifts_among_its_siblings_goes_on_a_site_of_any_size(spark, n_parts):
+    rng = random.Random(4)
+    cases = []
+    for number in range(20):
+        body = "<h1>{}</h1><p>{}</p>" + "<h2>{}</h2><p>{}</p>" * (number % 2) + "<h3>{}</h3>"
+        blocks = [prose(rng, 12) for _ in range(body.count("{}"))]
+        cases.append((f"<article>{body.format(*blocks)}<p>Thanks for reading</p>", blocks))
+    for word in ("one", "two"):
+        blocks = [f"{word} {i}" for i in range(n_parts)]
+        cases.append((unfoldable(blocks), blocks))
+    rows = [(i, "https://site.example/", page) for i, (page, _) in enumerate(cases)]
+    found = rows_of(extraction.extract_text(frame(spark, rows, PAGES)), "page_id", "text")
+    assert_same_rows(found, [(i, "\n".join(blocks)) for i, (_, blocks) in enumerate(cases)])
+
+
+def test_a_wrapper_is_the_same_however_the_pages_are_partitioned(spark):
+    rng = random.Random(5)
+    layouts = enumerate(list(LAYOUTS) * 6)
+    rows = [(i, "https://site.example/", made_up_page(layout, rng)[0]) for i, layout in layouts]
+    pages = frame(spark, rows, PAGES)
+    one, many = (rows_of(extraction.infer_wrappers(pages.repartition(n))) for n in (1, 5))
+    assert one == many
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, extraction.BROADCAST_BYTES])
 def test_articles_are_recovered_from_every_layout_and_odd_rows(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(extraction, "BROADCAST_BYTES", broadcast_bytes)
