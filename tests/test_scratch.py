@@ -1,8 +1,9 @@
 """Dropping shuffle files early."""
 
 from contextlib import ExitStack
+from pathlib import Path
 
-from matinee.sources.scratch import short_lived_shuffles
+from matinee.sources.scratch import materialize, materialize_alone, short_lived_shuffles
 from tests.support import settings
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -16,3 +17,11 @@ def test_overlapping_jobs_keep_the_cleanup_on_until_the_last_one_ends(spark):
         assert spark.conf.get(CLEANUP) == "true"
         second.close()
         assert spark.conf.get(CLEANUP) == "false"
+
+
+def test_a_step_leaves_only_its_result_on_disk(spark):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.glob("matinee-tables-*/*"))
+    table = materialize_alone(spark, lambda: materialize(spark.range(5)).where("id > 1"))
+    assert table.count() == 3
+    assert len(set(root.glob("matinee-tables-*/*")) - before) == 1
