@@ -1,14 +1,17 @@
 """Exact search for the largest dot products between short dense vectors.
 
-The members are divided into cells around centers. No member of a cell can score more with a query
-than the center does, plus the cell's radius. A query first visits its most promising cell, which
-gives it a *bar*, its n-th best score so far, and then every cell whose bound reaches that bar.
+The members are divided into subcells around centers. No member of a subcell can score more with a
+query than the center does, plus the radius. Subcells are bundled into a few large cells, so that a
+query which reaches many of them is still copied only a few times. It first visits its most
+promising cell, which gives it a *bar*, its n-th best score so far, and then every cell with a
+subcell whose bound reaches that bar. Only those subcells are scored, and the bar rises as they are.
 
 Nothing is cut by a count. How many cells the bounds rule out depends on how the vectors cluster.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from math import ceil
 from typing import NamedTuple
@@ -19,23 +22,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions import sparse
 from matinee.functions.scores import RANK_DECIMALS
 from matinee.functions.vectors import dot, to_matrix
-from matinee.operators.joins import skew_join
 from matinee.operators.ranking import top_n
 from matinee.operators.tiles import best_cells, compare_in_tiles
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import materialize, short_lived_shuffles
 
 CELL_MEMBERS = 128
 # The centers are fitted on a sample and travel to every task, so their number is bounded. A larger
-# table gets larger cells, which only loosens the bounds.
-MAX_CELLS = 8192
+# table gets larger subcells, which only loosens the bounds.
+MAX_SUBCELLS = 8192
+# There are more cells than this only once each fills half a block.
+FEW_CELLS = 16
 
 _LEADERS = -1
 _SAMPLE_PER_CELL = 32
 _KMEANS_ROUNDS = 6
-_BLOCK_ROWS = 2048
+_BLOCK_ROWS = 131_072
 _ROWS_AT_ONCE = 256
+_SUBCELLS_AT_ONCE = 32
+_SCORES_AT_ONCE = 1 << 18
 _MARGIN = 1e-6
 
 
@@ -58,6 +65,16 @@ class Cells(NamedTuple):
         at_full_length = self.longest * np.cos(np.maximum(angles - widths, 0))
         return np.where(too_long, at_full_length, along + self.radii) + _MARGIN * (1 + self.longest)
 
+    def only(self, numbers: np.ndarray) -> Cells:
+        return Cells(*(field[numbers] for field in self))
+
+    def reached_by(self, units: np.ndarray, bars: np.ndarray) -> np.ndarray:
+        """The numbers of the queries that may reach their bars in one of the cells."""
+        longest = self.longest.max()
+        rows = np.flatnonzero(bars <= longest + _MARGIN * (1 + longest))
+        units = units[rows]
+        return rows[(self.bounds(units) >= bars[rows, None]).any(axis=1) | ~units.any(axis=1)]
+
 
 class DenseSearch:
     """Searches ``members``, a table of a distinct text id and a ``vector`` of ``width`` numbers.
@@ -74,24 +91,34 @@ class DenseSearch:
         length = F.sqrt(dot("vector", "vector", range(width)))
         leaders = materialize(members.orderBy(length.desc(), "id").limit(n_leaders))
         members = members.join(leaders, "id", "left_anti")
-        n_cells = min(ceil(members.count() / cell_members), MAX_CELLS)
-        drawn = members.orderBy(F.xxhash64("id")).limit(n_cells * _SAMPLE_PER_CELL).toArrow()
-        centers = _kmeans(to_matrix(drawn["vector"].combine_chunks(), width), n_cells)
+        n_members = members.count()
+        n_subcells = min(ceil(n_members / cell_members), MAX_SUBCELLS)
+        drawn = members.orderBy(F.xxhash64("id")).limit(n_subcells * _SAMPLE_PER_CELL).toArrow()
+        centers = _kmeans(to_matrix(drawn["vector"].combine_chunks(), width), n_subcells)
 
-        @F.arrow_udf("struct<cell: int, distance: double>")
+        @F.arrow_udf("struct<center: int, distance: double>")
         def place(vectors: pa.Array) -> pa.Array:
             points = to_matrix(vectors, width)
-            cells = _nearest(points, centers).astype(np.int32)
-            distances = np.linalg.norm(points - centers[cells], axis=1)
-            return pa.StructArray.from_arrays([cells, distances], ["cell", "distance"])
+            nearest = _nearest(points, centers).astype(np.int32)
+            distances = np.linalg.norm(points - centers[nearest], axis=1)
+            return pa.StructArray.from_arrays([nearest, distances], ["center", "distance"])
 
         placed = members.withColumn("place", place("vector")).select("id", "vector", "place.*")
         placed = materialize(placed)
-        self._members = placed.drop("distance").union(leaders.withColumn("cell", F.lit(_LEADERS)))
-        extents = placed.groupBy("cell").agg(F.max("distance"), F.max(length)).collect()
-        numbers, radii, longest = np.array(sorted(extents)).reshape(-1, 3).T
-        self._numbers = numbers.astype(np.int32)
-        self._cells = Cells(centers[self._numbers], radii, longest)
+        extents = placed.groupBy("center").agg(F.max("distance"), F.max(length), F.count("*"))
+        # The longest come first, so that the short members share cells which few queries reach.
+        extents = sorted(extents.collect(), key=lambda extent: (-extent[2], extent[0]))
+        numbers, radii, longest, sizes = np.array(extents).reshape(-1, 4).T
+        numbers = numbers.astype(np.int32)
+        n_cells = max(FEW_CELLS, ceil(2 * n_members / _BLOCK_ROWS))
+        self._subcells = Cells(centers[numbers], radii, longest)
+        self._cells = ((sizes.cumsum() - sizes) * n_cells // max(n_members, 1)).astype(np.int32)
+        subcells = np.arange(len(numbers), dtype=np.int32)
+        homes = pa.table({"center": numbers, "subcell": subcells, "cell": self._cells})
+        placed = placed.join(F.broadcast(members.sparkSession.createDataFrame(homes)), "center")
+        self._members = placed.select("id", "vector", "subcell", "cell").union(
+            leaders.select("id", "vector", F.lit(_LEADERS), F.lit(_LEADERS))
+        )
 
     def best(self, queries: DataFrame, excluded: DataFrame, n: int) -> DataFrame:
         """``query_id, rank, member_id, score``: each query's ``n`` best members, ties by id.
@@ -104,74 +131,132 @@ class DenseSearch:
         unit = (f"nvl(try_divide(vector[{slot}], length), 0d)" for slot in range(self._width))
         units = units.withColumn("vector", F.expr(f"array({', '.join(unit)})"))
 
-        homes = self._members.selectExpr("id AS member_id", "cell")
-        barred = skew_join(excluded.toDF("id", "member_id"), homes, "member_id")
-        barred = materialize(barred.groupBy("id", "cell").agg(F.collect_list("member_id")))
-        barred = barred.toDF("id", "cell", "excluded")
+        barred = excluded.toDF("id", "member_id").groupBy("id")
+        units = units.join(barred.agg(F.collect_list("member_id").alias("excluded")), "id", "left")
 
         def ranked(found: DataFrame) -> DataFrame:
-            return top_n(found, ["query_id"], [F.desc("merit"), "member_id"], n)
-
-        no_bar = F.lit(-np.inf)
-        opening = self.visits(units.withColumn("bar", no_bar), first=True)
-        found = materialize(ranked(self._score(opening, barred, n)))
-        bars = found.where(F.col("rank") == n).selectExpr("query_id AS id", "merit AS bar")
-        units = units.join(bars, "id", "left").withColumn("bar", F.coalesce("bar", no_bar))
-        more = self._score(self.visits(units, first=False), barred, n)
-        best = ranked(found.drop("rank").unionByName(more))
+            return materialize(top_n(found, ["query_id"], [F.desc("merit"), "member_id"], n))
+
+        with short_lived_shuffles(queries.sparkSession):
+            units, no_bar = materialize(units), F.lit(-np.inf)
+            found = ranked(self._score(self.visits(units.withColumn("bar", no_bar), first=True), n))
+            bars = found.where(F.col("rank") == n).selectExpr("query_id AS id", "merit AS bar")
+            units = units.join(bars, "id", "left").withColumn("bar", F.coalesce("bar", no_bar))
+            more = self._score(self.visits(units, first=False), n)
+            best = ranked(found.drop("rank").unionByName(more))
         return best.selectExpr("query_id", "rank", "member_id", "merit * length AS score")
 
     def visits(self, units: DataFrame, first: bool) -> DataFrame:
         """Each unit query beside its ``first`` cell, or every other that may reach its ``bar``."""
         if first and self._has_leaders:
             return units.withColumn("cell", F.lit(_LEADERS))
-        cells, numbers, width = self._cells, self._numbers, self._width
+        subcells, cells, width = self._subcells, self._cells, self._width
         opens_with_cell = not self._has_leaders
+        starts = np.flatnonzero(sparse.run_places(cells) % _SUBCELLS_AT_ONCE == 0)
+        groups = [] if first else np.split(np.arange(len(cells)), starts[1:])
 
         @F.arrow_udf("array<int>")
         def wanted(vectors: pa.Array, bars: pa.Array) -> pa.Array:
-            lists = []
-            for start in range(0, len(vectors), _ROWS_AT_ONCE):
-                points = to_matrix(vectors.slice(start, _ROWS_AT_ONCE), width)
-                is_first = np.arange(len(numbers)) == _most_promising(points, cells)[:, None]
-                is_first &= opens_with_cell
-                in_reach = cells.bounds(points) >= bars.to_numpy()[start:][: len(points), None]
-                in_reach |= ~points.any(axis=1, keepdims=True)
-                lists += (numbers[row] for row in (is_first if first else in_reach & ~is_first))
-            return pa.array(lists, pa.list_(pa.int32()))
-
-        chosen = wanted("vector", "bar") if len(numbers) else F.array().cast("array<int>")
+            points = to_matrix(vectors, width)
+            is_wanted = np.zeros((len(points), cells[-1] + 1), bool)
+            for group in groups:
+                in_reach = is_wanted[:, cells[group[0]]]
+                open_bars = np.where(in_reach, np.inf, bars.to_numpy())
+                in_reach[subcells.only(group).reached_by(points, open_bars)] = True
+            for rows in _portions(np.arange(len(points)), _ROWS_AT_ONCE) if opens_with_cell else ():
+                is_wanted[rows, cells[_most_promising(points[rows], subcells)]] = first
+            offsets = np.append(0, is_wanted.sum(axis=1).cumsum()).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, is_wanted.nonzero()[1].astype(np.int32))
+
+        chosen = wanted("vector", "bar") if len(cells) else F.array().cast("array<int>")
         return materialize(units.withColumn("cells", chosen)).selectExpr(
             *units.columns, "explode(cells) AS cell"
         )
 
-    def _score(self, visits: DataFrame, barred: DataFrame, n: int) -> DataFrame:
-        asking = visits.join(barred, ["id", "cell"], "left").withColumn("is_query", F.lit(True))
-        listed = self._members.selectExpr("id", "vector", "cell", "false AS is_query")
-        rows = asking.unionByName(listed, allowMissingColumns=True)
+    def _score(self, visits: DataFrame, n: int) -> DataFrame:
+        rows = visits.withColumn("is_query", F.lit(True)).unionByName(
+            self._members.withColumn("is_query", F.lit(False)), allowMissingColumns=True
+        )
         return compare_in_tiles(
             rows.withColumn("is_candidate", ~F.col("is_query")),
             ["cell"],
-            partial(_score_tile, n=n, width=self._width),
+            partial(_score_tile, n=n, width=self._width, subcells=self._subcells),
             "query_id STRING, length DOUBLE, member_id STRING, merit DOUBLE",
             _BLOCK_ROWS,
         )
 
 
-def _score_tile(queries: pa.Table, members: pa.Table, n: int, width: int) -> pa.Table:
+class _Race:
+    """The best members so far of the queries of a tile, and the ``bars`` that they set."""
+
+    def __init__(self, bars: np.ndarray, n: int):
+        self.bars, self._n = bars.copy(), n
+        self._merits = np.full((len(bars), n), -np.inf)
+        self._found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+
+    def enter(self, rows: np.ndarray, columns: np.ndarray, merits: np.ndarray) -> None:
+        for _ in range(self._n):
+            lines, places, best = best_cells(merits, 1)
+            clears = best >= self.bars[rows[lines]]
+            owners, best = rows[lines[clears]], best[clears]
+            self._found.append((owners, columns[places[clears]], best))
+            self._merits[owners] = np.sort(np.column_stack([self._merits[owners, 1:], best]))
+            self.bars[owners] = np.maximum(self.bars[owners], self._merits[owners, 0])
+
+    def winners(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, column and merit of each row's best. Ties go to the first column."""
+        rows, columns, merits = map(np.concatenate, zip(*self._found))
+        best = np.flatnonzero(merits >= self.bars[rows])
+        best = best[np.lexsort((columns[best], -merits[best], rows[best]))]
+        best = best[sparse.run_places(rows[best]) < self._n]
+        return rows[best], columns[best], merits[best]
+
+
+def _score_tile(
+    queries: pa.Table, members: pa.Table, n: int, width: int, subcells: Cells
+) -> pa.Table:
     members = members.sort_by("id")
     asking, listed = (to_matrix(t["vector"].combine_chunks(), width) for t in (queries, members))
-    merits = np.round(asking @ listed.T, RANK_DECIMALS)
-    merits[merits < queries["bar"].to_numpy()[:, None]] = -np.inf
-    excluded = queries["excluded"].combine_chunks()
-    places = pc.index_in(excluded.flatten(), members["id"].combine_chunks())
-    owners = pc.list_parent_indices(excluded).filter(places.is_valid())
-    merits[owners.to_numpy(), places.drop_null().to_numpy()] = -np.inf
-    rows, columns, best = best_cells(merits, n)
+    homes, excluded = members["subcell"].to_numpy(), queries["excluded"].combine_chunks()
+    barred = sparse.places(excluded.flatten(), members["id"])
+    owners, barred = pc.list_parent_indices(excluded).to_numpy()[barred >= 0], barred[barred >= 0]
+    race = _Race(queries["bar"].to_numpy(), n)
+    for home in np.unique(homes):
+        columns, near = np.flatnonzero(homes == home), np.arange(len(asking))
+        if home != _LEADERS:
+            near = subcells.only([home]).reached_by(asking, race.bars)
+            near = _sifted(near, asking, listed[columns], race.bars)
+        is_here = homes[barred] == home
+        lines, places = owners[is_here], columns.searchsorted(barred[is_here])
+        for rows in _portions(near, ceil(_SCORES_AT_ONCE / len(columns))):
+            merits = np.round(asking[rows] @ listed[columns].T, RANK_DECIMALS)
+            some = np.arange(*lines.searchsorted([rows[0], rows[-1] + 1]))
+            some = some[np.isin(lines[some], rows)]
+            merits[rows.searchsorted(lines[some]), places[some]] = -np.inf
+            race.enter(rows, columns, merits)
+    rows, columns, best = race.winners()
     found = [queries["id"].take(rows), queries["length"].take(rows), members["id"].take(columns)]
     return pa.table([*found, best], names=["query_id", "length", "member_id", "merit"])
 
 
+def _sifted(
+    rows: np.ndarray, units: np.ndarray, members: np.ndarray, bars: np.ndarray
+) -> np.ndarray:
+    """Those of the rows that reach their bars in single precision, allowing for its worst error."""
+    width, longest = members.shape[1], np.linalg.norm(members, axis=1).max()
+    error = width * np.finfo(np.float32).eps * longest + _MARGIN * (1 + longest)
+    rough = members.astype(np.float32)
+    kept = [
+        some[(rough @ units[some].astype(np.float32).T).max(axis=0) >= bars[some] - error]
+        for some in _portions(rows, ceil(_SCORES_AT_ONCE / max(len(members), width)))
+    ]
+    return np.concatenate([rows[:0], *kept])
+
+
+def _portions(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (rows[start : start + size] for start in range(0, len(rows), size))
+
+
 def _most_promising(points: np.ndarray, cells: Cells) -> np.ndarray:
     # Unlike a matrix product, this adds up in the same order whatever the size of the batch.
     return np.einsum("ik,jk->ij", points, cells.centers).argmax(axis=1)
