@@ -2,7 +2,7 @@
 
 Words that occur in the same kind of plot get similar vectors, so two plots can be close without
 sharing a word. The vectors span the leading singular directions of the film-by-term matrix, which
-subspace iteration finds with nothing but joins and sums (Halko, Martinsson and Tropp, 2011).
+subspace iteration finds with nothing but sparse products (Halko, Martinsson and Tropp, 2011).
 """
 
 from typing import NamedTuple
@@ -11,10 +11,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from matinee.functions.vectors import dot
-from matinee.learning.matrices import gram_matrix, map_vectors, multiply, starting_vectors
+from matinee.learning.matrices import SparseMatrix, gram_matrix, map_vectors, starting_vectors
 from matinee.operators.dense_search import DenseSearch
 from matinee.operators.ranking import top_n
-from matinee.sources.scratch import materialize, supersede
+from matinee.sources.scratch import materialize, short_lived_shuffles, supersede
 
 # Plot vectors are rounded, so that equal plots get equal ones however their sums were ordered.
 _DECIMALS = 10
@@ -31,15 +31,15 @@ class Embedding(NamedTuple):
 
 def fit_embedding(matrix: DataFrame, width: int = 32, iterations: int = 5) -> Embedding:
     """Learn the vectors from a ``plot_matrix``."""
-    words = stored = starting_vectors(matrix, "term", width)
-    for _ in range(iterations):
-        plots = multiply(matrix, words, "catalog_id", width)
-        stored = supersede(stored, multiply(matrix, plots, "term", width))
-        words = _orthonormal(stored, width)
+    with short_lived_shuffles(matrix.sparkSession):
+        packed = SparseMatrix(matrix.select("catalog_id", "term", "weight"))
+        words = stored = starting_vectors(matrix, "term", width)
+        for _ in range(iterations):
+            stored = supersede(stored, packed.times(packed.times(words, width), width))
+            words = _orthonormal(stored, width)
 
-    plots = multiply(matrix, words, "catalog_id", width)
-    plots = plots.where(dot("vector", "vector", range(width)) > 0)
-    return Embedding(words, materialize(map_vectors(plots, width, _unit_rows)), width)
+        plots = packed.times(words, width).where(dot("vector", "vector", range(width)) > 0)
+        return Embedding(words, materialize(map_vectors(plots, width, _unit_rows)), width)
 
 
 def nearest_plots(embedding: Embedding, n: int = 3, cell_films: int = 1024) -> DataFrame:
@@ -48,7 +48,7 @@ def nearest_plots(embedding: Embedding, n: int = 3, cell_films: int = 1024) -> D
     A film that shares no term with any other has no vector. It gets no rows, and is in no list.
 
     Where plots fill all dimensions evenly, the bounds rule out few cells and the arithmetic grows
-    with the square of the catalog. Large cells keep the shuffle small in that case.
+    with the square of the catalog. A film still travels only once to each large cell.
     """
     plots = embedding.plots
     # Equal vectors tie, so only the first few of them by id can be in a list.

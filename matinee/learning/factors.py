@@ -1,21 +1,26 @@
 """Hidden user and item factors, fitted by alternating least squares.
 
-Each step adds up the normal equations of one side with an ordinary ``groupBy`` and solves them in
+Each step adds up the normal equations of one side within blocks of users and solves them in
 batches. Ids stay text, and a blockbuster's equations are pre-aggregated wherever its ratings lie,
 whereas MLlib's ``ALS`` needs 32-bit ids and sends all ratings of an item to one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.vectors import dot, from_matrix, sums, to_matrix
+from matinee.functions.vectors import dot
 from matinee.learning.biases import global_mean
-from matinee.learning.matrices import alternate, gram_matrix, starting_vectors
+from matinee.learning.matrices import (
+    SparseMatrix,
+    alternate,
+    gram_matrix,
+    map_vectors,
+    starting_vectors,
+)
 from matinee.operators.dense_search import DenseSearch
 from matinee.operators.joins import skew_join
 from matinee.sources.scratch import materialize
@@ -60,14 +65,16 @@ def fit_rating_model(
 ) -> RatingModel:
     """Learn *how* users rate."""
     mean = global_mean(ratings)
-    inputs = ["1d", *(f"vector[{slot}]" for slot in range(1, rank + 1))]
-    label = f"rating - {mean!r}d - vector[0]"
+    matrix = SparseMatrix(ratings.select("user_id", "item_id", "rating"))
     ridge = np.diag([bias_penalty, *[penalty] * rank])
     items = starting_vectors(ratings, "item_id", rank)
     items = items.withColumn("vector", F.array_prepend("vector", 0.0))
 
+    def examples(stars: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.vstack([np.ones_like(stars), slots[1:]]), stars - mean - slots[0]
+
     def fit(key: str, known: DataFrame) -> DataFrame:
-        return _least_squares(ratings, known, key, inputs, label, ridge)
+        return _least_squares(matrix, known, examples, ridge)
 
     users, items = alternate(fit, items, ["user_id", "item_id"] * iterations)
     return RatingModel(Factors(users, items, rank + 1), mean)
@@ -85,12 +92,12 @@ def fit_interest_model(
     A rated pair should score 1 and weighs ``1 + confidence``; any other should score 0 and weighs
     1. The unrated pairs are never listed: they enter through the other side's Gram matrix.
     """
-    inputs = [f"vector[{slot}]" for slot in range(rank)]
-    label = f"{(1 + confidence) / confidence!r}d"
+    label = F.lit((1 + confidence) / confidence)
+    matrix = SparseMatrix(ratings.select("user_id", "item_id", label.alias("label")))
 
     def fit(key: str, known: DataFrame) -> DataFrame:
         shared = (gram_matrix(known, rank) + penalty * np.eye(rank)) / confidence
-        return _least_squares(ratings, known, key, inputs, label, shared)
+        return _least_squares(matrix, known, lambda labels, slots: (slots, labels), shared)
 
     items = materialize(starting_vectors(ratings, "item_id", rank, low=0.0))
     users, items = alternate(fit, items, ["user_id", "item_id"] * iterations)
@@ -105,30 +112,28 @@ def factor_lists(factors: Factors, ratings: DataFrame, n: int = 3) -> DataFrame:
 
 
 def _least_squares(
-    ratings: DataFrame,
+    ratings: SparseMatrix,
     known: DataFrame,
-    key: str,
-    inputs: Sequence[str],
-    label: str,
+    examples: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
     shared: np.ndarray,
 ) -> DataFrame:
-    """For each ``key``, the vector that best maps ``inputs`` to ``label`` over its ratings.
+    """For each id of the other side, the vector that best maps its ratings' inputs to their labels.
 
-    Both are SQL terms over a rating and the ``known`` vector of its other side. ``shared`` is a
-    positive definite matrix that is added to every system.
+    ``examples`` makes both from the ratings and the slots of their ``known`` vectors. ``shared`` is
+    a positive definite matrix that is added to every system.
     """
-    width = len(inputs)
+    width = len(shared)
     rows, columns = np.triu_indices(width)
 
-    @F.arrow_udf("array<double>")
-    def solve(upper_halves: pa.Array, moments: pa.Array) -> pa.Array:
+    def terms(weights: np.ndarray, slots: np.ndarray) -> Iterator[np.ndarray]:
+        inputs, labels = examples(weights, slots)
+        yield from (inputs[i] * inputs[j] for i, j in zip(rows, columns))
+        yield from (term * labels for term in inputs)
+
+    def solve(equations: np.ndarray) -> np.ndarray:
+        upper_halves, moments = np.hsplit(equations, [len(rows)])
         systems = np.zeros((len(moments), width, width))
-        systems[:, rows, columns] = systems[:, columns, rows] = to_matrix(upper_halves, len(rows))
-        wanted = to_matrix(moments, width)[..., None]
-        return from_matrix(np.linalg.solve(systems + shared, wanted)[..., 0])
-
-    equations = skew_join(ratings, known, known.columns[0]).groupBy(key).agg(
-        sums(f"{inputs[i]} * {inputs[j]}" for i, j in zip(rows, columns)).alias("upper_half"),
-        sums(f"{term} * ({label})" for term in inputs).alias("moments"),
-    )
-    return equations.select(key, solve("upper_half", "moments").alias("vector"))
+        systems[:, rows, columns] = systems[:, columns, rows] = upper_halves
+        return np.linalg.solve(systems + shared, moments[..., None])[..., 0]
+
+    return map_vectors(ratings.sums(known, terms, width), len(rows) + width, solve)

@@ -1,20 +1,88 @@
 """The linear algebra that the models share, on tables of a key and a ``vector``."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions import sparse
 from matinee.functions.vectors import from_matrix, hashed_vector, sums, to_matrix
+from matinee.operators.blocks import block_of, count_blocks, per_block
 from matinee.operators.joins import skew_join
 from matinee.operators.plot_text import remove_stop_words, term_counts
-from matinee.sources.scratch import materialize, release
+from matinee.sources.scratch import materialize, release, short_lived_shuffles
 
 # Added to a term's number of films, so that the rarest terms do not dominate.
 _DAMPING = 5
 
+_ENTRIES_AT_ONCE = 1 << 18
+_SIDES = ("row", "column")
+_PACKED = (
+    "block INT, row_ids ARRAY<STRING>, rows BINARY, column_ids ARRAY<STRING>, columns BINARY, "
+    "weights BINARY"
+)
+
+Terms = Callable[[np.ndarray, np.ndarray], Iterable[np.ndarray]]
+
+
+class SparseMatrix:
+    """A table of two text ids and a weight, packed once for many multiplications.
+
+    It is cut into blocks of whole rows, so the first id should be the one without hot values. A
+    vector travels once to each block that needs it, and products are added up within the block.
+    """
+
+    def __init__(self, entries: DataFrame):
+        self._sides = dict(zip(entries.columns, _SIDES))
+        self._n_blocks = count_blocks(entries.sparkSession, entries.count())
+        block = block_of("row", self._n_blocks)
+        dealt = entries.toDF(*_SIDES, "weight").withColumn("block", block)
+        blocks = dealt.repartitionById(self._n_blocks, "block").groupBy("block")
+        self._blocks = materialize(blocks.applyInArrow(_packed, _PACKED))
+
+    def times(self, vectors: DataFrame, width: int) -> DataFrame:
+        """The matrix times a vector for every id of one side, giving those of the other."""
+        return self.sums(vectors, lambda weights, slots: (weights * slot for slot in slots), width)
+
+    def sums(self, vectors: DataFrame, terms: Terms, width: int) -> DataFrame:
+        """Given a vector for every id of one side, a ``vector`` of sums for each id of the other.
+
+        ``terms`` gets the weights of some entries and, slot by slot, their vectors of ``width``.
+        """
+        known = self._sides[vectors.columns[0]]
+        ((key, wanted),) = (side for side in self._sides.items() if side[1] != known)
+        vectors = vectors.toDF("id", "vector")
+        if known == "row":
+            vectors = vectors.withColumn("block", block_of("id", self._n_blocks))
+        else:
+            needs = self._blocks.selectExpr("block", "explode(column_ids) AS id")
+            vectors = skew_join(needs, vectors, "id")
+
+        def add_up(block: pa.Table, given: pa.Table) -> pa.Table:
+            ids = sparse.flat(block[f"{wanted}_ids"])
+            order = sparse.places(sparse.flat(block[f"{known}_ids"]), given["id"])
+            slots = to_matrix(given["vector"].combine_chunks(), width)[order].T.copy()
+            weights = np.frombuffer(block["weights"][0].as_py())
+            sources, targets = (
+                np.frombuffer(block[f"{side}s"][0].as_py(), np.int32) for side in (known, wanted)
+            )
+            totals = 0.0
+            for start in range(0, len(weights), _ENTRIES_AT_ONCE):
+                some = slice(start, start + _ENTRIES_AT_ONCE)
+                parts = terms(weights[some], slots.take(sources[some], axis=1))
+                totals += np.array([np.bincount(targets[some], part, len(ids)) for part in parts])
+            return pa.table([ids, from_matrix(totals.T)], [key, "vector"])
+
+        schema = f"{key} STRING, vector ARRAY<DOUBLE>"
+        totals = per_block(self._blocks, vectors, self._n_blocks, add_up, schema)
+        if wanted == "row":
+            return totals
+        n_terms = len(list(terms(np.zeros(0), np.zeros((width, 0)))))
+        total = sums(f"vector[{slot}]" for slot in range(n_terms))
+        return totals.repartition(self._n_blocks, key).groupBy(key).agg(total.alias("vector"))
+
 
 def plot_matrix(catalog: DataFrame, lemmas: DataFrame, stop_words: DataFrame) -> DataFrame:
     """``catalog_id, term, weight``: which film has which term, scaled by how many either has.
@@ -37,19 +105,14 @@ def alternate(
     fit: Callable[[str, DataFrame], DataFrame], start: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Fit the vectors of each key in turn from the last ones, keeping only the final two tables."""
-    older, newer = start, materialize(fit(keys[0], start))
-    for key in keys[1:]:
-        release(older)
-        older, newer = newer, materialize(fit(key, newer))
+    with short_lived_shuffles(start.sparkSession):
+        older, newer = start, materialize(fit(keys[0], start))
+        for key in keys[1:]:
+            release(older)
+            older, newer = newer, materialize(fit(key, newer))
     return older, newer
 
 
-def multiply(matrix: DataFrame, vectors: DataFrame, key: str, width: int) -> DataFrame:
-    """A sparse matrix of ``weight`` times the vectors of one side, giving a vector per ``key``."""
-    total = sums(f"weight * vector[{slot}]" for slot in range(width))
-    return skew_join(matrix, vectors, vectors.columns[0]).groupBy(key).agg(total.alias("vector"))
-
-
 def gram_matrix(vectors: DataFrame, width: int) -> np.ndarray:
     """The sum of the vectors' outer products: ``width`` by ``width``, however many they are."""
     slots = vectors.select("vector", F.posexplode("vector").alias("slot", "value"))
@@ -70,3 +133,19 @@ def map_vectors(
         return from_matrix(change(to_matrix(batch, width)))
 
     return vectors.withColumn("vector", changed("vector"))
+
+
+def _packed(entries: pa.Table) -> pa.Table:
+    """A block as one row: the distinct ids of each side, and each entry's places among them."""
+    (row_ids, rows), (column_ids, columns) = (sparse.numbered(entries[side]) for side in _SIDES)
+    order = np.argsort(rows * len(column_ids) + columns)
+    return pa.table(
+        {
+            "block": entries["block"][:1],
+            "row_ids": pa.ListArray.from_arrays([0, len(row_ids)], row_ids),
+            "rows": [rows[order].astype(np.int32).tobytes()],
+            "column_ids": pa.ListArray.from_arrays([0, len(column_ids)], column_ids),
+            "columns": [columns[order].astype(np.int32).tobytes()],
+            "weights": [entries["weight"].to_numpy().astype(np.float64)[order].tobytes()],
+        }
+    )

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from matinee.functions.scores import best_first
 from matinee.learning.matrices import (
+    SparseMatrix,
     alternate,
     gram_matrix,
     map_vectors,
-    multiply,
     starting_vectors,
 )
 from matinee.operators.ranking import top_n
@@ -36,10 +36,11 @@ def topic_mixes(
     ``matrix`` is a ``plot_matrix``. A film's weights are positive and add up to 1. A plot that fits
     no topic gets an even mix of all.
     """
+    packed = SparseMatrix(matrix.select("catalog_id", "term", "weight"))
 
     def fit(key: str, known: DataFrame) -> DataFrame:
         solve = partial(_non_negative_fit, gram=gram_matrix(known, n_topics))
-        return map_vectors(multiply(matrix, known, key, n_topics), n_topics, solve)
+        return map_vectors(packed.times(known, n_topics), n_topics, solve)
 
     start = starting_vectors(matrix, "term", n_topics, low=0.0)
     terms, films = alternate(fit, start, (["term", "catalog_id"] * iterations)[1:])
