@@ -23,10 +23,9 @@ from threading import Lock
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import skew_join
 from matinee.sources.filesystem import SharedPath
 
 MAX_LAYERS = 12
@@ -143,20 +142,17 @@ class TableStore:
         if matching is not None and table.key and table.key[0] in matching.columns:
             touched = F.isnull("_bucket") | _in_buckets_of(matching, table.key[0])
 
-        def scan(layers: Sequence[str]) -> DataFrame:
-            schema = f"{table.schema}, _layer INT, _withdrawn BOOLEAN, _bucket INT"
-            paths = (f"{self.folder}/{layer}" for layer in layers)
-            rows = self.spark.read.schema(schema).parquet(*paths).where(touched).drop("_bucket")
-            if matching is None:
-                return rows
-            return skew_join(rows, matching, matching.columns, "left_semi")
-
+        schema = f"{table.schema}, _layer INT, _withdrawn BOOLEAN, _bucket INT"
+        paths = (f"{self.folder}/{layer}" for layer in table.layers)
+        rows = self.spark.read.schema(schema).parquet(*paths).where(touched).drop("_bucket")
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
         if len(table.layers) == 1:
-            return scan(table.layers)
-        hides = [f"later.`{name}` = earlier.`{name}`" for name in table.key]
-        hides.append("later._layer > coalesce(earlier._layer, 0)")
-        earlier, later = scan(table.layers).alias("earlier"), scan(table.layers[1:]).alias("later")
-        return earlier.join(later, F.expr(" AND ".join(hides)), "left_anti")
+            return rows
+        # The window reuses the shuffle of the lookup, and so does a later grouping by its columns.
+        layer = F.zeroifnull("_layer")
+        rows = rows.withColumn("_latest", F.max(layer).over(Window.partitionBy(table.key)))
+        return rows.where(layer == F.col("_latest")).drop("_latest")
 
     def _current_rows(self, table: _Table, matching: DataFrame | None = None) -> DataFrame:
         rows = self._unhidden(table, matching)
