@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.functions.scores import best_first
-from matinee.operators import serving
+from matinee.operators import joins, serving
 from matinee.operators.joins import lookup_join, skew_join
 from matinee.operators.ranking import rank_all, top_n
 from matinee.operators.tiles import compare_in_tiles
@@ -75,6 +75,19 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_it(spark, join):
         assert "skew=true" in physical_plan(spreads)
 
 
+def test_a_salted_join_deals_a_hot_key_that_is_too_small_to_count_as_skewed(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 200)
+    rows = spark.range(10_000).selectExpr("string(IF(id < 600, id, 0)) AS key", "id")
+    lookup = spark.range(1000).selectExpr("string(id % 500) AS key", "id AS value")
+    with settings(spark, {**SHUFFLE_EVERYTHING, "spark.sql.adaptive.skewJoin.enabled": "false"}):
+        joined = joins.salted_join(rows, lookup, "key", "id")
+        found = rows_of(joined.select("id", "value", F.spark_partition_id()))
+    keys = {i: i if i < 600 else 0 for i in range(10_000)}
+    expected = [(i, key + shift) for i, key in keys.items() if key < 500 for shift in (0, 500)]
+    assert_same_rows((row[:2] for row in found), expected)
+    assert max(Counter(task for *_, task in found).values()) < len(found) / 2
+
+
 def test_a_hot_key_is_cut_into_tiles_that_hold_each_pair_once(spark):
     rows = spark.range(900).selectExpr(
         "id",
