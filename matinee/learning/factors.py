@@ -14,16 +14,9 @@ from pyspark.sql import functions as F
 
 from matinee.functions.vectors import dot
 from matinee.learning.biases import global_mean
-from matinee.learning.matrices import (
-    SparseMatrix,
-    alternate,
-    gram_matrix,
-    map_vectors,
-    starting_vectors,
-)
+from matinee.learning.matrices import Fit, SparseMatrix, starting_vectors
 from matinee.operators.dense_search import DenseSearch
 from matinee.operators.joins import skew_join
-from matinee.sources.scratch import materialize
 
 # Every user is first scored against this many items with the longest vectors, to set their bar.
 _LEADING_ITEMS = 512
@@ -73,10 +66,8 @@ def fit_rating_model(
     def examples(stars: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.vstack([np.ones_like(stars), slots[1:]]), stars - mean - slots[0]
 
-    def fit(key: str, known: DataFrame) -> DataFrame:
-        return _least_squares(matrix, known, examples, ridge)
-
-    users, items = alternate(fit, items, ["user_id", "item_id"] * iterations)
+    fit = _least_squares(examples, lambda gram: ridge, rank + 1)
+    users, items = matrix.factorize(items, fit, 2 * iterations)
     return RatingModel(Factors(users, items, rank + 1), mean)
 
 
@@ -95,12 +86,12 @@ def fit_interest_model(
     label = F.lit((1 + confidence) / confidence)
     matrix = SparseMatrix(ratings.select("user_id", "item_id", label.alias("label")))
 
-    def fit(key: str, known: DataFrame) -> DataFrame:
-        shared = (gram_matrix(known, rank) + penalty * np.eye(rank)) / confidence
-        return _least_squares(matrix, known, lambda labels, slots: (slots, labels), shared)
+    def shared(gram: np.ndarray) -> np.ndarray:
+        return (gram + penalty * np.eye(rank)) / confidence
 
-    items = materialize(starting_vectors(ratings, "item_id", rank, low=0.0))
-    users, items = alternate(fit, items, ["user_id", "item_id"] * iterations)
+    fit = _least_squares(lambda labels, slots: (slots, labels), shared, rank)
+    items = starting_vectors(ratings, "item_id", rank, low=0.0)
+    users, items = matrix.factorize(items, fit, 2 * iterations)
     return Factors(users, items, rank)
 
 
@@ -112,17 +103,15 @@ def factor_lists(factors: Factors, ratings: DataFrame, n: int = 3) -> DataFrame:
 
 
 def _least_squares(
-    ratings: SparseMatrix,
-    known: DataFrame,
     examples: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
-    shared: np.ndarray,
-) -> DataFrame:
-    """For each id of the other side, the vector that best maps its ratings' inputs to their labels.
+    shared: Callable[[np.ndarray], np.ndarray],
+    width: int,
+) -> Fit:
+    """Gives each id the vector that best maps its ratings' inputs to their labels.
 
-    ``examples`` makes both from the ratings and the slots of their ``known`` vectors. ``shared`` is
-    a positive definite matrix that is added to every system.
+    ``examples`` makes both from the ratings and the slots of the other side's vectors. ``shared``
+    makes, from that side's Gram matrix, a positive definite one that is added to every system.
     """
-    width = len(shared)
     rows, columns = np.triu_indices(width)
 
     def terms(weights: np.ndarray, slots: np.ndarray) -> Iterator[np.ndarray]:
@@ -130,10 +119,10 @@ def _least_squares(
         yield from (inputs[i] * inputs[j] for i, j in zip(rows, columns))
         yield from (term * labels for term in inputs)
 
-    def solve(equations: np.ndarray) -> np.ndarray:
+    def solve(equations: np.ndarray, gram: np.ndarray) -> np.ndarray:
         upper_halves, moments = np.hsplit(equations, [len(rows)])
         systems = np.zeros((len(moments), width, width))
         systems[:, rows, columns] = systems[:, columns, rows] = upper_halves
-        return np.linalg.solve(systems + shared, moments[..., None])[..., 0]
+        return np.linalg.solve(systems + shared(gram), moments[..., None])[..., 0]
 
-    return map_vectors(ratings.sums(known, terms, width), len(rows) + width, solve)
+    return Fit(terms, solve, width)

@@ -1,18 +1,20 @@
 """The linear algebra that the models share, on tables of a key and a ``vector``."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from matinee.functions import sparse
 from matinee.functions.vectors import from_matrix, hashed_vector, sums, to_matrix
 from matinee.operators.blocks import block_of, count_blocks, per_block
 from matinee.operators.joins import skew_join
 from matinee.operators.plot_text import remove_stop_words, term_counts
-from matinee.sources.scratch import materialize, release, short_lived_shuffles
+from matinee.sources.scratch import materialize, release, short_lived_shuffles, supersede
 
 # Added to a term's number of films, so that the rarest terms do not dominate.
 _DAMPING = 5
@@ -21,12 +23,28 @@ _ENTRIES_AT_ONCE = 1 << 18
 _SIDES = ("row", "column")
 _PACKED = (
     "block INT, row_ids ARRAY<STRING>, rows BINARY, column_ids ARRAY<STRING>, columns BINARY, "
-    "weights BINARY"
+    "weights BINARY, homes BINARY"
+)
+# What one block sends to another about all the columns that the two have in common.
+_PARCEL = pa.schema(
+    {"block": pa.int32(), "sender": pa.int32(), "ids": pa.list_(pa.string())}
+    | dict.fromkeys(["vectors", "gram", "counts", "entries", "sums"], pa.binary())
 )
 
 Terms = Callable[[np.ndarray, np.ndarray], Iterable[np.ndarray]]
 
 
+class Fit(NamedTuple):
+    """How the vectors of one side, of ``width`` numbers, follow from those of the other.
+
+    ``solve`` gets the sums of the ``terms``, a row for each id, and the other side's Gram matrix.
+    """
+
+    terms: Terms
+    solve: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    width: int
+
+
 class SparseMatrix:
     """A table of two text ids and a weight, packed once for many multiplications.
 
@@ -39,9 +57,62 @@ class SparseMatrix:
         self._n_blocks = count_blocks(entries.sparkSession, entries.count())
         block = block_of("row", self._n_blocks)
         dealt = entries.toDF(*_SIDES, "weight").withColumn("block", block)
-        blocks = dealt.repartitionById(self._n_blocks, "block").groupBy("block")
+        blocks = dealt.repartitionById(self._n_blocks, "block")
+        blocks = blocks.withColumn("home", block_of("column", self._n_blocks)).groupBy("block")
         self._blocks = materialize(blocks.applyInArrow(_packed, _PACKED))
 
+    def factorize(self, start: DataFrame, fit: Fit, steps: int) -> tuple[DataFrame, DataFrame]:
+        """The vectors of rows and columns, fitted in turn from a ``start`` for every column.
+
+        Rows are fitted in their block, and leave it only at the end. Each column has a *home*
+        block that fits it. Two blocks exchange one parcel per step, rather than a row per column.
+        """
+        n_blocks, parcel = self._n_blocks, from_arrow_schema(_PARCEL).toDDL()
+        (row_key, column_key), listed = self._sides, "id STRING, vector ARRAY<DOUBLE>"
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _single_rows(batches):
+                yield from _requests(block, n_blocks).to_batches()
+
+        def answer(asked: pa.Table, given: pa.Table) -> pa.Table:
+            ids = given["id"].combine_chunks()
+            return _replies(asked, ids, to_matrix(given["vector"].combine_chunks(), fit.width))
+
+        def report(block: pa.Table, replies: pa.Table) -> pa.Table:
+            return _reports(block, _fitted_rows(block, replies, fit), fit, n_blocks)
+
+        def fit_columns(reports: pa.Table) -> pa.Table:
+            return _replies(reports, *_fitted_columns(reports.sort_by("sender"), fit))
+
+        def list_rows(block: pa.Table, replies: pa.Table) -> pa.Table:
+            vectors = from_matrix(_fitted_rows(block, replies, fit))
+            return pa.table({"id": sparse.flat(block["row_ids"]), "vector": vectors})
+
+        def list_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for home in _single_rows(batches):
+                vectors = from_matrix(_joined(home["vectors"]).reshape(-1, fit.width))
+                yield pa.record_batch({"id": sparse.flat(home["ids"]), "vector": vectors})
+
+        def delivered(replies: DataFrame, combine: Callable, schema: str) -> DataFrame:
+            addressed = replies.where("block IS NOT NULL")
+            return per_block(self._blocks, addressed, n_blocks, combine, schema)
+
+        def refitted(replies: DataFrame) -> DataFrame:
+            reports = delivered(replies, report, parcel).repartitionById(n_blocks, "block")
+            return reports.groupBy("block").applyInArrow(fit_columns, parcel)
+
+        asked = self._blocks.select("block", "column_ids", "homes").mapInArrow(ask, parcel)
+        given = start.toDF("id", "vector").withColumn("block", block_of("id", n_blocks))
+        with short_lived_shuffles(start.sparkSession):
+            replies = materialize(per_block(asked, given, n_blocks, answer, parcel))
+            for _ in range((steps - 1) // 2):
+                replies = supersede(replies, refitted(replies))
+            rows = materialize(delivered(replies, list_rows, listed).toDF(row_key, "vector"))
+            homes = (replies if steps % 2 else refitted(replies)).where("block IS NULL")
+            columns = materialize(homes.mapInArrow(list_columns, listed).toDF(column_key, "vector"))
+        release(replies)
+        return rows, columns
+
     def times(self, vectors: DataFrame, width: int) -> DataFrame:
         """The matrix times a vector for every id of one side, giving those of the other."""
         return self.sums(vectors, lambda weights, slots: (weights * slot for slot in slots), width)
@@ -63,24 +134,15 @@ class SparseMatrix:
         def add_up(block: pa.Table, given: pa.Table) -> pa.Table:
             ids = sparse.flat(block[f"{wanted}_ids"])
             order = sparse.places(sparse.flat(block[f"{known}_ids"]), given["id"])
-            slots = to_matrix(given["vector"].combine_chunks(), width)[order].T.copy()
-            weights = np.frombuffer(block["weights"][0].as_py())
-            sources, targets = (
-                np.frombuffer(block[f"{side}s"][0].as_py(), np.int32) for side in (known, wanted)
-            )
-            totals = 0.0
-            for start in range(0, len(weights), _ENTRIES_AT_ONCE):
-                some = slice(start, start + _ENTRIES_AT_ONCE)
-                parts = terms(weights[some], slots.take(sources[some], axis=1))
-                totals += np.array([np.bincount(targets[some], part, len(ids)) for part in parts])
-            return pa.table([ids, from_matrix(totals.T)], [key, "vector"])
+            matrix = to_matrix(given["vector"].combine_chunks(), width)[order]
+            totals = _added(terms, matrix, *_entries(block, known, wanted), len(ids))
+            return pa.table([ids, from_matrix(totals)], [key, "vector"])
 
         schema = f"{key} STRING, vector ARRAY<DOUBLE>"
         totals = per_block(self._blocks, vectors, self._n_blocks, add_up, schema)
         if wanted == "row":
             return totals
-        n_terms = len(list(terms(np.zeros(0), np.zeros((width, 0)))))
-        total = sums(f"vector[{slot}]" for slot in range(n_terms))
+        total = sums(f"vector[{slot}]" for slot in range(_count_terms(terms, width)))
         return totals.repartition(self._n_blocks, key).groupBy(key).agg(total.alias("vector"))
 
 
@@ -136,9 +198,16 @@ def map_vectors(
 
 
 def _packed(entries: pa.Table) -> pa.Table:
-    """A block as one row: the distinct ids of each side, and each entry's places among them."""
+    """A block as one row: the distinct ids of each side, and each entry's places among them.
+
+    The columns are in the order of their ``homes``.
+    """
     (row_ids, rows), (column_ids, columns) = (sparse.numbered(entries[side]) for side in _SIDES)
     order = np.argsort(rows * len(column_ids) + columns)
+    homes = np.zeros(len(column_ids), np.int32)
+    homes[columns] = entries["home"].to_numpy()
+    by_home = np.argsort(homes, kind="stable")
+    column_ids, columns = column_ids.take(by_home), np.argsort(by_home)[columns]
     return pa.table(
         {
             "block": entries["block"][:1],
@@ -147,5 +216,118 @@ def _packed(entries: pa.Table) -> pa.Table:
             "column_ids": pa.ListArray.from_arrays([0, len(column_ids)], column_ids),
             "columns": [columns[order].astype(np.int32).tobytes()],
             "weights": [entries["weight"].to_numpy().astype(np.float64)[order].tobytes()],
+            "homes": [homes[by_home].tobytes()],
         }
     )
+
+
+def _entries(block: pa.Table, known: str, wanted: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each entry's weight, and its places among the ids of the two sides."""
+    sources, targets = (_joined(block[f"{side}s"], np.int32) for side in (known, wanted))
+    return _joined(block["weights"]), sources, targets
+
+
+def _count_terms(terms: Terms, width: int) -> int:
+    return len(list(terms(np.zeros(0), np.zeros((width, 0)))))
+
+
+def _added(
+    terms: Terms,
+    vectors: np.ndarray,
+    weights: np.ndarray,
+    sources: np.ndarray,
+    targets: np.ndarray,
+    n_targets: int,
+) -> np.ndarray:
+    """A row for each target: the sums of the terms of its entries and their sources' vectors."""
+    slots = vectors.T.copy()
+    totals = np.zeros((_count_terms(terms, len(slots)), n_targets))
+    for start in range(0, len(weights), _ENTRIES_AT_ONCE):
+        some = slice(start, start + _ENTRIES_AT_ONCE)
+        for total, part in zip(totals, terms(weights[some], slots.take(sources[some], axis=1))):
+            total += np.bincount(targets[some], part, n_targets)
+    return totals.T
+
+
+def _fitted_rows(block: pa.Table, replies: pa.Table, fit: Fit) -> np.ndarray:
+    replies = replies.sort_by("sender")
+    columns = _joined(replies["vectors"]).reshape(-1, fit.width)
+    n_rows = len(block["row_ids"][0])
+    totals = _added(fit.terms, columns, *_entries(block, "column", "row"), n_rows)
+    return fit.solve(totals, _whole_gram(replies, fit.width))
+
+
+def _fitted_columns(reports: pa.Table, fit: Fit) -> tuple[pa.Array, np.ndarray]:
+    ids, places = sparse.numbered(sparse.flat(reports["ids"]))
+    counts = _joined(reports["counts"], np.int32)
+    entries = _joined(reports["entries"]).reshape(-1, 1 + fit.width)
+    sources, targets = np.arange(len(entries)), np.repeat(places, counts)
+    totals = _added(fit.terms, entries[:, 1:], entries[:, 0], sources, targets, len(ids))
+    summed = places[counts == 0]
+    for total, part in zip(totals.T, _joined(reports["sums"]).reshape(-1, totals.shape[1]).T):
+        total += np.bincount(summed, part, len(ids))
+    return ids, fit.solve(totals, _whole_gram(reports, fit.width))
+
+
+def _requests(block: pa.Table, n_blocks: int, **contents: list[bytes]) -> pa.Table:
+    """A parcel for every home, with the ids of the block's columns that belong there."""
+    offsets = _joined(block["homes"], np.int32).searchsorted(np.arange(n_blocks + 1))
+    ids = pa.ListArray.from_arrays(offsets.astype(np.int32), sparse.flat(block["column_ids"]))
+    return _parcels(range(n_blocks), block["block"][0].as_py(), ids=ids, **contents)
+
+
+def _reports(block: pa.Table, rows: np.ndarray, fit: Fit, n_blocks: int) -> pa.Table:
+    """Requests that carry each column's ``sums``, or its few ``entries`` if those are smaller."""
+    weights, sources, targets = _entries(block, "row", "column")
+    homes, counts = _joined(block["homes"], np.int32), np.bincount(targets)
+    is_summed = counts * (1 + fit.width) >= _count_terms(fit.terms, fit.width)
+    summed, loose = np.flatnonzero(is_summed[targets]), np.flatnonzero(~is_summed[targets])
+    places = (is_summed.cumsum() - 1)[targets[summed]]
+    totals = _added(fit.terms, rows, weights[summed], sources[summed], places, is_summed.sum())
+    loose = loose[np.argsort(targets[loose], kind="stable")]
+    entries = np.column_stack([weights[loose], rows[sources[loose]]])
+
+    def cut(values: np.ndarray, owners: np.ndarray) -> list[bytes]:
+        ends = owners.searchsorted(np.arange(1, n_blocks))
+        return [part.tobytes() for part in np.split(values, ends)]
+
+    return _requests(
+        block,
+        n_blocks,
+        gram=[(rows.T @ rows).tobytes()] * n_blocks,
+        counts=cut(np.where(is_summed, 0, counts).astype(np.int32), homes),
+        entries=cut(entries, homes[targets[loose]]),
+        sums=cut(totals, homes[is_summed]),
+    )
+
+
+def _replies(asked: pa.Table, ids: pa.Array, vectors: np.ndarray) -> pa.Table:
+    """The vectors that each block asked for, and an unaddressed parcel with all of the home's."""
+    if not len(asked):
+        return _PARCEL.empty_table()
+    ends = np.cumsum([len(some) for some in asked["ids"]])
+    picks = np.split(sparse.places(sparse.flat(asked["ids"]), ids), ends[:-1])
+    return _parcels(
+        [*asked["sender"].to_pylist(), None],
+        asked["block"][0].as_py(),
+        ids=pa.ListArray.from_arrays([0] * (len(asked) + 1) + [len(ids)], ids),
+        vectors=[*(vectors[some].tobytes() for some in picks), vectors.tobytes()],
+        gram=[(vectors.T @ vectors).tobytes()] * (len(asked) + 1),
+    )
+
+
+def _parcels(blocks: Sequence[int | None], sender: int, **contents: Sequence) -> pa.Table:
+    fields = {"block": list(blocks), "sender": [sender] * len(blocks), **contents}
+    return pa.table(dict.fromkeys(_PARCEL.names, [None] * len(blocks)) | fields, schema=_PARCEL)
+
+
+def _whole_gram(parcels: pa.Table, width: int) -> np.ndarray:
+    return _joined(parcels["gram"]).reshape(-1, width, width).sum(axis=0)
+
+
+def _joined(packed: pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), dtype)
+
+
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    return (pa.table(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
