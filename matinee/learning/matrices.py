@@ -61,11 +61,15 @@ class SparseMatrix:
         blocks = blocks.withColumn("home", block_of("column", self._n_blocks)).groupBy("block")
         self._blocks = materialize(blocks.applyInArrow(_packed, _PACKED))
 
-    def factorize(self, start: DataFrame, fit: Fit, steps: int) -> tuple[DataFrame, DataFrame]:
+    def factorize(
+        self, start: DataFrame, fit: Fit, steps: int, rounds_at_once: int = 1
+    ) -> tuple[DataFrame, DataFrame]:
         """The vectors of rows and columns, fitted in turn from a ``start`` for every column.
 
         Rows are fitted in their block, and leave it only at the end. Each column has a *home*
         block that fits it. Two blocks exchange one parcel per step, rather than a row per column.
+        A round is two steps. Rounds that run at once share one shuffle of the matrix and write no
+        table between them, but keep their shuffle files until the last has ended.
         """
         n_blocks, parcel = self._n_blocks, from_arrow_schema(_PARCEL).toDDL()
         (row_key, column_key), listed = self._sides, "id STRING, vector ARRAY<DOUBLE>"
@@ -105,8 +109,11 @@ class SparseMatrix:
         given = start.toDF("id", "vector").withColumn("block", block_of("id", n_blocks))
         with short_lived_shuffles(start.sparkSession):
             replies = materialize(per_block(asked, given, n_blocks, answer, parcel))
-            for _ in range((steps - 1) // 2):
-                replies = supersede(replies, refitted(replies))
+            for left in range((steps - 1) // 2, 0, -rounds_at_once):
+                later = replies
+                for _ in range(min(left, rounds_at_once)):
+                    later = refitted(later)
+                replies = supersede(replies, later)
             rows = materialize(delivered(replies, list_rows, listed).toDF(row_key, "vector"))
             homes = (replies if steps % 2 else refitted(replies)).where("block IS NULL")
             columns = materialize(homes.mapInArrow(list_columns, listed).toDF(column_key, "vector"))
@@ -115,7 +122,7 @@ class SparseMatrix:
 
     def times(self, vectors: DataFrame, width: int) -> DataFrame:
         """The matrix times a vector for every id of one side, giving those of the other."""
-        return self.sums(vectors, lambda weights, slots: (weights * slot for slot in slots), width)
+        return self.sums(vectors, weighted, width)
 
     def sums(self, vectors: DataFrame, terms: Terms, width: int) -> DataFrame:
         """Given a vector for every id of one side, a ``vector`` of sums for each id of the other.
@@ -146,6 +153,11 @@ class SparseMatrix:
         return totals.repartition(self._n_blocks, key).groupBy(key).agg(total.alias("vector"))
 
 
+def weighted(weights: np.ndarray, slots: np.ndarray) -> Iterator[np.ndarray]:
+    """The terms of a plain product of the matrix with vectors."""
+    return (weights * slot for slot in slots)
+
+
 def plot_matrix(catalog: DataFrame, lemmas: DataFrame, stop_words: DataFrame) -> DataFrame:
     """``catalog_id, term, weight``: which film has which term, scaled by how many either has.
 
@@ -163,18 +175,6 @@ def starting_vectors(rows: DataFrame, key: str, width: int, low: float = -0.5) -
     return rows.select(key).distinct().withColumn("vector", hashed_vector(key, width, low))
 
 
-def alternate(
-    fit: Callable[[str, DataFrame], DataFrame], start: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Fit the vectors of each key in turn from the last ones, keeping only the final two tables."""
-    with short_lived_shuffles(start.sparkSession):
-        older, newer = start, materialize(fit(keys[0], start))
-        for key in keys[1:]:
-            release(older)
-            older, newer = newer, materialize(fit(key, newer))
-    return older, newer
-
-
 def gram_matrix(vectors: DataFrame, width: int) -> np.ndarray:
     """The sum of the vectors' outer products: ``width`` by ``width``, however many they are."""
     slots = vectors.select("vector", F.posexplode("vector").alias("slot", "value"))

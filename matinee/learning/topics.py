@@ -5,20 +5,12 @@ tables, so the vocabulary has no bound. On texts as short as plots this also fin
 themes than latent Dirichlet allocation.
 """
 
-from functools import partial
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.scores import best_first
-from matinee.learning.matrices import (
-    SparseMatrix,
-    alternate,
-    gram_matrix,
-    map_vectors,
-    starting_vectors,
-)
+from matinee.learning.matrices import Fit, SparseMatrix, starting_vectors, weighted
 from matinee.operators.ranking import top_n
 from matinee.sources.scratch import materialize
 
@@ -26,6 +18,7 @@ N_TOPICS = 20
 
 _TERMS_PER_LABEL = 8
 _SWEEPS = 20
+_ROUNDS_AT_ONCE = 3
 
 
 def topic_mixes(
@@ -37,13 +30,9 @@ def topic_mixes(
     no topic gets an even mix of all.
     """
     packed = SparseMatrix(matrix.select("catalog_id", "term", "weight"))
-
-    def fit(key: str, known: DataFrame) -> DataFrame:
-        solve = partial(_non_negative_fit, gram=gram_matrix(known, n_topics))
-        return map_vectors(packed.times(known, n_topics), n_topics, solve)
-
+    fit = Fit(weighted, _non_negative_fit, n_topics)
     start = starting_vectors(matrix, "term", n_topics, low=0.0)
-    terms, films = alternate(fit, start, (["term", "catalog_id"] * iterations)[1:])
+    films, terms = packed.factorize(start, fit, 2 * iterations - 1, _ROUNDS_AT_ONCE)
 
     total = F.expr("aggregate(vector, 0d, (total, x) -> total + x)")
     strengths = F.when(total > 0, F.col("vector")).otherwise(F.array_repeat(F.lit(1.0), n_topics))

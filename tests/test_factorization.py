@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from matinee.learning import factors
+from matinee.learning import factors, topics
 from matinee.learning.matrices import starting_vectors
 from tests.support import frame, rows_of, work_done
 
@@ -41,3 +41,19 @@ def test_interest_factors_are_exact_without_a_shuffled_row_per_step_and_item(spa
     assert dense(model.users) == pytest.approx(users)
     assert dense(model.items) == pytest.approx(items)
     assert work["shuffled"] < 3 * held.sum()
+
+
+def test_topics_are_exact_without_a_shuffled_row_per_step_and_film(spark, held, tmp_path):
+    plots = held.T
+    matrix = entries(spark, plots, "catalog_id", "term")
+    with work_done(spark, tmp_path / "events") as work:
+        mixes = topics.topic_mixes(matrix, matrix.select("catalog_id").distinct(), 3, iterations=3)
+    known = dense(starting_vectors(matrix, "term", 3, low=0.0))
+    for side in (plots, held, plots, held, plots):
+        known = topics._non_negative_fit(side @ known, known.T @ known)
+    known[~known.any(axis=1)] = 1
+    found = np.zeros_like(known)
+    for film, topic, weight in rows_of(mixes, "catalog_id", "topic_id", "weight"):
+        found[int(film), topic] = weight
+    assert found == pytest.approx(known / known.sum(axis=1, keepdims=True), abs=1e-9)
+    assert work["shuffled"] < 2 * held.sum()
