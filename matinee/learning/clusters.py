@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.fields import computed_once
-from matinee.operators.joins import skew_join, spread
-from matinee.operators.profiles import by_genre
+from matinee.operators.joins import salted_join, skew_join, spread
+from matinee.operators.profiles import by_genre, with_film
 from matinee.operators.ranking import rank_all, top_n
 from matinee.sources.scratch import materialize
 
@@ -35,7 +35,7 @@ def taste_clusters(
         points = materialize(_k_means(points, genres.count(), k, seed))
     else:
         points = points.withColumn("cluster_id", F.lit(0))
-    clustered = skew_join(users, _fill_empty_clusters(points, k), "taste")
+    clustered = salted_join(users, _fill_empty_clusters(points, k), "taste", "user_id")
     return clustered.select("user_id", "n_seen", "cluster_id")
 
 
@@ -45,10 +45,13 @@ def _genre_shares(profile: DataFrame, catalog: DataFrame, genres: DataFrame) ->
     Every film also counts in slot 0, which so holds the user's number of films.
     """
     slots = skew_join(by_genre(catalog), genres, "genre").select("catalog_id", "slot")
-    slots = materialize(slots.union(catalog.selectExpr("catalog_id", "0L")))
+    slots = slots.union(catalog.selectExpr("catalog_id", "0L"))
+    films = materialize(slots.groupBy("catalog_id").agg(F.collect_list("slot").alias("slots")))
+    seen = with_film(profile.select("user_id", "catalog_id"), films, "slots", by="user_id")
     shares = "transform(counts, entry -> (entry.slot, entry.count / counts[0].count)) AS shares"
     return (
-        skew_join(profile, slots, "catalog_id")
+        spread(seen, "user_id")
+        .select("user_id", F.explode("slots").alias("slot"))
         .groupBy("user_id", "slot")
         .count()
         .groupBy("user_id")

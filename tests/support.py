@@ -104,7 +104,8 @@ def physical_plan(rows: DataFrame) -> str:
 def work_done(spark: SparkSession, folder: Path) -> Iterator[Counter]:
     """After the block: the rows that tasks 'read' and 'shuffled' and their operators 'made'.
 
-    'lost' counts the tasks that failed because a shuffle output was gone.
+    'lost' counts the tasks that failed because a shuffle output was gone. 'largest' is the
+    most shuffled rows that one task received.
     """
     context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     folder.mkdir()
@@ -130,6 +131,8 @@ def work_done(spark: SparkSession, folder: Path) -> Iterator[Counter]:
             task = event["Task Metrics"]
             work["read"] += task["Input Metrics"]["Records Read"]
             work["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            received = task["Shuffle Read Metrics"]["Total Records Read"]
+            work["largest"] = max(work["largest"], received)
             counters = event["Task Info"]["Accumulables"]
             work["made"] += sum(int(c["Update"]) for c in counters if c["Name"] == _OUTPUT_ROWS)
 
