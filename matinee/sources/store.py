@@ -30,6 +30,7 @@ from matinee.sources.filesystem import SharedPath
 
 MAX_LAYERS = 12
 KEPT_VERSIONS = 16
+MAX_BROADCAST_KEYS = 100_000
 
 _BUCKETS = 65_536
 _PAGE_ROWS = 1024
@@ -75,6 +76,14 @@ class TableStore:
             raise LookupError(f"{self.folder} has no finished table '{name}'")
         return or_empty.limit(0)
 
+    def history(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The rows of a keyed table that share their leading key with one of the ``wanted`` rows.
+
+        Nothing stored is shuffled, so replaced rows are included, and for many wanted rows those
+        of all other keys too. This suits a caller that groups them with newer rows anyway.
+        """
+        return self._history(self._tables[name], wanted)
+
     def paths(self, name: str) -> list[str]:
         """The table's folders. A table written whole has one, which is plain Parquet."""
         return [f"{self.folder}/{layer}" for layer in self._tables[name].layers]
@@ -136,8 +145,13 @@ class TableStore:
                 SharedPath(self.spark, f"{self.folder}/{layer}").remove()
                 del self._own_layers[layer]
 
-    def _unhidden(self, table: _Table, matching: DataFrame | None = None) -> DataFrame:
-        """The rows and withdrawals for whose key no later layer has anything."""
+    def _history(self, table: _Table, wanted: DataFrame) -> DataFrame:
+        keys = wanted.select(table.key[0])
+        matching = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else None
+        rows = self._all_layers(table, matching)
+        return rows.where("_withdrawn IS NULL").drop("_layer", "_withdrawn")
+
+    def _all_layers(self, table: _Table, matching: DataFrame | None) -> DataFrame:
         touched = F.lit(True)
         if matching is not None and table.key and table.key[0] in matching.columns:
             touched = F.isnull("_bucket") | _in_buckets_of(matching, table.key[0])
@@ -147,6 +161,11 @@ class TableStore:
         rows = self.spark.read.schema(schema).parquet(*paths).where(touched).drop("_bucket")
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
+        return rows
+
+    def _unhidden(self, table: _Table, matching: DataFrame | None = None) -> DataFrame:
+        """The rows and withdrawals for whose key no later layer has anything."""
+        rows = self._all_layers(table, matching)
         if len(table.layers) == 1:
             return rows
         # The window reuses the shuffle of the lookup, and so does a later grouping by its columns.

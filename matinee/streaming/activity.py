@@ -3,7 +3,7 @@
 Both jobs use every valid rating that has a time, including those that were replaced later.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.fields import utc_day
@@ -106,9 +106,8 @@ class LiveTrendingItems(IncrementalJob):
 class LiveRatingSessions(IncrementalJob):
     """Each user's sittings: runs of ratings with at most ``gap_seconds`` between one and the next.
 
-    Time is cut into slots as long as the gap, and the ratings of a slot always share a sitting. So
-    sittings are merged from at most one span per slot, however many ratings a bulk import holds.
-    Only the sittings that a batch touches have their items counted again.
+    A batch and its users' earlier ratings are shuffled once, by user, and read in order of time.
+    Only the sittings that the batch touches are written again.
     """
 
     def __init__(self, store: TableStore, gap_seconds: int = SESSION_GAP_SECONDS):
@@ -116,50 +115,44 @@ class LiveRatingSessions(IncrementalJob):
         self._gap = gap_seconds
 
     def update(self, changes: Transaction, batch: DataFrame) -> None:
-        events = _timed(batch).select("user_id", "ts", "item_id").distinct()
-        events = changes.upsert("events", events, events.columns)
-        users = materialize(events.select("user_id").distinct())
-        slot = F.expr(f"ts div {self._gap} AS slot")
-
-        spans = events.groupBy("user_id", slot).agg(
-            F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
-        )
-        stored = self.store.read("sessions", matching=users, or_empty=spans)
-        touched = materialize(self._merge(spans, stored))
-
-        slots = f"explode(sequence(first_ts div {self._gap}, last_ts div {self._gap})) AS slot"
-        sessions = (
-            changes.read("events", matching=users)
-            .select("user_id", slot, "item_id")
-            .join(touched.selectExpr("user_id", "first_ts", "last_ts", slots), ["user_id", "slot"])
-            .groupBy("user_id", "first_ts", "last_ts")
-            .agg(F.count_distinct("item_id").alias("n_items"))
-        )
-        absorbed = touched.selectExpr("user_id", "explode(absorbed) AS first_ts")
+        events = _timed(batch).select("user_id", "ts", "item_id")
+        events = changes.upsert("events", events, events.columns).withColumn("is_new", F.lit(True))
+        if "events" in self.store:
+            earlier = self.store.history("events", events)
+            events = events.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        touched = materialize(self._touched(events))
+        sessions = touched.where("NOT is_absorbed").drop("is_absorbed")
+        absorbed = touched.where("is_absorbed")
         changes.upsert("sessions", sessions, ["user_id", "first_ts"], withdraw=absorbed)
 
     def result(self) -> DataFrame:
         return self.store.read("sessions")
 
-    def _merge(self, spans: DataFrame, stored: DataFrame) -> DataFrame:
-        """The sittings that hold a new span, with the starts of those they ``absorbed``."""
-        columns = ("user_id", "first_ts", "last_ts")
-        in_time = Window.partitionBy("user_id").orderBy("first_ts")
-        end_so_far = F.max("last_ts").over(in_time.rangeBetween(Window.unboundedPreceding, -1))
-        continues = F.coalesce(F.col("first_ts") - end_so_far <= self._gap, F.lit(False))
+    def _touched(self, events: DataFrame) -> DataFrame:
+        """The sittings that hold a new event, and the former ones that these have absorbed."""
+        ts, is_new, start = F.col("ts"), F.col("is_new"), F.col("start")
+        in_time = Window.partitionBy("user_id").orderBy("ts")
+
+        def opens_among(times: Column) -> Column:
+            previous = F.max(times).over(in_time.rangeBetween(Window.unboundedPreceding, -1))
+            return F.coalesce(ts - previous > self._gap, F.lit(True))
+
+        openings = {"opens": opens_among(ts), "opened": ~is_new & opens_among(F.when(~is_new, ts))}
+        by_item = Window.partitionBy("user_id", "start").orderBy("item_id")
+        starts = F.expr("IF(opened AND NOT opens, array(start, ts), array(start))")
         return (
-            spans.selectExpr(*columns, "true AS is_new")
-            .union(stored.selectExpr(*columns, "false"))
-            .withColumn("opening", F.when(~continues, F.col("first_ts")))
-            .withColumn("start", F.max("opening").over(in_time))
-            .groupBy("user_id", "start")
+            events.withColumns(openings)
+            .withColumn("start", F.max(F.when(F.col("opens"), ts)).over(in_time))
+            .withColumn("item_number", F.dense_rank().over(by_item))
+            .withColumn("first_ts", F.explode(starts))
+            .groupBy("user_id", "first_ts", (F.col("first_ts") != start).alias("is_absorbed"))
             .agg(
-                F.max("last_ts").alias("last_ts"),
-                F.bool_or("is_new").alias("is_touched"),
-                F.expr("collect_list(IF(is_new OR first_ts = start, NULL, first_ts)) AS absorbed"),
+                F.max(ts).alias("last_ts"),
+                F.max("item_number").cast("long").alias("n_items"),
+                F.bool_or(is_new).alias("is_touched"),
             )
-            .where("is_touched")
-            .selectExpr("user_id", "start AS first_ts", "last_ts", "absorbed")
+            .where("is_touched OR is_absorbed")
+            .drop("is_touched")
         )
 
 
