@@ -12,7 +12,7 @@ from matinee.operators import merging
 from matinee.operators.content_lists import content_lists
 from matinee.operators.feed import FEED_FIELDS
 from matinee.operators.profiles import Tastes
-from matinee.sources.scratch import scratch_scope
+from matinee.sources.scratch import materialize, scratch_scope
 from matinee.sources.sinks import open_output
 from matinee.sources.store import TableStore
 from matinee.sources.tables import read_table
@@ -55,6 +55,7 @@ def refresh_content_lists(store: TableStore, delivery: DataFrame, data: FilmData
     """
     with store.transaction() as changes:
         users, ratings = merging.upsert_user_ratings(changes, delivery)
+        users = materialize(users)
         lists = content_lists(Tastes.from_ratings(ratings, data.links, data.catalog), data.catalog)
         before = store.read(CONTENT_LISTS, matching=users, or_empty=lists)
         after = changes.upsert(CONTENT_LISTS, lists, ["user_id"], withdraw=users)

@@ -4,6 +4,7 @@ import pytest
 
 from matinee import TableStore
 from matinee.streaming.activity import LiveRatingSessions
+from matinee.streaming.users import LiveUserStats
 from tests.support import rows_of, settings, work_done
 
 N_USERS, N_ITEMS = 200, 30
@@ -46,3 +47,14 @@ def test_sessions_shuffle_the_history_once(spark, store, shuffled_by):
     expected = [(str(user), *span) for user in range(N_USERS) for span in [(0, 3000, 3), *alone]]
     assert sorted(rows_of(job.result())) == sorted(expected)
     assert shuffled < 1.2 * N_STORED
+
+
+def test_user_stats_shuffle_batch_and_history_once(spark, store, shuffled_by):
+    job = LiveUserStats(store)
+    shuffled = shuffled_by(job, ratings(spark, range(20, 20 + N_ITEMS), 1, 73_000))
+    stars = [4] * 3 + [2] * 22 + [1] * 25
+    expected = (50, sum(stars) / 50, sum(x * x for x in stars) ** 0.5, 87_000)
+    assert [row[1:] for row in rows_of(job.result())] == [pytest.approx(expected)] * N_USERS
+    twice_rated = store.read("ratings").where("user_id = '0' AND item_id IN ('20', '29')")
+    assert [row[2:] for row in rows_of(twice_rated)] == [(1, 73_000, 60_000), (2, 87_000, 73_000)]
+    assert shuffled < 2.2 * N_STORED
