@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from matinee.data import FilmData
 from matinee.functions.scores import STARS, vote_mean
 from matinee.functions.vectors import sums
-from matinee.operators.merging import RATINGS, upsert_user_ratings
-from matinee.operators.profiles import user_profile
+from matinee.operators.joins import skew_join
+from matinee.operators.merging import upsert_user_ratings
+from matinee.operators.profiles import catalog_links, user_profile
 from matinee.sources.scratch import materialize
 from matinee.sources.store import TableStore, Transaction
 from matinee.streaming.job import IncrementalJob
@@ -19,29 +20,36 @@ class LiveVoteHistograms(IncrementalJob):
     """Each catalog film's public votes plus one vote per user who has seen it, and their mean.
 
     A vote has twice the rating in stars, rounded up and held between 1 and 10. A batch takes back
-    the earlier votes of the users it changes and casts their current ones, so the other votes for a
-    film are never counted again.
+    the earlier votes that it changes and casts the current ones, so the other votes for a film are
+    never counted again. A film with a single item gets that item's tally. Only where several items
+    lead to a film must each user's ratings of them meet, since the highest counts.
     """
 
     def __init__(self, store: TableStore, data: FilmData):
         super().__init__(store)
-        self._data = data
+        self._catalog = data.catalog
+        links = materialize(catalog_links(data.links, data.catalog))
+        shared = links.groupBy("catalog_id").count().where("count > 1")
+        self._shared_links = materialize(skew_join(links, shared, "catalog_id", "left_semi"))
+        self._sole_links = links.join(self._shared_links, "catalog_id", "left_anti")
         if _HISTOGRAMS not in store:
             public = data.votes.join(data.catalog, "catalog_id", "left_semi")
             store.publish(_HISTOGRAMS, public, ["catalog_id"])
 
     def update(self, changes: Transaction, batch: DataFrame) -> None:
-        users, current = upsert_user_ratings(changes, batch)
-        earlier = self.store.read(RATINGS, matching=users, or_empty=current)
-        shifts = materialize(
-            self._votes(current, 1)
-            .union(self._votes(earlier, -1))
-            .groupBy("catalog_id")
-            .agg(
-                F.sum("sign").alias("total_votes"),
-                sums(f"IF(stars = {stars}, sign, 0)" for stars in STARS).alias("votes"),
-            )
+        ratings = upsert_user_ratings(changes, batch).ratings
+        ratings = ratings.select("user_id", "item_id", "rating", "earlier_rating")
+        moved = ratings.where("NOT (rating <=> earlier_rating)")
+        by_item = _shifts(moved, _earlier(moved), "item_id").join(self._sole_links, "item_id")
+
+        shared_items = self._shared_links.select("item_id")
+        rivals = materialize(skew_join(ratings, shared_items, "item_id", "left_semi"))
+        current, earlier = (
+            user_profile(rows, self._shared_links, self._catalog)
+            for rows in (rivals, _earlier(rivals))
         )
+        by_film = _shifts(current, earlier, "catalog_id")
+        shifts = materialize(by_film.unionByName(by_item.drop("item_id")))
         stored = changes.read(_HISTOGRAMS, matching=shifts.select("catalog_id"))
         histograms = stored.unionByName(shifts).groupBy("catalog_id").agg(
             F.sum("total_votes").alias("total_votes"),
@@ -52,7 +60,16 @@ class LiveVoteHistograms(IncrementalJob):
     def result(self) -> DataFrame:
         return self.store.read(_HISTOGRAMS).withColumn("score", vote_mean())
 
-    def _votes(self, ratings: DataFrame, sign: int) -> DataFrame:
-        stars = f"least(greatest(ceil(2 * rating), {STARS[0]}), {STARS[-1]}) AS stars"
-        profile = user_profile(ratings, self._data.links, self._data.catalog)
-        return profile.selectExpr("catalog_id", stars, f"{sign} AS sign")
+
+def _earlier(ratings: DataFrame) -> DataFrame:
+    return ratings.withColumn("rating", F.col("earlier_rating")).where("rating IS NOT NULL")
+
+
+def _shifts(current: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
+    """What each key's histogram gains from casting the current votes in place of the earlier."""
+    vote = f"least(greatest(ceil(2 * rating), {STARS[0]}), {STARS[-1]}) AS stars"
+    votes = current.selectExpr(key, vote, "1 AS sign").union(earlier.selectExpr(key, vote, "-1"))
+    return votes.groupBy(key).agg(
+        F.sum("sign").alias("total_votes"),
+        sums(f"IF(stars = {stars}, sign, 0)" for stars in STARS).alias("votes"),
+    )

@@ -2,10 +2,11 @@
 
 import pytest
 
-from matinee import TableStore
+from matinee import FilmData, TableStore
 from matinee.streaming.activity import LiveRatingSessions
 from matinee.streaming.users import LiveUserStats
-from tests.support import rows_of, settings, work_done
+from matinee.streaming.votes import LiveVoteHistograms
+from tests.support import frame, rows_of, settings, work_done
 
 N_USERS, N_ITEMS = 200, 30
 N_STORED = N_USERS * N_ITEMS
@@ -23,6 +24,18 @@ def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "output"))
 
 
+@pytest.fixture
+def data(spark):
+    """Every item has a film of its own, except that item 99 shares that of item 0."""
+    pairs = [(str(item), f"tt{item % 99:02d}") for item in range(100)]
+    films = [(f"tt{film:02d}",) for film in range(99)]
+    return FilmData.of(
+        links=frame(spark, pairs, "item_id STRING, catalog_id STRING"),
+        catalog=frame(spark, films, "catalog_id STRING"),
+        votes=frame(spark, [], "catalog_id STRING, total_votes BIGINT, votes ARRAY<BIGINT>"),
+    )
+
+
 @pytest.fixture
 def shuffled_by(spark, tmp_path, monkeypatch):
     """Gives a job every user's history, then a batch, and counts the rows shuffled for that."""
@@ -58,3 +71,12 @@ def test_user_stats_shuffle_batch_and_history_once(spark, store, shuffled_by):
     twice_rated = store.read("ratings").where("user_id = '0' AND item_id IN ('20', '29')")
     assert [row[2:] for row in rows_of(twice_rated)] == [(1, 73_000, 60_000), (2, 87_000, 73_000)]
     assert shuffled < 2.2 * N_STORED
+
+
+def test_unchanged_votes_are_not_cast_again(spark, store, data, shuffled_by):
+    job = LiveVoteHistograms(store, data)
+    shuffled = shuffled_by(job, ratings(spark, [1, 99], 5, 100_000))
+    stars = dict.fromkeys(range(N_ITEMS), 4) | {0: 10, 1: 10, 2: 8}
+    expected = [(f"tt{film:02d}", N_USERS, score) for film, score in stars.items()]
+    assert rows_of(job.result(), "catalog_id", "total_votes", "score") == expected
+    assert shuffled < 3.5 * N_STORED
