@@ -2,9 +2,10 @@
 
 import pytest
 
+from matinee import FilmData
 from matinee.operators import joins
 from matinee.plans import table_jobs
-from tests.support import rows_of, settings, work_done, write_tables
+from tests.support import physical_plan, rows_of, settings, work_done, write_tables
 
 N_USERS = 4000
 
@@ -50,3 +51,9 @@ def test_tastes_are_counted_without_all_viewers_in_one_task(run):
     assert len(rows) == N_USERS
     assert {row[1:] for row in rows} in ({(1, 0), (2, 1)}, {(1, 1), (2, 0)})
     assert work["largest"] < N_USERS / 2
+
+
+def test_no_task_holds_a_hash_table_of_the_profiles_pairs(spark, crowded_folder):
+    profile = FilmData.from_tables(spark, crowded_folder).profile()
+    assert len(rows_of(profile)) == N_USERS + N_USERS // 10
+    assert "HashAggregate(keys=[user_id" not in physical_plan(profile)
