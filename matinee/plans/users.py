@@ -19,7 +19,7 @@ def user_seeds(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's two favorite catalog films."""
     data = FilmData.from_tables(spark, folder)
     seeds = profiles.top_seeds(data.profile())
-    return profiles.with_film(seeds, data.catalog, "title", on="seed_id")
+    return profiles.with_film(seeds, data.catalog, "title", on="seed_id", by="user_id")
 
 
 def preferred_genres(spark: SparkSession, folder: str) -> DataFrame:

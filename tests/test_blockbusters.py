@@ -5,7 +5,16 @@ import pytest
 from matinee import FilmData
 from matinee.operators import joins
 from matinee.plans import table_jobs
-from tests.support import physical_plan, rows_of, settings, work_done, write_tables
+from matinee.plans.definitions import definition
+from tests.support import (
+    assert_same_rows,
+    physical_plan,
+    rows_of,
+    settings,
+    sql_rows,
+    work_done,
+    write_tables,
+)
 
 N_USERS = 4000
 
@@ -57,3 +66,9 @@ def test_no_task_holds_a_hash_table_of_the_profiles_pairs(spark, crowded_folder)
     profile = FilmData.from_tables(spark, crowded_folder).profile()
     assert len(rows_of(profile)) == N_USERS + N_USERS // 10
     assert "HashAggregate(keys=[user_id" not in physical_plan(profile)
+
+
+def test_seeds_get_their_titles_without_all_fans_in_one_task(run, crowded_folder):
+    rows, work = run("user_seeds")
+    assert_same_rows(rows, sql_rows(definition("user_seeds"), crowded_folder))
+    assert work["largest"] < N_USERS / 2
