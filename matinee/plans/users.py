@@ -11,8 +11,9 @@ from matinee.plans.inputs import open_without_peers, read_targets
 def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's seen catalog films, each with its rating, title, year and director."""
     data = FilmData.from_tables(spark, folder)
-    seen = profiles.with_film(data.profile(), data.catalog, "title", "release_year", "director")
-    return seen.select("user_id", "catalog_id", "rating", "title", "release_year", "director")
+    details = ("title", "release_year", "director")
+    seen = profiles.with_film(data.profile(), data.catalog, *details, by="user_id")
+    return seen.select("user_id", "catalog_id", "rating", *details)
 
 
 def user_seeds(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,3 +72,9 @@ def test_seeds_get_their_titles_without_all_fans_in_one_task(run, crowded_folder
     rows, work = run("user_seeds")
     assert_same_rows(rows, sql_rows(definition("user_seeds"), crowded_folder))
     assert work["largest"] < N_USERS / 2
+
+
+def test_profiles_get_their_films_without_all_viewers_in_one_task(run, crowded_folder):
+    rows, work = run("user_profiles")
+    assert_same_rows(rows, sql_rows(definition("user_profiles"), crowded_folder))
+    assert work["largest"] < N_USERS / 2
