@@ -4,7 +4,7 @@ import pytest
 
 from matinee import FilmData, TableStore
 from matinee.streaming.activity import LiveRatingSessions
-from matinee.streaming.users import LiveUserStats
+from matinee.streaming.users import LiveSeeds, LiveUserStats
 from matinee.streaming.votes import LiveVoteHistograms
 from tests.support import frame, rows_of, settings, work_done
 
@@ -80,3 +80,12 @@ def test_unchanged_votes_are_not_cast_again(spark, store, data, shuffled_by):
     expected = [(f"tt{film:02d}", N_USERS, score) for film, score in stars.items()]
     assert rows_of(job.result(), "catalog_id", "total_votes", "score") == expected
     assert shuffled < 3.5 * N_STORED
+
+
+def test_only_a_lowered_rating_sends_a_history_to_the_links(spark, store, data, shuffled_by):
+    job = LiveSeeds(store, data)
+    shuffled = shuffled_by(job, ratings(spark, [1, 99], "IF(id = 0, 1, 5)", 100_000))
+    raised = [(str(user), n + 1, f"tt0{n}", 5) for user in range(1, N_USERS) for n in (0, 1)]
+    lowered = [("0", 1, "tt00", 4), ("0", 2, "tt02", 4)]
+    assert sorted(rows_of(job.result())) == sorted(raised + lowered)
+    assert shuffled < 2 * N_STORED
