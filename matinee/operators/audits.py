@@ -98,7 +98,8 @@ def genre_audience(profile: DataFrame, catalog: DataFrame) -> DataFrame:
 
     The profile is read once into a sketch per genre and decade; the totals merge those sketches.
     """
-    seen = by_genre(with_film(profile, catalog, "genres", "release_year"))
+    pairs = profile.select("user_id", "catalog_id")
+    seen = by_genre(with_film(pairs, catalog, "genres", "release_year", by="user_id"))
     decade = F.expr("release_year - release_year % 10 AS decade")
     sketches = seen.groupBy("genre", decade).agg(
         F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("viewers")

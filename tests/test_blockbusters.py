@@ -78,3 +78,13 @@ def test_profiles_get_their_films_without_all_viewers_in_one_task(run, crowded_f
     rows, work = run("user_profiles")
     assert_same_rows(rows, sql_rows(definition("user_profiles"), crowded_folder))
     assert work["largest"] < N_USERS / 2
+
+
+def test_audiences_are_sketched_without_all_viewers_in_one_task(run):
+    rows, work = run("approx_genre_audience")
+    assert rows == [
+        (genre, decade, pytest.approx(n_users, rel=0.05))
+        for genre, n_users in (("Drama", N_USERS), ("War", N_USERS // 10))
+        for decade in (-1, 1990)
+    ]
+    assert work["largest"] < N_USERS / 2
