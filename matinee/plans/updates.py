@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from matinee.data import FilmData
 from matinee.functions.fields import whole_number
 from matinee.operators import merging
+from matinee.operators.content_index import ContentIndex
 from matinee.operators.content_lists import content_lists
 from matinee.operators.feed import FEED_FIELDS
 from matinee.operators.profiles import Tastes
@@ -48,7 +49,9 @@ def merge_deliveries(store: TableStore, deliveries: Iterable[DataFrame]) -> Data
     return store.read(merging.RATINGS)
 
 
-def refresh_content_lists(store: TableStore, delivery: DataFrame, data: FilmData) -> DataFrame:
+def refresh_content_lists(
+    store: TableStore, delivery: DataFrame, data: FilmData, index: ContentIndex | None = None
+) -> DataFrame:
     """Merge raw ratings into the store and rewrite the content lists of the users they change.
 
     Returns the places in the lists at which the seed or the film is now another.
@@ -56,7 +59,8 @@ def refresh_content_lists(store: TableStore, delivery: DataFrame, data: FilmData
     with store.transaction() as changes:
         users, ratings = merging.upsert_user_ratings(changes, delivery)
         users = materialize(users)
-        lists = content_lists(Tastes.from_ratings(ratings, data.links, data.catalog), data.catalog)
+        tastes = Tastes.from_ratings(ratings, data.links, data.catalog)
+        lists = content_lists(tastes, data.catalog, index=index)
         before = store.read(CONTENT_LISTS, matching=users, or_empty=lists)
         after = changes.upsert(CONTENT_LISTS, lists, ["user_id"], withdraw=users)
     old = before.selectExpr(*_PLACE, "seed_id AS old_seed_id", "catalog_id AS old_catalog_id")
@@ -75,7 +79,8 @@ def refresh_recommendations(
     data = FilmData.from_tables(spark, folder).stored("catalog", "links")
     ratings = read_table(spark, folder, "ratings")
     is_new = F.coalesce(whole_number("rated_at", 10) >= int(since.timestamp()), F.lit(False))
-    store = open_output(spark, output)
+    store, index = open_output(spark, output), None
     if CONTENT_LISTS not in store:
-        refresh_content_lists(store, ratings.where(~is_new), data)
-    return refresh_content_lists(store, ratings.where(is_new), data)
+        index = ContentIndex(data.catalog, data.catalog)
+        refresh_content_lists(store, ratings.where(~is_new), data, index)
+    return refresh_content_lists(store, ratings.where(is_new), data, index)

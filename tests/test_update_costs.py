@@ -3,6 +3,8 @@
 import pytest
 
 from matinee import FilmData, TableStore
+from matinee.operators.content_index import ContentIndex
+from matinee.plans import updates
 from matinee.streaming.activity import LiveRatingSessions
 from matinee.streaming.users import LiveSeeds, LiveUserStats
 from matinee.streaming.votes import LiveVoteHistograms
@@ -89,3 +91,10 @@ def test_only_a_lowered_rating_sends_a_history_to_the_links(spark, store, data,
     lowered = [("0", 1, "tt00", 4), ("0", 2, "tt02", 4)]
     assert sorted(rows_of(job.result())) == sorted(raised + lowered)
     assert shuffled < 2 * N_STORED
+
+
+def test_both_versions_of_the_content_lists_share_one_index(spark, empty_folder, monkeypatch):
+    built, build = [], ContentIndex.__init__
+    monkeypatch.setattr(ContentIndex, "__init__", lambda *given: built.append(build(*given)))
+    assert updates.refresh_recommendations(spark, empty_folder).isEmpty()
+    assert len(built) == 1
